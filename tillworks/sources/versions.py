@@ -1,0 +1,113 @@
+"""Outputs that are replaced in one step, without deleting anything.
+
+Spark's overwrite mode empties a folder before it writes, so a job that is stopped leaves nothing
+to read. Here each write goes to a new subfolder, and counts once Spark has marked it as finished::
+
+    clean/v00000000.full..3f2a91c0/
+    clean/v00000001.append.batch-0.77d01b4e/
+
+A write can carry a label. Once a version with that label is finished, repeating the write does
+nothing, which is what makes replayed batches harmless. An output has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from tillworks.sources import files
+
+FULL, APPEND, UPSERT = "full", "append", "upsert"
+
+_FOLDER_NAME = re.compile(rf"v(\d+)\.({FULL}|{APPEND}|{UPSERT})\.([\w-]*)\.[0-9a-f]+")
+
+
+@dataclass(frozen=True, order=True)
+class Version:
+    """One write to an output."""
+
+    number: int
+    kind: str
+    label: str
+    folder: str
+
+    def save(self, writer: DataFrameWriter) -> None:
+        """Run the write. The version becomes visible when it succeeds."""
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self.folder)
+
+
+@dataclass(frozen=True)
+class History:
+    """The finished versions at a path, oldest first."""
+
+    path: str
+    versions: tuple[Version, ...]
+    is_plain: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> History:
+        """Look at a path. It is plain if it holds data that something else wrote, unversioned."""
+        path = path.rstrip("/")
+        names = [name for name in files.entries(spark, path) if not name.startswith(("_", "."))]
+        started = [
+            Version(int(match[1]), match[2], match[3], f"{path}/{match[0]}")
+            for match in map(_FOLDER_NAME.fullmatch, names)
+            if match
+        ]
+        finished = [v for v in started if files.exists(spark, f"{v.folder}/_SUCCESS")]
+        holds_data = bool(names) or (files.exists(spark, path) and not files.is_folder(spark, path))
+        return cls(path, tuple(sorted(finished)), holds_data and not started)
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return bool(label) and any(version.label == label for version in self.versions)
+
+    def before(self, label: str) -> History:
+        """The history as it was before the write with this label."""
+        if not self.has(label):
+            return self
+        labels = [version.label for version in self.versions]
+        return History(self.path, self.versions[: labels.index(label)], self.is_plain)
+
+    @property
+    def live(self) -> tuple[Version, ...]:
+        """The versions that make up the present contents: the last full one and all after it."""
+        starts = [place for place, version in enumerate(self.versions) if version.kind == FULL]
+        return self.versions[max(starts, default=0) :]
+
+    @property
+    def superseded(self) -> tuple[Version, ...]:
+        """The versions that a later full write has replaced."""
+        return self.versions[: len(self.versions) - len(self.live)]
+
+    def next_version(self, kind: str, label: str = "") -> Version:
+        """Where the next write goes. The first write to a path is always a full one."""
+        if self.is_plain:
+            raise FileExistsError(f"{self.path} holds other data; choose a new or empty folder")
+        number = self.versions[-1].number + 1 if self.versions else 0
+        kind = kind if self.versions else FULL
+        name = f"v{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        return Version(number, kind, label, f"{self.path}/{name}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder for an output of several parts, which replace the old ones together on success."""
+    folder = History.of(spark, path).next_version(FULL).folder
+    yield folder
+    files.touch(spark, f"{folder}/_SUCCESS")
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder that was last completed by :func:`publishing`."""
+    live = History.of(spark, path).live
+    if not live:
+        raise FileNotFoundError(f"Nothing has been stored at {path}")
+    return live[0].folder
