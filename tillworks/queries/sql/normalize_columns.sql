@@ -1,0 +1,2 @@
+-- The raw lines, whose column names are in normal form.
+SELECT * FROM invoice_lines

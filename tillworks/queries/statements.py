@@ -1,7 +1,7 @@
 """The results of the queries stated in DuckDB SQL, written for plainness rather than for scale.
 
-Each file in the ``sql`` folder is one ``SELECT`` over the tables of a data folder. A file can build
-on others by naming them in a line ``-- uses: first, second``.
+Each file in the ``sql`` folder is one ``SELECT`` over the tables of a data folder. A file builds on
+others by naming them in a line such as ``-- uses: sales, all_baskets as population``.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ def names() -> list[str]:
 
 def sql(name: str) -> str:
     """One statement, made complete by those that it builds on."""
-    steps = [f"{step} AS MATERIALIZED (\n{_text(step)})" for step in _with_needs(name)]
+    steps = [f"{alias} AS MATERIALIZED (\n{text})" for alias, text in _steps(name).items()]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
-def _text(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def _with_needs(name: str) -> list[str]:
-    needs = [need for line in _USES.findall(_text(name)) for need in line.split(", ")]
-    return list(dict.fromkeys([*(step for need in needs for step in _with_needs(need)), name]))
+def _steps(use: str) -> dict[str, str]:
+    name, _, alias = use.partition(" as ")
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    steps: dict[str, str] = {}
+    for line in _USES.findall(text):
+        for need in line.split(", "):
+            steps |= _steps(need)
+    return steps | {alias or name: text}
