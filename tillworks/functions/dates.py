@@ -15,17 +15,8 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 def parse_iso(text: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, with an optional ``T`` and up to six decimals; else null."""
     text = as_column(text)
-    # The cast also takes short fields, padding and zones, so the layout is checked as well. For
-    # text that casts, these few bytes settle it and spare nearly every row the slower pattern.
-    usual_layout = (
-        (F.octet_length(text) == 19)
-        & (text >= "0001")
-        & (text.substr(5, 1) == "-")
-        & (text.substr(14, 1) == ":")
-        & text.substr(17, 2).between(":0", ":5")
-        & text.substr(19, 1).between("0", "9")
-    )
-    return F.when(usual_layout | text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    # The cast alone would also take short fields, padding and zones.
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_format(text: Column | str, pattern: str) -> Column:

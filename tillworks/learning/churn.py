@@ -2,40 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.learning.features import RECENT_ORDERS
+from tillworks.learning.features import RECENT_ORDERS, training_customers
+from tillworks.learning.linear import Weights, fit_weights, weighted_sum
 
-_INPUTS = ("silent_days", "tenure_days", "orders", "spend", *RECENT_ORDERS)
 
+def _terms() -> dict[str, Column]:
+    """The inputs are logarithms, so that a wholesaler does not outweigh everyone else."""
+    inputs = ("silent_days", "tenure_days", "orders", "spend", *RECENT_ORDERS)
+    return {f"log_{name}": F.log1p(name) for name in inputs}
 
-def fit_churn(features: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to the customers who are not held out.
 
-    The inputs are logarithms, so that a wholesaler does not outweigh everyone else.
-    """
-    training = features.where(~F.col("held_out"))
-    if training.isEmpty():
-        raise ValueError("No customer outside the held-out fifth had bought by the cut-off")
-    logarithms = ", ".join(f"log1p({name}) AS log_{name}" for name in _INPUTS)
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"log_{name}" for name in _INPUTS], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("churned").cast("double")))
+def fit_churn(features: DataFrame) -> Weights:
+    """Fit a logistic regression to the customers who are not held out."""
+    training = training_customers(features).withColumn("label", F.col("churned").cast("double"))
+    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    return fit_weights(regression, training, _terms())
 
 
-def predict_churn(model: PipelineModel, features: DataFrame) -> DataFrame:
+def predict_churn(model: Weights, features: DataFrame) -> DataFrame:
     """Add ``churn_probability`` to customer features."""
-    probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
-    return model.transform(features).select(*features.columns, probability)
+    return features.withColumn("churn_probability", 1 / (1 + F.exp(-weighted_sum(model, _terms()))))
 
 
 def churn_quality(predictions: DataFrame) -> dict[str, float | None]:

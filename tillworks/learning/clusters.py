@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import attach
 from tillworks.operators.segmentation import MEASURES
 from tillworks.session import checkpoint
+from tillworks.sources.tables import literal_table
 
 CENTRES = "cluster int, centre array<double>, mean array<double>, deviation array<double>"
 
@@ -43,7 +44,7 @@ def fit_centres(metrics: DataFrame, clusters: int = 4, seed: int = 0) -> DataFra
         centres = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01).fit(points).clusterCenters()
     in_order = sorted(centre.tolist() for centre in centres)
     rows = [(cluster, centre, mean, deviation) for cluster, centre in enumerate(in_order)]
-    return spark.createDataFrame(rows, CENTRES).coalesce(1)
+    return literal_table(spark, rows, CENTRES)
 
 
 def assign_clusters(metrics: DataFrame, centres: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days
@@ -11,7 +10,6 @@ from tillworks.functions.money import money_sum
 from tillworks.operators.lifecycle import timed_orders
 from tillworks.operators.segmentation import snapshot_date
 from tillworks.session import checkpoint
-from tillworks.sources.versions import published, publishing
 
 # Orders are counted over each of these spans before the cut-off.
 RECENT_ORDERS = {f"orders_in_{span}_days": span for span in (30, 90, 180, 365)}
@@ -55,12 +53,9 @@ def customer_features(lines: DataFrame, horizon_days: int = 0) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Replace the model stored at the path."""
-    with publishing(spark, path) as folder:
-        model.save(f"{folder}/model")
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model last stored by :func:`save_model`."""
-    return PipelineModel.load(f"{published(spark, path)}/model")
+def training_customers(features: DataFrame) -> DataFrame:
+    """The customers who are not held out. Having none is a ``ValueError``."""
+    training = features.where(~F.col("held_out"))
+    if training.isEmpty():
+        raise ValueError("No customer outside the held-out fifth had bought by the cut-off")
+    return training

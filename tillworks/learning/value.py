@@ -6,40 +6,37 @@ to a wholesaler a thousand times larger than anyone it was trained on.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.learning.features import RECENT_ORDERS
+from tillworks.learning.features import RECENT_ORDERS, training_customers
+from tillworks.learning.linear import Weights, fit_weights, weighted_sum
 
 # A customer's order value is averaged with this many orders of the typical value.
 _PRIOR_ORDERS = 3
+_TYPICAL_VALUE = "typical_order_value"
 
 
-def fit_value(features: DataFrame) -> PipelineModel:
+def _terms() -> dict[str, Column]:
+    return {name: F.col(name) for name in ("orders", *RECENT_ORDERS)}
+
+
+def fit_value(features: DataFrame) -> Weights:
     """Fit the forecast to the customers who are not held out."""
-    training = features.where(~F.col("held_out"))
-    typical = training.agg(F.avg(F.col("spend") / F.col("orders"))).first()[0]
-    if typical is None:
-        raise ValueError("No customer outside the held-out fifth had bought by the cut-off")
-    order_value = f"(spend + {_PRIOR_ORDERS * typical!r}D) / (orders + {_PRIOR_ORDERS})"
-    forecast = f"greatest(expected_orders, 0D) * {order_value} AS predicted_revenue"
-    stages = [
-        VectorAssembler(inputCols=["orders", *RECENT_ORDERS], outputCol="features"),
-        LinearRegression(
-            labelCol="later_orders", predictionCol="expected_orders", weightCol="weight", regParam=0.01
-        ),
-        SQLTransformer(statement=f"SELECT *, {forecast} FROM __THIS__"),
-    ]
     # The variance of a count grows with its mean, so frequent buyers are weighted down.
-    return Pipeline(stages=stages).fit(training.withColumn("weight", 1 / (1 + F.col("orders"))))
+    training = training_customers(features).withColumn("weight", 1 / (1 + F.col("orders")))
+    regression = LinearRegression(labelCol="later_orders", weightCol="weight", regParam=0.01)
+    typical = training.agg(F.avg(F.col("spend") / F.col("orders"))).first()[0]
+    return {**fit_weights(regression, training, _terms()), _TYPICAL_VALUE: typical}
 
 
-def predict_value(model: PipelineModel, features: DataFrame) -> DataFrame:
+def predict_value(model: Weights, features: DataFrame) -> DataFrame:
     """Add ``predicted_revenue`` to customer features."""
-    return model.transform(features).select(*features.columns, "predicted_revenue")
+    expected_orders = F.greatest(weighted_sum(model, _terms()), F.lit(0.0))
+    spend = F.col("spend") + _PRIOR_ORDERS * model[_TYPICAL_VALUE]
+    order_value = spend / (F.col("orders") + _PRIOR_ORDERS)
+    return features.withColumn("predicted_revenue", expected_orders * order_value)
 
 
 def value_quality(predictions: DataFrame) -> dict[str, float | None]:

@@ -61,7 +61,10 @@ def with_parsed_date(lines: DataFrame, formats: Sequence[str] = ()) -> DataFrame
 
 def drop_undated(lines: DataFrame) -> DataFrame:
     """Drop the clean lines that have no date."""
-    return lines.where(F.col("invoice_date").isNotNull())
+    # Spark would push the filter below the parsing and read every date twice. It cannot push it
+    # through a generator, here one that yields the date once.
+    parsed_once = lines.withColumn("invoice_date", F.explode(F.array("invoice_date")))
+    return parsed_once.where(F.col("invoice_date").isNotNull())
 
 
 def with_customer_key(lines: DataFrame) -> DataFrame:

@@ -78,36 +78,33 @@ def page_rank(
     size = max(graph.count, 1)
     parts = F.ceil(F.col("out_links") / links_per_row)
     numbered = graph.select("id", "out_links", left="node").join_onto(edges, "left")
-    links = (
+    links = checkpoint(
         graph.select(target="id", right="node")
         .join_onto(numbered, "right")
-        .select("id", F.pmod(F.xxhash64("target"), parts).alias("part"), "target")
-        .repartition(shuffle_partitions(edges.sparkSession), "id", "part")
-        .groupBy("id", "part")
+        .groupBy("id", F.pmod(F.xxhash64("target"), parts).alias("part"))
         .agg(F.collect_list("target").alias("targets"))
-        .persist()
     )
+    links = links.repartition(max(links.rdd.getNumPartitions(), 2), "id", "part").persist()
 
     has_links = F.col("out_links") > 0
+    loose = F.zeroifnull(F.sum(F.when(~has_links, F.col("score"))))
+    giving = [
+        "id",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        (F.col("score") / F.col("out_links")).alias("share"),
+    ]
+    receiving = [F.explode("targets").alias("id"), F.lit(0).alias("out_links"), "share"]
+    staying = ["id", "out_links", F.lit(0.0).alias("share")]
+    out_links, received = F.max("out_links").alias("out_links"), damping * F.sum("share")
+
     scores = graph.rows.select("id", "out_links", F.lit(1 / size).alias("score"))
     try:
         for _ in range(iterations):
-            scores, seen = checkpoint_observed(scores, loose=F.sum(F.when(~has_links, F.col("score"))))
-            shares = scores.where(has_links).select(
-                "id",
-                F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-                (F.col("score") / F.col("out_links")).alias("share"),
-            )
-            received = shares.join(links, ["id", "part"]).select(F.explode("targets").alias("id"), "share")
-            base = (1 - damping + damping * (seen["loose"] or 0.0)) / size
-            scores = (
-                received.unionByName(scores.drop("score"), allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    F.max("out_links").alias("out_links"),
-                    (base + damping * F.zeroifnull(F.sum("share"))).alias("score"),
-                )
-            )
+            scores, seen = checkpoint_observed(scores, loose=loose)
+            base = (1 - damping + damping * seen["loose"]) / size
+            shares = scores.where(has_links).select(giving).hint("shuffle_hash")
+            moved = links.join(shares, ["id", "part"]).select(receiving).union(scores.select(staying))
+            scores = moved.groupBy("id").agg(out_links, (received + base).alias("score"))
         scores = checkpoint(scores.select("id", "score"))
     finally:
         links.unpersist()

@@ -30,12 +30,19 @@ _FEW_EXTENSIONS = 10
 
 
 def frequent_itemsets(
-    contents: DataFrame, min_support: float = 0.02, min_baskets: int = 1, by: Sequence[str] = ()
+    contents: DataFrame,
+    min_support: float = 0.02,
+    min_baskets: int = 1,
+    by: Sequence[str] = (),
+    max_itemsets: int = 10_000_000,
 ) -> DataFrame:
     """Every set of items, of any size, in at least ``min_support`` and ``min_baskets`` baskets.
 
     ``contents`` are basket lines. The result has the sorted ``items``, the ``baskets`` that hold
     them, ``total_baskets`` and ``support``. With ``by``, each group is mined on its own baskets.
+
+    A few long, alike baskets at a low threshold have billions of frequent subsets. The result is
+    never cut short: once it is seen to pass ``max_itemsets``, mining ends with a ``ValueError``.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
@@ -47,7 +54,7 @@ def frequent_itemsets(
         .groupBy(F.array().cast("array<bigint>").alias("prefix"), "rest", "needed")
         .agg(F.count("*").alias("weight"))
     )
-    counts = reduce(DataFrame.unionByName, _count_all_sizes(patterns))
+    counts = reduce(DataFrame.unionByName, _count_all_sizes(patterns, max_itemsets))
     return checkpoint(
         candidates.join_onto(counts.withColumn("id", F.explode("ids")), "id")
         .groupBy(*by, "ids", "baskets", "total_baskets")
@@ -66,40 +73,53 @@ def _candidate_items(
     (lines per basket / ``min_support``) items. Ids are unique across groups, and put rare items
     first, which keeps the pattern bases small.
     """
-    totals = contents.groupBy(*by).agg(F.count_distinct("invoice").alias("total_baskets"))
-    totals = totals.withColumn("needed", least_count("total_baskets", min_support, min_baskets))
-    items = attach(contents.groupBy(*by, "item").agg(F.count("*").alias("lines")), totals, by)
+    # One scan gives a row per invoice and a row per item; the former are counted under a null item.
+    levels = contents.groupingSets([[*by, "invoice"], [*by, "item"]], *by, "invoice", "item").count()
+    tallies = checkpoint(
+        levels.groupBy(*by, "item").agg(F.count("*").alias("rows"), F.sum("count").alias("lines"))
+    )
+    totals = tallies.where(F.col("item").isNull()).select(
+        *by,
+        F.col("rows").alias("total_baskets"),
+        least_count("rows", min_support, min_baskets).alias("needed"),
+    )
+    items = attach(tallies.where(F.col("item").isNotNull()).drop("rows"), totals, by)
     common = items.where(F.col("lines") >= F.col("needed"))
     return with_ordered_id(common, [*by, "lines", "item"]).drop("lines")
 
 
-def _count_all_sizes(patterns: DataFrame) -> list[DataFrame]:
+def _count_all_sizes(patterns: DataFrame, max_itemsets: int) -> list[DataFrame]:
     """Tables of ``ids`` and ``baskets`` that together hold each frequent set once."""
     found = [_count(patterns.withColumn("id", F.explode("rest")), F.array("id"))]
-    bases = _grow(patterns)
+    bases, total = _grow(patterns), 0
     while True:
         extended = _count(bases.withColumn("id", F.explode("rest")), F.array("id"))
-        prefix = F.slice("ids", 1, F.size("ids") - 1).alias("prefix")
         level, seen = checkpoint_observed(
-            extended.groupBy(prefix).agg(F.collect_list(F.struct("ids", "baskets")).alias("sets")),
-            widest=F.max(F.size("sets")),
+            extended.groupBy("prefix").agg(F.collect_list(F.struct("added", "baskets")).alias("sets")),
+            sets=F.zeroifnull(F.sum(F.size("sets"))),
+            widest=F.zeroifnull(F.max(F.size("sets"))),
         )
-        found.append(level.select(F.inline("sets")))
-        if (seen["widest"] or 0) < 2:
-            return found
+        found.append(level.select("prefix", F.inline("sets")))
+        total += seen["sets"]
+        if total > max_itemsets:
+            raise ValueError(f"Over {max_itemsets} itemsets are frequent; raise the thresholds")
+        if seen["widest"] < 2:
+            break
         bases = _prune(bases, level)
         if seen["widest"] <= _FEW_EXTENSIONS:
             subsets = bases.withColumn("mask", F.explode(subset_masks("rest")))
-            return [*found, _count(subsets.where(F.bit_count("mask") > 1), pick("rest", "mask"))]
+            found.append(_count(subsets.where(F.bit_count("mask") > 1), pick("rest", "mask")))
+            break
         bases = _grow(checkpoint(bases))
+    return [sets.select(F.concat("prefix", "added").alias("ids"), "baskets") for sets in found]
 
 
-def _count(bases: DataFrame, extension: Column) -> DataFrame:
+def _count(bases: DataFrame, added: Column) -> DataFrame:
+    """The ways of adding items to a prefix that enough baskets support."""
     return (
-        bases.groupBy(F.concat("prefix", extension).alias("ids"), "needed")
+        bases.groupBy("prefix", added.alias("added"), "needed")
         .agg(F.sum("weight").alias("baskets"))
         .where(F.col("baskets") >= F.col("needed"))
-        .drop("needed")
     )
 
 
@@ -115,8 +135,8 @@ def _grow(bases: DataFrame) -> DataFrame:
 
 def _prune(bases: DataFrame, level: DataFrame) -> DataFrame:
     """Keep only frequent extensions, in the rows that have two or more, and merge equal rows."""
-    last_ids = F.transform("sets", lambda found: F.element_at(found["ids"], -1))
-    extensions = level.where(F.size("sets") > 1).select("prefix", last_ids.alias("extensions"))
+    branching = level.where(F.size("sets") > 1)
+    extensions = branching.select("prefix", F.flatten("sets.added").alias("extensions"))
     return (
         lookup(bases.where(F.size("rest") > 1), extensions, "prefix")
         .withColumn("rest", F.array_intersect("rest", "extensions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import ratios
 from tillworks.functions.dates import days
-from tillworks.functions.itemsets import pick, sorted_set, subset_masks
+from tillworks.functions.itemsets import pick, subset_masks
 from tillworks.operators.baskets import basket_lines, join_contained, unpack_baskets
 from tillworks.operators.cleaning import drop_undated, with_customer_key
 from tillworks.operators.itemsets import frequent_itemsets
@@ -90,13 +90,15 @@ def basket_rules(
     return checkpoint(filter_rules(association_rules(itemsets, by), min_lift, min_confidence))
 
 
-def rules_by_segment(lines: DataFrame, segments: DataFrame, min_baskets: int = 10) -> DataFrame:
-    """Each segment's own rules; ``also_overall`` marks those that all customers give as well."""
+def rules_by_segment(
+    lines: DataFrame, segments: DataFrame, overall: DataFrame, min_baskets: int = 10
+) -> DataFrame:
+    """Each segment's own rules; ``also_overall`` marks those that are among the ``overall`` rules."""
     purchases = with_customer_key(lines).select("customer_id", "invoice", "description")
     labelled = lookup(purchases, segments.select("customer_id", "segment"), "customer_id")
     own = basket_rules(labelled, min_baskets=min_baskets, by=["segment"])
-    overall = basket_rules(lines).select(*SIDES, F.lit(True).alias("also_overall"))
-    compared = own.join(overall, list(SIDES), "left").fillna({"also_overall": False})
+    known = overall.select(*SIDES, F.lit(True).alias("also_overall"))
+    compared = own.join(known, list(SIDES), "left").fillna({"also_overall": False})
     return compared.select("segment", *RULE_COLUMNS, "also_overall")
 
 

@@ -13,9 +13,9 @@ from tillworks.functions.numbers import as_column, safe_ratio
 from tillworks.operators import quantiles
 from tillworks.operators.cleaning import drop_anonymous, drop_undated, with_customer_key
 from tillworks.operators.columns import conform_schema
-from tillworks.operators.joins import attach
+from tillworks.operators.joins import attach, lookup
 from tillworks.operators.ordering import ranked
-from tillworks.session import checkpoint
+from tillworks.session import checkpoint_observed
 
 CHAMPIONS, LOYAL, AT_RISK, HIBERNATING = SEGMENTS = ("Champions", "Loyal", "At Risk", "Hibernating")
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -60,9 +60,14 @@ def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def measures_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn :func:`customer_totals` into the three measures, as of each group's latest sale."""
-    totals = checkpoint(totals)
-    latest = totals.groupBy(*by).agg(F.max("last_purchase").alias("snapshot_date"))
-    return attach(totals, latest, by).select(
+    # As text, the latest time reaches Python and returns without passing through a time zone.
+    totals, seen = checkpoint_observed(totals, latest=F.max("last_purchase").cast("string"))
+    if by:
+        latest = totals.groupBy(*by).agg(F.max("last_purchase").alias("snapshot_date"))
+        dated = lookup(totals, latest, by)
+    else:
+        dated = totals.withColumn("snapshot_date", F.lit(seen["latest"]).cast("timestamp_ntz"))
+    return dated.select(
         *by,
         "customer_id",
         "last_purchase",

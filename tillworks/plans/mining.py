@@ -69,29 +69,43 @@ def store_recommendations(spark: SparkSession, clean: Source, table: str, limit:
 
 
 def update_itemsets(
-    spark: SparkSession, raw: Source, store: str, min_support: float = 0.02, min_baskets: int = 10
+    spark: SparkSession,
+    raw: Source,
+    store: str,
+    min_support: float = 0.02,
+    min_baskets: int = 10,
+    quarters_per_pass: int = 4,
 ) -> JobReport:
     """Load raw lines quarter by quarter of their arrival, storing the frequent itemsets after each.
 
-    Quarters that are finished are skipped, so the job resumes where it stopped. A quarter adds its
-    part of each basket to ``store/baskets``; the parts of one invoice are mined as one basket.
+    A quarter adds its part of each basket to ``store/baskets``, where the parts of one invoice are
+    one basket. Finished quarters are skipped, so the job resumes where it stopped. When it has to
+    catch up, it mines the state after each of ``quarters_per_pass`` quarters in the same passes.
     """
     lines = conform_schema(load(spark, raw), ["loaded_at"], table="The raw table")
     arrival = F.trunc(F.col("loaded_at").cast("date"), "quarter")
     quarters = sorted(row[0] for row in lines.select(arrival).dropna().distinct().collect())
     basket_table, itemset_table = f"{store}/baskets", f"{store}/itemsets"
     finished = History.of(spark, itemset_table)
-    for quarter in quarters:
-        label = quarter.isoformat()
-        if finished.has(label):
-            continue
-        arrived = baskets.build_baskets(cleaning.clean(_arrived_in(lines, quarter)))
-        append_table(arrived.drop("item_count"), basket_table, label)
-        contents = baskets.unpack_baskets(read_table(spark, basket_table))
-        itemsets = frequent_itemsets(contents, min_support, min_baskets)
-        dated = itemsets.select(F.lit(quarter).alias("load_quarter"), "items", "baskets", "support")
-        append_table(dated, itemset_table, label)
-    return report(itemset_table, load(spark, itemset_table, QUARTERLY_ITEMSETS), batches=len(quarters))
+    pending = [quarter for quarter in quarters if not finished.has(str(quarter))]
+    for start in range(0, len(pending), quarters_per_pass):
+        batches = pending[start : start + quarters_per_pass]
+        for quarter in batches:
+            parts = baskets.build_baskets(cleaning.clean(_arrived_in(lines, quarter)))
+            dated = parts.select("invoice", "items", F.lit(quarter).alias("arrived"))
+            append_table(dated, basket_table, str(quarter))
+        states = (
+            read_table(spark, basket_table)
+            .withColumn("load_quarter", F.explode(F.lit(batches)))
+            .where(F.col("arrived") <= F.col("load_quarter"))
+        )
+        by = ["load_quarter"]
+        itemsets = frequent_itemsets(baskets.unpack_baskets(states, by), min_support, min_baskets, by)
+        for quarter in batches:
+            found = itemsets.where(F.col("load_quarter") == quarter).drop("total_baskets")
+            append_table(found, itemset_table, str(quarter))
+    stored = load(spark, itemset_table, QUARTERLY_ITEMSETS)
+    return report(itemset_table, stored, batches=len(pending))
 
 
 def _arrived_in(lines: DataFrame, quarter: date) -> DataFrame:

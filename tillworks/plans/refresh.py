@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.plans.job import JobReport, Source, report
 from tillworks.plans.loading import clean_table, ingest
 from tillworks.plans.mining import export_rules
 from tillworks.plans.segments import export_segments
-from tillworks.sources.tables import read_table, write_table
+from tillworks.sources.tables import literal_table, read_table, write_table
 
 STAGES = ("workbook_lines", "raw_lines", "clean_lines", "customers", "itemsets", "rules")
 
@@ -32,8 +31,5 @@ def full_refresh(
         export_rules(spark, clean, f"{output}/rules", allow_empty=True),
     ]
     figures = {stage: job.figures[stage] for stage in STAGES for job in jobs if stage in job.figures}
-    totals = spark.range(1, numPartitions=1).select(
-        *(F.lit(rows).cast("bigint").alias(stage) for stage, rows in figures.items())
-    )
-    write_table(totals.unpivot([], list(STAGES), "stage", "row_count"), counts)
+    write_table(literal_table(spark, list(figures.items()), "stage string, row_count bigint"), counts)
     return report(counts, read_table(spark, counts), **figures)

@@ -9,10 +9,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import baskets, cleaning, itemsets, rules, segmentation
-from tillworks.session import scratch_folder
+from tillworks.session import concurrently, scratch_folder
 from tillworks.sources import exports, schemas, workbooks
 
 # The market and the product that queries look at unless they are told otherwise.
@@ -68,6 +71,13 @@ def mined_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.basket_rules(sales(spark, data_dir))
 
 
+def together(
+    spark: SparkSession, data_dir: str, *wanted: Callable[[SparkSession, str], DataFrame]
+) -> list[DataFrame]:
+    """Several of the inputs above, computed side by side."""
+    return concurrently(spark, *(partial(compute, spark, data_dir) for compute in wanted))
+
+
 def imported_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported rules, typed and with their item lists."""
     return exports.parse_rules(table(spark, data_dir, "imported_rules"))

@@ -75,7 +75,8 @@ def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's own rules, marking those that the overall rules also have."""
-    return rules.rules_by_segment(inputs.sales(spark, data_dir), inputs.segments(spark, data_dir))
+    segments, overall = inputs.together(spark, data_dir, inputs.segments, inputs.mined_rules)
+    return rules.rules_by_segment(inputs.sales(spark, data_dir), segments, overall)
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

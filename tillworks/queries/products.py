@@ -29,7 +29,7 @@ def customer_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winback_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hibernating customers by value, each with a favourite product and an offer."""
-    segments, rules = inputs.segments(spark, data_dir), inputs.mined_rules(spark, data_dir)
+    segments, rules = inputs.together(spark, data_dir, inputs.segments, inputs.mined_rules)
     return recommend.winback_offers(inputs.sales(spark, data_dir), segments, rules)
 
 
@@ -40,7 +40,7 @@ def bundle_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bundle, the champions who buy it whole and those who could be offered it."""
-    segments, itemsets = inputs.segments(spark, data_dir), inputs.frequent_sets(spark, data_dir)
+    segments, itemsets = inputs.together(spark, data_dir, inputs.segments, inputs.frequent_sets)
     return bundles.bundle_audience(inputs.sales(spark, data_dir), itemsets, segments)
 
 

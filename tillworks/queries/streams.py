@@ -66,8 +66,9 @@ def stream_cart_offers(spark: SparkSession, data_dir: str, pace: Pace = Pace())
     """Each arriving cart's best add-on and its customer's segment."""
     store = scratch_folder(spark, "offers")
     mined, segments, offers = (f"{store}/{name}" for name in ("rules", "segments", "offers"))
-    write_table(inputs.mined_rules(spark, data_dir), mined)
-    write_table(inputs.segments(spark, data_dir), segments)
+    models = inputs.together(spark, data_dir, inputs.mined_rules, inputs.segments)
+    for model, table in zip(models, (mined, segments)):
+        write_table(model, table)
     carts = inputs.path(data_dir, "open_carts")
     rules.offer_on_carts(spark, carts, mined, segments, offers, pace).awaitTermination()
     return read_table(spark, offers)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.operators.joins import lookup
@@ -96,8 +98,16 @@ def read_keys(path: str, keys: DataFrame, schema: StructType, before: str = "")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A table without rows."""
+    return literal_table(spark, [], schema)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few given rows as a table. It lives in the JVM, so reading it starts no Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
 def _save_changes(df: DataFrame, version: Version) -> None:
