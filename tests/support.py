@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.operators.cleaning import clean
 from tillworks.queries import inputs
@@ -33,11 +36,32 @@ def line(**values) -> dict:
     return _USUAL_LINE | values
 
 
-def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
-    """A DataFrame of tuples or dicts that the JVM holds, so reading it starts no Python workers."""
-    layout = spark.createDataFrame([], schema).limit(0).toArrow().schema
+def arrow_table(rows: Iterable, schema: str) -> pa.Table:
+    """Tuples or dicts as an Arrow table with a schema given in Spark DDL."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)
+    return pa.Table.from_pylist(records, layout)
+
+
+def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
+    """Tuples or dicts as a DataFrame that the JVM holds, so reading it starts no Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def raw_frame(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:

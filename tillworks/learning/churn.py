@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.learning.features import RECENT_ORDERS, training_customers
+from tillworks.learning.features import RECENT_ORDERS
 from tillworks.learning.linear import Weights, fit_weights, weighted_sum
 
 
@@ -19,7 +19,7 @@ def _terms() -> dict[str, Column]:
 
 def fit_churn(features: DataFrame) -> Weights:
     """Fit a logistic regression to the customers who are not held out."""
-    training = training_customers(features).withColumn("label", F.col("churned").cast("double"))
+    training = features.where(~F.col("held_out")).withColumn("label", F.col("churned").cast("double"))
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     return fit_weights(regression, training, _terms())
 

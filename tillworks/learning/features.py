@@ -51,11 +51,3 @@ def customer_features(lines: DataFrame, horizon_days: int = 0) -> DataFrame:
         .withColumn("churned", F.col("later_orders") == 0)
         .withColumn("held_out", F.col("customer_id").cast("bigint") % 5 == 0)
     )
-
-
-def training_customers(features: DataFrame) -> DataFrame:
-    """The customers who are not held out. Having none is a ``ValueError``."""
-    training = features.where(~F.col("held_out"))
-    if training.isEmpty():
-        raise ValueError("No customer outside the held-out fifth had bought by the cut-off")
-    return training

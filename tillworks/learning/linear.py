@@ -6,6 +6,7 @@ scoring be a plain column expression.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator
@@ -15,13 +16,18 @@ from pyspark.sql import functions as F
 
 from tillworks.sources.tables import literal_table, read_table, write_table
 
+logger = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 Weights = Mapping[str, float]
 
 
 def fit_weights(estimator: Estimator, training: DataFrame, terms: Mapping[str, Column]) -> Weights:
-    """Fit a linear estimator to named input expressions."""
+    """Fit a linear estimator to named input expressions. Without rows, all weights are zero."""
+    if training.isEmpty():
+        logger.warning("There is nothing to learn from, so the model treats everyone alike")
+        return dict.fromkeys([INTERCEPT, *terms], 0.0)
     inputs = F.array(*(term.cast("double") for term in terms.values()))
     fitted = estimator.fit(training.withColumn("features", array_to_vector(inputs)))
     return {INTERCEPT: fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.learning.features import RECENT_ORDERS, training_customers
+from tillworks.learning.features import RECENT_ORDERS
 from tillworks.learning.linear import Weights, fit_weights, weighted_sum
 
 # A customer's order value is averaged with this many orders of the typical value.
@@ -25,9 +25,9 @@ def _terms() -> dict[str, Column]:
 def fit_value(features: DataFrame) -> Weights:
     """Fit the forecast to the customers who are not held out."""
     # The variance of a count grows with its mean, so frequent buyers are weighted down.
-    training = training_customers(features).withColumn("weight", 1 / (1 + F.col("orders")))
+    training = features.where(~F.col("held_out")).withColumn("weight", 1 / (1 + F.col("orders")))
     regression = LinearRegression(labelCol="later_orders", weightCol="weight", regParam=0.01)
-    typical = training.agg(F.avg(F.col("spend") / F.col("orders"))).first()[0]
+    typical = training.agg(F.avg(F.col("spend") / F.col("orders"))).first()[0] or 0.0
     return {**fit_weights(regression, training, _terms()), _TYPICAL_VALUE: typical}
 
 

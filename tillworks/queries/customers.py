@@ -98,6 +98,11 @@ def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_customers(inputs.sales(spark, data_dir))
 
 
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's recency, frequency and spend."""
+    return inputs.metrics(spark, data_dir)
+
+
 def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the latest sale."""
     return segmentation.snapshot_date(inputs.sales(spark, data_dir))

@@ -14,11 +14,19 @@ from tillworks.sources import tables, workbooks
 from tillworks.sources.schemas import LINE_COLUMNS
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivery, store = inputs.delivery_folder(spark, data_dir), scratch_folder(spark, "ingest")
+    return loading.ingest(spark, delivery, f"{store}/raw", f"{store}/rejected").result
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading both yearly sheets of every delivered workbook."""
-    store = scratch_folder(spark, "ingest")
-    delivery = inputs.delivery_folder(spark, data_dir)
-    return loading.ingest(spark, delivery, f"{store}/raw", f"{store}/rejected").result.drop("extras")
+    return _ingested(spark, data_dir).drop("extras")
+
+
+def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt of a load: how many lines of each file and sheet are in the raw table."""
+    return _ingested(spark, data_dir).groupBy("file_name", "sheet").agg(F.count("*").alias("lines"))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +59,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.clean_table(spark, inputs.path(data_dir), scratch_folder(spark, "clean")).result
 
 
+def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid sale lines without storing them, with dates read in every form branches use."""
+    return cleaning.clean(inputs.table(spark, data_dir), list(quality.OTHER_DATE_FORMS.values()))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines, invoices and pounds cleaning drops for each reason, and how many it keeps."""
     quarantine = scratch_folder(spark, "quarantine")

@@ -19,6 +19,11 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.export_rules(spark, f"{store}/clean", f"{store}/export").result
 
 
+def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice and item of every clean line that has both."""
+    return inputs.contents(spark, data_dir)
+
+
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored set of products of every invoice."""
     table = scratch_folder(spark, "baskets")

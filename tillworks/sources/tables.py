@@ -58,6 +58,12 @@ def compact_table(spark: SparkSession, path: str) -> None:
     write_table(read_table(spark, path, with_deleted=True), path)
 
 
+def superseded_folders(spark: SparkSession, path: str) -> DataFrame:
+    """List the folders of an output that no reader needs any more, for a retention job to remove."""
+    folders = [(version.folder,) for version in History.of(spark, path).superseded]
+    return literal_table(spark, folders, "folder string")
+
+
 def read_table(
     spark: SparkSession,
     path: str,
