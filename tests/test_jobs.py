@@ -127,7 +127,7 @@ def test_itemset_updates_resume_and_join_late_lines_to_their_basket(spark, at, m
 
     update(early)
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(mining, "frequent_itemsets", fail)
+        broken.setattr(mining, "itemsets_over_time", fail)
         update(early + late)
     assert update(early + late).figures == {"batches": 1}
     report = update(early + late)

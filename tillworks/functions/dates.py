@@ -15,8 +15,12 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 def parse_iso(text: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, with an optional ``T`` and up to six decimals; else null."""
     text = as_column(text)
-    # The cast alone would also take short fields, padding and zones.
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    # The cast alone would also take short fields, padding and zones. The pattern rules those out
+    # but is slow, so text of the usual length avoids it: no zone or padding survives a fraction
+    # added behind it, and then only full fields after a four-digit year make 19 characters.
+    is_usual = (F.octet_length(text) == 19) & (text > "0001") & (F.instr(text, "-") == 5)
+    checked = F.when(is_usual, F.concat(text, F.lit(".0"))).when(text.rlike(_ISO_TIME), text)
+    return checked.try_cast("timestamp_ntz")
 
 
 def parse_format(text: Column | str, pattern: str) -> Column:

@@ -34,6 +34,11 @@ def holds_all(held: Column | str, wanted: Column | str) -> Column:
     return F.forall(wanted, lambda item: F.array_contains(held, item))
 
 
+def items_after(items: Column | str, place: Column | str) -> Column:
+    """The items that follow the one at ``place``, which counts from 0."""
+    return F.slice(items, as_column(place) + 2, F.size(items))
+
+
 def subset_masks(items: Column | str, proper: bool = False) -> Column:
     """One bit mask for each non-empty subset, for use with :func:`pick`; null if there is none."""
     last = F.pow(F.lit(2), F.size(items)).cast("bigint") - (2 if proper else 1)

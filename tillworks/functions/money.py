@@ -1,40 +1,42 @@
 """Sums of money that do not depend on the order in which rows are added.
 
 A floating-point sum changes in its last digits with the partitioning, which is enough to swap two
-customers who spent the same. Amounts are therefore added as whole numbers of 1e-8 pounds.
+customers who spent the same. Each amount is therefore split into whole pounds and whole
+hundred-millionths of a pound. Doubles add whole numbers exactly, and far faster than decimals do.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import as_column
+from tillworks.functions.numbers import as_column, is_finite
 
-EXACT_MONEY = "decimal(28,8)"
 ROUNDED_MONEY = "decimal(24,4)"
-_UNITS = "decimal(28,0)"
-_UNITS_PER_POUND = 10**8
+_UNITS_PER_POUND = 1e8
 
 
-def money_sum(amount: Column | str = "total_revenue") -> Column:
-    """Aggregate doubles into an exact decimal, skipping null and non-finite ones; 0 if none.
+def money_sum(amount: Column | str = "total_revenue", over: WindowSpec | None = None) -> Column:
+    """Sum amounts per group, or ``over`` a window, skipping null and non-finite ones; 0 if none.
 
-    Partial results are decimals, so they can be added up further with a plain ``sum``.
+    Subtotals can be passed through it again without gathering rounding errors.
     """
-    units = F.rint(as_column(amount) * float(_UNITS_PER_POUND))
-    # Spark casts a double to a decimal by way of text. Going through a long is twice as fast, and
-    # leaves the slow cast to amounts that overflow it.
-    exact = F.coalesce(units.try_cast("bigint").cast(_UNITS), units.try_cast(_UNITS))
-    total = F.coalesce(F.sum(exact), F.lit(0)).cast(_UNITS)
-    return (total * F.lit(Decimal(1) / _UNITS_PER_POUND)).cast(EXACT_MONEY)
+    finite = F.when(is_finite(amount), as_column(amount))
+    whole = F.rint(finite)
+    pounds, units = F.sum(whole), F.sum(F.rint((finite - whole) * _UNITS_PER_POUND))
+    if over is not None:
+        pounds, units = pounds.over(over), units.over(over)
+    return F.coalesce((pounds * _UNITS_PER_POUND + units) / _UNITS_PER_POUND, F.lit(0.0))
 
 
 def rounded(amount: Column | str) -> Column:
-    """An exact amount at the four decimals on which results are compared and ranked."""
-    return as_column(amount).cast(ROUNDED_MONEY)
+    """The amount at the four decimals on which results are compared and ranked."""
+    return F.round(amount, 4)
+
+
+def as_decimal(amount: Column | str) -> Column:
+    """The :func:`rounded` amount as a decimal, for arithmetic that must be exact."""
+    return as_column(amount).try_cast(ROUNDED_MONEY)
 
 
 def format_money(amount: Column | str, symbol: str = "£") -> Column:

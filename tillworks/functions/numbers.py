@@ -32,12 +32,14 @@ def to_number(text: Column | str) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def normalize_id(value: Column | str) -> Column:
-    """An account number as text without decimals: ``13085.0`` gives ``"13085"``.
+def account_number(value: Column | str) -> Column:
+    """An id truncated to a whole number. Anything but a number within 64 bits gives null."""
+    return as_column(value).try_cast("double").try_cast("bigint")
 
-    Anything that is not a number within 64 bits gives null.
-    """
-    return as_column(value).try_cast("double").try_cast("bigint").cast("string")
+
+def normalize_id(value: Column | str) -> Column:
+    """The :func:`account_number` as text: ``13085.0`` gives ``"13085"``."""
+    return account_number(value).cast("string")
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days
 from tillworks.functions.money import money_sum
+from tillworks.operators.cleaning import with_customer_key
 from tillworks.operators.lifecycle import timed_orders
 from tillworks.operators.segmentation import snapshot_date
 from tillworks.session import checkpoint
@@ -25,9 +26,10 @@ def customer_features(lines: DataFrame, horizon_days: int = 0) -> DataFrame:
     """
     orders = timed_orders(lines)
     cut_off = snapshot_date(orders).scalar() - days(horizon_days)
+    seconds_before = (cut_off - F.col("invoice_date")).cast("decimal(18,6)").cast("double")
     age = F.col("age")
     invoices = (
-        orders.withColumn("age", (cut_off - F.col("invoice_date")).cast("decimal(20,6)").cast("double") / 86400)
+        orders.withColumn("age", seconds_before / 86400)
         .groupBy("customer_id", "invoice", (age >= 0).alias("known"))
         .agg(F.min(age).alias("age"), F.max(age).alias("first_age"), money_sum().alias("revenue"))
     )
@@ -49,5 +51,6 @@ def customer_features(lines: DataFrame, horizon_days: int = 0) -> DataFrame:
         )
         .where(F.col("orders") > 0)
         .withColumn("churned", F.col("later_orders") == 0)
-        .withColumn("held_out", F.col("customer_id").cast("bigint") % 5 == 0)
+        .withColumn("held_out", F.col("customer_id") % 5 == 0)
+        .transform(with_customer_key)
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions import ratios
-from tillworks.operators.cooccurrence import both_ways, cooccurrence
+from tillworks.operators.cooccurrence import cooccurrence, overlap_at_least
+from tillworks.operators.graphs import both_ways
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import top_per_group
 from tillworks.session import checkpoint
@@ -28,24 +28,18 @@ def product_substitutes(
     and more than by chance, complement each other and are left out.
     """
     matrix = cooccurrence(contents)
-    total = F.lit(matrix.total_baskets)
-    attracted = checkpoint(
-        matrix.with_item_counts()
-        .withColumn("by_chance", F.col("left_baskets") / total * F.col("right_baskets"))
-        .where(F.col("together") > F.col("by_chance"))
-    )
-    either = F.col("left_baskets") + F.col("right_baskets") - F.col("together")
+    by_chance = F.col("left_baskets") / matrix.total_baskets * F.col("right_baskets")
+    attracted = checkpoint(matrix.pairs.where(F.col("together") > by_chance))
     # On this scale a Poisson count has unit variance even when little is expected.
-    surprise = 2 * (F.sqrt("together") - F.sqrt("by_chance"))
+    surprise = 2 * (F.sqrt("together") - F.sqrt(by_chance))
     companions = both_ways(
-        attracted.where(ratios.ratio_at_least("together", either, min_overlap))
+        attracted.where(overlap_at_least(min_overlap))
         .where(surprise >= min_surprise)
         .select("left", "right", surprise.alias("weight"))
     )
     lengths = companions.groupBy("left").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    profiles = checkpoint(
-        lookup(companions, lengths, "left").select("left", "right", F.col("weight") / F.col("length"))
-    )
+    scaled = F.col("weight") / F.col("length")
+    profiles = checkpoint(lookup(companions, lengths, "left").select("left", "right", scaled))
     one, other = (profiles.toDF(side, "companion", f"{side}_weight") for side in ("left", "right"))
     alike = (
         one.join(other, "companion")

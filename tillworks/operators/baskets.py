@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.itemsets import holds_all, sorted_set
-from tillworks.operators.columns import conform_schema
+from tillworks.operators.columns import conform_schema, drop_nulls
 from tillworks.operators.joins import Dimension, lookup
 from tillworks.operators.ordering import ranked
 from tillworks.session import checkpoint
@@ -23,15 +23,21 @@ def basket_lines(
     """The ``invoice`` and ``item`` of every line that has both; the input of all mining."""
     checked = conform_schema(lines, [*by, basket, item], table="The clean table")
     pairs = checked.select(*by, F.col(basket).alias("invoice"), F.col(item).alias("item"))
-    for name in pairs.columns:
-        pairs = pairs.where(F.col(name).isNotNull())
-    return pairs
+    return drop_nulls(pairs, *pairs.columns)
 
 
-def build_baskets(lines: DataFrame, basket: str = "invoice", item: str = "description") -> DataFrame:
+def line_counts(contents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``lines`` of each ``invoice`` and of each ``item``, from one scan; the other is null."""
+    levels = contents.groupingSets([[*by, "invoice"], [*by, "item"]], *by, "invoice", "item")
+    return levels.agg(F.count("*").alias("lines"))
+
+
+def build_baskets(
+    lines: DataFrame, basket: str = "invoice", item: str = "description", by: Sequence[str] = ()
+) -> DataFrame:
     """One row per invoice, with its sorted ``items`` and their number."""
-    baskets = basket_lines(lines, basket, item).groupBy("invoice").agg(sorted_set("item").alias("items"))
-    return baskets.withColumn("item_count", F.size("items"))
+    invoices = basket_lines(lines, basket, item, by).groupBy(*by, "invoice")
+    return invoices.agg(sorted_set("item").alias("items")).withColumn("item_count", F.size("items"))
 
 
 def unpack_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

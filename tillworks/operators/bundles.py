@@ -34,10 +34,10 @@ def bundle_revenue(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
         .groupBy("invoice", "item")
         .agg(money_sum().alias("revenue"))
     )
-    entry = F.when(F.col("item").isNotNull(), F.struct("item", F.col("revenue").cast("double")))
+    entry = F.when(F.col("item").isNotNull(), F.struct("item", "revenue"))
     invoices = per_item.groupBy("invoice").agg(
         F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("earned"),
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
     )
     own_revenue = F.aggregate("items", F.lit(0.0), lambda total, item: total + F.col("earned")[item])
     return (
@@ -45,8 +45,8 @@ def bundle_revenue(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
         .groupBy("items")
         .agg(
             F.count("*").alias("baskets"),
-            money_sum(own_revenue).cast("double").alias("bundle_revenue"),
-            F.sum("revenue").cast("double").alias("invoice_revenue"),
+            money_sum(own_revenue).alias("bundle_revenue"),
+            money_sum("revenue").alias("invoice_revenue"),
         )
         .withColumn("revenue_per_basket", F.col("bundle_revenue") / F.col("baskets"))
     )
@@ -81,7 +81,7 @@ def bundle_audience(
         .agg(F.bool_or("bought").alias("bought"))
     )
     is_prospect = ~F.col("bought")
-    prospect_spend = money_sum(F.when(is_prospect, F.col("monetary"))).cast("double")
+    prospect_spend = money_sum(F.when(is_prospect, F.col("monetary")))
     return (
         relations.unionByName(bundles, allowMissingColumns=True)
         .groupBy("items")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import money_sum
-from tillworks.functions.ratios import ratio_at_least
-from tillworks.operators.cooccurrence import both_ways, cooccurrence
-from tillworks.operators.graphs import connected_components, page_rank
+from tillworks.operators.cooccurrence import cooccurrence, overlap_at_least
+from tillworks.operators.graphs import both_ways, connected_components, page_rank
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import SIDES
 from tillworks.session import checkpoint
@@ -23,9 +22,7 @@ def product_families(
     the baskets that hold either. A product without a link has no row.
     """
     matrix = cooccurrence(contents, min_together)
-    either = F.col("left_baskets") + F.col("right_baskets") - F.col("together")
-    linked = matrix.with_item_counts().where(ratio_at_least("together", either, min_overlap))
-    links = checkpoint(linked.select("left", "right"))
+    links = checkpoint(matrix.pairs.where(overlap_at_least(min_overlap)).select("left", "right"))
     degrees = both_ways(links).groupBy(F.col("left").alias("node")).agg(F.count("*").alias("links"))
     members = checkpoint(connected_components(links).join(degrees, "node"))
     families = members.groupBy("component").agg(
@@ -53,14 +50,14 @@ def product_identity(lines: DataFrame) -> DataFrame:
     labels = connected_components(links).withColumnRenamed("node", "stockcode")
     codes = checkpoint(
         sold_as.groupBy("stockcode")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
         .join(labels, "stockcode", "left")
         .withColumn("component", F.coalesce("component", "stockcode"))
     )
     products = codes.groupBy("component").agg(
         F.min("stockcode").alias("product_code"),
         F.count("*").alias("codes"),
-        F.sum("revenue").cast("double").alias("product_revenue"),
+        money_sum("revenue").alias("product_revenue"),
     )
     return lookup(codes.drop("revenue"), products, "component").drop("component")
 

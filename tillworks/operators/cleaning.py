@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_timestamp
-from tillworks.functions.numbers import is_finite, is_positive, normalize_id
+from tillworks.functions.numbers import account_number, is_finite, is_positive
 from tillworks.operators.columns import conform_schema
 
 CANCELLATION_PREFIX = "C"
@@ -67,10 +67,15 @@ def drop_undated(lines: DataFrame) -> DataFrame:
     return parsed_once.where(F.col("invoice_date").isNotNull())
 
 
+def with_account_number(lines: DataFrame) -> DataFrame:
+    """Replace ``customer_id`` by its whole number, which is the cheapest form to group lines by."""
+    number = account_number("customer_id")
+    return lines.where(number.isNotNull()).withColumn("customer_id", number)
+
+
 def with_customer_key(lines: DataFrame) -> DataFrame:
     """Replace ``customer_id`` by its whole number as text, which is how results name customers."""
-    has_key = F.col("customer_id").try_cast("double").try_cast("bigint").isNotNull()
-    return lines.where(has_key).withColumn("customer_id", normalize_id("customer_id"))
+    return with_account_number(lines).withColumn("customer_id", F.col("customer_id").cast("string"))
 
 
 def clean(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:

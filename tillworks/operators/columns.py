@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +43,11 @@ def conform_schema(
     return df
 
 
+def drop_nulls(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop the rows with a null in any of the columns. Unlike ``dropna``, this reaches the scan."""
+    return df.where(reduce(and_, (df[name].isNotNull() for name in columns)))
+
+
 def union_sources(*sources: DataFrame) -> DataFrame:
     """All rows of all sources, matched by column name. Absent columns are null.
 

@@ -2,7 +2,8 @@
 
 Counting pairs is quadratic in the length of a basket, so as few pairs as possible are formed:
 items too rare to qualify are removed first, the longest baskets are only looked up, and what
-remains is cut into tiles of bounded size and summed before it is shuffled.
+remains is cut into tiles of bounded size and summed before it is shuffled. No task ever holds a
+long basket whole.
 """
 
 from __future__ import annotations
@@ -13,116 +14,130 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import ratios
-from tillworks.functions.itemsets import sorted_set
-from tillworks.operators.cleaning import with_customer_key
+from tillworks.functions.itemsets import items_after, sorted_set
+from tillworks.operators.baskets import line_counts
+from tillworks.operators.cleaning import drop_undated, with_account_number
+from tillworks.operators.columns import drop_nulls
+from tillworks.operators.graphs import both_ways
 from tillworks.operators.joins import Dimension
 from tillworks.operators.ordering import top_per_group, with_ordered_id, with_previous
-from tillworks.session import checkpoint, checkpoint_observed, shuffle_partitions
+from tillworks.operators.parts import gather_in_parts
+from tillworks.session import checkpoint, checkpoint_observed, checkpoint_spread
 
 
 @dataclass(frozen=True)
 class Cooccurrence:
     """A sparse, symmetric matrix of items by items.
 
-    ``items`` has each ``item``, its ``baskets`` and an ``id`` that sorts like its name. ``pairs``
-    has two ids, ``left`` below ``right``, and the baskets that hold them ``together``.
+    ``items`` has each ``item`` and an ``id`` that sorts like its name. ``pairs`` has two ids,
+    ``left`` below ``right``, the baskets that hold them ``together``, and those that hold each, as
+    ``left_baskets`` and ``right_baskets``.
     """
 
     items: Dimension
     pairs: DataFrame
     total_baskets: int
 
-    def with_item_counts(self) -> DataFrame:
-        """The pairs, with ``left_baskets`` and ``right_baskets``."""
-        pairs = self.pairs
-        for side in ("left", "right"):
-            counts = self.items.select(**{side: "id", f"{side}_baskets": "baskets"})
-            pairs = counts.join_onto(pairs, side)
-        return pairs
-
     def named(self, df: DataFrame, **ids: str) -> DataFrame:
         """Replace id columns by item names, given as ``name_column="id_column"``."""
         for name, column in ids.items():
-            df = self.items.select(**{column: "id", name: "item"}).join_onto(df, column).drop(column)
+            names = self.items.select(**{column: "id", name: "item"})
+            df = names.join_onto(df, column).drop(column)
         return df
 
 
 def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) -> Cooccurrence:
-    """Count the pairs of items that share at least ``min_together`` baskets."""
-    members = checkpoint(contents.distinct())
-    total = members.select("invoice").distinct().count()
-    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    items = Dimension.of(with_ordered_id(counts.where(F.col("baskets") >= min_together), ["item"]))
-    baskets, seen = checkpoint_observed(
-        items.join_onto(members, "item").groupBy("invoice").agg(sorted_set("id").alias("ids")),
-        long=F.count_if(F.size("ids") > tile),
-    )
-    spared = min(seen["long"] or 0, min_together - 1)
-    pairs = _pairs_sparing_longest(baskets, spared, tile) if spared else _pairs(baskets, tile)
-    return Cooccurrence(items, pairs.where(F.col("together") >= min_together), total)
-
-
-def _pairs(baskets: DataFrame, tile: int) -> DataFrame:
-    def stretch(number: str) -> Column:
-        return F.slice("ids", F.col(number) * tile + 1, tile)
-
-    last = F.ceil(F.size("ids") / tile).cast("int") - 1
-    tiles = (
-        baskets.where(F.size("ids") > 1)
-        .withColumn("row", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("column", F.explode(F.sequence("row", last)))
-        .select("*", stretch("row").alias("lefts"), stretch("column").alias("rights"))
-        .repartition(shuffle_partitions(baskets.sparkSession), "invoice", "row", "column")
-    )
-    return (
-        tiles.select(F.explode("lefts").alias("left"), "rights")
-        .select("left", F.explode("rights").alias("right"))
-        .where(F.col("left") < F.col("right"))
-        .groupBy("left", "right")
-        .agg(F.count("*").alias("together"))
-    )
+    """Count the pairs of items that share at least ``min_together`` baskets.
 
-
-def _pairs_sparing_longest(baskets: DataFrame, spared: int, tile: int) -> DataFrame:
-    """Exact counts for the pairs in more than ``spared`` baskets, without expanding the longest.
-
-    Such a pair must turn up in some other basket, and is then credited with the spared ones that
-    hold both items. An invoice that lists the whole catalogue thus costs linear work.
+    Such a pair must turn up outside the ``min_together - 1`` longest baskets. Those are therefore
+    spared: they only add to the pairs that the others yield, so an invoice that lists the whole
+    catalogue costs linear work.
     """
-    longest = checkpoint(baskets.orderBy(F.size("ids").desc(), "invoice").limit(spared))
-    others = baskets.join(F.broadcast(longest.select("invoice")), "invoice", "left_anti")
-    listed = Dimension.of(
-        longest.select("invoice", F.explode("ids").alias("id"))
+    is_long = F.col("invoice").isNotNull() & (F.col("lines") > tile)
+    counts, seen = checkpoint_observed(
+        line_counts(contents), baskets=F.count("invoice"), long=F.count_if(is_long)
+    )
+    common = drop_nulls(counts, "item").where(F.col("lines") >= min_together).select("item")
+    items = Dimension.of(with_ordered_id(common, ["item"]))
+    size = F.least("lines", F.lit(items.count)).alias("size")
+    sizes = counts.where(is_long).select("invoice", size)
+    parts = gather_in_parts(items.join_onto(contents, "item"), "invoice", "id", sizes, tile)
+    parts = checkpoint_spread(parts, F.size("elements") ** 2 / 2)
+
+    spared = _longest(parts, min_together - 1) if seen["long"] else []
+    is_spared = F.col("invoice").isin(spared)
+    pairs = _pairs_within_parts(parts.where(~is_spared))
+    if seen["long"] > len(spared):
+        pairs = pairs.unionByName(_pairs_across_parts(parts.where(~is_spared)))
+    pairs = pairs.groupBy("left", "right").agg(F.count("*").alias("together"))
+    pairs = checkpoint(pairs.where(F.col("together") >= min_together - len(spared)))
+
+    holders = Dimension.of(
+        parts.select("invoice", F.explode("elements").alias("id"))
         .groupBy("id")
-        .agg(sorted_set("invoice").alias("invoices"))
+        .agg(
+            F.count("*").alias("baskets"),
+            F.array(*(F.bool_or(F.col("invoice") == name) for name in spared)).alias("spared"),
+        )
     )
-    pairs = _pairs(others, tile)
     for side in ("left", "right"):
-        pairs = listed.select(**{side: "id", f"{side}_in": "invoices"}).join_onto(pairs, side, "left")
-    credit = F.zeroifnull(F.array_size(F.array_intersect("left_in", "right_in")))
-    return pairs.select("left", "right", (F.col("together") + credit).alias("together"))
+        columns = {side: "id", f"{side}_baskets": "baskets", f"{side}_in": "spared"}
+        pairs = holders.select(**columns).join_onto(pairs, side)
+    credits = [(F.col("left_in")[n] & F.col("right_in")[n]).cast("int") for n in range(len(spared))]
+    pairs = pairs.withColumn("together", sum(credits, F.col("together"))).drop("left_in", "right_in")
+    return Cooccurrence(items, pairs.where(F.col("together") >= min_together), seen["baskets"])
 
 
-def both_ways(pairs: DataFrame, *sided: str) -> DataFrame:
-    """Each pair as it is, and again with ``left`` and ``right`` swapped.
+def _longest(parts: DataFrame, limit: int) -> list[str]:
+    """The invoices of the longest baskets, among those that had to be split."""
+    lengths = parts.where(F.col("parts") > 1).groupBy("invoice").agg(F.sum(F.size("elements")))
+    longest = lengths.toDF("invoice", "length").orderBy(F.desc("length"), "invoice").take(limit)
+    return [row.invoice for row in longest]
 
-    For each name in ``sided``, the columns ``left_<name>`` and ``right_<name>`` swap along.
-    """
-    lefts, rights = ([side, *(f"{side}_{name}" for name in sided)] for side in ("left", "right"))
-    names = lefts + rights
-    swapped = F.struct(*(F.col(old).alias(new) for old, new in zip(rights + lefts, names)))
-    shared = [name for name in pairs.columns if name not in names]
-    return pairs.select(*shared, F.inline(F.array(F.struct(*names), swapped)))
+
+def _pairs_within_parts(parts: DataFrame) -> DataFrame:
+    lefts = parts.select("elements", F.posexplode("elements").alias("place", "left"))
+    return lefts.select("left", F.explode(items_after("elements", "place")).alias("right"))
+
+
+def _pairs_across_parts(parts: DataFrame) -> DataFrame:
+    """Each two parts of a split basket meet once, as a tile that any task can take."""
+
+    def side(own: str, other: str, others: Column) -> DataFrame:
+        return parts.where(F.col("parts") > 1).select(
+            "invoice",
+            F.col("part").alias(own),
+            F.explode(others).alias(other),
+            F.col("elements").alias(f"{own}_ids"),
+        )
+
+    rows = side("row", "column", F.sequence("part", F.col("parts") - 1))
+    columns = side("column", "row", F.sequence(F.lit(0), "part"))
+    tiles = rows.join(columns, ["invoice", "row", "column"]).where(F.col("row") < F.col("column"))
+    tiles = checkpoint_spread(tiles, F.size("row_ids") * F.size("column_ids"))
+    pairs = _each_with_each(tiles, F.col("row_ids"), F.col("column_ids"))
+    return pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns)
+
+
+def _each_with_each(tiles: DataFrame, lefts: Column, rights: Column) -> DataFrame:
+    halves = tiles.select(F.explode(lefts).alias("left"), rights.alias("rights"))
+    return halves.select("left", F.explode("rights").alias("right"))
+
+
+def overlap_at_least(share: float) -> Column:
+    """Whether the baskets that hold a pair are this share of those that hold either item."""
+    either = F.col("left_baskets") + F.col("right_baskets") - F.col("together")
+    return ratios.ratio_at_least("together", either, share)
 
 
 def product_affinity(contents: DataFrame, min_together: int = 3, limit: int = 10) -> DataFrame:
     """Each product's strongest companions by lift, however rarely it sells."""
     matrix = cooccurrence(contents, min_together)
     lift = ratios.lift("together", "left_baskets", "right_baskets", F.lit(matrix.total_baskets))
-    links = both_ways(matrix.with_item_counts().withColumn("lift", lift), "baskets")
+    links = both_ways(matrix.pairs.withColumn("lift", lift), "baskets")
     best = top_per_group(links, ["left"], [F.desc("lift"), F.desc("together"), "right"], limit)
     confidence = (F.col("together") / F.col("left_baskets")).alias("confidence")
-    named = matrix.named(best, product="left", partner="right")
+    named = matrix.named(checkpoint(best), product="left", partner="right")
     return named.select("product", "position", "partner", "together", confidence, "lift")
 
 
@@ -133,43 +148,41 @@ def next_order_rules(
 
     A transition is two successive orders of a customer, by their earliest time and then invoice.
     """
-    sales = with_customer_key(lines).dropna(subset=["invoice", "description", "invoice_date"])
-    sales = checkpoint(sales.select("customer_id", "invoice", "description", "invoice_date"))
-    per_customer = sales.groupBy("customer_id").agg((F.count_distinct("invoice") - 1).alias("steps"))
-    steps = F.zeroifnull(F.sum("steps"))
-    total, needed = per_customer.agg(
-        steps, ratios.least_count(steps, min_support, min_transitions)
-    ).first()
+    order = ["customer_id", "invoice"]
+    sales = drop_undated(drop_nulls(with_account_number(lines), "invoice", "description"))
+    sales = sales.select(*order, "description", "invoice_date")
+    counts = checkpoint(sales.groupingSets([order, ["description"]], *order, "description").count())
+    steps = F.count("invoice") - F.count_distinct("customer_id")
+    least = ratios.least_count(steps, min_support, min_transitions)
+    total, needed = counts.agg(steps, least).first()
 
     # Only products on enough lines can make a rule, which bounds the pairs of any transition.
-    common = sales.groupBy("description").count().where(F.col("count") >= needed)
-    products = Dimension.of(with_ordered_id(common.drop("count"), ["description"]))
+    common = drop_nulls(counts, "description").where(F.col("count") >= needed)
+    products = Dimension.of(common.select("description", F.monotonically_increasing_id().alias("id")))
     orders = checkpoint(
         products.join_onto(sales, "description", "left")
-        .groupBy("customer_id", "invoice")
+        .groupBy(*order)
         .agg(F.min("invoice_date").alias("placed"), sorted_set("id").alias("ids"))
     )
-    transitions = checkpoint(
-        with_previous(orders, "ids", ["customer_id"], ["placed", "invoice"])
-        .where(F.col("previous").isNotNull())
-        .select(F.col("previous").alias("lefts"), F.col("ids").alias("rights"))
-    )
-    rules = (
-        transitions.select(F.explode("lefts").alias("left"), "rights")
-        .select("left", F.explode("rights").alias("right"))
+    transitions = with_previous(orders, "ids", ["customer_id"], ["placed", "invoice"])
+    transitions = drop_nulls(transitions, "previous").repartition(*order).select("previous", "ids")
+    transitions = checkpoint_spread(transitions, F.size("previous") * F.size("ids").cast("bigint"))
+    rules = checkpoint(
+        _each_with_each(transitions, F.col("previous"), F.col("ids"))
         .groupBy("left", "right")
         .agg(F.count("*").alias("transitions"))
         .where(F.col("transitions") >= needed)
     )
-    mentions = transitions.select(F.posexplode(F.array("lefts", "rights")).alias("side", "ids"))
-    margins = (
-        mentions.select("side", F.explode("ids").alias("id"))
+    mentions = (
+        transitions.select(F.posexplode(F.array("previous", "ids")).alias("side", "ids"))
+        .select("side", F.explode("ids").alias("id"))
         .groupBy("id")
         .agg(F.count_if(F.col("side") == 0).alias("first"), F.sum("side").alias("second"))
     )
-    margins = Dimension.of(products.join_onto(margins, "id"))
-    rules = margins.select("first", left="id", product="description").join_onto(rules, "left")
-    rules = margins.select("second", right="id", next_product="description").join_onto(rules, "right")
+    margins = Dimension.of(products.join_onto(mentions, "id"))
+    firsts = margins.select("first", left="id", product="description")
+    seconds = margins.select("second", right="id", next_product="description")
+    rules = seconds.join_onto(firsts.join_onto(rules, "left"), "right")
     counts = ("transitions", "first", "second", F.lit(total))
     return rules.where(ratios.lift_at_least(*counts, min_lift)).select(
         "product",

@@ -7,14 +7,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.cooccurrence import both_ways
 from tillworks.operators.joins import Dimension, lookup
-from tillworks.session import (
-    checkpoint,
-    checkpoint_as_table,
-    checkpoint_observed,
-    shuffle_partitions,
-)
+from tillworks.session import checkpoint, checkpoint_as_table, checkpoint_observed
+
+
+def both_ways(edges: DataFrame, *sided: str) -> DataFrame:
+    """Each edge as it is, and again with ``left`` and ``right`` swapped.
+
+    For each name in ``sided``, the columns ``left_<name>`` and ``right_<name>`` swap along.
+    """
+    lefts, rights = ([side, *(f"{side}_{name}" for name in sided)] for side in ("left", "right"))
+    names = lefts + rights
+    swapped = F.struct(*(F.col(old).alias(new) for old, new in zip(rights + lefts, names)))
+    shared = [name for name in edges.columns if name not in names]
+    return edges.select(*shared, F.inline(F.array(F.struct(*names), swapped)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.itemsets import pick, sorted_set, subset_masks
+from tillworks.functions.itemsets import items_after, pick, sorted_set, subset_masks
 from tillworks.functions.ratios import least_count
-from tillworks.operators.joins import Dimension, attach, lookup
+from tillworks.operators.baskets import line_counts
+from tillworks.operators.joins import Dimension, with_group_figure
 from tillworks.operators.ordering import with_ordered_id
-from tillworks.session import checkpoint, checkpoint_observed
+from tillworks.session import checkpoint, checkpoint_spread
+
+MAX_ITEMSETS = 10_000_000
 
 # With so few extensions left per prefix, listing all their subsets costs less than more passes.
 _FEW_EXTENSIONS = 10
@@ -34,7 +37,7 @@ def frequent_itemsets(
     min_support: float = 0.02,
     min_baskets: int = 1,
     by: Sequence[str] = (),
-    max_itemsets: int = 10_000_000,
+    max_itemsets: int = MAX_ITEMSETS,
 ) -> DataFrame:
     """Every set of items, of any size, in at least ``min_support`` and ``min_baskets`` baskets.
 
@@ -44,15 +47,67 @@ def frequent_itemsets(
     A few long, alike baskets at a low threshold have billions of frequent subsets. The result is
     never cut short: once it is seen to pass ``max_itemsets``, mining ends with a ``ValueError``.
     """
+    counted = F.when(F.col("item").isNull(), 1).otherwise(F.col("lines"))
+    tallies = line_counts(contents, by).groupBy(*by, "item").agg(F.sum(counted).alias("count"))
+    candidates = _candidate_items(tallies, min_support, min_baskets, by)
+    return _mine(contents, candidates, by, max_itemsets)
+
+
+def itemsets_over_time(
+    contents: DataFrame,
+    period: str,
+    periods: Sequence,
+    min_support: float = 0.02,
+    min_baskets: int = 1,
+) -> DataFrame:
+    """The :func:`frequent_itemsets` as of each of the ``periods``, all in the same passes.
+
+    A basket line counts from the value in its column ``period`` on, so baskets grow over time.
+    """
+
+    def from_then_on(df: DataFrame) -> DataFrame:
+        each = df.withColumnRenamed(period, "since").withColumn(period, F.explode(F.lit(periods)))
+        return each.where(F.col(period) >= F.col("since")).drop("since")
+
+    opened = contents.groupBy("invoice").agg(F.min(period).alias(period)).groupBy(period).count()
+    added = contents.groupBy(period, "item").count().unionByName(opened, allowMissingColumns=True)
+    tallies = from_then_on(added).groupBy(period, "item").agg(F.sum("count").alias("count"))
+    candidates = _candidate_items(tallies, min_support, min_baskets, [period])
+    relevant = candidates.select("item").join_onto(contents, "item", "left_semi")
+    return _mine(from_then_on(relevant), candidates, [period], MAX_ITEMSETS)
+
+
+def _candidate_items(
+    tallies: DataFrame, min_support: float, min_baskets: int, by: Sequence[str]
+) -> Dimension:
+    """The items on enough lines to be frequent, with the count ``needed`` for that.
+
+    ``tallies`` has the ``count`` of each item's lines, and of all baskets under a null item.
+    Counting lines rather than baskets needs no shuffle of the lines, and leaves a group at most
+    (lines per basket / ``min_support``) items. Ids are unique across groups, and put rare items
+    first, which keeps the pattern bases small.
+    """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    candidates = Dimension.of(_candidate_items(contents, min_support, min_baskets, by))
-    patterns = checkpoint(
+    baskets = F.max(F.when(F.col("item").isNull(), F.col("count")))
+    common = (
+        with_group_figure(tallies, "total_baskets", baskets, by)
+        .withColumn("needed", least_count("total_baskets", min_support, min_baskets))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("needed")))
+    )
+    return Dimension.of(with_ordered_id(common, [*by, "count", "item"]).drop("count"))
+
+
+def _mine(
+    contents: DataFrame, candidates: Dimension, by: Sequence[str], max_itemsets: int
+) -> DataFrame:
+    patterns = (
         candidates.join_onto(contents, [*by, "item"])
         .groupBy(*by, "invoice", "needed")
         .agg(sorted_set("id").alias("rest"))
-        .groupBy(F.array().cast("array<bigint>").alias("prefix"), "rest", "needed")
+        .groupBy("rest", "needed")
         .agg(F.count("*").alias("weight"))
+        .withColumn("prefix", F.array().cast("array<bigint>"))
     )
     counts = reduce(DataFrame.unionByName, _count_all_sizes(patterns, max_itemsets))
     return checkpoint(
@@ -64,60 +119,32 @@ def frequent_itemsets(
     )
 
 
-def _candidate_items(
-    contents: DataFrame, min_support: float, min_baskets: int, by: Sequence[str]
-) -> DataFrame:
-    """The items on enough lines to be frequent, with the count ``needed`` for that.
-
-    Counting lines rather than baskets needs no shuffle of the lines, and leaves a group at most
-    (lines per basket / ``min_support``) items. Ids are unique across groups, and put rare items
-    first, which keeps the pattern bases small.
-    """
-    # One scan gives a row per invoice and a row per item; the former are counted under a null item.
-    levels = contents.groupingSets([[*by, "invoice"], [*by, "item"]], *by, "invoice", "item").count()
-    tallies = checkpoint(
-        levels.groupBy(*by, "item").agg(F.count("*").alias("rows"), F.sum("count").alias("lines"))
-    )
-    totals = tallies.where(F.col("item").isNull()).select(
-        *by,
-        F.col("rows").alias("total_baskets"),
-        least_count("rows", min_support, min_baskets).alias("needed"),
-    )
-    items = attach(tallies.where(F.col("item").isNotNull()).drop("rows"), totals, by)
-    common = items.where(F.col("lines") >= F.col("needed"))
-    return with_ordered_id(common, [*by, "lines", "item"]).drop("lines")
-
-
 def _count_all_sizes(patterns: DataFrame, max_itemsets: int) -> list[DataFrame]:
     """Tables of ``ids`` and ``baskets`` that together hold each frequent set once."""
-    found = [_count(patterns.withColumn("id", F.explode("rest")), F.array("id"))]
-    bases, total = _grow(patterns), 0
+    pairs_in_rest = F.size("rest") ** 2 / 2
+    extended = F.array_append("prefix", F.col("added")).alias("ids")
+    bases = checkpoint_spread(patterns, pairs_in_rest)
+    found, total = [_count(bases, F.explode("rest")).select(extended, "baskets")], 0
     while True:
-        extended = _count(bases.withColumn("id", F.explode("rest")), F.array("id"))
-        level, seen = checkpoint_observed(
-            extended.groupBy("prefix").agg(F.collect_list(F.struct("added", "baskets")).alias("sets")),
-            sets=F.zeroifnull(F.sum(F.size("sets"))),
-            widest=F.zeroifnull(F.max(F.size("sets"))),
-        )
-        found.append(level.select("prefix", F.inline("sets")))
-        total += seen["sets"]
+        bases = _grow(bases)
+        level = _frequent_extensions(bases)
+        found.append(level.rows.select("prefix", F.inline("sets")).select(extended, "baskets"))
+        total += level.figures["sets"]
         if total > max_itemsets:
             raise ValueError(f"Over {max_itemsets} itemsets are frequent; raise the thresholds")
-        if seen["widest"] < 2:
-            break
+        if level.figures["widest"] < 2:
+            return found
         bases = _prune(bases, level)
-        if seen["widest"] <= _FEW_EXTENSIONS:
-            subsets = bases.withColumn("mask", F.explode(subset_masks("rest")))
-            found.append(_count(subsets.where(F.bit_count("mask") > 1), pick("rest", "mask")))
-            break
-        bases = _grow(checkpoint(bases))
-    return [sets.select(F.concat("prefix", "added").alias("ids"), "baskets") for sets in found]
+        if level.figures["widest"] <= _FEW_EXTENSIONS:
+            return [*found, _count_all_subsets(bases)]
+        bases = checkpoint_spread(bases, pairs_in_rest)
 
 
 def _count(bases: DataFrame, added: Column) -> DataFrame:
-    """The ways of adding items to a prefix that enough baskets support."""
+    """The ways of adding to a prefix that enough baskets support."""
     return (
-        bases.groupBy("prefix", added.alias("added"), "needed")
+        bases.withColumn("added", added)
+        .groupBy("prefix", "added", "needed")
         .agg(F.sum("weight").alias("baskets"))
         .where(F.col("baskets") >= F.col("needed"))
     )
@@ -127,18 +154,30 @@ def _grow(bases: DataFrame) -> DataFrame:
     """Move each item in turn from the rest to the prefix, keeping the items after it."""
     return bases.select("*", F.posexplode("rest").alias("place", "id")).select(
         F.concat("prefix", F.array("id")).alias("prefix"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        items_after("rest", "place").alias("rest"),
         "needed",
         "weight",
     )
 
 
-def _prune(bases: DataFrame, level: DataFrame) -> DataFrame:
+def _frequent_extensions(bases: DataFrame) -> Dimension:
+    """Per prefix, the ``extensions`` that make it a frequent set, and those ``sets`` with counts."""
+    return Dimension.of(
+        _count(bases, F.explode("rest"))
+        .groupBy("prefix")
+        .agg(F.collect_list(F.struct("added", "baskets")).alias("sets"))
+        .withColumn("extensions", F.col("sets.added")),
+        sets=F.zeroifnull(F.sum(F.size("sets"))),
+        widest=F.zeroifnull(F.max(F.size("sets"))),
+    )
+
+
+def _prune(bases: DataFrame, level: Dimension) -> DataFrame:
     """Keep only frequent extensions, in the rows that have two or more, and merge equal rows."""
-    branching = level.where(F.size("sets") > 1)
-    extensions = branching.select("prefix", F.flatten("sets.added").alias("extensions"))
     return (
-        lookup(bases.where(F.size("rest") > 1), extensions, "prefix")
+        level.select("prefix", "extensions")
+        .join_onto(bases.where(F.size("rest") > 1), "prefix")
+        .where(F.size("extensions") > 1)
         .withColumn("rest", F.array_intersect("rest", "extensions"))
         .where(F.size("rest") > 1)
         .groupBy("prefix", "rest", "needed")
@@ -146,6 +185,12 @@ def _prune(bases: DataFrame, level: DataFrame) -> DataFrame:
     )
 
 
+def _count_all_subsets(bases: DataFrame) -> DataFrame:
+    subsets = bases.withColumn("mask", F.explode(subset_masks("rest")))
+    counts = _count(subsets.where(F.bit_count("mask") > 1), pick("rest", "mask"))
+    return counts.select(F.concat("prefix", "added").alias("ids"), "baskets")
+
+
 def with_maximal(itemsets: DataFrame) -> DataFrame:
     """Add ``maximal``: whether no larger frequent set contains this one."""
     one_smaller = F.transform("items", lambda item: F.array_remove("items", item))

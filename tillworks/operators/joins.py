@@ -6,8 +6,9 @@ and each hot key is salted over as many tasks as its share of the rows calls for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,19 +26,20 @@ class Dimension:
     rows: DataFrame
     count: int
     is_small: bool
+    figures: Mapping[str, Any]
 
     @classmethod
-    def of(cls, df: DataFrame) -> Dimension:
-        """Checkpoint ``df``, measuring its rows and bytes on the way."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        rows, seen = checkpoint_observed(df, count=F.count("*"), size=F.sum(row_bytes))
+    def of(cls, df: DataFrame, **figures: Column) -> Dimension:
+        """Checkpoint ``df``, measuring its rows, its bytes and any other aggregates on the way."""
+        size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        rows, seen = checkpoint_observed(df, _count=F.count("*"), _size=size, **figures)
         limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        return cls(rows, seen["count"], (seen["size"] or 0) <= limit)
+        return cls(rows, seen.pop("_count"), seen.pop("_size") <= limit, seen)
 
     def select(self, *kept: str, **renamed: str) -> Dimension:
         """Keep some columns, or rename them as ``new="old"``. The measured size still bounds it."""
         columns = [*kept, *(F.col(old).alias(new) for new, old in renamed.items())]
-        return Dimension(self.rows.select(*columns), self.count, self.is_small)
+        return replace(self, rows=self.rows.select(*columns))
 
     def join_onto(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``facts.join(rows, on, how)``, for an inner, left, semi or anti join."""
@@ -60,7 +62,8 @@ def salted_join(
     """Shuffle join that splits every key holding more than one task's fair share of ``facts``.
 
     There can be no more such keys than tasks, which bounds the list that is broadcast. The salt is
-    a hash of the row rather than a random number, so a task that is run again repeats itself.
+    a hash of the row and its partition: that spreads even exact copies, and unlike a random number
+    it comes out the same when a task is run again.
     """
     key = F.struct(*on)
     per_key = facts.groupBy(*on).count()
@@ -75,7 +78,7 @@ def salted_join(
 
     ways = F.coalesce("_ways", F.lit(1))
     hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]
-    spread = with_salt(facts, F.pmod(F.xxhash64(*hashable), ways))
+    spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways))
     copies = with_salt(dimension, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
@@ -86,3 +89,13 @@ def attach(df: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFra
         return lookup(df, figures, by)
     packed = figures.select(F.struct("*")).scalar()
     return df.withColumn("_figures", packed).select("*", "_figures.*").drop("_figures")
+
+
+def with_group_figure(df: DataFrame, name: str, figure: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Checkpoint ``df`` and add an aggregate over each row's group, without gathering the group."""
+    if by:
+        rows = checkpoint(df)
+        return lookup(rows, rows.groupBy(*by).agg(figure.alias(name)), by)
+    # As text, a time reaches Python and returns without passing through a time zone.
+    rows, seen = checkpoint_observed(df, text=figure.cast("string"))
+    return rows.withColumn(name, F.lit(seen["text"]).cast(rows.agg(figure).schema[0].dataType))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days, month_number, month_of
 from tillworks.functions.itemsets import sorted_set
-from tillworks.functions.money import EXACT_MONEY, money_sum
+from tillworks.functions.money import money_sum
+from tillworks.operators.cleaning import with_customer_key
 from tillworks.operators.segmentation import (
-    customer_totals,
     dated_sales,
     measures_from_totals,
+    rfm_segments,
     score_customers,
     snapshot_date,
 )
@@ -30,7 +31,7 @@ def timed_orders(lines: DataFrame) -> DataFrame:
     It has the columns that customer measures need, and gives the same measures as the lines do.
     """
     orders = dated_sales(lines).groupBy("customer_id", "invoice", "invoice_date")
-    return checkpoint(orders.agg(money_sum().cast("double").alias("total_revenue")))
+    return checkpoint(orders.agg(money_sum().alias("total_revenue")))
 
 
 def monthly_segments(lines: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def monthly_segments(lines: DataFrame) -> DataFrame:
         .agg(
             F.max("last_purchase").alias("last_purchase"),
             F.count_if("is_new").alias("frequency"),
-            F.sum("spend").alias("spend"),
+            money_sum("spend").alias("spend"),
         )
     )
     so_far = Window.partitionBy("customer_id").orderBy("month")
     running = active_months.withColumns(
         {
             "frequency": F.sum("frequency").over(so_far),
-            "spend": F.sum("spend").over(so_far),
+            "spend": money_sum("spend", so_far),
             "next_active": F.lead("month").over(so_far),
         }
     ).withColumn("calendar", active_months.agg(sorted_set("month")).scalar())
@@ -107,10 +108,9 @@ def segment_migration(lines: DataFrame, period_days: int = 90) -> DataFrame:
     Those who had not bought by then come from ``New``. ``share`` is within the earlier segment.
     """
     orders = timed_orders(lines)
-    earlier = orders.where(F.col("invoice_date") <= snapshot_date(orders).scalar() - days(period_days))
-    both = orders.withColumn("now", F.lit(True)).unionByName(earlier.withColumn("now", F.lit(False)))
-    by = ["now"]
-    scored = score_customers(measures_from_totals(customer_totals(both, by), by), by=by)
+    cut_off = snapshot_date(orders).scalar() - days(period_days)
+    earlier = orders.where(F.col("invoice_date") <= cut_off).withColumn("now", F.lit(False))
+    scored = rfm_segments(orders.withColumn("now", F.lit(True)).unionByName(earlier), by=["now"])
     now, segment = F.col("now"), F.col("segment")
     moves = scored.groupBy("customer_id").agg(
         F.coalesce(F.max(F.when(~now, segment)), F.lit(NEW_CUSTOMER)).alias("from_segment"),
@@ -120,7 +120,7 @@ def segment_migration(lines: DataFrame, period_days: int = 90) -> DataFrame:
     same_origin = Window.partitionBy("from_segment")
     return (
         moves.groupBy("from_segment", "to_segment")
-        .agg(F.count("*").alias("customers"), money_sum("monetary").cast("double").alias("monetary"))
+        .agg(F.count("*").alias("customers"), money_sum("monetary").alias("monetary"))
         .withColumn("share", F.col("customers") / F.sum("customers").over(same_origin))
     )
 
@@ -138,14 +138,14 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         active_months.groupBy("cohort_month", months_since)
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_sum("revenue").alias("revenue"))
         .select(
             "cohort_month",
             "months_since",
             size.alias("cohort_size"),
             "active_customers",
             (F.col("active_customers") / size).alias("retention"),
-            F.col("revenue").cast("double"),
+            "revenue",
         )
     )
 
@@ -183,7 +183,7 @@ def activity_spells(activity: DataFrame, silence_days: int = 90) -> DataFrame:
     pieces = (
         activity.withColumn("last_seen", F.lag("period").over(same_invoice))
         .groupBy("customer_id", "period", "last_seen")
-        .agg(*span, F.count("invoice").alias("invoices"), F.sum("revenue").alias("revenue"))
+        .agg(*span, F.count("invoice").alias("invoices"), money_sum("revenue").alias("revenue"))
     )
     in_time = Window.partitionBy("customer_id").orderBy("period", "first_purchase", "last_seen")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
@@ -198,9 +198,10 @@ def activity_spells(activity: DataFrame, silence_days: int = 90) -> DataFrame:
         .agg(
             *span,
             F.zeroifnull(F.sum(F.when(is_new, F.col("invoices")))).alias("orders"),
-            F.sum("revenue").cast(EXACT_MONEY).cast("double").alias("revenue"),
+            money_sum("revenue").alias("revenue"),
         )
         .drop("spell")
+        .transform(with_customer_key)
     )
 
 

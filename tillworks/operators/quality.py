@@ -11,7 +11,8 @@ from tillworks.functions.dates import elapsed_days, parse_format, parse_iso
 from tillworks.functions.money import money_sum, rounded
 from tillworks.functions.numbers import is_positive
 from tillworks.operators import cleaning
-from tillworks.operators.joins import Dimension
+from tillworks.operators.columns import drop_nulls
+from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import with_previous
 from tillworks.session import checkpoint
 
@@ -69,13 +70,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
     def figures(outcome: str) -> Column:
         applies = F.col("outcome") == outcome
-        amount = F.zeroifnull(F.sum(F.when(applies, F.col("amount"))))
         failing = F.zeroifnull(F.sum(outcome)) if outcome in reasons else F.lit(0).cast("bigint")
         return F.struct(
             F.lit(outcome).alias("outcome"),
             F.zeroifnull(F.sum(F.when(applies, F.col("lines")))).alias("lines"),
             F.count(F.when(applies, F.col("invoice"))).alias("invoices"),
-            rounded(amount).cast("double").alias("amount"),
+            rounded(money_sum(F.when(applies, F.col("amount")))).alias("amount"),
             failing.alias("failing_lines"),
         )
 
@@ -108,10 +108,14 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """Clean lines that occur more than once, and the revenue that the extra copies add.
 
     ``loads`` counts the copies' arrival times: 1 means keyed twice, more means loaded again.
+    Only the few lines whose hash occurs twice are compared in full.
     """
+    hashed = lines.select(*_LINE_IDENTITY, "loaded_at", F.xxhash64(*_LINE_IDENTITY).alias("hash"))
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     surplus = F.col("quantity") * F.col("price") * (F.col("copies") - 1)
     return (
-        lines.groupBy(*_LINE_IDENTITY)
+        lookup(hashed, suspects, "hash", "left_semi")
+        .groupBy(*_LINE_IDENTITY)
         .agg(F.count("*").alias("copies"), F.count_distinct("loaded_at").alias("loads"))
         .where(F.col("copies") > 1)
         .withColumn("surplus_revenue", surplus)
@@ -124,7 +128,7 @@ def description_conflicts(lines: DataFrame) -> DataFrame:
     ``report_label`` is the name that product reports show, ``usual_label`` the one on most lines,
     and ``spacing_only`` tells whether the names differ just in the spaces around them.
     """
-    names = lines.dropna(subset=["stockcode", "description"]).groupBy("stockcode", "description")
+    names = drop_nulls(lines, "stockcode", "description").groupBy("stockcode", "description")
     trimmed = F.trim("description")
     return (
         names.agg(F.count("*").alias("lines"))
@@ -147,34 +151,31 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
     Sales and cancellations are merged into one timeline, so they are never paired all with all.
     """
     purchase = ["customer_id", "stockcode"]
-    needed = ["invoice", "stockcode", "invoice_date"]
+
+    def traceable(lines: DataFrame) -> DataFrame:
+        keyed = drop_nulls(cleaning.with_account_number(lines), "invoice", "stockcode")
+        return cleaning.drop_undated(keyed).withColumnRenamed("invoice_date", "time")
+
     cancellations = checkpoint(
         cleaning.conform_lines(raw)
         .where(cleaning.is_cancellation() & (F.col("quantity") < 0))
         .transform(cleaning.with_parsed_date)
-        .transform(cleaning.with_customer_key)
-        .dropna(subset=needed)
+        .transform(traceable)
         .groupBy("invoice", *purchase)
-        .agg(F.min("invoice_date").alias("time"), (-F.sum("quantity")).alias("cancelled_units"))
-    )
-    sales = (
-        cleaning.with_customer_key(cleaning.clean(raw))
-        .dropna(subset=needed)
-        .groupBy(*purchase, F.col("invoice_date").alias("time"))
-        .agg(F.max("invoice").alias("invoice"))
+        .agg(F.min("time").alias("time"), (-F.sum("quantity")).alias("cancelled_units"))
     )
-    disputed = Dimension.of(cancellations.select(*purchase).distinct())
+    sales = traceable(cleaning.clean(raw)).select(*purchase, "invoice", "time")
+    disputed = lookup(sales, cancellations.select(*purchase).distinct(), purchase, "left_semi")
     timeline = cancellations.unionByName(
-        disputed.join_onto(sales, purchase, "left_semi").select(
-            *purchase, "time", F.struct("invoice", "time").alias("sale")
-        ),
+        disputed.distinct().select(*purchase, "time", F.struct("invoice", "time").alias("sale")),
         allowMissingColumns=True,
     )
     # Sales have a null in the invoice column, which puts them first among rows of the same time.
-    matched = with_previous(timeline, "sale", purchase, ["time", "invoice"], "undone")
+    matched = with_previous(timeline, "sale", purchase, ["time", "invoice", "sale"], "undone")
     return matched.where(F.col("invoice").isNotNull()).select(
         "invoice",
-        *purchase,
+        F.col("customer_id").cast("string"),
+        "stockcode",
         F.col("time").alias("cancelled_at"),
         "cancelled_units",
         F.col("undone.invoice").alias("sale_invoice"),

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_number, month_of
-from tillworks.functions.money import format_count, format_money, money_sum, rounded
+from tillworks.functions.money import as_decimal, format_count, format_money, money_sum, rounded
 from tillworks.functions.numbers import safe_ratio
 from tillworks.operators.cleaning import drop_undated, with_customer_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.columns import drop_nulls
+from tillworks.operators.joins import Dimension, lookup
 from tillworks.operators.ordering import ranked, top_per_group
 from tillworks.operators.segmentation import SEGMENTS
 from tillworks.session import checkpoint
@@ -28,7 +29,7 @@ def filter_country(lines: DataFrame, country: str | None = None) -> DataFrame:
 
 def list_countries(lines: DataFrame) -> DataFrame:
     """The countries that have lines, in order."""
-    return lines.select("country").dropna().distinct().orderBy("country")
+    return drop_nulls(lines, "country").select("country").distinct().orderBy("country")
 
 
 def customers_in_country(lines: DataFrame, country: str | None = None) -> DataFrame:
@@ -57,11 +58,12 @@ def _orders(lines: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _kpis(orders: DataFrame, *keys: str) -> DataFrame:
-    return orders.groupBy(*keys).agg(
-        rounded(F.zeroifnull(F.sum("revenue"))).cast("double").alias("total_revenue"),
+    totals = orders.groupBy(*keys).agg(
+        rounded(money_sum("revenue")).alias("total_revenue"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count_distinct("invoice").alias("orders"),
-    ).withColumn("avg_order_value", safe_ratio("total_revenue", "orders"))
+    )
+    return totals.withColumn("avg_order_value", safe_ratio("total_revenue", "orders"))
 
 
 def sales_kpis(lines: DataFrame, country: str | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def kpis_by_country(lines: DataFrame) -> DataFrame:
 
 def format_kpis(kpis: DataFrame, symbol: str = "£") -> DataFrame:
     """Add the key figures as display text, rounded from their exact decimal amounts."""
-    revenue = rounded("total_revenue")
+    revenue = as_decimal("total_revenue")
     order_value = F.zeroifnull(F.try_divide(revenue, F.col("orders").cast("decimal(14,0)")))
     return kpis.withColumns(
         {
@@ -108,10 +110,17 @@ def monthly_kpis(lines: DataFrame) -> DataFrame:
 
 
 def product_revenue(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each stock code's exact revenue, labelled with the greatest of its descriptions.
+    """Each stock code's revenue, labelled with the greatest of its descriptions.
 
     Lines without a code form one group.
     """
+    # Spark sorts the input of a maximum over text, so the lines are summed by name first.
+    names = lines.groupBy(*by, "stockcode", "description").agg(money_sum().alias("total_revenue"))
+    return labelled_revenue(names, by)
+
+
+def labelled_revenue(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`product_revenue` in a single aggregation, which is all that a stream may have."""
     return lines.groupBy(*by, "stockcode").agg(
         F.max("description").alias("description"), rounded(money_sum()).alias("revenue")
     )
@@ -123,9 +132,8 @@ def _best_selling_first() -> list[Column]:
 
 def best_sellers(products: DataFrame, by: Sequence[str] = (), limit: int = 10) -> DataFrame:
     """The rows of :func:`product_revenue` with the most revenue in each group; ties go by code."""
-    return top_per_group(products, by, _best_selling_first(), limit).select(
-        *by, "position", "stockcode", "description", F.col("revenue").cast("double")
-    )
+    best = top_per_group(products, by, _best_selling_first(), limit)
+    return best.select(*by, "position", "stockcode", "description", "revenue")
 
 
 def top_products(lines: DataFrame, country: str | None = None, limit: int = 10) -> DataFrame:
@@ -135,41 +143,46 @@ def top_products(lines: DataFrame, country: str | None = None, limit: int = 10)
 
 def ranked_catalogue(lines: DataFrame) -> DataFrame:
     """Every product's ``position`` by revenue, and the share that it and those above it bring."""
-    return ranked(checkpoint(product_revenue(lines)), _best_selling_first(), weight="revenue").select(
+    products = checkpoint(product_revenue(lines)).withColumn("amount", as_decimal("revenue"))
+    return ranked(products, _best_selling_first(), weight="amount").select(
         "stockcode",
         "description",
-        F.col("revenue").cast("double"),
+        "revenue",
         F.col("rank").alias("position"),
         safe_ratio("running_weight", "group_weight").alias("running_share"),
     )
 
 
 def top_products_by_segment(lines: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
-    """Each segment's best sellers, with their buyers and their share of the segment's revenue."""
-    purchases = (
-        with_customer_key(lines)
-        .groupBy("customer_id", "stockcode")
-        .agg(F.max("description").alias("description"), money_sum().alias("revenue"))
+    """Each segment's best sellers, with their buyers and their share of the segment's revenue.
+
+    Buyers are counted for the listed products only, which spares a shuffle of all purchases.
+    """
+    labels = segments.select("customer_id", "segment")
+    purchases = with_customer_key(lines).select(
+        "customer_id", "stockcode", "description", "total_revenue"
     )
-    products = checkpoint(
-        lookup(purchases, segments.select("customer_id", "segment"), "customer_id")
-        .groupBy("segment", "stockcode")
-        .agg(
-            F.max("description").alias("description"),
-            rounded(F.sum("revenue")).alias("revenue"),
-            F.count("*").alias("buyers"),
-        )
+    labelled = lookup(purchases, labels, "customer_id")
+    products = checkpoint(product_revenue(labelled, ["segment"]))
+    # Inside a struct, the null code of the lines that have none joins like any other.
+    entry = F.struct("segment", "stockcode").alias("entry")
+    leaders = Dimension.of(best_sellers(products, ["segment"], limit).select("*", entry))
+    buyers = (
+        leaders.select("entry")
+        .join_onto(labelled.select(entry, "customer_id"), "entry", "left_semi")
+        .groupBy("entry")
+        .agg(F.count_distinct("customer_id").alias("buyers"))
     )
-    totals = products.groupBy("segment").agg(F.sum("revenue").alias("segment_revenue"))
+    totals = products.groupBy("segment").agg(money_sum("revenue").alias("segment_revenue"))
     return (
-        top_per_group(products, ["segment"], _best_selling_first(), limit)
+        leaders.join_onto(buyers, "entry")
         .join(totals, "segment")
         .select(
             "segment",
             "position",
             "stockcode",
             "description",
-            F.col("revenue").cast("double"),
+            "revenue",
             "buyers",
             safe_ratio("revenue", "segment_revenue").alias("revenue_share"),
         )
@@ -191,7 +204,8 @@ def segment_share(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def segment_mix(lines: DataFrame, segments: DataFrame) -> DataFrame:
     """Customers per segment in every country and overall. Who bought in two counts in both."""
     labels = segments.select("customer_id", "segment")
-    markets = with_customer_key(lines).select("customer_id", "country").dropna().distinct()
+    located = with_customer_key(drop_nulls(lines, "country"))
+    markets = located.select("customer_id", "country").distinct()
     memberships = markets.join(labels, "customer_id").unionByName(labels, allowMissingColumns=True)
     counts = memberships.groupBy("country", "segment").agg(F.count("*").alias("customers"))
     return segment_share(counts, ["country"])
@@ -200,11 +214,11 @@ def segment_mix(lines: DataFrame, segments: DataFrame) -> DataFrame:
 def country_report(lines: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
     """Key figures, customers per segment and best sellers, for every country and overall."""
     headings = {segment: segment.lower().replace(" ", "_") for segment in SEGMENTS}
-    mix = segment_mix(lines, segments).groupBy("country").pivot("segment", SEGMENTS).sum("customers")
+    mix = segment_mix(lines, segments).groupBy("country").pivot("segment", SEGMENTS)
     products = (
         _also_overall(lines.groupBy("country", "stockcode").agg(money_sum().alias("revenue")))
         .groupBy("country", "stockcode")
-        .agg(rounded(F.sum("revenue")).alias("revenue"))
+        .agg(rounded(money_sum("revenue")).alias("revenue"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "stockcode")))
     leaders = (
@@ -213,7 +227,7 @@ def country_report(lines: DataFrame, segments: DataFrame, limit: int = 10) -> Da
         .agg(in_order["stockcode"].alias("top_stockcodes"))
     )
     report = kpis_by_country(lines)
-    for part in (mix, leaders):
+    for part in (mix.sum("customers"), leaders):
         same_country = F.col("country").eqNullSafe(F.col("market"))
         renamed = part.withColumnRenamed("country", "market")
         report = report.join(renamed, same_country, "left").drop("market")

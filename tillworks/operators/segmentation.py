@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import elapsed_days
-from tillworks.functions.money import money_sum, rounded
+from tillworks.functions.money import as_decimal, money_sum, rounded
 from tillworks.functions.numbers import as_column, safe_ratio
 from tillworks.operators import quantiles
-from tillworks.operators.cleaning import drop_anonymous, drop_undated, with_customer_key
+from tillworks.operators.cleaning import drop_anonymous, drop_undated, with_account_number
 from tillworks.operators.columns import conform_schema
-from tillworks.operators.joins import attach, lookup
+from tillworks.operators.joins import attach, with_group_figure
 from tillworks.operators.ordering import ranked
-from tillworks.session import checkpoint_observed
 
 CHAMPIONS, LOYAL, AT_RISK, HIBERNATING = SEGMENTS = ("Champions", "Loyal", "At Risk", "Hibernating")
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -26,9 +26,9 @@ _REQUIRED_COLUMNS = ("customer_id", "invoice", "invoice_date", "total_revenue")
 
 
 def dated_sales(lines: DataFrame) -> DataFrame:
-    """The clean lines that count towards a customer's measures, with the customer as text."""
+    """The clean lines that count towards a customer's measures, by whole account number."""
     checked = conform_schema(lines, _REQUIRED_COLUMNS, table="The clean table")
-    return with_customer_key(drop_undated(checked))
+    return with_account_number(drop_undated(checked))
 
 
 def snapshot_date(lines: DataFrame) -> DataFrame:
@@ -60,20 +60,13 @@ def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def measures_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn :func:`customer_totals` into the three measures, as of each group's latest sale."""
-    # As text, the latest time reaches Python and returns without passing through a time zone.
-    totals, seen = checkpoint_observed(totals, latest=F.max("last_purchase").cast("string"))
-    if by:
-        latest = totals.groupBy(*by).agg(F.max("last_purchase").alias("snapshot_date"))
-        dated = lookup(totals, latest, by)
-    else:
-        dated = totals.withColumn("snapshot_date", F.lit(seen["latest"]).cast("timestamp_ntz"))
-    return dated.select(
+    return with_group_figure(totals, "snapshot_date", F.max("last_purchase"), by).select(
         *by,
-        "customer_id",
+        F.col("customer_id").cast("string"),
         "last_purchase",
         elapsed_days("last_purchase", "snapshot_date").alias("recency_days"),
         "frequency",
-        rounded("spend").cast("double").alias("monetary"),
+        rounded("spend").alias("monetary"),
     )
 
 
@@ -104,9 +97,8 @@ def score_customers(
 ) -> DataFrame:
     """Add the three scores and the segment. Equal values are ordered by the id as text."""
     limits = quantiles.exact_limits(metrics, MEASURES, "customer_id", q, by)
-    return _scored(
-        attach(metrics, limits, by), lambda name: quantiles.sort_key(name, "customer_id"), q, threshold
-    )
+    key = partial(quantiles.sort_key, tiebreak="customer_id")
+    return _scored(attach(metrics, limits, by), key, q, threshold)
 
 
 def score_against_limits(
@@ -150,11 +142,11 @@ def value_ranks(metrics: DataFrame) -> DataFrame:
     rank_names = ("recency_rank", "frequency_rank", "monetary_rank")
     stacked = metrics.select(
         "*",
-        rounded("monetary").alias("spend"),
+        as_decimal("monetary").alias("spend"),
         F.posexplode(F.array(*MEASURES)).alias("measure", "value"),
     )
     ranks = ranked(stacked, ["value", "customer_id"], by=["measure"], weight="spend")
-    from_here_up = rounded("group_weight") - F.col("running_weight") + F.col("spend")
+    from_here_up = as_decimal("group_weight") - F.col("running_weight") + F.col("spend")
 
     def of(measure: str, figure: Column) -> Column:
         return F.max(F.when(F.col("measure") == MEASURES.index(measure), figure))
@@ -184,8 +176,8 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     return figures.select(
         "segment",
         "customers",
-        F.col("revenue").cast("double"),
-        safe_ratio("revenue", F.sum("revenue").over(four_segments)).alias("revenue_share"),
+        "revenue",
+        safe_ratio("revenue", money_sum("revenue", four_segments)).alias("revenue_share"),
         safe_ratio("revenue", "orders").alias("avg_order_value"),
         *medians,
     )

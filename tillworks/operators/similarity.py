@@ -1,19 +1,23 @@
-"""Pairs of nearly equal sets, found by MinHash banding (Broder, 1997) and verified exactly.
+"""Pairs of nearly equal sets, found by MinHash banding (Broder, 1997) and then verified.
 
-A set stays a run of rows throughout, so a wholesaler's is never gathered into one value.
+Elements travel as 64-bit hashes. A wholesaler's set is held in parts of bounded size throughout.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.ratios import ratio_at_least
 from tillworks.operators.cleaning import with_customer_key
-from tillworks.operators.joins import lookup
-from tillworks.session import checkpoint, checkpoint_observed, shuffle_partitions
+from tillworks.operators.columns import drop_nulls
+from tillworks.operators.joins import Dimension, lookup
+from tillworks.operators.parts import gather_in_parts
+from tillworks.session import checkpoint
 
 
 def similar_customers(
@@ -28,7 +32,11 @@ def similar_customers(
 
 
 def similar_sets(
-    members: DataFrame, min_similarity: float, min_size: int = 1, miss_rate: float = 0.02
+    members: DataFrame,
+    min_similarity: float,
+    min_size: int = 1,
+    miss_rate: float = 0.02,
+    part_size: int = 4096,
 ) -> DataFrame:
     """Pairs of owners whose sets of elements have at least this Jaccard similarity.
 
@@ -36,27 +44,26 @@ def similar_sets(
     and their exact ``shared`` elements and ``similarity``. A pair right at the threshold is missed
     with probability ``miss_rate``, a closer one far less often, and equal sets never.
     """
-    members = checkpoint(members.dropna().distinct())
+    hashed = drop_nulls(members, "owner", "element").withColumn("element", F.xxhash64("element"))
+    estimates = hashed.groupBy("owner").agg(F.approx_count_distinct("element", 0.2).alias("size"))
+    parts = Dimension.of(gather_in_parts(hashed, "owner", "element", estimates, part_size))
     # Owners of equal sets share a 128-bit fingerprint, and one of them is compared for all.
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "element")).alias(f"half{seed}") for seed in (0, 1)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(n), "elements")).alias(f"half{n}") for n in (0, 1)]
     owners = checkpoint(
-        members.groupBy("owner")
-        .agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
+        parts.rows.groupBy("owner")
+        .agg(F.sum(F.size("elements")).alias("size"), F.struct(*halves).alias("fingerprint"))
         .where(F.col("size") >= min_size)
     )
-    sets, seen = checkpoint_observed(
-        owners.groupBy("fingerprint", "size").agg(
-            F.min("owner").alias("owner"), F.count("*").alias("copies")
-        ),
-        count=F.count("*"),
+    alike = owners.groupBy("fingerprint", "size")
+    sets = Dimension.of(
+        alike.agg(F.min("owner").alias("owner"), F.count("*").alias("copies")),
+        copied=F.count_if(F.col("copies") > 1),
     )
-    # Partitioning by range keeps a small set within one task, and still splits a huge one.
-    elements = lookup(members, sets.select("owner", "size"), "owner")
-    tasks = shuffle_partitions(members.sparkSession)
-    elements = checkpoint(elements.repartitionByRange(tasks, "owner", "element"))
-    buckets = _buckets(elements, *banding(seen["count"], min_similarity, miss_rate))
-    matches = _verified(_candidates(buckets, min_similarity), elements, min_similarity)
-    return _for_all_owners(matches, sets, owners)
+    bands, hashes = banding(sets.count, min_similarity, miss_rate)
+    compared = sets.select("owner", "size").join_onto(parts.rows, "owner")
+    buckets = _buckets(checkpoint(_signatures(compared, bands * hashes)), bands, hashes)
+    matches = _verified(checkpoint(_candidates(buckets, min_similarity)), parts, min_similarity)
+    return _for_all_owners(matches, sets, owners) if sets.figures["copied"] else matches
 
 
 def banding(sets: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
@@ -71,15 +78,35 @@ def banding(sets: int, min_similarity: float, miss_rate: float) -> tuple[int, in
     return bands, hashes
 
 
-def _buckets(elements: DataFrame, bands: int, hashes: int) -> DataFrame:
-    lowest = [F.min(F.xxhash64("code", "band", F.lit(seed))) for seed in range(hashes)]
-    return (
-        elements.select("owner", "size", F.xxhash64("element").alias("code"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64("band", *lowest).alias("bucket"))
-        .drop("band")
+def _signatures(parts: DataFrame, length: int) -> DataFrame:
+    """Each set's lowest value under so many hash functions, merged over its parts."""
+    odd_factors = np.random.default_rng(0).integers(2**64, size=length, dtype=np.uint64) | 1
+
+    @F.arrow_udf("array<int>")
+    def lowest_hashes(sets: pa.Array) -> pa.Array:
+        elements = sets.flatten().to_numpy().view(np.uint64)
+        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        lowest = [np.minimum.reduceat(elements * factor, starts) >> 33 for factor in odd_factors]
+        values = np.stack(lowest, axis=1).astype(np.int32).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * length, values)
+
+    signed = parts.select("owner", "size", "parts", lowest_hashes("elements").alias("signature"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
+    merged = (
+        signed.where(F.col("parts") > 1)
+        .select("owner", "size", F.posexplode_outer("signature").alias("place", "value"))
+        .groupBy("owner", "size", "place")
+        .agg(F.min("value").alias("value"))
+        .groupBy("owner", "size")
+        .agg(in_order["value"].alias("signature"))
     )
+    return signed.where(F.col("parts") == 1).drop("parts").unionByName(merged)
+
+
+def _buckets(signatures: DataFrame, bands: int, hashes: int) -> DataFrame:
+    starts = F.lit([1 + band * hashes for band in range(bands)])
+    bucket = F.xxhash64("start", F.slice("signature", "start", hashes)).alias("bucket")
+    return signatures.withColumn("start", F.explode(starts)).select("owner", "size", bucket)
 
 
 def _candidates(buckets: DataFrame, min_similarity: float, tile: int = 256) -> DataFrame:
@@ -87,9 +114,9 @@ def _candidates(buckets: DataFrame, min_similarity: float, tile: int = 256) -> D
 
     A crowded bucket is cut into tiles, so that no task meets more than about ``tile ** 2`` pairs.
     """
-    buckets = checkpoint(buckets)
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    tiled = lookup(buckets, shared.select("bucket", F.ceil(F.col("count") / tile).alias("ways")), "bucket")
+    crowds = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    ways = F.ceil(F.col("count") / tile).alias("ways")
+    tiled = checkpoint(lookup(buckets, crowds.select("bucket", ways), "bucket"))
 
     def side(name: str, own: str, other: str) -> DataFrame:
         return tiled.select(
@@ -103,39 +130,41 @@ def _candidates(buckets: DataFrame, min_similarity: float, tile: int = 256) -> D
     sizes = ("left_size", "right_size")
     return (
         side("left", "row", "column")
-        .join(side("right", "column", "row"), ["bucket", "row", "column"])
+        .join(side("right", "column", "row").hint("merge"), ["bucket", "row", "column"])
         .where(F.col("left") < F.col("right"))
-        .where(ratio_at_least(F.least(*sizes), F.greatest(*sizes), min_similarity))
-        .select("left", "right", *sizes)
+        .where(F.least(*sizes) + 1 > F.greatest(*sizes) * min_similarity)
+        .select("left", "right", (F.col("left_size") + F.col("right_size")).alias("sizes"))
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, elements: DataFrame, min_similarity: float) -> DataFrame:
-    def of(side: str) -> DataFrame:
-        return elements.select(F.col("owner").alias(side), "element")
-
-    either = F.col("left_size") + F.col("right_size") - F.col("shared")
+def _verified(candidates: DataFrame, parts: Dimension, min_similarity: float) -> DataFrame:
+    meetings = candidates
+    for side in ("left", "right"):
+        columns = {f"{side}_{name}": name for name in ("parts", "part", "elements")}
+        meetings = parts.select(**{side: "owner"}, **columns).join_onto(meetings, side)
+    offset = (F.col("left_part") - F.col("right_part")) % F.least("left_parts", "right_parts")
+    either = F.col("sizes") - F.col("shared")
     return (
-        lookup(of("left"), candidates, "left")
-        .join(of("right"), ["right", "element"])
+        meetings.where(offset == 0)
         .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum(F.size(F.array_intersect("left_elements", "right_elements"))).alias("shared"))
         .where(ratio_at_least("shared", either, min_similarity))
         .select("left", "right", "shared", (F.col("shared") / either).alias("similarity"))
     )
 
 
-def _for_all_owners(matches: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
+def _for_all_owners(matches: DataFrame, sets: Dimension, owners: DataFrame) -> DataFrame:
     """Turn matches between distinct sets into pairs of owners, those of one set included."""
-    twins = sets.where(F.col("copies") > 1).select(
+    twins = sets.rows.where(F.col("copies") > 1).select(
         F.col("owner").alias("left"),
         F.col("owner").alias("right"),
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    stand_ins = sets.select("fingerprint", "size", F.col("owner").alias("stand_in"))
-    aliases = checkpoint(lookup(owners, stand_ins, ["fingerprint", "size"]).select("stand_in", "owner"))
+    stand_ins = sets.select("fingerprint", "size", stand_in="owner")
+    aliases = stand_ins.join_onto(owners, ["fingerprint", "size"]).select("stand_in", "owner")
+    aliases = checkpoint(aliases)
     pairs = matches.unionByName(twins)
     for side in ("left", "right"):
         pairs = lookup(aliases.toDF(side, f"{side}_owner"), pairs, side)

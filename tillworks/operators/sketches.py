@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import money_sum
+from tillworks.operators.cleaning import drop_undated
+from tillworks.operators.columns import drop_nulls
 
 
 def kpi_summaries(lines: DataFrame, precision: int = 13) -> DataFrame:
@@ -14,10 +16,10 @@ def kpi_summaries(lines: DataFrame, precision: int = 13) -> DataFrame:
 
     A sketch has ``2 ** precision`` registers. The default takes 8 KB and errs by about 1%.
     """
-    # Adding zero folds -0.0 into 0.0, which would otherwise be spelt differently.
-    customer = (F.col("customer_id").cast("double") + 0.0).cast("string")
+    # A sketch takes no doubles, and a hash is much cheaper than writing them out.
+    customer = F.xxhash64("customer_id")
     return (
-        lines.dropna(subset=["invoice_date", "country"])
+        drop_undated(drop_nulls(lines, "country"))
         .groupBy(month_of("invoice_date").alias("sale_month"), "country")
         .agg(
             money_sum().alias("revenue"),
@@ -37,7 +39,7 @@ def roll_up_kpis(summaries: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"approx_{sketch}")
 
     figures = [
-        F.zeroifnull(F.sum("revenue")).cast("double").alias("total_revenue"),
+        money_sum("revenue").alias("total_revenue"),
         estimate("customers"),
         estimate("orders"),
     ]

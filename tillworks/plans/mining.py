@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import baskets, cleaning, recommend, rules
 from tillworks.operators.columns import conform_schema
-from tillworks.operators.itemsets import frequent_itemsets
+from tillworks.operators.itemsets import frequent_itemsets, itemsets_over_time
 from tillworks.plans.job import JobReport, Source, load, report
 from tillworks.session import checkpoint
 from tillworks.sources.exports import with_rule_text, write_rules
@@ -74,7 +75,7 @@ def update_itemsets(
     store: str,
     min_support: float = 0.02,
     min_baskets: int = 10,
-    quarters_per_pass: int = 4,
+    quarters_per_pass: int = 12,
 ) -> JobReport:
     """Load raw lines quarter by quarter of their arrival, storing the frequent itemsets after each.
 
@@ -82,34 +83,31 @@ def update_itemsets(
     one basket. Finished quarters are skipped, so the job resumes where it stopped. When it has to
     catch up, it mines the state after each of ``quarters_per_pass`` quarters in the same passes.
     """
+    period = "load_quarter"
     lines = conform_schema(load(spark, raw), ["loaded_at"], table="The raw table")
-    arrival = F.trunc(F.col("loaded_at").cast("date"), "quarter")
-    quarters = sorted(row[0] for row in lines.select(arrival).dropna().distinct().collect())
+    lines = lines.withColumn(period, F.trunc(F.col("loaded_at").cast("date"), "quarter"))
+    quarters = sorted(row[0] for row in lines.select(period).dropna().distinct().collect())
     basket_table, itemset_table = f"{store}/baskets", f"{store}/itemsets"
     finished = History.of(spark, itemset_table)
     pending = [quarter for quarter in quarters if not finished.has(str(quarter))]
+
+    def append_each(rows: DataFrame, table: str, batches: Sequence[date]) -> None:
+        for quarter in batches:
+            append_table(rows.where(F.col(period) == quarter), table, str(quarter))
+
     for start in range(0, len(pending), quarters_per_pass):
         batches = pending[start : start + quarters_per_pass]
-        for quarter in batches:
-            parts = baskets.build_baskets(cleaning.clean(_arrived_in(lines, quarter)))
-            dated = parts.select("invoice", "items", F.lit(quarter).alias("arrived"))
-            append_table(dated, basket_table, str(quarter))
-        states = (
-            read_table(spark, basket_table)
-            .withColumn("load_quarter", F.explode(F.lit(batches)))
-            .where(F.col("arrived") <= F.col("load_quarter"))
-        )
-        by = ["load_quarter"]
-        itemsets = frequent_itemsets(baskets.unpack_baskets(states, by), min_support, min_baskets, by)
-        for quarter in batches:
-            found = itemsets.where(F.col("load_quarter") == quarter).drop("total_baskets")
-            append_table(found, itemset_table, str(quarter))
+        sales = cleaning.clean(_arrived_between(lines, batches[0], batches[-1]))
+        append_each(checkpoint(baskets.build_baskets(sales, by=[period])), basket_table, batches)
+        so_far = baskets.unpack_baskets(read_table(spark, basket_table), [period])
+        itemsets = itemsets_over_time(so_far, period, batches, min_support, min_baskets)
+        append_each(itemsets.drop("total_baskets"), itemset_table, batches)
     stored = load(spark, itemset_table, QUARTERLY_ITEMSETS)
     return report(itemset_table, stored, batches=len(pending))
 
 
-def _arrived_in(lines: DataFrame, quarter: date) -> DataFrame:
+def _arrived_between(lines: DataFrame, first_quarter: date, last_quarter: date) -> DataFrame:
     """A plain range on the column, so that the scan can skip the files of other quarters."""
     kind = lines.schema["loaded_at"].dataType
-    start, end = (F.add_months(F.lit(quarter), months).cast(kind) for months in (0, 3))
+    start, end = F.lit(first_quarter).cast(kind), F.add_months(F.lit(last_quarter), 3).cast(kind)
     return lines.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))

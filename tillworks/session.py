@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -10,9 +11,13 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Fewer rows than this do not repay the cost of starting a task.
+_LEAST_ROWS_PER_TASK = 300_000
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -70,6 +75,16 @@ def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return checkpoint(df.observe(observation, *named)), observation.get
 
 
+def checkpoint_spread(df: DataFrame, expansion: Column) -> DataFrame:
+    """Checkpoint rows that will each turn into ``expansion`` rows, in enough partitions for those.
+
+    Spark sizes partitions by their bytes, which would leave such work to too few tasks.
+    """
+    rows, seen = checkpoint_observed(df, work=F.zeroifnull(F.sum(expansion.cast("double"))))
+    tasks = min(math.ceil(seen["work"] / _LEAST_ROWS_PER_TASK), shuffle_partitions(df.sparkSession))
+    return checkpoint(rows.repartition(tasks)) if tasks > rows.rdd.getNumPartitions() else rows
+
+
 def checkpoint_as_table(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet files, whose true size the planner can see.
 
@@ -82,7 +97,7 @@ def checkpoint_as_table(df: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps side by side, so that one's small stages overlap another's large ones."""
+    """Run independent steps side by side, so that their small stages share the cluster."""
     shared_folder(spark)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

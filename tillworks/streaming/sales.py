@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.money import money_sum
 from tillworks.functions.numbers import safe_ratio
 from tillworks.operators.cleaning import drop_undated
-from tillworks.operators.reports import best_sellers, product_revenue
+from tillworks.operators.reports import best_sellers, labelled_revenue
 from tillworks.session import checkpoint
 from tillworks.sources.tables import read_table, upsert_table, write_table
 from tillworks.streaming.runner import Pace, sale_stream, start
@@ -25,7 +25,7 @@ def track_daily_kpis(
     """
     tally = Tally(
         key=["sale_day", "country"],
-        totals={"total_revenue": money_sum().cast("double")},
+        totals={"total_revenue": money_sum()},
         distinct={"total_customers": "customer_id", "orders": "invoice"},
     )
 
@@ -59,4 +59,4 @@ def track_top_products(
         write_table(best_sellers(contenders, ["country"], limit), table, label=label)
 
     sales = sale_stream(spark, arrivals, pace).where(F.col("country").isNotNull())
-    return start(product_revenue(sales, ["country"]), table, publish, pace, "update")
+    return start(labelled_revenue(sales, ["country"]), table, publish, pace, "update")
