@@ -21,6 +21,8 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "Europe/London",

@@ -1,4 +1,4 @@
-"""A small data folder in which odd rows are the rule. All of its values are made up for the tests."""
+"""A small data folder in which odd rows are the rule. All its values are made up for the tests."""
 
 from __future__ import annotations
 
@@ -56,7 +56,8 @@ def _invoice(chance: random.Random, number: int) -> list[dict]:
     def mostly(usual, *odd):
         return chance.choice(odd) if chance.random() < 0.05 else usual
 
-    sold = datetime(2009, 7, 1) + timedelta(days=chance.randrange(730), hours=chance.choice([9, 23]))
+    day, hour = chance.randrange(730), chance.choice([9, 23])
+    sold = datetime(2009, 7, 1) + timedelta(days=day, hours=hour)
     written = mostly(str(sold), sold.isoformat(), f"{sold}.25", "2010-03-28 01:30:00", *BAD_DATES)
     customer = 41235.0 if number % 3 == 0 else chance.choice(CUSTOMERS)
     country = chance.choice(COUNTRIES)
@@ -102,5 +103,6 @@ def _rule(chance: random.Random) -> tuple:
 
 
 def _cart(chance: random.Random, number: int) -> tuple:
-    products = chance.choices(chance.choice(RANGES) + ["BAG", "UNKNOWN", None], k=chance.randrange(4))
+    names = chance.choice(RANGES) + ["BAG", "UNKNOWN", None]
+    products = chance.choices(names, k=chance.randrange(4))
     return number, chance.choice(CUSTOMERS), datetime(2011, 6, 1), products if number else None

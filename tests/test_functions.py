@@ -1,6 +1,8 @@
 """Column expressions. The malformed values are made up for the tests."""
 
 import math
+import random
+import re
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -47,6 +49,26 @@ def test_iso_times_must_fit_as_a_whole(spark, any_mode):
     assert_maps(spark, dates.parse_iso("x"), "string", readable | dict.fromkeys(unreadable))
 
 
+def plainly_parsed(text):
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d", text, re.ASCII):
+        return None
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_text_of_the_usual_length_is_read_as_strictly_as_any_other(spark):
+    usual = "2011-12-09 12:50:07"
+    misprints = [usual[:at] + sign + usual[at + 1 :] for at in range(19) for sign in "09 \tTZ+-:.é"]
+    starts = ["2011-1-9 1:5:7", "2011-12-09 12:50", "2011-12-09", "02011-1-9 1:5:7", "1:05"]
+    endings = ["", "Z", " UTC", "+1:00", "-0100", "+01", "GMT+1", ".1234", ".", ".5Z", "-01:00"]
+    short = [start + ending for start in starts for ending in endings]
+    texts = misprints + [pad(text, 19) for text in short for pad in (str.ljust, str.rjust)]
+    expected = {text: plainly_parsed(text) for text in texts}
+    assert_maps(spark, dates.parse_iso("x"), "string", expected)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/London", "America/New_York"])
 def test_times_in_a_daylight_saving_gap_stay_as_written(spark, zone):
     expected = {
@@ -89,12 +111,23 @@ def test_safe_ratio_is_zero_without_a_divisor(spark, any_mode):
 
 def test_money_adds_up_exactly_and_skips_what_is_not_finite(spark, any_mode):
     amounts = [0.1] * 10 + [3 * 0.001, 2e11, NAN, INFINITY, None]
-    assert evaluate(spark, money.money_sum("x"), "double", amounts) == [Decimal("200000000001.003")]
+    assert evaluate(spark, money.money_sum("x"), "double", amounts) == [200000000001.003]
     assert evaluate(spark, money.money_sum("x"), "double", []) == [0]
 
 
+def test_equal_spend_gives_the_same_double_however_it_is_added(spark):
+    chance = random.Random(2)
+    pence = [chance.randrange(1, 10**6) for _ in range(2000)]
+    orders = {"at once": [sum(pence)], "rising": sorted(pence), "mixed": pence}
+    lines = [(name, amount / 100) for name, amounts in orders.items() for amount in amounts]
+    table = frame(spark, lines, "name string, total_revenue double").repartition(7)
+    totals = {total for _, total in table.groupBy("name").agg(money.money_sum()).collect()}
+    assert totals == {sum(pence) / 100}
+
+
 def test_money_text_rounds_halves_to_even(spark):
-    text = {"1234.5": "£1,234.50", "0.125": "£0.12", "0.135": "£0.14", "2.675": "£2.68", "0": "£0.00"}
+    halves = {"0.125": "£0.12", "0.135": "£0.14", "2.675": "£2.68"}
+    text = {"1234.5": "£1,234.50", "0": "£0.00", **halves}
     expected = {Decimal(amount): shown for amount, shown in text.items()}
     assert_maps(spark, money.format_money("x"), money.ROUNDED_MONEY, expected)
 
@@ -107,7 +140,8 @@ def test_itemset_text_is_split_and_stripped(spark, texts):
 
 
 def test_itemsets_are_written_sorted_and_untrimmed(spark):
-    written = evaluate(spark, itemsets.format_itemset("x"), "array<string>", [["B", "A "], [], None])
+    sets = [["B", "A "], [], None]
+    written = evaluate(spark, itemsets.format_itemset("x"), "array<string>", sets)
     assert written == ["A , B", "", ""]
 
 

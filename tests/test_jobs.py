@@ -58,7 +58,9 @@ def test_the_segment_export_is_in_order_across_its_parts(spark, small_data, at,
     assert len(records) == report.figures["customers"] and len(report.sample) == 5
 
 
-@pytest.mark.parametrize("job", [loading.clean_table, segments.export_segments, mining.export_rules])
+@pytest.mark.parametrize(
+    "job", [loading.clean_table, segments.export_segments, mining.export_rules]
+)
 def test_a_job_needs_its_input(spark, at, job):
     with pytest.raises(FileNotFoundError, match="missing"):
         job(spark, at("missing"), at("out"))
@@ -75,7 +77,8 @@ def test_reports_are_empty_when_their_inputs_are_missing(spark, at):
     nothing = reporting.country_report(spark, at("clean"), at("segments"))
     assert rows(nothing) == [(None, 0.0, 0, 0.0, 0, 0, 0, 0, [])]
     unscored = reporting.country_report(spark, clean_frame(spark, [line()]), at("segments"))
-    assert rows(unscored) == [(country, 1.0, 1, 1.0, 0, 0, 0, 0, ["A1"]) for country in (None, "UK")]
+    figures = (1.0, 1, 1.0, 0, 0, 0, 0, ["A1"])
+    assert rows(unscored) == [(None, *figures), ("UK", *figures)]
     assert reporting.top_products(spark, at("clean")).isEmpty()
     assert reporting.segments_in_country(spark, at("clean"), at("segments"), "UK").isEmpty()
     assert reporting.recommend_products(spark, at("rules")).isEmpty()
@@ -90,7 +93,8 @@ def revision(spark, *lines):
 def test_a_void_outlasts_an_older_revision(spark, at, order):
     write_table(raw_frame(spark, [line(), line(), line(invoice=None)]), at("raw"))
     for number in order:
-        loading.merge_revisions(spark, at("raw"), revision(spark, {"revision": number, "voided": number == 2}))
+        delivered = revision(spark, {"revision": number, "voided": number == 2})
+        loading.merge_revisions(spark, at("raw"), delivered)
         compact_table(spark, at("raw"))
     assert rows(read_table(spark, at("raw")), "invoice", "revision") == [(None, None)]
     undone = loading.merge_revisions(spark, at("raw"), revision(spark, {"revision": 3}))
@@ -114,8 +118,10 @@ def test_upserted_segments_equal_a_fresh_scoring(spark, at):
     segments.upsert_segments(spark, sales(1, 2, 3), at("segments"))
     report = segments.upsert_segments(spark, sales(1, 3, 4), at("segments"))
     assert report.figures == {"unchanged": 1, "deleted": 1, "updated": 1, "inserted": 1}
-    assert segments.upsert_segments(spark, sales(1, 3, 4), at("segments")).figures == {"unchanged": 3}
-    assert rows(read_table(spark, at("segments"))) == rows(segmentation.rfm_segments(sales(1, 3, 4)))
+    again = segments.upsert_segments(spark, sales(1, 3, 4), at("segments"))
+    assert again.figures == {"unchanged": 3}
+    fresh = segmentation.rfm_segments(sales(1, 3, 4))
+    assert rows(read_table(spark, at("segments"))) == rows(fresh)
 
 
 def test_itemset_updates_resume_and_join_late_lines_to_their_basket(spark, at, monkeypatch):

@@ -39,9 +39,9 @@ def test_features_stop_at_the_cut_off(spark):
 @pytest.mark.parametrize("fit", [churn.fit_churn, value.fit_value])
 def test_held_out_outcomes_do_not_reach_the_model(spark, small_data, fit):
     features = customer_features(inputs.sales(spark, small_data), 90)
-    altered = {"churned": ~F.col("churned"), "later_orders": 1000, "actual_revenue": 1e6}
+    odd = {"churned": ~F.col("churned"), "later_orders": 1000, "actual_revenue": 1e6}
     tampered = features.withColumns(
-        {name: F.when(F.col("held_out"), new).otherwise(F.col(name)) for name, new in altered.items()}
+        {name: F.when(features.held_out, new).otherwise(F.col(name)) for name, new in odd.items()}
     )
     assert fit(tampered) == pytest.approx(fit(features))
 
@@ -131,7 +131,8 @@ def test_tastes_beat_popularity(spark, medium_data, model):
     }
     recommended = set(rows(report.result, "customer_id", "stockcode"))
     assert len(recommended) == len(baseline) and not recommended & known
-    assert report.figures == {"hits": len(recommended & later), "baseline_hits": len(baseline & later)}
+    hits = {"hits": len(recommended & later), "baseline_hits": len(baseline & later)}
+    assert report.figures == hits
     assert report.figures["hits"] > report.figures["baseline_hits"]
 
 

@@ -112,7 +112,8 @@ def test_runaway_results_fail_instead_of_being_cut(spark):
     contents = baskets.basket_lines(basket_sales(spark, ["abcdef"]))
     with pytest.raises(ValueError, match="raise the thresholds"):
         itemsets.frequent_itemsets(contents, max_itemsets=10)
-    large = frame(spark, [(list("abcd"), 1, 1)], "items array<string>, baskets long, total_baskets long")
+    schema = "items array<string>, baskets long, total_baskets long"
+    large = frame(spark, [(list("abcd"), 1, 1)], schema)
     with pytest.raises(Exception, match="over 3 items"):
         rules.association_rules(large, max_items=3).collect()
 

@@ -27,7 +27,7 @@ def test_pair_counts_are_exact_when_baskets_are_tiled_and_spared(spark, long_bas
     )
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, as_if_large):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1000, node) for node in range(1001, 1300)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
@@ -69,14 +69,16 @@ def test_product_centrality_equals_brute_force(spark, small_data):
     assert rows(rule_files.product_centrality(spark, small_data)) == expected
 
 
-def test_similar_sets_with_copies_near_copies_and_a_giant(spark, as_if_large):
+@pytest.mark.parametrize("part_size", [4096, 4], ids=["whole", "in parts"])
+def test_similar_sets_with_copies_near_copies_and_a_giant(spark, as_if_large, part_size):
     chance = random.Random(3)
     sets = {f"random {n}": set(chance.sample(range(300), 12)) for n in range(40)}
     sets |= {f"copy {n}": set(range(10)) for n in range(12)}
     sets |= {f"near {n}": set(range(9)) | {100 + n} for n in range(12)}
     sets |= {"edge": set(range(6)), "small": set(range(4)), "giant": set(range(300))}
     members = [(owner, element) for owner, held in sets.items() for element in [*held, *held, None]]
-    found = similarity.similar_sets(frame(spark, members, "owner string, element int"), 0.6, 5, 1e-6)
+    table = frame(spark, members, "owner string, element int")
+    found = similarity.similar_sets(table, 0.6, 5, 1e-6, part_size)
     assert rows(found) == [
         (left, right, len(a & b), len(a & b) / len(a | b))
         for (left, a), (right, b) in combinations(sorted(sets.items()), 2)
@@ -85,7 +87,8 @@ def test_similar_sets_with_copies_near_copies_and_a_giant(spark, as_if_large):
 
 
 def test_similar_customers_are_exact_and_nearly_complete(spark, medium_data):
-    truth = set(zip(*run_sql(statements.sql("all_similar_customers"), medium_data).to_pydict().values()))
+    every_pair = run_sql(statements.sql("all_similar_customers"), medium_data)
+    truth = set(zip(*every_pair.to_pydict().values()))
     found = rows(customers.similar_customers(spark, medium_data))
     assert set(found) <= truth and len(set(found)) == len(found) >= 0.9 * len(truth) > 0
 

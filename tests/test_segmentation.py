@@ -69,7 +69,7 @@ def test_segments_do_not_depend_on_partitioning(spark, small_data):
     assert rows(segmentation.rfm_segments(shuffled)) == rows(segmentation.rfm_segments(lines))
 
 
-def test_approximate_limits_are_near_the_quintiles_and_decide_the_scores(spark, medium_data, tmp_path):
+def test_approximate_limits_are_near_the_quintiles_and_set_the_scores(spark, medium_data, tmp_path):
     path = str(tmp_path / "limits")
     scored = segments.score_approximately(spark, inputs.sales(spark, medium_data), path).result
     customers, stored = scored.toArrow().to_pandas(), read_table(spark, path).first()

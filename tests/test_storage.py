@@ -33,6 +33,7 @@ def test_a_failed_write_leaves_the_old_rows(spark, path):
     assert tables.read_table(spark, path).count() == 3
     tables.append_table(spark.range(2), path)
     assert tables.read_table(spark, path).count() == 5
+    assert rows(tables.superseded_folders(spark, path)) == [(f"{path}/v00000001.full",)]
 
 
 def test_a_folder_of_other_files_is_not_written_into(spark, tmp_path):

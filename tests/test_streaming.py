@@ -84,7 +84,9 @@ def parts(data_dir, table="invoice_lines"):
         ("stream_lapse_alerts", customers.track_spells, customers.current_spells),
     ],
 )
-def test_line_streams_resume(spark, odd_data, arrivals, target, run_with_stops, statement, stream, read):
+def test_line_streams_resume(
+    spark, odd_data, arrivals, target, run_with_stops, statement, stream, read
+):
     run_with_stops(lambda: stream(spark, arrivals, target), parts(odd_data))
     assert_same_rows(read(spark, target).toArrow(), run_sql(statements.sql(statement), odd_data))
 
@@ -111,7 +113,8 @@ def test_each_workbook_is_loaded_once_by_name(spark, arrivals, target, tmp_path,
     rejected = str(tmp_path / "rejected")
     run_with_stops(lambda: loading.watch_deliveries(spark, arrivals, target, rejected), files)
     assert rows(read_table(spark, target), "file_name") == [("north again.xlsx",), ("north.xlsx",)]
-    assert rows(read_table(spark, rejected), "file_name", "status") == [("notes.xlsx", "unreadable")]
+    verdicts = rows(read_table(spark, rejected), "file_name", "status")
+    assert verdicts == [("notes.xlsx", "unreadable")]
 
 
 def test_a_late_line_withdraws_a_lapse_while_the_stream_runs(spark, arrivals, target, tmp_path):

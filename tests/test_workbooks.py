@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import frame, rows
 from tests.workbook_builder import HEADERS, SALE, RawCell, workbook, yearly_workbook
+from tillworks.operators import quality
 from tillworks.plans import loading
 from tillworks.plans.job import RowCountError
 from tillworks.queries import loading as queries
@@ -43,7 +44,8 @@ def test_rows_keep_their_numbers_and_blank_ones_are_skipped(spark):
 
 
 def test_cells_take_the_type_of_their_column(spark):
-    rich = RawCell('t="inlineStr"><is><r><t>A_x000D_</t></r><r><t>B</t></r><rPh><t>c</t></rPh></is>')
+    runs = "<r><t>A_x000D_</t></r><r><t>B</t></r><rPh><t>c</t></rPh>"
+    rich = RawCell(f't="inlineStr"><is>{runs}</is>')
     formula = RawCell('t="str"><f>A1</f><v>7</v>')
     sheet = [
         ["Description", "Quantity", "Price"],
@@ -52,7 +54,8 @@ def test_cells_take_the_type_of_their_column(spark):
         [1.5, "tbc", -1],
         [rich, formula, "NaN"],
     ]
-    assert lines_of(spark, yearly_workbook(sheet), "sheet_row", "description", "quantity", "price") == [
+    content = yearly_workbook(sheet)
+    assert lines_of(spark, content, "sheet_row", "description", "quantity", "price") == [
         (2, " MUG ", 12, 2.5),
         (3, "12", None, None),
         (4, "1.5", None, -1.0),
@@ -63,7 +66,8 @@ def test_cells_take_the_type_of_their_column(spark):
 @pytest.mark.parametrize(("from_1904", "day"), [(False, 40513), (True, 39051)])
 def test_day_serials_are_rounded_to_the_second_in_either_system(spark, from_1904, day):
     sheet = [["InvoiceDate"], [day + 0.5], [day + 0.9999999], ["40513"], [1e20]]
-    assert lines_of(spark, yearly_workbook(sheet, from_1904=from_1904), "sheet_row", "invoicedate") == [
+    content = yearly_workbook(sheet, from_1904=from_1904)
+    assert lines_of(spark, content, "sheet_row", "invoicedate") == [
         (2, "2010-12-01 12:00:00"),
         (3, "2010-12-02 00:00:00"),
         (4, "40513"),
@@ -91,12 +95,26 @@ def test_a_file_is_taken_or_rejected_whole(spark):
     assert rows(workbooks.workbook_lines(decoded), "file_name") == [("partial",)]
 
 
+def test_overlapping_sheets_and_copied_files_are_surplus(spark):
+    other = [*SALE[:3], 4, *SALE[4:]]
+    overlapping = yearly_workbook([HEADERS, SALE, SALE, other], [HEADERS, SALE])
+    contents = {"a": overlapping, "b": overlapping, "c": yearly_workbook([HEADERS, SALE, SALE])}
+    files = frame(spark, [*contents.items(), ("d", b""), ("e", b"")], schemas.WORKBOOK_ARCHIVE)
+    lines = workbooks.workbook_lines(workbooks.decode_workbooks(files))
+    assert rows(quality.doubled_deliveries(lines, files)) == [
+        ("a", None, 4, 1, 5.0),
+        ("b", "a", 4, 4, 25.0),
+    ]
+
+
 def test_any_file_name_survives_unpacking(spark, tmp_path):
     names = ["plain.xlsx", "_hidden", ".dot", "../up", "a b+c%20.xlsx", "é:[1]*.gz", "encoded~x"]
     content = yearly_workbook([HEADERS, SALE])
     folder = str(tmp_path / "new delivery")
-    workbooks.unpack_archive(frame(spark, [(n, content) for n in names], schemas.WORKBOOK_ARCHIVE), folder)
-    assert rows(workbooks.read_workbooks(spark, folder), "file_name") == [(n,) for n in sorted(names)]
+    archive = frame(spark, [(name, content) for name in names], schemas.WORKBOOK_ARCHIVE)
+    workbooks.unpack_archive(archive, folder)
+    read = rows(workbooks.read_workbooks(spark, folder), "file_name")
+    assert read == [(name,) for name in sorted(names)]
 
 
 @pytest.fixture

@@ -36,7 +36,9 @@ def yearly_workbook(first: Sequence, second: Sequence = (HEADERS,), **options) -
     return workbook(dict(zip(YEARLY_SHEETS, (first, second))), **options)
 
 
-def workbook(sheets: Mapping[str, Sequence], inline: bool = False, from_1904: bool = False) -> bytes:
+def workbook(
+    sheets: Mapping[str, Sequence], inline: bool = False, from_1904: bool = False
+) -> bytes:
     """A workbook of named sheets. ``None`` skips a row or a cell."""
     shared: list[str] = []
 

@@ -50,7 +50,9 @@ def least_count(total: Column | str, share: float, floor: int = 1) -> Column:
     return F.greatest(F.call_function("div", scaled, F.lit(limit.denominator)), F.lit(floor))
 
 
-def lift(both: Column | str, left: Column | str, right: Column | str, total: Column | str) -> Column:
+def lift(
+    both: Column | str, left: Column | str, right: Column | str, total: Column | str
+) -> Column:
     """How many times more often two things coincide than by chance; null if either never occurs.
 
     For one ``total``, equal fractions give the very same double, so sorting by it keeps true ties.

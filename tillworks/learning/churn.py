@@ -17,9 +17,13 @@ def _terms() -> dict[str, Column]:
     return {f"log_{name}": F.log1p(name) for name in inputs}
 
 
+def _labelled(features: DataFrame) -> DataFrame:
+    return features.withColumn("label", F.col("churned").cast("double"))
+
+
 def fit_churn(features: DataFrame) -> Weights:
     """Fit a logistic regression to the customers who are not held out."""
-    training = features.where(~F.col("held_out")).withColumn("label", F.col("churned").cast("double"))
+    training = _labelled(features).where(~F.col("held_out"))
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     return fit_weights(regression, training, _terms())
 
@@ -35,19 +39,20 @@ def churn_quality(predictions: DataFrame) -> dict[str, float | None]:
     ``auc`` stands beside ranking by days of silence, and ``squared_error`` beside always predicting
     the training churn rate. The areas are None unless both outcomes occur.
     """
-    labelled = predictions.withColumn("label", F.col("churned").cast("double"))
+    labelled = _labelled(predictions)
     churn_rate = labelled.where(~F.col("held_out")).agg(F.avg("label")).scalar()
     held_out = labelled.where("held_out").withColumn("churn_rate", churn_rate)
 
     def squared_error(prediction: str) -> Column:
         return F.avg((F.col(prediction) - F.col("label")) ** 2)
 
-    quality = held_out.agg(
+    figures = held_out.agg(
         F.count("*").alias("held_out"),
         F.count_if("churned").alias("held_out_churned"),
         squared_error("churn_probability").alias("squared_error"),
         squared_error("churn_rate").alias("baseline_squared_error"),
-    ).first().asDict()
+    )
+    quality = figures.first().asDict()
     is_mixed = 0 < quality["held_out_churned"] < quality["held_out"]
     for name, score in (("auc", "churn_probability"), ("baseline_auc", "silent_days")):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)

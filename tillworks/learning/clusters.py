@@ -56,5 +56,6 @@ def assign_clusters(metrics: DataFrame, centres: DataFrame) -> DataFrame:
         squared = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
         return F.struct(F.sqrt(squared).alias("distance"), row["cluster"].alias("cluster"))
 
-    nearest = attach(metrics, model).withColumn("_near", F.array_min(F.transform("_centres", reach)))
+    shortest = F.array_min(F.transform("_centres", reach))
+    nearest = attach(metrics, model).withColumn("_near", shortest)
     return nearest.select(*metrics.columns, "_near.cluster", "_near.distance")

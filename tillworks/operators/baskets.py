@@ -70,8 +70,17 @@ def only_items_of(contents: DataFrame, sets: DataFrame, *columns: str) -> DataFr
 
     Whatever is gathered from them afterwards is bounded by the mined sets, not by the catalogue.
     """
-    items = sets.select(F.explode(F.concat(*columns)).alias("item")).distinct()
-    return lookup(contents, items, "item", "left_semi")
+    return lookup(contents, _items_of(sets, columns), "item", "left_semi")
+
+
+def blank_other_items(contents: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`only_items_of`, but the other rows stay, with a null ``item``."""
+    known = _items_of(sets, columns).withColumn("known", F.col("item"))
+    return lookup(contents, known, "item", "left").drop("item").withColumnRenamed("known", "item")
+
+
+def _items_of(sets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return sets.select(F.explode(F.concat(*columns)).alias("item")).distinct()
 
 
 def join_contained(holders: DataFrame, sets: DataFrame, held: str, wanted: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.itemsets import sorted_set
 from tillworks.functions.money import money_sum
-from tillworks.operators.baskets import join_contained, only_items_of
-from tillworks.operators.cleaning import with_customer_key
+from tillworks.operators.baskets import blank_other_items, join_contained, only_items_of
+from tillworks.operators.cleaning import with_account_number
+from tillworks.operators.columns import drop_nulls
 from tillworks.operators.itemsets import with_maximal
 from tillworks.operators.joins import lookup
 from tillworks.operators.recommend import owned_items
@@ -26,11 +28,11 @@ def bundle_revenue(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
     A line counts towards every bundle it completes, so the rows overlap.
     """
     bundles = _bundles(itemsets)
-    bundled = bundles.select(F.explode("items").alias("item")).distinct()
-    sales = lines.where(F.col("invoice").isNotNull()).select("invoice", "description", "total_revenue")
+    item = F.col("description").alias("item")
+    sales = drop_nulls(lines, "invoice").select("invoice", item, "total_revenue")
     # Everything outside the bundles is summed under a null item, which bounds an invoice's rows.
     per_item = (
-        lookup(sales, bundled.withColumn("description", F.col("item")), "description", "left")
+        blank_other_items(sales, bundles, "items")
         .groupBy("invoice", "item")
         .agg(money_sum().alias("revenue"))
     )
@@ -39,7 +41,8 @@ def bundle_revenue(lines: DataFrame, itemsets: DataFrame) -> DataFrame:
         F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("earned"),
         money_sum("revenue").alias("revenue"),
     )
-    own_revenue = F.aggregate("items", F.lit(0.0), lambda total, item: total + F.col("earned")[item])
+    earned = F.col("earned")
+    own_revenue = F.aggregate("items", F.lit(0.0), lambda total, name: total + earned[name])
     return (
         join_contained(invoices.withColumn("held", F.map_keys("earned")), bundles, "held", "items")
         .groupBy("items")
@@ -60,16 +63,16 @@ def bundle_audience(
     Buyers have had the whole bundle on one invoice. Prospects have not, but own part of it.
     """
     bundles = _bundles(itemsets)
-    members = segments.where(F.col("segment") == segment).select("customer_id", "monetary")
-    purchases = with_customer_key(lines).select(
+    members = with_account_number(segments.where(F.col("segment") == segment))
+    purchases = with_account_number(lines).select(
         "customer_id", "invoice", F.col("description").alias("item")
     )
     orders = (
         only_items_of(purchases, bundles, "items")
         .groupBy("customer_id", "invoice")
-        .agg(F.sort_array(F.collect_set("item")).alias("held"))
+        .agg(sorted_set("item").alias("held"))
     )
-    orders = checkpoint(lookup(orders, members, "customer_id"))
+    orders = checkpoint(lookup(orders, members.select("customer_id", "monetary"), "customer_id"))
     pair = ["items", "customer_id", "monetary"]
     whole = join_contained(orders.where(F.col("invoice").isNotNull()), bundles, "held", "items")
     owned = orders.select("customer_id", "monetary", F.explode("held").alias("item")).distinct()

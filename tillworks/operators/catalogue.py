@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import money_sum
+from tillworks.operators.columns import drop_nulls
 from tillworks.operators.cooccurrence import cooccurrence, overlap_at_least
 from tillworks.operators.graphs import both_ways, connected_components, page_rank
 from tillworks.operators.joins import lookup
@@ -45,7 +46,7 @@ def product_identity(lines: DataFrame) -> DataFrame:
         .agg(money_sum().alias("revenue"))
     )
     # Linking each code to one code of the same name connects as much as linking it to them all.
-    named = sold_as.where(F.col("name").isNotNull()).select("name", F.col("stockcode").alias("left"))
+    named = drop_nulls(sold_as, "name").select("name", F.col("stockcode").alias("left"))
     links = lookup(named, named.groupBy("name").agg(F.min("left").alias("right")), "name")
     labels = connected_components(links).withColumnRenamed("node", "stockcode")
     codes = checkpoint(

@@ -84,7 +84,8 @@ def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) ->
         columns = {side: "id", f"{side}_baskets": "baskets", f"{side}_in": "spared"}
         pairs = holders.select(**columns).join_onto(pairs, side)
     credits = [(F.col("left_in")[n] & F.col("right_in")[n]).cast("int") for n in range(len(spared))]
-    pairs = pairs.withColumn("together", sum(credits, F.col("together"))).drop("left_in", "right_in")
+    together = sum(credits, F.col("together"))
+    pairs = pairs.withColumn("together", together).drop("left_in", "right_in")
     return Cooccurrence(items, pairs.where(F.col("together") >= min_together), seen["baskets"])
 
 
@@ -158,7 +159,7 @@ def next_order_rules(
 
     # Only products on enough lines can make a rule, which bounds the pairs of any transition.
     common = drop_nulls(counts, "description").where(F.col("count") >= needed)
-    products = Dimension.of(common.select("description", F.monotonically_increasing_id().alias("id")))
+    products = Dimension.of(with_ordered_id(common.select("description"), ["description"]))
     orders = checkpoint(
         products.join_onto(sales, "description", "left")
         .groupBy(*order)

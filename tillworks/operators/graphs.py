@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +29,15 @@ def both_ways(edges: DataFrame, *sided: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` label, itself some node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to whichever
-    of itself and its neighbours has the lowest hash, and the graph shrinks by a constant factor.
-    The passes are logarithmic in a component's size, even if it is one long chain.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the node
+    with the lowest hash that it can reach within a partition of the edges, and the graph shrinks by
+    a constant factor or more. The passes are logarithmic in a component's size, even for a chain.
     """
     moves: list[Dimension] = []
     edges = _simplified(edges)
     for seed in count():
-        around = both_ways(edges).select("left", F.explode(F.array("left", "right")).alias("near"))
         lowest = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("component")
-        move = Dimension.of(around.groupBy(F.col("left").alias("node")).agg(lowest))
+        move = Dimension.of(_lowest_within_partitions(edges, seed).groupBy("node").agg(lowest))
         moves.append(move)
         for end in ("left", "right"):
             moved = move.select("component", **{end: "node"}).join_onto(edges, end)
@@ -52,9 +54,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _lowest_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` of each partition, ``near`` the lowest-hashed one that it can reach there."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (pieces := list(batches)):
+            return
+        part = pd.concat(pieces)
+        ends = pd.concat([part["left"], part["right"]])
+        hashes = np.concatenate([part["left_hash"], part["right_hash"]])
+        nodes = pd.Index(ends.iloc[hashes.argsort()].unique())
+        places, roots = nodes.get_indexer(ends).reshape(2, -1), np.arange(len(nodes))
+        while (roots[places[0]] != roots[places[1]]).any():
+            np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pd.DataFrame({"node": nodes, "near": nodes[roots]})
+
+    kind = edges.schema["left"].dataType.simpleString()
+    hashed = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
+    return edges.withColumns(hashed).mapInPandas(link, f"node {kind}, near {kind}")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
-    return checkpoint_as_table(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    links = edges.where(F.col("left") != F.col("right"))
+    return checkpoint_as_table(links.select(*ends).distinct())
 
 
 def page_rank(
@@ -109,7 +134,8 @@ def page_rank(
             scores, seen = checkpoint_observed(scores, loose=loose)
             base = (1 - damping + damping * seen["loose"]) / size
             shares = scores.where(has_links).select(giving).hint("shuffle_hash")
-            moved = links.join(shares, ["id", "part"]).select(receiving).union(scores.select(staying))
+            given = links.join(shares, ["id", "part"]).select(receiving)
+            moved = given.union(scores.select(staying))
             scores = moved.groupBy("id").agg(out_links, (received + base).alias("score"))
         scores = checkpoint(scores.select("id", "score"))
     finally:

@@ -161,7 +161,7 @@ def _grow(bases: DataFrame) -> DataFrame:
 
 
 def _frequent_extensions(bases: DataFrame) -> Dimension:
-    """Per prefix, the ``extensions`` that make it a frequent set, and those ``sets`` with counts."""
+    """Per prefix, the ``extensions`` that keep it frequent, and those ``sets`` with counts."""
     return Dimension.of(
         _count(bases, F.explode("rest"))
         .groupBy("prefix")

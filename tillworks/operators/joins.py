@@ -91,7 +91,9 @@ def attach(df: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFra
     return df.withColumn("_figures", packed).select("*", "_figures.*").drop("_figures")
 
 
-def with_group_figure(df: DataFrame, name: str, figure: Column, by: Sequence[str] = ()) -> DataFrame:
+def with_group_figure(
+    df: DataFrame, name: str, figure: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """Checkpoint ``df`` and add an aggregate over each row's group, without gathering the group."""
     if by:
         rows = checkpoint(df)

@@ -209,3 +209,35 @@ def with_lapsed(spells: DataFrame, silence_days: int = 90) -> DataFrame:
     """Add ``lapsed``: whether the spell ended more than ``silence_days`` before the latest sale."""
     latest = spells.agg(F.max("last_purchase")).scalar()
     return spells.withColumn("lapsed", latest > F.col("last_purchase") + days(silence_days))
+
+
+def reorder_reminders(lines: DataFrame, min_days: int = 3, patience: int = 3) -> DataFrame:
+    """Products that a customer buys regularly and is now late in buying again.
+
+    A habit takes purchases on ``min_days`` different days, and ``usual_gap_days`` is their mean
+    distance. It is listed once the days from the last purchase to the latest sale to anyone exceed
+    that gap, and counts as given up after ``patience`` gaps.
+    """
+    if min_days < 2:
+        raise ValueError(f"A gap takes at least 2 days with purchases, not {min_days}")
+    habits = (
+        dated_sales(lines)
+        .select("customer_id", "stockcode", F.col("invoice_date").cast("date").alias("day"))
+        .distinct()
+        .groupBy("customer_id", "stockcode")
+        .agg(
+            F.count("*").alias("purchase_days"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+        .where(F.col("stockcode").isNotNull() & (F.col("purchase_days") >= min_days))
+    )
+    silence = F.datediff(snapshot_date(lines).scalar().cast("date"), "last_day")
+    span, gaps = F.datediff("last_day", "first_day"), F.col("purchase_days") - 1
+    waited = F.col("silent_days") * gaps
+    return (
+        habits.withColumns({"usual_gap_days": span / gaps, "silent_days": silence})
+        .where((waited > span) & (waited <= span * patience))
+        .drop("first_day")
+        .transform(with_customer_key)
+    )

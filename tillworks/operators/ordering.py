@@ -28,7 +28,8 @@ def with_ordered_id(df: DataFrame, order: Order, out: str = "id") -> DataFrame:
 
 
 def _slices(df: DataFrame, order: Order) -> DataFrame:
-    return checkpoint(with_ordered_id(df, order, "_row").withColumn("_slice", F.spark_partition_id()))
+    numbered = with_ordered_id(df, order, "_row")
+    return checkpoint(numbered.withColumn("_slice", F.spark_partition_id()))
 
 
 def ranked(

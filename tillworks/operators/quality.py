@@ -122,6 +122,34 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def doubled_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The workbooks that bring sale lines a second time, with those lines' number and revenue.
+
+    ``lines`` are raw workbook lines, and ``files`` has each ``file_name`` and ``content``. Where
+    the yearly sheets overlap, a line is real only as often as one sheet has it. In a file that is a
+    ``copy_of`` another, the first by name with the same bytes, every line is surplus.
+    """
+    digests = checkpoint(files.select("file_name", F.sha2("content", 256).alias("digest")))
+    originals = digests.groupBy("digest").agg(F.min("file_name").alias("copy_of"))
+    copies = lookup(digests, originals, "digest").where(F.col("file_name") != F.col("copy_of"))
+    surplus = F.col("copies") - F.when(F.col("copy_of").isNull(), F.col("real")).otherwise(0)
+    return (
+        cleaning.clean(lines)
+        .groupBy("file_name", *_LINE_IDENTITY, "total_revenue", "sheet")
+        .count()
+        .groupBy("file_name", *_LINE_IDENTITY, "total_revenue")
+        .agg(F.sum("count").alias("copies"), F.max("count").alias("real"))
+        .transform(lookup, copies, "file_name", "left")
+        .groupBy("file_name", "copy_of")
+        .agg(
+            F.sum("copies").alias("sale_lines"),
+            F.sum(surplus).alias("surplus_lines"),
+            money_sum(surplus * F.col("total_revenue")).alias("surplus_revenue"),
+        )
+        .where(F.col("surplus_lines") > 0)
+    )
+
+
 def description_conflicts(lines: DataFrame) -> DataFrame:
     """Stock codes sold under several names.
 
@@ -182,3 +210,28 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
         F.col("undone.time").alias("sold_at"),
         elapsed_days("undone.time", "time").alias("days_kept"),
     )
+
+
+def product_returns(raw: DataFrame) -> DataFrame:
+    """Each stock code's sales beside its cancellations, and the ``net_revenue`` that remains.
+
+    Product reports ignore cancellations, so one huge order that was taken back can top them. Both
+    sides count known customers and positive prices only. ``return_rate`` is cancelled over sold
+    units, and null for a code that never sold.
+    """
+    units = F.col("quantity")
+    is_sale = ~cleaning.is_cancellation() & (units > 0)
+    is_return = cleaning.is_cancellation() & (units < 0)
+    sold, cancelled = F.greatest(units, F.lit(0)), F.greatest(-units, F.lit(0))
+    return (
+        cleaning.keep_positive(cleaning.drop_anonymous(raw), ["price"])
+        .where(is_sale | is_return)
+        .groupBy("stockcode")
+        .agg(
+            F.sum(sold).alias("sold_units"),
+            F.sum(cancelled).alias("cancelled_units"),
+            rounded(money_sum(sold * F.col("price"))).alias("revenue"),
+            rounded(money_sum(units * F.col("price"))).alias("net_revenue"),
+        )
+        .withColumn("return_rate", F.try_divide("cancelled_units", "sold_units"))
+    )

@@ -17,12 +17,10 @@ from tillworks.operators.baskets import join_contained, only_items_of
 from tillworks.operators.cleaning import with_customer_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import ranked, top_per_group
-from tillworks.operators.rules import SIDES
+from tillworks.operators.rules import FIGURES, SIDES
 from tillworks.operators.segmentation import HIBERNATING
 from tillworks.session import checkpoint
 
-_FIGURES = ("support", "confidence", "lift")
-
 
 def rule_products(rules: DataFrame) -> DataFrame:
     """Every product that a rule names, with the number of rules that have it on either side."""
@@ -41,8 +39,8 @@ def rule_products(rules: DataFrame) -> DataFrame:
 def rule_points(rules: DataFrame) -> DataFrame:
     """Chart data for rules in text form: a ``label``, the figures, and a ``weight`` from lift."""
     sides = [F.coalesce(side, F.lit("")) for side in ("antecedents", "consequents")]
-    weight = 3 * F.greatest("lift", F.lit(0.0))
-    return rules.select(F.concat_ws(" -> ", *sides).alias("label"), *_FIGURES, weight.alias("weight"))
+    weight = (3 * F.greatest("lift", F.lit(0.0))).alias("weight")
+    return rules.select(F.concat_ws(" -> ", *sides).alias("label"), *FIGURES, weight)
 
 
 def rules_for_product(rules: DataFrame, product: str) -> DataFrame:
@@ -57,7 +55,7 @@ def explode_consequents(rules: DataFrame) -> DataFrame:
 
 def best_rule_metrics(exploded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The best support, confidence and lift of each recommended product, ignoring nulls."""
-    best = [F.max(name).alias(f"best_{name}") for name in _FIGURES if name in exploded.columns]
+    best = [F.max(name).alias(f"best_{name}") for name in FIGURES if name in exploded.columns]
     return exploded.groupBy(*by, "recommended").agg(*best)
 
 
@@ -141,7 +139,7 @@ def favourite_products(lines: DataFrame) -> DataFrame:
 def winback_offers(lines: DataFrame, segments: DataFrame, rules: DataFrame) -> DataFrame:
     """Hibernating customers, most valuable first, with a favourite product and a personal offer."""
     asleep = checkpoint(segments.where(F.col("segment") == HIBERNATING))
-    purchases = with_customer_key(lines).select("customer_id", "invoice", "description", "total_revenue")
+    purchases = with_customer_key(lines).select("customer_id", "description", "total_revenue")
     theirs = checkpoint(lookup(purchases, asleep.select("customer_id"), "customer_id", "left_semi"))
     offers = cross_sell(theirs, rules, limit=1).select(
         "customer_id", F.col("recommended").alias("offer"), F.col("best_lift").alias("offer_lift")

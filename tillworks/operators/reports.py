@@ -16,9 +16,9 @@ from tillworks.functions.money import as_decimal, format_count, format_money, mo
 from tillworks.functions.numbers import safe_ratio
 from tillworks.operators.cleaning import drop_undated, with_customer_key
 from tillworks.operators.columns import drop_nulls
-from tillworks.operators.joins import Dimension, lookup
+from tillworks.operators.joins import Dimension
 from tillworks.operators.ordering import ranked, top_per_group
-from tillworks.operators.segmentation import SEGMENTS
+from tillworks.operators.segmentation import SEGMENTS, with_segment
 from tillworks.session import checkpoint
 
 
@@ -158,11 +158,8 @@ def top_products_by_segment(lines: DataFrame, segments: DataFrame, limit: int =
 
     Buyers are counted for the listed products only, which spares a shuffle of all purchases.
     """
-    labels = segments.select("customer_id", "segment")
-    purchases = with_customer_key(lines).select(
-        "customer_id", "stockcode", "description", "total_revenue"
-    )
-    labelled = lookup(purchases, labels, "customer_id")
+    purchases = lines.select("customer_id", "stockcode", "description", "total_revenue")
+    labelled = with_segment(purchases, segments)
     products = checkpoint(product_revenue(labelled, ["segment"]))
     # Inside a struct, the null code of the lines that have none joins like any other.
     entry = F.struct("segment", "stockcode").alias("entry")

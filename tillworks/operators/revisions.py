@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import Dimension, lookup
 
-ADDED, REPLACED, REMOVED = "added", "replaced", "removed"
+ADDED, REPLACED, REMOVED = EFFECTS = ("added", "replaced", "removed")
 
 
 def revision_effects(stored: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import ratios
 from tillworks.functions.dates import days
-from tillworks.functions.itemsets import pick, subset_masks
-from tillworks.operators.baskets import basket_lines, join_contained, unpack_baskets
-from tillworks.operators.cleaning import drop_undated, with_customer_key
+from tillworks.functions.itemsets import pick, sorted_set, subset_masks
+from tillworks.operators.baskets import basket_lines, blank_other_items, join_contained
+from tillworks.operators.cleaning import drop_undated
 from tillworks.operators.itemsets import frequent_itemsets
 from tillworks.operators.joins import Dimension, lookup
-from tillworks.session import checkpoint
+from tillworks.operators.segmentation import with_segment
+from tillworks.session import checkpoint, checkpoint_observed
 
 SIDES = ("antecedent_items", "consequent_items")
-RULE_COLUMNS = (*SIDES, "support", "confidence", "lift")
+FIGURES = ("support", "confidence", "lift")
+RULE_COLUMNS = (*SIDES, *FIGURES)
 _COUNTS = ("baskets", "antecedent_baskets", "consequent_baskets", "total_baskets")
 
 
-def association_rules(itemsets: DataFrame, by: Sequence[str] = (), max_items: int = 20) -> DataFrame:
+def association_rules(
+    itemsets: DataFrame, by: Sequence[str] = (), max_items: int = 20
+) -> DataFrame:
     """Every split of every frequent itemset into two non-empty sides, strong or weak.
 
     A set of k items has ``2 ** k - 2`` splits. One above ``max_items`` fails the job, as a sign
@@ -40,24 +44,22 @@ def association_rules(itemsets: DataFrame, by: Sequence[str] = (), max_items: in
         "baskets",
         "total_baskets",
     )
-    counted = _with_side_counts(splits, itemsets.select(*by, "items", "baskets"), by)
-    return counted.withColumns(_figures()).select(*by, *RULE_COLUMNS, *_COUNTS)
+    return _with_figures(splits, Dimension.of(itemsets.select(*by, "items", "baskets")), by)
 
 
-def _with_side_counts(rules: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    known = Dimension.of(counts)
+def _with_figures(rules: DataFrame, counts: Dimension, by: Sequence[str] = ()) -> DataFrame:
+    """Look up the baskets that hold each side, and work out support, confidence and lift."""
     for side in ("antecedent", "consequent"):
-        renamed = known.select(*by, **{f"{side}_items": "items", f"{side}_baskets": "baskets"})
+        renamed = counts.select(*by, **{f"{side}_items": "items", f"{side}_baskets": "baskets"})
         rules = renamed.join_onto(rules, [*by, f"{side}_items"])
-    return rules
-
-
-def _figures() -> dict[str, Column]:
-    return {
-        "support": F.try_divide("baskets", "total_baskets"),
-        "confidence": F.try_divide("baskets", "antecedent_baskets"),
-        "lift": ratios.lift(*_COUNTS),
-    }
+    return rules.select(
+        *by,
+        *SIDES,
+        F.try_divide("baskets", "total_baskets").alias("support"),
+        F.try_divide("baskets", "antecedent_baskets").alias("confidence"),
+        ratios.lift(*_COUNTS).alias("lift"),
+        *_COUNTS,
+    )
 
 
 def is_strong(min_lift: float = 1.0, min_confidence: float = 0.5) -> Column:
@@ -73,6 +75,13 @@ def filter_rules(rules: DataFrame, min_lift: float = 1.0, min_confidence: float
     return rules.where((F.col("lift") >= min_lift) & (F.col("confidence") > min_confidence))
 
 
+def strong_rules(
+    itemsets: DataFrame, min_lift: float = 1.0, min_confidence: float = 0.5, by: Sequence[str] = ()
+) -> DataFrame:
+    """The strong :func:`association_rules`, computed once for however many uses."""
+    return checkpoint(filter_rules(association_rules(itemsets, by), min_lift, min_confidence))
+
+
 def basket_rules(
     lines: DataFrame,
     item: str = "description",
@@ -86,16 +95,16 @@ def basket_rules(
 
     With ``by``, each group has its own baskets and rules, and lines without one are left out.
     """
-    itemsets = frequent_itemsets(basket_lines(lines, item=item, by=by), min_support, min_baskets, by)
-    return checkpoint(filter_rules(association_rules(itemsets, by), min_lift, min_confidence))
+    contents = basket_lines(lines, item=item, by=by)
+    itemsets = frequent_itemsets(contents, min_support, min_baskets, by)
+    return strong_rules(itemsets, min_lift, min_confidence, by)
 
 
 def rules_by_segment(
     lines: DataFrame, segments: DataFrame, overall: DataFrame, min_baskets: int = 10
 ) -> DataFrame:
-    """Each segment's own rules; ``also_overall`` marks those that are among the ``overall`` rules."""
-    purchases = with_customer_key(lines).select("customer_id", "invoice", "description")
-    labelled = lookup(purchases, segments.select("customer_id", "segment"), "customer_id")
+    """Each segment's own rules; ``also_overall`` marks those among the ``overall`` rules."""
+    labelled = with_segment(lines.select("customer_id", "invoice", "description"), segments)
     own = basket_rules(labelled, min_baskets=min_baskets, by=["segment"])
     known = overall.select(*SIDES, F.lit(True).alias("also_overall"))
     compared = own.join(known, list(SIDES), "left").fillna({"also_overall": False})
@@ -154,10 +163,10 @@ def threshold_sweep(
     every_choice = per_choice(contents.sparkSession.range(1, numPartitions=1)).select(*choice)
     kept_sets = per_choice(itemsets).where(is_frequent).select(*choice, "baskets")
     kept_rules = per_choice(rules).where(is_frequent & is_confident)
-    products = kept_rules.select(*choice, F.posexplode("antecedent_items").alias("place", "product"))
+    antecedents = F.posexplode("antecedent_items").alias("place", "product")
     return (
         every_choice.unionByName(kept_sets, allowMissingColumns=True)
-        .unionByName(products, allowMissingColumns=True)
+        .unionByName(kept_rules.select(*choice, antecedents), allowMissingColumns=True)
         .groupBy(*choice)
         .agg(
             F.count("baskets").alias("itemsets"),
@@ -167,21 +176,27 @@ def threshold_sweep(
     )
 
 
-def measure_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
-    """The counts and figures of given rules on other baskets; null where a divisor is zero."""
+def measure_rules(rules: DataFrame, contents: DataFrame) -> DataFrame:
+    """The counts and figures of given rules on other basket lines; null where a divisor is zero."""
     whole = F.sort_array(F.concat(*SIDES))
-    sets = checkpoint(rules.select(F.explode(F.array(*SIDES, whole)).alias("items")).distinct())
-    holders = baskets.select("invoice", F.col("items").alias("held"))
-    hits = join_contained(holders, sets, "held", "items").select("items", "invoice")
-    counts = checkpoint(
-        hits.unionByName(sets, allowMissingColumns=True)
+    sets = rules.select(F.explode(F.array(*SIDES, whole)).alias("items")).distinct()
+    patterns, seen = checkpoint_observed(
+        blank_other_items(contents, rules, *SIDES)
+        .groupBy("invoice")
+        .agg(sorted_set("item").alias("held"))
+        .groupBy("held")
+        .agg(F.count("*").alias("weight")),
+        total=F.zeroifnull(F.sum("weight")),
+    )
+    counts = Dimension.of(
+        join_contained(patterns, sets, "held", "items")
+        .unionByName(sets, allowMissingColumns=True)
         .groupBy("items")
-        .agg(F.count("invoice").alias("baskets"))
+        .agg(F.zeroifnull(F.sum("weight")).alias("baskets"))
     )
-    total = baskets.agg(F.count("*")).scalar().alias("total_baskets")
-    counted = lookup(rules.select(*SIDES, whole.alias("items"), total), counts, "items")
-    measured = _with_side_counts(counted, counts).withColumns(_figures())
-    return measured.select(*RULE_COLUMNS, *_COUNTS)
+    total = F.lit(seen["total"]).cast("bigint").alias("total_baskets")
+    counted = counts.join_onto(rules.select(*SIDES, whole.alias("items"), total), "items")
+    return _with_figures(counted, counts)
 
 
 def backtest(
@@ -192,29 +207,35 @@ def backtest(
     min_confidence: float = 0.5,
     min_baskets: int = 10,
 ) -> DataFrame:
-    """Mine rules without the last ``holdout_days``, and see whether they hold in those days.
+    """Mine rules without the last ``holdout_days``, and see whether they hold in those days."""
+    early, late = _split_baskets(lines, holdout_days)
+    itemsets = frequent_itemsets(early, min_support, min_baskets)
+    rules = strong_rules(itemsets, min_lift, min_confidence)
+    is_frequent = ratios.ratio_at_least("baskets", "total_baskets", min_support)
+    later = measure_rules(rules, late).select(
+        *SIDES,
+        *(F.col(figure).alias(f"later_{figure}") for figure in FIGURES),
+        (is_frequent & is_strong(min_lift, min_confidence)).alias("still_holds"),
+    )
+    return rules.select(*RULE_COLUMNS).join(later, list(SIDES))
+
+
+def _split_baskets(lines: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame]:
+    """The dated basket lines before and in the last days; a basket goes by its earliest line.
 
-    A basket belongs to the period of its earliest line that has a description.
+    A line's own date decides, except on the few invoices that straddle the cut-off. Looking those
+    up spares a shuffle of all lines.
     """
-    invoices = checkpoint(
-        drop_undated(lines)
-        .groupBy("invoice")
-        .agg(
-            F.collect_set(F.when(F.col("invoice").isNotNull(), F.col("description"))).alias("items"),
-            F.min(F.when(F.col("description").isNotNull(), F.col("invoice_date"))).alias("opened"),
-            F.max("invoice_date").alias("latest"),
+    dated = drop_undated(lines).select("invoice", "description", "invoice_date")
+    time = F.col("invoice_date")
+    spans = checkpoint(
+        dated.groupBy("invoice").agg(
+            F.min(F.when(F.col("description").isNotNull(), time)).alias("opened"),
+            F.max(time).alias("closed"),
         )
     )
-    is_early = F.col("opened") <= invoices.agg(F.max("latest")).scalar() - days(holdout_days)
-    baskets = invoices.where(F.size("items") > 0)
-    itemsets = frequent_itemsets(unpack_baskets(baskets.where(is_early)), min_support, min_baskets)
-    rules = checkpoint(filter_rules(association_rules(itemsets), min_lift, min_confidence))
-    holds = is_strong(min_lift, min_confidence) & ratios.ratio_at_least(
-        "baskets", "total_baskets", min_support
-    )
-    later = measure_rules(rules, baskets.where(~is_early)).select(
-        *SIDES,
-        *(F.col(figure).alias(f"later_{figure}") for figure in _figures()),
-        holds.alias("still_holds"),
-    )
-    return rules.select(*RULE_COLUMNS).join(later, list(SIDES))
+    cut_off = spans.agg(F.max("closed")).scalar() - days(holdout_days)
+    straddling = spans.where((F.col("opened") <= cut_off) & (F.col("closed") > cut_off))
+    placed = lookup(dated, straddling.select("invoice", "opened"), "invoice", "left")
+    is_early = F.coalesce("opened", time) <= cut_off
+    return basket_lines(placed.where(is_early)), basket_lines(placed.where(~is_early))

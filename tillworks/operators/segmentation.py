@@ -14,7 +14,7 @@ from tillworks.functions.numbers import as_column, safe_ratio
 from tillworks.operators import quantiles
 from tillworks.operators.cleaning import drop_anonymous, drop_undated, with_account_number
 from tillworks.operators.columns import conform_schema
-from tillworks.operators.joins import attach, with_group_figure
+from tillworks.operators.joins import attach, lookup, with_group_figure
 from tillworks.operators.ordering import ranked
 
 CHAMPIONS, LOYAL, AT_RISK, HIBERNATING = SEGMENTS = ("Champions", "Loyal", "At Risk", "Hibernating")
@@ -129,6 +129,12 @@ def rfm_segments(
     return score_customers(rfm_metrics(lines, by), q, threshold, by)
 
 
+def with_segment(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """The lines of scored customers, by whole account number and with their ``segment``."""
+    labels = with_account_number(segments).select("customer_id", "segment")
+    return lookup(with_account_number(lines), labels, "customer_id")
+
+
 def order_segments(segments: DataFrame) -> DataFrame:
     """Sort by segment, and within it from the best scores to the worst."""
     return segments.orderBy("segment", *map(F.desc, SCORES), "customer_id")

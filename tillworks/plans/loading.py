@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.operators import cleaning, quality
 from tillworks.operators.columns import union_sources
 from tillworks.operators.counts import reconcile_counts
-from tillworks.operators.revisions import ADDED, REMOVED, REPLACED, restated_lines, revision_effects
+from tillworks.operators.revisions import EFFECTS, restated_lines, revision_effects
 from tillworks.plans.job import JobReport, RowCountError, Source, load, report
 from tillworks.session import checkpoint
 from tillworks.sources import workbooks
@@ -30,7 +30,8 @@ def ingest(
     Files that cannot be loaded are listed with the reason in the table ``rejected``. The rows of
     ``other_lines`` are added by column name. Nothing is de-duplicated.
     """
-    decoded = checkpoint(workbooks.decode_workbooks(workbooks.workbook_files(spark, delivery), sheets))
+    files = workbooks.workbook_files(spark, delivery)
+    decoded = checkpoint(workbooks.decode_workbooks(files, sheets))
     lines = union_sources(workbooks.workbook_lines(decoded), *(load(spark, s) for s in other_lines))
     write_table(workbooks.rejected_workbooks(decoded), rejected)
     write_table(lines, raw)
@@ -81,5 +82,5 @@ def merge_revisions(spark: SparkSession, raw: str, revisions: Source) -> JobRepo
     effects = checkpoint(revision_effects(stored, delivered))
     changes = restated_lines(delivered, effects).withColumnRenamed("voided", DELETED)
     upsert_table(changes, raw, ["invoice"], deleted=F.col(DELETED))
-    counts = [F.count_if(F.col("effect") == name).alias(name) for name in (ADDED, REPLACED, REMOVED)]
+    counts = [F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS]
     return report(raw, read_table(spark, raw), **effects.agg(*counts).first().asDict())

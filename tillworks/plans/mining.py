@@ -14,11 +14,10 @@ from tillworks.operators.itemsets import frequent_itemsets, itemsets_over_time
 from tillworks.plans.job import JobReport, Source, load, report
 from tillworks.session import checkpoint
 from tillworks.sources.exports import with_rule_text, write_rules
+from tillworks.sources.schemas import QUARTERLY_ITEMSETS
 from tillworks.sources.tables import append_table, read_table, write_table
 from tillworks.sources.versions import History
 
-QUARTERLY_ITEMSETS = "load_quarter date, items array<string>, baskets bigint, support double"
-
 
 def export_rules(
     spark: SparkSession,
@@ -41,7 +40,7 @@ def export_rules(
     if not allow_empty and lines.where(F.col(item).isNotNull()).isEmpty():
         raise ValueError(f"No clean line has a {item}, so there is nothing to mine")
     itemsets = frequent_itemsets(contents, min_support)
-    strong = checkpoint(rules.filter_rules(rules.association_rules(itemsets), min_lift, min_confidence))
+    strong = rules.strong_rules(itemsets, min_lift, min_confidence)
     if table:
         write_table(strong, table)
     folder = write_rules(strong, export)
@@ -63,7 +62,9 @@ def store_matrix(spark: SparkSession, clean: Source, matrix: str, vocabulary: st
     return report(matrix, read_table(spark, matrix))
 
 
-def store_recommendations(spark: SparkSession, clean: Source, table: str, limit: int = 10) -> JobReport:
+def store_recommendations(
+    spark: SparkSession, clean: Source, table: str, limit: int = 10
+) -> JobReport:
     """Mine rules and replace the table of what is bought together with each product."""
     write_table(recommend.recommend(rules.basket_rules(load(spark, clean)), limit=limit), table)
     return report(table, read_table(spark, table))

@@ -10,6 +10,7 @@ from tillworks.plans.job import JobReport, Source, report
 from tillworks.plans.loading import clean_table, ingest
 from tillworks.plans.mining import export_rules
 from tillworks.plans.segments import export_segments
+from tillworks.sources.schemas import STAGE_COUNTS
 from tillworks.sources.tables import literal_table, read_table, write_table
 
 STAGES = ("workbook_lines", "raw_lines", "clean_lines", "customers", "itemsets", "rules")
@@ -30,6 +31,7 @@ def full_refresh(
         export_segments(spark, clean, f"{output}/segments"),
         export_rules(spark, clean, f"{output}/rules", allow_empty=True),
     ]
-    figures = {stage: job.figures[stage] for stage in STAGES for job in jobs if stage in job.figures}
-    write_table(literal_table(spark, list(figures.items()), "stage string, row_count bigint"), counts)
+    reported = {name: figure for job in jobs for name, figure in job.figures.items()}
+    figures = {stage: reported[stage] for stage in STAGES}
+    write_table(literal_table(spark, list(figures.items()), STAGE_COUNTS), counts)
     return report(counts, read_table(spark, counts), **figures)

@@ -13,7 +13,8 @@ from tillworks.sources.tables import read_table, write_table
 
 def country_report(spark: SparkSession, clean: Source, segments: str, limit: int = 10) -> DataFrame:
     """Report key figures, customers per segment and best sellers for every country and overall."""
-    return reports.country_report(load(spark, clean, CLEAN_LINES), read_segments(spark, segments), limit)
+    lines = load(spark, clean, CLEAN_LINES)
+    return reports.country_report(lines, read_segments(spark, segments), limit)
 
 
 def sales_kpis(spark: SparkSession, clean: Source, country: str | None = None) -> DataFrame:

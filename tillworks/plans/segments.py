@@ -29,7 +29,8 @@ def upsert_segments(spark: SparkSession, clean: Source, segments: str) -> JobRep
     says what happened to each customer. A table that does not exist yet is created.
     """
     before = load(spark, segments, schemas.SEGMENTS)
-    changes = checkpoint(segmentation.segment_changes(before, segmentation.rfm_segments(load(spark, clean))))
+    after = segmentation.rfm_segments(load(spark, clean))
+    changes = checkpoint(segmentation.segment_changes(before, after))
     changed = changes.where(F.col("change") != "unchanged").select(*segmentation.SEGMENT_COLUMNS)
     upsert_table(changed, segments, ["customer_id"], deleted=F.col("segment").isNull())
     return report(segments, changes, **dict(changes.groupBy("change").count().collect()))

@@ -37,7 +37,9 @@ def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_segments(spark, _segment_file(spark, data_dir))
 
 
-def segments_in_country(spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY) -> DataFrame:
+def segments_in_country(
+    spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY
+) -> DataFrame:
     """The exported customers who bought in one country."""
     sales = inputs.sales(spark, data_dir)
     return reporting.segments_in_country(spark, sales, _segment_file(spark, data_dir), country)
@@ -69,7 +71,8 @@ def customer_value_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of customers in each segment, per country and overall."""
-    return reports.segment_mix(inputs.sales(spark, data_dir), checkpoint(inputs.segments(spark, data_dir)))
+    scored = checkpoint(inputs.segments(spark, data_dir))
+    return reports.segment_mix(inputs.sales(spark, data_dir), scored)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +96,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.cohort_retention(inputs.sales(spark, data_dir))
 
 
+def reorder_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that customers buy regularly and are now late in buying again."""
+    return lifecycle.reorder_reminders(inputs.sales(spark, data_dir))
+
+
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers who buy nearly the same products."""
     return similarity.similar_customers(inputs.sales(spark, data_dir))

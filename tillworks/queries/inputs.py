@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import baskets, cleaning, itemsets, rules, segmentation
-from tillworks.session import concurrently, scratch_folder
+from tillworks.session import concurrently, scratch_folder, widen
 from tillworks.sources import exports, schemas, workbooks
 
 # The market and the product that queries look at unless they are told otherwise.
@@ -85,7 +85,13 @@ def imported_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_file(spark: SparkSession, data_dir: str) -> str:
     """Write the imported rules out as CSV, and return the path."""
-    return exports.write_csv(table(spark, data_dir, "imported_rules"), scratch_folder(spark, "rules"))
+    rows = table(spark, data_dir, "imported_rules")
+    return exports.write_csv(rows, scratch_folder(spark, "rules"))
+
+
+def decoded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks, decoded straight from their table."""
+    return workbooks.decode_workbooks(widen(table(spark, data_dir, "workbooks")))
 
 
 def delivery_folder(spark: SparkSession, data_dir: str) -> str:

@@ -36,16 +36,20 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each workbook can be loaded, its number of lines, and its missing or extra columns."""
-    decoded = workbooks.decode_workbooks(inputs.table(spark, data_dir, "workbooks"))
-    return workbooks.workbook_verdicts(decoded).drop("reason")
+    """Whether each workbook can be loaded, its line count, and its missing or extra columns."""
+    return workbooks.workbook_verdicts(inputs.decoded_workbooks(spark, data_dir)).drop("reason")
+
+
+def doubled_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks whose sales count twice, through overlapping sheets or a second delivery."""
+    lines = workbooks.workbook_lines(inputs.decoded_workbooks(spark, data_dir))
+    return quality.doubled_deliveries(lines, inputs.table(spark, data_dir, "workbooks"))
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branches' workbook lines and the central invoice lines as one table."""
-    decoded = workbooks.decode_workbooks(inputs.table(spark, data_dir, "workbooks"))
-    branch_lines = workbooks.workbook_lines(decoded).drop("extras")
-    return columns.union_sources(branch_lines, inputs.table(spark, data_dir))
+    branch_lines = workbooks.workbook_lines(inputs.decoded_workbooks(spark, data_dir))
+    return columns.union_sources(branch_lines.drop("extras"), inputs.table(spark, data_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,8 @@ def merge_invoice_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw table after the newest revision of each invoice is merged into it."""
     raw = scratch_folder(spark, "raw")
     tables.write_table(inputs.table(spark, data_dir), raw)
-    return loading.merge_revisions(spark, raw, inputs.table(spark, data_dir, "invoice_revisions")).result
+    revisions = inputs.table(spark, data_dir, "invoice_revisions")
+    return loading.merge_revisions(spark, raw, revisions).result
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +178,11 @@ def drop_undated(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line's date as written, and as read in any of the forms that branches use."""
     parsed = dates.parse_timestamp("invoicedate", list(quality.OTHER_DATE_FORMS.values()))
-    return inputs.table(spark, data_dir).select("invoice", "invoicedate", parsed.alias("invoice_date"))
+    lines = inputs.table(spark, data_dir)
+    return lines.select("invoice", "invoicedate", parsed.alias("invoice_date"))
 
 
 def normalize_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account number as stored, beside the text by which results name that customer."""
-    accounts = inputs.table(spark, data_dir).select(F.col("customer_id").alias("account")).distinct()
+    accounts = inputs.table(spark, data_dir).select("customer_id").distinct().toDF("account")
     return accounts.withColumn("customer_id", numbers.normalize_id("account"))

@@ -35,7 +35,8 @@ def winback_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each frequent set of products brings when it is bought whole."""
-    return bundles.bundle_revenue(inputs.sales(spark, data_dir), inputs.frequent_sets(spark, data_dir))
+    itemsets = inputs.frequent_sets(spark, data_dir)
+    return bundles.bundle_revenue(inputs.sales(spark, data_dir), itemsets)
 
 
 def champion_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def champion_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_the_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who own all but one product of a set that others buy together."""
-    return bundles.complete_the_set(inputs.sales(spark, data_dir), inputs.frequent_sets(spark, data_dir))
+    itemsets = inputs.frequent_sets(spark, data_dir)
+    return bundles.complete_the_set(inputs.sales(spark, data_dir), itemsets)
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

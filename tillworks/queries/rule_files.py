@@ -27,11 +27,13 @@ def rule_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.rule_products(inputs.imported_rules(spark, data_dir))
 
 
-def rules_for_product(spark: SparkSession, data_dir: str, product: str = inputs.PRODUCT) -> DataFrame:
+def rules_for_product(
+    spark: SparkSession, data_dir: str, product: str = inputs.PRODUCT
+) -> DataFrame:
     """The rules behind the recommendations for one product, one row per recommended item."""
     matching = recommending.rules_for_product(inputs.imported_rules(spark, data_dir), product)
     exploded = recommending.explode_consequents(matching)
-    return exploded.select("antecedent_items", "recommended", *exports.RULE_FIGURES)
+    return exploded.select("antecedent_items", "recommended", *rules.FIGURES)
 
 
 def rule_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def parse_itemset(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each figure of the rule file as written, beside the number that it spells."""
     text = inputs.table(spark, data_dir, "imported_rules")
-    figures = text.unpivot([], list(exports.RULE_FIGURES), "figure", "written")
+    figures = text.unpivot([], list(rules.FIGURES), "figure", "written")
     return figures.withColumn("number", numbers.to_number("written"))
 
 
@@ -71,7 +73,7 @@ def filter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_consequents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each rule and product that it recommends."""
     exploded = recommending.explode_consequents(inputs.imported_rules(spark, data_dir))
-    return exploded.select("recommended", *exports.RULE_FIGURES)
+    return exploded.select("recommended", *rules.FIGURES)
 
 
 def best_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions import numbers
-from tillworks.operators import reports
+from tillworks.operators import quality, reports
 from tillworks.plans import loading, reporting, segments
 from tillworks.queries import inputs
 from tillworks.session import scratch_folder
@@ -41,6 +41,11 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ranked_catalogue(inputs.sales(spark, data_dir))
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's revenue after cancellations, and the share of its units that came back."""
+    return quality.product_returns(inputs.table(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY) -> DataFrame:
     """The ten products with the most revenue in one country."""
     return reporting.top_products(spark, inputs.sales(spark, data_dir), country)
@@ -48,7 +53,8 @@ def top_products(spark: SparkSession, data_dir: str, country: str = inputs.COUNT
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that bring the most revenue from each segment."""
-    return reports.top_products_by_segment(inputs.sales(spark, data_dir), inputs.segments(spark, data_dir))
+    scored = inputs.segments(spark, data_dir)
+    return reports.top_products_by_segment(inputs.sales(spark, data_dir), scored)
 
 
 def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,9 @@ def filter_country(spark: SparkSession, data_dir: str, country: str = inputs.COU
     return reports.filter_country(inputs.sales(spark, data_dir), country)
 
 
-def customers_in_country(spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY) -> DataFrame:
+def customers_in_country(
+    spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY
+) -> DataFrame:
     """The customers who bought in one country."""
     return reports.customers_in_country(inputs.sales(spark, data_dir), country)
 

@@ -85,6 +85,12 @@ def checkpoint_spread(df: DataFrame, expansion: Column) -> DataFrame:
     return checkpoint(rows.repartition(tasks)) if tasks > rows.rdd.getNumPartitions() else rows
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows are few but costly."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def checkpoint_as_table(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet files, whose true size the planner can see.
 

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.itemsets import format_itemset, parse_itemset
 from tillworks.functions.numbers import normalize_id, to_number
 from tillworks.operators.columns import conform_schema
+from tillworks.operators.rules import FIGURES
 from tillworks.sources import schemas
 from tillworks.sources.tables import empty_table
 from tillworks.sources.versions import FULL, History
 
 logger = logging.getLogger(__name__)
 
-RULE_FIGURES = ("support", "confidence", "lift")
-
 # Quotes are doubled rather than escaped, and spaces around a product name are part of it.
 _DIALECT = {
     "header": "true",
@@ -76,7 +75,7 @@ def parse_rules(text: DataFrame) -> DataFrame:
     return text.select(
         F.nullif("antecedents", F.lit("")).alias("antecedents"),
         F.nullif("consequents", F.lit("")).alias("consequents"),
-        *(to_number(figure).alias(figure) for figure in RULE_FIGURES),
+        *(to_number(figure).alias(figure) for figure in FIGURES),
         parse_itemset("antecedents").alias("antecedent_items"),
         parse_itemset("consequents").alias("consequent_items"),
     )
@@ -89,7 +88,7 @@ def with_rule_text(rules: DataFrame) -> DataFrame:
         "consequent_items",
         format_itemset("antecedent_items").alias("antecedents"),
         format_itemset("consequent_items").alias("consequents"),
-        *RULE_FIGURES,
+        *FIGURES,
     )
 
 

@@ -23,10 +23,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it is not a folder."""
+    """The names directly inside a folder."""
     system, location = _locate(spark, folder)
-    if not system.isDirectory(location):
-        return []
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 

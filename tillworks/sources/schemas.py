@@ -36,6 +36,10 @@ SEGMENTS = (
     "r_score int, f_score int, m_score int, segment string"
 )
 
+QUARTERLY_ITEMSETS = "load_quarter date, items array<string>, baskets bigint, support double"
+
+STAGE_COUNTS = "stage string, row_count bigint"
+
 
 def column_names(schema: str) -> list[str]:
     """The column names of one of the schemas above."""

@@ -21,11 +21,14 @@ DELETED = "_deleted"
 UPSERTS_BEFORE_COMPACTION = 16
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), label: str = "") -> None:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), label: str = ""
+) -> None:
     """Replace the table. Readers see the old rows until the new ones are complete."""
     history = History.of(df.sparkSession, path)
     if not history.has(label):
-        history.next_version(FULL, label).save(df.write.format("parquet").partitionBy(*partition_by))
+        writer = df.write.format("parquet").partitionBy(*partition_by)
+        history.next_version(FULL, label).save(writer)
 
 
 def append_table(df: DataFrame, path: str, label: str = "") -> None:
@@ -59,7 +62,7 @@ def compact_table(spark: SparkSession, path: str) -> None:
 
 
 def superseded_folders(spark: SparkSession, path: str) -> DataFrame:
-    """List the folders of an output that no reader needs any more, for a retention job to remove."""
+    """List the folders of an output that new readers no longer need, for a retention job."""
     folders = [(version.folder,) for version in History.of(spark, path).superseded]
     return literal_table(spark, folders, "folder string")
 
@@ -90,11 +93,13 @@ def read_table(
     if DELETED not in rows.columns:
         return rows.withColumn(DELETED, F.lit(False)) if with_deleted else rows
     is_deleted = F.col(DELETED).eqNullSafe(True)
-    return rows.withColumn(DELETED, is_deleted) if with_deleted else rows.where(~is_deleted).drop(DELETED)
+    if with_deleted:
+        return rows.withColumn(DELETED, is_deleted)
+    return rows.where(~is_deleted).drop(DELETED)
 
 
 def read_keys(path: str, keys: DataFrame, schema: StructType, before: str = "") -> DataFrame:
-    """The stored rows that agree with a row of ``keys``; none of ``schema`` if there is no table."""
+    """The stored rows that agree with a row of ``keys``; none, of ``schema``, without a table."""
     spark = keys.sparkSession
     if not History.of(spark, path).before(before).live:
         return empty_table(spark, schema)
@@ -108,8 +113,10 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return literal_table(spark, [], schema)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few given rows as a table. It lives in the JVM, so reading it starts no Python workers."""
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
+    """A few given rows as a table in the JVM, so that reading it starts no Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(fields))
@@ -117,7 +124,8 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType
 
 
 def _save_changes(df: DataFrame, version: Version) -> None:
-    rows = df.drop("_key") if version.kind == FULL else df.withColumn("_version", F.lit(version.number))
+    numbered = df.withColumn("_version", F.lit(version.number))
+    rows = df.drop("_key") if version.kind == FULL else numbered
     version.save(rows.write.format("parquet"))
 
 

@@ -3,8 +3,8 @@
 Spark's overwrite mode empties a folder before it writes, so a job that is stopped leaves nothing
 to read. Here each write goes to a new subfolder, and counts once Spark has marked it as finished::
 
-    clean/v00000000.full..3f2a91c0/
-    clean/v00000001.append.batch-0.77d01b4e/
+    clean/v00000000.full/
+    clean/v00000001.append.batch-0/
 
 A write can carry a label. Once a version with that label is finished, repeating the write does
 nothing, which is what makes replayed batches harmless. An output has one writer at a time.
@@ -13,10 +13,10 @@ nothing, which is what makes replayed batches harmless. An output has one writer
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -24,7 +24,7 @@ from tillworks.sources import files
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
-_FOLDER_NAME = re.compile(rf"v(\d+)\.({FULL}|{APPEND}|{UPSERT})\.([\w-]*)\.[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"v(\d+)\.({FULL}|{APPEND}|{UPSERT})(?:\.([\w-]+))?")
 
 
 @dataclass(frozen=True, order=True)
@@ -43,59 +43,77 @@ class Version:
 
 @dataclass(frozen=True)
 class History:
-    """The finished versions at a path, oldest first."""
+    """The writes that were started at a path, oldest first.
 
+    A path is plain if it holds data that something else wrote, without versions.
+    """
+
+    spark: SparkSession
     path: str
-    versions: tuple[Version, ...]
+    started: tuple[Version, ...]
     is_plain: bool
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> History:
-        """Look at a path. It is plain if it holds data that something else wrote, unversioned."""
+        """List a path. Whether a write has finished is looked up only where it matters."""
         path = path.rstrip("/")
+        if not files.is_folder(spark, path):
+            return cls(spark, path, (), files.exists(spark, path))
         names = [name for name in files.entries(spark, path) if not name.startswith(("_", "."))]
-        started = [
-            Version(int(match[1]), match[2], match[3], f"{path}/{match[0]}")
+        started = sorted(
+            Version(int(match[1]), match[2], match[3] or "", f"{path}/{match[0]}")
             for match in map(_FOLDER_NAME.fullmatch, names)
             if match
-        ]
-        finished = [v for v in started if files.exists(spark, f"{v.folder}/_SUCCESS")]
-        holds_data = bool(names) or (files.exists(spark, path) and not files.is_folder(spark, path))
-        return cls(path, tuple(sorted(finished)), holds_data and not started)
+        )
+        return cls(spark, path, tuple(started), bool(names) and not started)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label) and any(version.label == label for version in self.versions)
+        return self._labelled(label) is not None
 
     def before(self, label: str) -> History:
         """The history as it was before the write with this label."""
-        if not self.has(label):
-            return self
-        labels = [version.label for version in self.versions]
-        return History(self.path, self.versions[: labels.index(label)], self.is_plain)
+        version = self._labelled(label)
+        return replace(self, started=self._older_than(version)) if version else self
 
-    @property
+    @cached_property
     def live(self) -> tuple[Version, ...]:
         """The versions that make up the present contents: the last full one and all after it."""
-        starts = [place for place, version in enumerate(self.versions) if version.kind == FULL]
-        return self.versions[max(starts, default=0) :]
+        newest_first = []
+        for version in filter(self._is_finished, reversed(self.started)):
+            newest_first.append(version)
+            if version.kind == FULL:
+                break
+        return tuple(reversed(newest_first))
 
     @property
     def superseded(self) -> tuple[Version, ...]:
-        """The versions that a later full write has replaced."""
-        return self.versions[: len(self.versions) - len(self.live)]
+        """The versions that a later write has replaced, and those abandoned before it."""
+        older = self._older_than(self.live[-1]) if self.live else ()
+        return tuple(sorted(set(older) - set(self.live)))
 
     def next_version(self, kind: str, label: str = "") -> Version:
         """Where the next write goes. The first write to a path is always a full one."""
         if self.is_plain:
             raise FileExistsError(f"{self.path} holds other data; choose a new or empty folder")
-        number = self.versions[-1].number + 1 if self.versions else 0
-        kind = kind if self.versions else FULL
-        name = f"v{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        if not any(map(self._is_finished, reversed(self.started))):
+            kind = FULL
+        number = self.started[-1].number + 1 if self.started else 0
+        name = ".".join(filter(None, [f"v{number:08d}", kind, label]))
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         return Version(number, kind, label, f"{self.path}/{name}")
 
+    def _is_finished(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.folder}/_SUCCESS")
+
+    def _labelled(self, label: str) -> Version | None:
+        attempts = (version for version in self.started if label and version.label == label)
+        return next(filter(self._is_finished, attempts), None)
+
+    def _older_than(self, version: Version) -> tuple[Version, ...]:
+        return self.started[: self.started.index(version)]
+
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:

@@ -9,7 +9,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import reduce
 from xml.etree import ElementTree
 
 Cell = str | float
@@ -94,8 +93,9 @@ class Workbook:
                     element.clear()
 
     def _text(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self._namespace + "r")]
-        text = "".join(run.findtext(self._namespace + "t", "") for run in runs)
+        text = item.findtext(self._namespace + "t", "")
+        for run in item.findall(self._namespace + "r"):
+            text += run.findtext(self._namespace + "t", "")
         return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
     def _value(self, cell: ElementTree.Element) -> Cell:
@@ -121,5 +121,7 @@ def cell_text(value: Cell) -> str:
 
 
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.dates import month_of
 from tillworks.functions.itemsets import holds_all, sorted_set
 from tillworks.functions.ratios import ratio_above
-from tillworks.operators.baskets import join_contained
-from tillworks.operators.joins import lookup
+from tillworks.operators.baskets import blank_other_items, join_contained
+from tillworks.operators.cleaning import drop_undated
+from tillworks.operators.columns import drop_nulls
 from tillworks.operators.recommend import cart_offers
 from tillworks.operators.rules import SIDES
 from tillworks.session import checkpoint
@@ -54,7 +55,8 @@ def monitor_rules(
         session = lines.sparkSession
         watched = read_table(session, deployed)
         arrived = checkpoint(_basket_parts(lines, watched))
-        old = checkpoint(read_keys(basket_table, arrived.select("invoice"), arrived.schema, before=label))
+        touched = arrived.select("invoice")
+        old = checkpoint(read_keys(basket_table, touched, arrived.schema, before=label))
         new = checkpoint(_merged(arrived.unionByName(old)))
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         corrections = _firings(signed, watched)
@@ -70,16 +72,14 @@ def monitor_rules(
         write_table(counts, results, label=label)
         upsert_table(new, basket_table, ["invoice"], label=label)
 
-    needed = ["invoice", "description", "invoice_date"]
-    sales = sale_stream(spark, arrivals, pace).select(*needed).dropna()
-    return start(sales, store, update_counts, pace)
+    sales = drop_undated(drop_nulls(sale_stream(spark, arrivals, pace), "invoice", "description"))
+    return start(sales.select("invoice", "description", "invoice_date"), store, update_counts, pace)
 
 
 def _basket_parts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Per invoice, its earliest month and those of its items that some rule names."""
-    named = rules.select(F.explode(F.concat(*SIDES)).alias("description")).distinct()
     return (
-        lookup(lines, named.withColumn("item", F.col("description")), "description", "left")
+        blank_other_items(lines.withColumnRenamed("description", "item"), rules, *SIDES)
         .groupBy("invoice")
         .agg(month_of(F.min("invoice_date")).alias("sale_month"), sorted_set("item").alias("held"))
     )
@@ -87,7 +87,8 @@ def _basket_parts(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _merged(parts: DataFrame) -> DataFrame:
     items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("held"))))
-    return parts.groupBy("invoice").agg(F.min("sale_month").alias("sale_month"), items.alias("held"))
+    earliest = F.min("sale_month").alias("sale_month")
+    return parts.groupBy("invoice").agg(earliest, items.alias("held"))
 
 
 def _firings(signed_baskets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def start(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB unless the session has chosen: without a watermark it outgrows heaps."""
+    """Keep state in RocksDB unless the session has chosen, since it would outgrow any heap."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return
