@@ -8,8 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
-from tillworks.operators.joins import BROADCAST_SETTING
+from tests.support import AS_IF_LARGE, settings
 from tillworks.session import build_session
 
 
@@ -21,8 +20,6 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "Europe/London",
@@ -49,11 +46,5 @@ def large_data() -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no broadcasts, and no merged partitions."""
-    large = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -15,9 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.operators.cleaning import clean
+from tillworks.operators.joins import BROADCAST_SETTING
 from tillworks.queries import inputs
 from tillworks.sources import schemas
 
+# These make small inputs take the paths of large ones: no broadcasts, and no merged partitions.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _USUAL_LINE = {
     "invoice": "1",
     "stockcode": "A1",
@@ -106,11 +114,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def key(row: tuple) -> tuple:
-        exact = [_sortable(value) for value in row if not isinstance(value, float)]
-        return exact, [_sortable(value) for value in row if isinstance(value, float)]
-
-    return sorted(zip(*table.to_pydict().values()), key=key)
+    is_double = [pa.types.is_floating(kind) for kind in table.schema.types]
+    doubles_last = sorted(range(table.num_columns), key=is_double.__getitem__)
+    records = zip(*table.to_pydict().values())
+    return sorted(records, key=lambda row: [_sortable(row[column]) for column in doubles_last])
 
 
 def _sortable(value) -> tuple:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.queries import inputs
 from tillworks.session import scratch_folder
+from tillworks.sources.schemas import WORKBOOK_LINES
 from tillworks.sources.tables import read_table, write_table
 from tillworks.streaming import customers, loading, rules, sales
 from tillworks.streaming.runner import Pace
@@ -16,7 +17,7 @@ def stream_ingest_workbooks(spark: SparkSession, data_dir: str, pace: Pace = Pac
     delivery, store = inputs.delivery_folder(spark, data_dir), scratch_folder(spark, "ingest")
     raw, rejected = f"{store}/raw", f"{store}/rejected"
     loading.watch_deliveries(spark, delivery, raw, rejected, pace=pace).awaitTermination()
-    return read_table(spark, raw).drop("extras")
+    return read_table(spark, raw, WORKBOOK_LINES, missing_ok=True).drop("extras")
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:

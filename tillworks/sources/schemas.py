@@ -12,11 +12,15 @@ LINE_COLUMNS = (
     "country",
 )
 
-RAW_LINES = (
+_LINE = (
     "invoice string, stockcode string, description string, quantity bigint, invoicedate string, "
-    "price double, customer_id double, country string, loaded_at timestamp_ntz"
+    "price double, customer_id double, country string"
 )
 
+RAW_LINES = f"{_LINE}, loaded_at timestamp_ntz"
+
+WORKBOOK_LINES = f"file_name string, sheet string, sheet_row int, {_LINE}"
+
 CLEAN_LINES = (
     "invoice string, stockcode string, description string, quantity bigint, "
     "invoice_date timestamp_ntz, price double, customer_id double, country string, "

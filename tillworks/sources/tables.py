@@ -26,9 +26,13 @@ def write_table(
 ) -> None:
     """Replace the table. Readers see the old rows until the new ones are complete."""
     history = History.of(df.sparkSession, path)
-    if not history.has(label):
-        writer = df.write.format("parquet").partitionBy(*partition_by)
-        history.next_version(FULL, label).save(writer)
+    if history.has(label):
+        return
+    writer = df.write.format("parquet")
+    # Without rows there would be no partitions, and so no file to keep the columns.
+    if partition_by and not df.isEmpty():
+        writer = writer.partitionBy(*partition_by)
+    history.next_version(FULL, label).save(writer)
 
 
 def append_table(df: DataFrame, path: str, label: str = "") -> None:
