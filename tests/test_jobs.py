@@ -146,6 +146,15 @@ def test_itemset_updates_resume_and_join_late_lines_to_their_basket(spark, at, m
     ]
 
 
+def test_a_quarter_that_was_still_open_is_mined_again(spark, at):
+    def update(*lines):
+        return mining.update_itemsets(spark, raw_frame(spark, lines), at("store"), 0.5, 1).result
+
+    assert rows(update(line()), "items", "baskets") == [(["MUG"], 1)]
+    trays = [line(invoice=invoice, description="TRAY") for invoice in "23"]
+    assert rows(update(line(), *trays), "items", "baskets") == [(["TRAY"], 2)]
+
+
 def test_the_command_line_runs_the_jobs_one_by_one(spark, delivery, at, capsys):
     raw, clean, scored, rules = map(at, ("raw", "clean", "segments", "rules"))
     commands = [

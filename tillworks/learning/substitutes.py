@@ -16,6 +16,7 @@ def product_substitutes(
     contents: DataFrame,
     limit: int = 10,
     min_similarity: float = 0.3,
+    min_companions: int = 2,
     min_overlap: float = 0.02,
     min_surprise: float = 4.0,
 ) -> DataFrame:
@@ -25,7 +26,8 @@ def product_substitutes(
     deviations more than chance would give; it is weighted by that excess. By the first condition a
     product has at most (its baskets' mean length / ``min_overlap``) companions, so matching through
     them grows only linearly with the catalogue. Pairs that themselves share three or more baskets,
-    and more than by chance, complement each other and are left out.
+    and more than by chance, complement each other and are left out. So are those with fewer than
+    ``min_companions`` in common, since a single one is often a coincidence.
     """
     matrix = cooccurrence(contents)
     by_chance = F.col("left_baskets") / matrix.total_baskets * F.col("right_baskets")
@@ -50,8 +52,9 @@ def product_substitutes(
             F.count("*").alias("shared_companions"),
         )
         .where(F.col("similarity") >= min_similarity)
+        .where(F.col("shared_companions") >= min_companions)
         .join(attracted, ["left", "right"], "left_anti")
     )
     best = top_per_group(both_ways(alike), ["left"], [F.desc("similarity"), "right"], limit)
-    named = matrix.named(best, product="left", substitute="right")
+    named = matrix.named(checkpoint(best), product="left", substitute="right")
     return named.select("product", "position", "substitute", "similarity", "shared_companions")

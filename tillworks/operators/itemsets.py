@@ -213,6 +213,7 @@ def sampled_itemsets(
     # A tenth more makes up for the error of the count.
     share = 1.1 * sample_size / max(baskets, 1)
     if share < 1:
-        contents = contents.where(F.pmod(F.xxhash64("invoice"), F.lit(2**48)) < share * 2**48)
+        is_drawn = F.pmod(F.xxhash64("invoice"), F.lit(2**48)) < share * 2**48
+        contents = checkpoint(contents.where(is_drawn))
     found = frequent_itemsets(contents, min_support)
     return found.select("items", F.col("support").alias("approx_support"))

@@ -17,6 +17,8 @@ from tillworks.session import checkpoint, checkpoint_observed, shuffle_partition
 
 BROADCAST_SETTING = "spark.tillworks.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
+# A sample of this many facts shows every key that is too large for one of 10,000 tasks.
+_ROWS_TO_INSPECT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class Dimension:
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        return salted_join(facts, self.rows, keys, how)
+        inspected = min(1.0, _ROWS_TO_INSPECT / max(self.count, 1))
+        return salted_join(facts, self.rows, keys, how, inspected)
 
 
 def lookup(
@@ -57,23 +60,27 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    inspected: float = 1.0,
 ) -> DataFrame:
     """Shuffle join that splits every key holding more than one task's fair share of ``facts``.
 
-    There can be no more such keys than tasks, which bounds the list that is broadcast. The salt is
-    a hash of the row and its partition: that spreads even exact copies, and unlike a random number
-    it comes out the same when a task is run again.
+    Those keys are looked for in the ``inspected`` share of the facts, which affects only the
+    balance. There can be no more of them than tasks, which bounds the list that is broadcast.
+
+    The salt is a hash of the row and its partition. That spreads even exact copies, and unlike a
+    random number it comes out the same when a task is run again.
     """
     key = F.struct(*on)
-    per_key = facts.groupBy(*on).count()
-    tasks = shuffle_partitions(facts.sparkSession)
-    fair_share = per_key.agg(F.sum("count") / tasks).scalar()
-    splits = per_key.select(key.alias("_hot"), F.ceil(F.col("count") / fair_share).alias("_ways"))
-    hot = F.broadcast(checkpoint(splits.where(F.col("_ways") > 1)))
+    hot = _hot_keys(facts.select(key.alias("_hot")).sample(inspected, seed=0))
+    if hot.isEmpty():
+        return facts.join(dimension, list(on), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot", key).join(hot, "_hot", "left")
+        marked = side.withColumn("_hot", key).join(F.broadcast(hot), "_hot", "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_ways")
 
     ways = F.coalesce("_ways", F.lit(1))
@@ -83,6 +90,14 @@ def salted_join(
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The keys with more rows than one task should get, and over how many ``_ways`` to split."""
+    counts = keys.groupBy("_hot").count()
+    fair_share = counts.agg(F.sum("count") / shuffle_partitions(keys.sparkSession)).scalar()
+    splits = counts.select("_hot", F.ceil(F.col("count") / fair_share).alias("_ways"))
+    return checkpoint(splits.where(F.col("_ways") > 1))
+
+
 def attach(df: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the figures of its group. Without ``by``, ``figures`` is a single row."""
     if by:

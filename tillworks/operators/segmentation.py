@@ -14,8 +14,9 @@ from tillworks.functions.numbers import as_column, safe_ratio
 from tillworks.operators import quantiles
 from tillworks.operators.cleaning import drop_anonymous, drop_undated, with_account_number
 from tillworks.operators.columns import conform_schema
-from tillworks.operators.joins import attach, lookup, with_group_figure
+from tillworks.operators.joins import Dimension, attach, with_group_figure
 from tillworks.operators.ordering import ranked
+from tillworks.session import checkpoint
 
 CHAMPIONS, LOYAL, AT_RISK, HIBERNATING = SEGMENTS = ("Champions", "Loyal", "At Risk", "Hibernating")
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -130,9 +131,13 @@ def rfm_segments(
 
 
 def with_segment(lines: DataFrame, segments: DataFrame) -> DataFrame:
-    """The lines of scored customers, by whole account number and with their ``segment``."""
-    labels = with_account_number(segments).select("customer_id", "segment")
-    return lookup(with_account_number(lines), labels, "customer_id")
+    """The lines of scored customers, by whole account number and with their ``segment``.
+
+    The result is cheap to read twice: where the join needs a shuffle, it is done once and kept.
+    """
+    labels = Dimension.of(with_account_number(segments).select("customer_id", "segment"))
+    labelled = labels.join_onto(with_account_number(lines), "customer_id")
+    return labelled if labels.is_small else checkpoint(labelled)
 
 
 def order_segments(segments: DataFrame) -> DataFrame:

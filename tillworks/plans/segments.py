@@ -17,9 +17,9 @@ def export_segments(
     spark: SparkSession, clean: Source, export: str, quantile_count: int = 5, threshold: int = 4
 ) -> JobReport:
     """Score and segment every customer, and replace the segment CSV export."""
-    segments = checkpoint(segmentation.rfm_segments(load(spark, clean), quantile_count, threshold))
-    in_order = segmentation.order_segments(segments)
-    return report(write_csv(in_order, export), in_order, customers=segments.count())
+    scored = segmentation.rfm_segments(load(spark, clean), quantile_count, threshold)
+    in_order = checkpoint(segmentation.order_segments(scored))
+    return report(write_csv(in_order, export), in_order, customers=in_order.count())
 
 
 def upsert_segments(spark: SparkSession, clean: Source, segments: str) -> JobReport:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from urllib.parse import quote
 
@@ -99,14 +99,9 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS
     sheets = tuple(sheets)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            {"file_name": name.as_py(), **record}
-            for batch in batches
-            for name, content in zip(*batch.columns)
-            for record in _decode_file(content.as_py(), sheets)
-        )
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, _DECODED)
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                yield from _decode_file(name.as_py(), content.as_py(), sheets)
 
     return workbooks.select("file_name", "content").mapInArrow(decode, from_arrow_schema(_DECODED))
 
@@ -174,36 +169,47 @@ def _stored_name(name: str) -> str:
     return name if _SAFE_NAME.fullmatch(name) else _ENCODED_PREFIX + quote(name, safe="")
 
 
-def _decode_file(content: bytes, sheets: Sequence[str]) -> list[dict]:
+def _decode_file(name: str, content: bytes, sheets: Sequence[str]) -> list[pa.RecordBatch]:
+    """A file's lines and verdict. The lines wait in Arrow form until all have been read."""
+
+    def batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        named = ({"file_name": name, **record} for record in records)
+        while chunk := list(islice(named, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, _DECODED)
+
     try:
-        book = xlsx.Workbook(content)
-        if absent := [sheet for sheet in sheets if sheet not in book.sheets]:
-            raise RejectedWorkbook("missing_sheet", f"there is no sheet {absent[0]!r}")
-        decoded = [_decode_sheet(book, sheet) for sheet in sheets]
-        for sheet, (names, _) in zip(sheets, decoded):
-            if twice := columns.repeated_names(names):
-                raise RejectedWorkbook("repeated_header", f"{sheet!r} names {twice} twice")
+        return list(batches(_lines_and_verdict(xlsx.Workbook(content), sheets)))
     except RejectedWorkbook as rejection:
-        return [{"status": rejection.status, "reason": str(rejection)}]
+        verdict = {"status": rejection.status, "reason": str(rejection)}
     except xlsx.DAMAGE as error:
-        return [{"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
-    lines = [line for _, sheet_lines in decoded for line in sheet_lines]
-    headers = [names for names, _ in decoded]
-    return [{"status": "ok", "data_rows": len(lines), "headers": headers}, *lines]
+        verdict = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+    return list(batches([verdict]))
 
 
-def _decode_sheet(book: xlsx.Workbook, sheet: str) -> tuple[list[str], list[dict]]:
+def _lines_and_verdict(book: xlsx.Workbook, sheets: Sequence[str]) -> Iterator[dict]:
     def text(name: str, value: xlsx.Cell) -> str | None:
         is_serial = name == "invoicedate" and isinstance(value, float)
         return book.time_text(value) if is_serial else xlsx.cell_text(value)
 
-    names: dict[int, str] = {}
-    lines = []
-    for number, values in book.rows(sheet):
-        if number == 1:
-            headers = {at: columns.normalize_name(xlsx.cell_text(values[at])) for at in values}
-            names = {at: name for at, name in headers.items() if name}
-        else:
-            cells = [(name, text(name, values[at])) for at, name in names.items() if at in values]
-            lines.append({"sheet": sheet, "sheet_row": number, "cells": cells})
-    return list(names.values()), lines
+    if absent := [sheet for sheet in sheets if sheet not in book.sheets]:
+        raise RejectedWorkbook("missing_sheet", f"there is no sheet {absent[0]!r}")
+    headers: dict[str, dict[int, str]] = {sheet: {} for sheet in sheets}
+    lines = 0
+    for sheet, names in headers.items():
+        for number, row in book.rows(sheet):
+            if number == 1:
+                names.update(_header_names(row))
+                continue
+            cells = [(name, text(name, row[at])) for at, name in names.items() if at in row]
+            lines += 1
+            yield {"sheet": sheet, "sheet_row": number, "cells": cells}
+    for sheet, names in headers.items():
+        if twice := columns.repeated_names(names.values()):
+            raise RejectedWorkbook("repeated_header", f"{sheet!r} names {twice} twice")
+    listed = [list(names.values()) for names in headers.values()]
+    yield {"status": "ok", "data_rows": lines, "headers": listed}
+
+
+def _header_names(row: dict[int, xlsx.Cell]) -> dict[int, str]:
+    names = {at: columns.normalize_name(xlsx.cell_text(value)) for at, value in row.items()}
+    return {at: name for at, name in names.items() if name}
