@@ -111,6 +111,14 @@ def test_a_merge_counts_its_effects_and_has_none_the_second_time(spark, at):
         assert rows(report.result, "invoice", "quantity") == [("1", 5), ("3", 1)]
 
 
+def test_after_a_large_merge_readers_need_no_join(spark, at, as_if_large, capsys):
+    write_table(raw_frame(spark, [line(invoice="1"), line(invoice="2")]), at("raw"))
+    merged = loading.merge_revisions(spark, at("raw"), revision(spark, {"quantity": 5})).result
+    merged.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert rows(merged, "invoice", "quantity") == [("1", 5), ("2", 1)]
+
+
 def test_upserted_segments_equal_a_fresh_scoring(spark, at):
     def sales(*ids):
         return clean_frame(spark, [line(customer_id=float(number)) for number in ids])

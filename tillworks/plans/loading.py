@@ -12,9 +12,15 @@ from tillworks.operators.columns import union_sources
 from tillworks.operators.counts import reconcile_counts
 from tillworks.operators.revisions import EFFECTS, restated_lines, revision_effects
 from tillworks.plans.job import JobReport, RowCountError, Source, load, report
-from tillworks.session import checkpoint
+from tillworks.session import checkpoint, checkpoint_observed
 from tillworks.sources import workbooks
-from tillworks.sources.tables import DELETED, read_table, upsert_table, write_table
+from tillworks.sources.tables import (
+    DELETED,
+    compact_if_costly,
+    read_table,
+    upsert_table,
+    write_table,
+)
 
 
 def ingest(
@@ -31,7 +37,11 @@ def ingest(
     ``other_lines`` are added by column name. Nothing is de-duplicated.
     """
     files = workbooks.workbook_files(spark, delivery)
-    decoded = checkpoint(workbooks.decode_workbooks(files, sheets))
+    decoded, delivered = checkpoint_observed(
+        workbooks.decode_workbooks(files, sheets),
+        workbook_lines=F.count_if(F.col("status").isNull()),
+        rejected_files=F.count_if(F.col("status") != "ok"),
+    )
     lines = union_sources(workbooks.workbook_lines(decoded), *(load(spark, s) for s in other_lines))
     write_table(workbooks.rejected_workbooks(decoded), rejected)
     write_table(lines, raw)
@@ -40,11 +50,7 @@ def ingest(
     check = reconcile_counts(lines, stored).first()
     if not check.ok:
         raise RowCountError(f"Read {check.source_rows} lines, but {raw} has {check.stored_rows}")
-    delivered = decoded.agg(
-        F.count_if(F.col("status").isNull()).alias("workbook_lines"),
-        F.count_if(F.col("status") != "ok").alias("rejected_files"),
-    )
-    return report(raw, stored, raw_lines=check.stored_rows, **delivered.first().asDict())
+    return report(raw, stored, raw_lines=check.stored_rows, **delivered)
 
 
 def clean_table(
@@ -72,8 +78,9 @@ def audit_cleaning(spark: SparkSession, raw: Source, quarantine: str) -> JobRepo
 def merge_revisions(spark: SparkSession, raw: str, revisions: Source) -> JobReport:
     """Merge corrected, new and voided invoices into the stored raw table.
 
-    Only the revised invoices are written, in one step. The table remembers each invoice's revision,
-    also after a void, so revisions may come in any order, in any batches, or twice.
+    The revised invoices are written in one step, and the table is rewritten only once they are
+    many. It remembers each invoice's revision, also after a void, so revisions may come in any
+    order, in any batches, or twice.
     """
     delivered = load(spark, revisions)
     stored = read_table(spark, raw, with_deleted=True).withColumnRenamed(DELETED, "voided")
@@ -82,5 +89,6 @@ def merge_revisions(spark: SparkSession, raw: str, revisions: Source) -> JobRepo
     effects = checkpoint(revision_effects(stored, delivered))
     changes = restated_lines(delivered, effects).withColumnRenamed("voided", DELETED)
     upsert_table(changes, raw, ["invoice"], deleted=F.col(DELETED))
+    compact_if_costly(spark, raw)
     counts = [F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS]
     return report(raw, read_table(spark, raw), **effects.agg(*counts).first().asDict())

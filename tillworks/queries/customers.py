@@ -4,16 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions import dates
-from tillworks.operators import (
-    cleaning,
-    lifecycle,
-    ordering,
-    quantiles,
-    reports,
-    segmentation,
-    similarity,
-)
+from tillworks.operators import cleaning, lifecycle, reports, segmentation, similarity
 from tillworks.plans import loading, reporting, segments
 from tillworks.queries import inputs
 from tillworks.queries.loading import merge_invoice_revisions
@@ -104,60 +95,3 @@ def reorder_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers who buy nearly the same products."""
     return similarity.similar_customers(inputs.sales(spark, data_dir))
-
-
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and spend."""
-    return inputs.metrics(spark, data_dir)
-
-
-def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of the latest sale."""
-    return segmentation.snapshot_date(inputs.sales(spark, data_dir))
-
-
-def with_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean line with the whole days from it to the latest sale."""
-    return segmentation.with_recency(inputs.sales(spark, data_dir))
-
-
-def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clean lines arrived each number of whole days after their sale."""
-    delay = dates.elapsed_days("invoice_date", "loaded_at").alias("delay_days")
-    return inputs.sales(spark, data_dir).groupBy(delay).count().withColumnRenamed("count", "lines")
-
-
-def rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers numbered by their order count, with ties going by id."""
-    return ordering.rank_first(inputs.metrics(spark, data_dir), "frequency", out="frequency_rank")
-
-
-def quintile_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with the quintile of their spend."""
-    return quantiles.quintile_score(inputs.metrics(spark, data_dir), "monetary", "m_score")
-
-
-def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with the quintile of their recency, 5 being the most recent."""
-    return segmentation.recency_score(inputs.metrics(spark, data_dir))
-
-
-def segment_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segment, beside the one they would have if only a score of 5 were high."""
-    strict = segmentation.segment_label("r_score", "f_score", threshold=5).alias("strict_segment")
-    return inputs.segments(spark, data_dir).select("customer_id", "segment", strict)
-
-
-def order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments in the order of their export."""
-    return segmentation.order_segments(checkpoint(inputs.segments(spark, data_dir)))
-
-
-def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of customers in each segment."""
-    return reports.segment_counts(inputs.segments(spark, data_dir))
-
-
-def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's share of all customers."""
-    return reports.segment_share(segment_counts(spark, data_dir))

@@ -15,15 +15,18 @@ from tillworks.queries import (
     products,
     rule_files,
     sales,
+    steps,
     streams,
 )
 
+_MODULES = (loading, customers, sales, mining, rule_files, products, models, streams, steps)
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (loading, customers, sales, mining, rule_files, products, models, streams)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions import itemsets as itemset_text
 from tillworks.operators import cooccurrence, itemsets, rules
 from tillworks.plans import loading, mining
 from tillworks.queries import inputs
@@ -19,11 +18,6 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.export_rules(spark, f"{store}/clean", f"{store}/export").result
 
 
-def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice and item of every clean line that has both."""
-    return inputs.contents(spark, data_dir)
-
-
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored set of products of every invoice."""
     table = scratch_folder(spark, "baskets")
@@ -102,9 +96,3 @@ def prune_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product in one order predicts which product in the customer's next."""
     return cooccurrence.next_order_rules(inputs.sales(spark, data_dir))
-
-
-def format_itemset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent itemsets as readable text, with their support."""
-    text = itemset_text.format_itemset("items").alias("itemset")
-    return inputs.frequent_sets(spark, data_dir).select(text, "support")

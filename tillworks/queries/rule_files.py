@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions import itemsets, numbers
 from tillworks.operators import catalogue, rules
 from tillworks.operators import recommend as recommending
 from tillworks.plans import reporting
 from tillworks.queries import inputs
-from tillworks.sources import exports, schemas
+from tillworks.sources import exports
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,46 +45,6 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.product_centrality(inputs.imported_rules(spark, data_dir))
 
 
-def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule file's text after a trip through CSV, which keeps its spaces, commas and quotes."""
-    columns = schemas.column_names(schemas.RULE_TEXT)
-    return exports.read_csv(spark, inputs.rule_file(spark, data_dir), columns)
-
-
-def parse_itemset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's antecedents as written, beside the items that they name."""
-    items = itemsets.parse_itemset("antecedents").alias("antecedent_items")
-    return inputs.table(spark, data_dir, "imported_rules").select("antecedents", items)
-
-
-def to_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each figure of the rule file as written, beside the number that it spells."""
-    text = inputs.table(spark, data_dir, "imported_rules")
-    figures = text.unpivot([], list(rules.FIGURES), "figure", "written")
-    return figures.withColumn("number", numbers.to_number("written"))
-
-
-def filter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules of the file whose figures pass the default thresholds."""
-    return rules.filter_rules(inputs.imported_rules(spark, data_dir)).select(*rules.RULE_COLUMNS)
-
-
-def explode_consequents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each rule and product that it recommends."""
-    exploded = recommending.explode_consequents(inputs.imported_rules(spark, data_dir))
-    return exploded.select("recommended", *rules.FIGURES)
-
-
-def best_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best figures with which any rule recommends each product."""
-    return recommending.best_rule_metrics(explode_consequents(spark, data_dir))
-
-
-def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products that the rule file recommends most strongly."""
-    return recommending.top_recommendations(best_rule_metrics(spark, data_dir))
-
-
 def recommend(spark: SparkSession, data_dir: str, product: str = inputs.PRODUCT) -> DataFrame:
     """The ten products most often bought together with one product."""
     return recommending.recommend(inputs.imported_rules(spark, data_dir), product)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.functions import numbers
 from tillworks.operators import quality, reports
 from tillworks.plans import loading, reporting, segments
 from tillworks.queries import inputs
@@ -55,34 +54,3 @@ def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that bring the most revenue from each segment."""
     scored = inputs.segments(spark, data_dir)
     return reports.top_products_by_segment(inputs.sales(spark, data_dir), scored)
-
-
-def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries that have sales."""
-    return reports.list_countries(inputs.sales(spark, data_dir))
-
-
-def filter_country(spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY) -> DataFrame:
-    """The clean lines of one country."""
-    return reports.filter_country(inputs.sales(spark, data_dir), country)
-
-
-def customers_in_country(
-    spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY
-) -> DataFrame:
-    """The customers who bought in one country."""
-    return reports.customers_in_country(inputs.sales(spark, data_dir), country)
-
-
-def format_kpis(spark: SparkSession, data_dir: str, country: str = inputs.COUNTRY) -> DataFrame:
-    """The key figures of one country, with their display text."""
-    return reporting.sales_kpis(spark, inputs.sales(spark, data_dir), country)
-
-
-def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders per customer, for every country and overall."""
-    return reports.kpis_by_country(inputs.sales(spark, data_dir)).select(
-        "country",
-        numbers.safe_ratio("total_revenue", "total_customers").alias("revenue_per_customer"),
-        numbers.safe_ratio("orders", "total_customers").alias("orders_per_customer"),
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import Dimension, lookup
 from tillworks.sources.versions import APPEND, FULL, UPSERT, History, Version
 
 DELETED = "_deleted"
@@ -65,6 +65,13 @@ def compact_table(spark: SparkSession, path: str) -> None:
     write_table(read_table(spark, path, with_deleted=True), path)
 
 
+def compact_if_costly(spark: SparkSession, path: str) -> None:
+    """Compact a table with too many upserted keys to broadcast, or each reader would shuffle it."""
+    upserted = _upserted_keys(spark, History.of(spark, path).live)
+    if upserted and not upserted.is_small:
+        compact_table(spark, path)
+
+
 def superseded_folders(spark: SparkSession, path: str) -> DataFrame:
     """List the folders of an output that new readers no longer need, for a retention job."""
     folders = [(version.folder,) for version in History.of(spark, path).superseded]
@@ -140,10 +147,17 @@ def _combine(spark: SparkSession, base: Version, *changes: Version) -> DataFrame
     changed = spark.read.parquet(*(version.folder for version in changes), mergeSchema=True)
     rows = rows.withColumn("_version", F.lit(base.number))
     rows = rows.unionByName(changed.drop("_key"), allowMissingColumns=True)
-    if "_key" in changed.columns:
+    if upserted := _upserted_keys(spark, changes):
         keyed = rows.withColumn("_key", F.struct(*changed.schema["_key"].dataType.names))
-        upserts = changed.where(F.col("_key").isNotNull())
-        newest = upserts.groupBy("_key").agg(F.max("_version").alias("_newest"))
         is_current = F.col("_version") >= F.coalesce("_newest", "_version")
-        rows = lookup(keyed, newest, "_key", "left").where(is_current)
+        rows = upserted.join_onto(keyed, "_key", "left").where(is_current)
     return rows.drop("_key", "_version", "_newest")
+
+
+def _upserted_keys(spark: SparkSession, versions: Sequence[Version]) -> Dimension | None:
+    """Each key that these versions replace, and the number of the last to do so."""
+    folders = [version.folder for version in versions if version.kind == UPSERT]
+    if not folders:
+        return None
+    keys = spark.read.parquet(*folders).groupBy("_key")
+    return Dimension.of(keys.agg(F.max("_version").alias("_newest")))

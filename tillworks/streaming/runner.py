@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.operators.cleaning import clean
 from tillworks.sources import files, schemas
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows any heap. On disk, a batch needs to save only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -68,18 +75,18 @@ def start(
         .foreachBatch(lambda rows, number: apply_batch(rows, f"batch-{number}"))
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB unless the session has chosen, since it would outgrow any heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
+    """Lend the session the state settings that it lacks, for a starting stream to copy."""
+    lacking = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in lacking:
+            spark.conf.unset(name)
