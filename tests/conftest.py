@@ -14,10 +14,10 @@ from tillworks.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session that retries a failed task, in a time zone with daylight saving."""
     session = build_session(
         "tillworks tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

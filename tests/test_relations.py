@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import basket_sales, frame, rows, run_sql
 from tillworks.operators import cooccurrence, graphs, similarity
@@ -27,6 +28,14 @@ def test_pair_counts_are_exact_when_baskets_are_tiled_and_spared(spark, long_bas
     )
 
 
+def test_an_invoice_that_lists_the_whole_catalogue_is_not_expanded(spark):
+    numbers = spark.range(200_000).select(F.col("id").alias("item"))
+    couple = (F.col("item") / 2).cast("int").cast("string")
+    invoices = F.array(F.lit("everything"), couple, F.concat(couple, F.lit(" again")))
+    matrix = cooccurrence.cooccurrence(numbers.withColumn("invoice", F.explode(invoices)))
+    assert rows(matrix.pairs.groupBy("together").count()) == [(3, 100_000)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, as_if_large):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1000, node) for node in range(1001, 1300)]

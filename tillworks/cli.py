@@ -65,6 +65,51 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
+# An option means the same in every command that has it.
+_OPTION_HELP = {
+    "allow_empty": "export no rules, instead of failing, if no line has an item",
+    "arrivals": "folder in which Parquet files of raw lines arrive",
+    "carts": "folder in which Parquet files of carts arrive",
+    "clean": "table of clean lines",
+    "country": "one country, spelt exactly; all if left out",
+    "data_dir": "folder of input tables",
+    "date_formats": "further ways in which dates are written, as Spark patterns",
+    "delivery": "folder of workbooks",
+    "export": "folder of the CSV export to replace",
+    "groups": "number of clusters",
+    "history": "table of periods per customer and segment",
+    "horizon_days": "the last days, which are held back to judge the model",
+    "item": "the column that names a product",
+    "limit": "length of each list",
+    "limits": "table of quintile limits",
+    "matrix": "table of encoded baskets",
+    "min_baskets": "least number of baskets that hold an itemset",
+    "min_confidence": "confidence that a rule must exceed",
+    "min_lift": "lift that a rule must reach",
+    "min_support": "least share of baskets that hold an itemset",
+    "model": "folder of the stored model",
+    "name": "name of the query",
+    "offers": "table of offers to append to",
+    "other_lines": "further tables of raw lines to load",
+    "output": "folder for all tables and exports",
+    "path": "a stored table or export",
+    "product": "one product, spelt exactly; all if left out",
+    "quantile_count": "number of scores per measure",
+    "quarantine": "table of dropped lines",
+    "quarters_per_pass": "most quarters to catch up on at once",
+    "raw": "table of raw lines",
+    "rejected": "table of the files that could not be loaded",
+    "revisions": "table of invoices that were sent again",
+    "rules": "the rules: a CSV export for reports, a table for streams",
+    "segments": "the segments: a CSV export for reports, otherwise a table",
+    "sheets": "the sheets that hold invoice lines",
+    "silence_days": "days without a purchase after which a spell ends",
+    "store": "folder for the tables that the job keeps between runs",
+    "summaries": "table of summaries per month and country",
+    "table": "table in which the result is kept",
+    "threshold": "lowest score that counts as high",
+    "vocabulary": "table of products and their numbers",
+}
 _OPTION_KINDS = {
     "int": {"type": int},
     "float": {"type": float},
@@ -90,16 +135,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation == "Pace":
-        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        command.add_argument(
+            "--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s"
+        )
         command.add_argument("--interval", help="keep watching at this interval, like '1 minute'")
         return
-    settings = dict(_OPTION_KINDS.get(parameter.annotation, {}))
+    settings = {"help": _OPTION_HELP[parameter.name], **_OPTION_KINDS.get(parameter.annotation, {})}
     if parameter.annotation.startswith("Sequence"):
         settings["nargs"] = "+"
     if parameter.default is parameter.empty:
         settings["required"] = True
     else:
-        settings.update(default=parameter.default, help="default: %(default)s")
+        settings["default"] = parameter.default
+        settings["help"] += " (default: %(default)s)" if parameter.default else ""
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 

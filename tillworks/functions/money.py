@@ -2,7 +2,8 @@
 
 A floating-point sum changes in its last digits with the partitioning, which is enough to swap two
 customers who spent the same. Each amount is therefore split into whole pounds and whole
-hundred-millionths of a pound. Doubles add whole numbers exactly, and far faster than decimals do.
+hundred-millionths of a pound. Doubles add those faster than decimals would, and exactly for at
+least 180 million amounts. In larger totals only the last digits can vary.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Exact counts of products bought together, or in one order and the next.
 
 Counting pairs is quadratic in the length of a basket, so as few pairs as possible are formed:
-items too rare to qualify are removed first, the longest baskets are only looked up, and what
+items too rare to qualify are removed first, giant baskets are only looked up, and what
 remains is cut into tiles of bounded size and summed before it is shuffled. No task ever holds a
 long basket whole.
 """
@@ -49,9 +49,9 @@ class Cooccurrence:
 def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) -> Cooccurrence:
     """Count the pairs of items that share at least ``min_together`` baskets.
 
-    Such a pair must turn up outside the ``min_together - 1`` longest baskets. Those are therefore
-    spared: they only add to the pairs that the others yield, so an invoice that lists the whole
-    catalogue costs linear work.
+    Such a pair must turn up outside any ``min_together - 1`` baskets. That many giant baskets can
+    therefore be spared: they only add to the pairs that the others yield, so an invoice that lists
+    the whole catalogue costs linear work.
     """
     is_long = F.col("invoice").isNotNull() & (F.col("lines") > tile)
     counts, seen = checkpoint_observed(
@@ -64,14 +64,28 @@ def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) ->
     parts = gather_in_parts(items.join_onto(contents, "item"), "invoice", "id", sizes, tile)
     parts = checkpoint_spread(parts, F.size("elements") ** 2 / 2)
 
-    spared = _longest(parts, min_together - 1) if seen["long"] else []
-    is_spared = F.col("invoice").isin(spared)
-    pairs = _pairs_within_parts(parts.where(~is_spared))
+    spared = _giants(parts, min_together - 1) if seen["long"] else []
+    expanded = parts.where(~F.col("invoice").isin(spared))
+    pairs = _pairs_within_parts(expanded)
     if seen["long"] > len(spared):
-        pairs = pairs.unionByName(_pairs_across_parts(parts.where(~is_spared)))
+        pairs = pairs.unionByName(_pairs_across_parts(expanded))
     pairs = pairs.groupBy("left", "right").agg(F.count("*").alias("together"))
-    pairs = checkpoint(pairs.where(F.col("together") >= min_together - len(spared)))
+    hopeful = checkpoint(pairs.where(F.col("together") >= min_together - len(spared)))
+    complete = _with_basket_counts(hopeful, parts, spared)
+    return Cooccurrence(items, complete.where(F.col("together") >= min_together), seen["baskets"])
 
+
+def _giants(parts: DataFrame, limit: int) -> list[str]:
+    """The invoices of the longest baskets, as far as each would yield a tenth of all pairs."""
+    size = F.size("elements")
+    all_squares = parts.agg(F.sum(size**2 * F.col("parts"))).scalar()
+    lengths = parts.where(F.col("parts") > 1).groupBy("invoice").agg(F.sum(size).alias("length"))
+    giants = lengths.where(F.col("length") ** 2 > all_squares / 10)
+    return [row.invoice for row in giants.orderBy(F.desc("length"), "invoice").take(limit)]
+
+
+def _with_basket_counts(pairs: DataFrame, parts: DataFrame, spared: list[str]) -> DataFrame:
+    """Add each item's baskets, and credit a pair with the spared baskets that hold both items."""
     holders = Dimension.of(
         parts.select("invoice", F.explode("elements").alias("id"))
         .groupBy("id")
@@ -83,17 +97,8 @@ def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) ->
     for side in ("left", "right"):
         columns = {side: "id", f"{side}_baskets": "baskets", f"{side}_in": "spared"}
         pairs = holders.select(**columns).join_onto(pairs, side)
-    credits = [(F.col("left_in")[n] & F.col("right_in")[n]).cast("int") for n in range(len(spared))]
-    together = sum(credits, F.col("together"))
-    pairs = pairs.withColumn("together", together).drop("left_in", "right_in")
-    return Cooccurrence(items, pairs.where(F.col("together") >= min_together), seen["baskets"])
-
-
-def _longest(parts: DataFrame, limit: int) -> list[str]:
-    """The invoices of the longest baskets, among those that had to be split."""
-    lengths = parts.where(F.col("parts") > 1).groupBy("invoice").agg(F.sum(F.size("elements")))
-    longest = lengths.toDF("invoice", "length").orderBy(F.desc("length"), "invoice").take(limit)
-    return [row.invoice for row in longest]
+    in_both = [(F.col("left_in")[n] & F.col("right_in")[n]).cast("int") for n in range(len(spared))]
+    return pairs.withColumn("together", sum(in_both, F.col("together"))).drop("left_in", "right_in")
 
 
 def _pairs_within_parts(parts: DataFrame) -> DataFrame:

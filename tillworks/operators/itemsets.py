@@ -110,13 +110,14 @@ def _mine(
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )
     counts = reduce(DataFrame.unionByName, _count_all_sizes(patterns, max_itemsets))
-    return checkpoint(
+    itemsets = (
         candidates.join_onto(counts.withColumn("id", F.explode("ids")), "id")
         .groupBy(*by, "ids", "baskets", "total_baskets")
         .agg(sorted_set("item").alias("items"))
         .select(*by, "items", "baskets", "total_baskets")
         .withColumn("support", F.col("baskets") / F.col("total_baskets"))
     )
+    return checkpoint_spread(itemsets, 2 ** F.size("items"))
 
 
 def _count_all_sizes(patterns: DataFrame, max_itemsets: int) -> list[DataFrame]:
@@ -186,6 +187,7 @@ def _prune(bases: DataFrame, level: Dimension) -> DataFrame:
 
 
 def _count_all_subsets(bases: DataFrame) -> DataFrame:
+    bases = checkpoint_spread(bases, F.size("rest") * 2 ** F.size("rest"))
     subsets = bases.withColumn("mask", F.explode(subset_masks("rest")))
     counts = _count(subsets.where(F.bit_count("mask") > 1), pick("rest", "mask"))
     return counts.select(F.concat("prefix", "added").alias("ids"), "baskets")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import money_sum, rounded
 from tillworks.functions.numbers import normalize_id
 from tillworks.operators.baskets import join_contained, only_items_of
-from tillworks.operators.cleaning import with_customer_key
+from tillworks.operators.cleaning import with_account_number, with_customer_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import ranked, top_per_group
 from tillworks.operators.rules import FIGURES, SIDES
@@ -108,9 +108,9 @@ def cart_offers(carts: DataFrame, rules: DataFrame, segments: DataFrame) -> Data
 
 def owned_items(lines: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """Per customer, the items ``held``: those they ever bought among the items of the sets."""
-    purchases = with_customer_key(lines).select("customer_id", F.col("description").alias("item"))
-    relevant = only_items_of(purchases, sets, *columns)
-    return relevant.groupBy("customer_id").agg(F.collect_set("item").alias("held"))
+    purchases = with_account_number(lines).select("customer_id", F.col("description").alias("item"))
+    owners = only_items_of(purchases, sets, *columns).groupBy("customer_id")
+    return with_customer_key(owners.agg(F.collect_set("item").alias("held")))
 
 
 def cross_sell(lines: DataFrame, rules: DataFrame, limit: int = 10) -> DataFrame:

@@ -209,7 +209,7 @@ def segment_mix(lines: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def country_report(lines: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
-    """Key figures, customers per segment and best sellers, for every country and overall."""
+    """Key figures, customers per segment and best sellers, overall and then for every country."""
     headings = {segment: segment.lower().replace(" ", "_") for segment in SEGMENTS}
     mix = segment_mix(lines, segments).groupBy("country").pivot("segment", SEGMENTS)
     products = (
@@ -228,7 +228,7 @@ def country_report(lines: DataFrame, segments: DataFrame, limit: int = 10) -> Da
         same_country = F.col("country").eqNullSafe(F.col("market"))
         renamed = part.withColumnRenamed("country", "market")
         report = report.join(renamed, same_country, "left").drop("market")
-    return report.select(
+    return report.orderBy("country").select(
         "country",
         "total_revenue",
         "total_customers",

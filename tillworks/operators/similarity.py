@@ -69,8 +69,8 @@ def similar_sets(
 def banding(sets: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
     """The number of bands and of hashes per band.
 
-    Unrelated sets agree on a hash about one time in ten. A band therefore gets one more hash for
-    every tenfold of sets, which keeps the chance meetings per set level as the data grows.
+    Longer bands let fewer unlike sets meet by chance, but more of them are needed. One more hash
+    for every tenfold of sets keeps these two costs about even.
     """
     hashes = max(2, math.ceil(math.log10(max(sets, 1))))
     agreement = min_similarity**hashes

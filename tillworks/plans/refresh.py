@@ -12,12 +12,17 @@ from tillworks.plans.mining import export_rules
 from tillworks.plans.segments import export_segments
 from tillworks.sources.schemas import STAGE_COUNTS
 from tillworks.sources.tables import literal_table, read_table, write_table
+from tillworks.sources.workbooks import YEARLY_SHEETS
 
 STAGES = ("workbook_lines", "raw_lines", "clean_lines", "customers", "itemsets", "rules")
 
 
 def full_refresh(
-    spark: SparkSession, delivery: str, output: str, other_lines: Sequence[Source] = ()
+    spark: SparkSession,
+    delivery: str,
+    output: str,
+    other_lines: Sequence[Source] = (),
+    sheets: Sequence[str] = YEARLY_SHEETS,
 ) -> JobReport:
     """Run ingestion, cleaning, segmentation and mining in order, and store each stage's row count.
 
@@ -26,7 +31,7 @@ def full_refresh(
     """
     raw, clean, counts = (f"{output}/{name}" for name in ("raw", "clean", "stage_counts"))
     jobs = [
-        ingest(spark, delivery, raw, f"{output}/rejected", other_lines=other_lines),
+        ingest(spark, delivery, raw, f"{output}/rejected", sheets, other_lines),
         clean_table(spark, raw, clean),
         export_segments(spark, clean, f"{output}/segments"),
         export_rules(spark, clean, f"{output}/rules", allow_empty=True),
