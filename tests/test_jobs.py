@@ -82,6 +82,16 @@ def test_reports_are_empty_when_their_inputs_are_missing(spark, at):
     assert reporting.top_products(spark, at("clean")).isEmpty()
     assert reporting.segments_in_country(spark, at("clean"), at("segments"), "UK").isEmpty()
     assert reporting.recommend_products(spark, at("rules")).isEmpty()
+    assert reporting.list_countries(spark, at("clean")).isEmpty()
+    assert reporting.rule_products(spark, at("rules")).isEmpty()
+
+
+def test_the_mix_of_one_country_uses_the_scores_of_all(spark, at):
+    abroad = [line(customer_id=float(number), country="France") for number in (1, 2)]
+    lines = clean_frame(spark, [*abroad, line(customer_id=2.0, invoice="2"), line(customer_id=3.0)])
+    segments.export_segments(spark, lines, at("segments"))
+    mix = reporting.segment_mix(spark, lines, at("segments"), "France")
+    assert rows(mix) == [("At Risk", 1, 0.5), ("Loyal", 1, 0.5)]
 
 
 def revision(spark, *lines):

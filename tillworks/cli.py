@@ -36,9 +36,12 @@ COMMANDS: dict[str, Callable] = {
     "store-recommendations": mining.store_recommendations,
     "update-itemsets": mining.update_itemsets,
     "report": reporting.country_report,
+    "countries": reporting.list_countries,
     "kpis": reporting.sales_kpis,
     "top-products": reporting.top_products,
     "country-segments": reporting.segments_in_country,
+    "segment-mix": reporting.segment_mix,
+    "rule-products": reporting.rule_products,
     "recommend": reporting.recommend_products,
     "rule-points": reporting.rule_points,
     "summarise": reporting.summarise_sales,

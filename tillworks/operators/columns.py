@@ -52,7 +52,7 @@ def union_sources(*sources: DataFrame) -> DataFrame:
     """All rows of all sources, matched by column name. Absent columns are null.
 
     A column that is text in any source is text in the result. Left to itself, Spark would turn
-    invoice numbers such as ``C536379`` into numbers and fail.
+    invoice numbers such as ``C1001`` into numbers and fail.
     """
     textual = {name for df in sources for name, kind in df.dtypes if kind == "string"}
     aligned = [

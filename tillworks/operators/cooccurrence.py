@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.defaults import MIN_LIFT
 from tillworks.functions import ratios
 from tillworks.functions.itemsets import items_after, sorted_set
 from tillworks.operators.baskets import line_counts
@@ -148,7 +149,10 @@ def product_affinity(contents: DataFrame, min_together: int = 3, limit: int = 10
 
 
 def next_order_rules(
-    lines: DataFrame, min_support: float = 0.002, min_transitions: int = 10, min_lift: float = 1.0
+    lines: DataFrame,
+    min_support: float = 0.002,
+    min_transitions: int = 10,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Rules from a product in one order to a product, maybe the same, in the customer's next.
 

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.defaults import MIN_SUPPORT
 from tillworks.functions.itemsets import items_after, pick, sorted_set, subset_masks
 from tillworks.functions.ratios import least_count
 from tillworks.operators.baskets import line_counts
@@ -34,7 +35,7 @@ _FEW_EXTENSIONS = 10
 
 def frequent_itemsets(
     contents: DataFrame,
-    min_support: float = 0.02,
+    min_support: float = MIN_SUPPORT,
     min_baskets: int = 1,
     by: Sequence[str] = (),
     max_itemsets: int = MAX_ITEMSETS,
@@ -57,7 +58,7 @@ def itemsets_over_time(
     contents: DataFrame,
     period: str,
     periods: Sequence,
-    min_support: float = 0.02,
+    min_support: float = MIN_SUPPORT,
     min_baskets: int = 1,
 ) -> DataFrame:
     """The :func:`frequent_itemsets` as of each of the ``periods``, all in the same passes.
@@ -202,7 +203,7 @@ def with_maximal(itemsets: DataFrame) -> DataFrame:
 
 
 def sampled_itemsets(
-    contents: DataFrame, min_support: float = 0.02, error: float = 0.005, risk: float = 1e-6
+    contents: DataFrame, min_support: float = MIN_SUPPORT, error: float = 0.005, risk: float = 1e-6
 ) -> DataFrame:
     """Frequent ``items`` and their ``approx_support``, from a sample whose size is fixed.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.defaults import LAPSE_DAYS
 from tillworks.functions.dates import days, month_number, month_of
 from tillworks.functions.itemsets import sorted_set
 from tillworks.functions.money import money_sum
@@ -150,7 +151,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
-def purchase_activity(lines: DataFrame, silence_days: int = 90) -> DataFrame:
+def purchase_activity(lines: DataFrame, silence_days: int = LAPSE_DAYS) -> DataFrame:
     """Dated lines summed per customer, invoice and ``period``, a fixed run of ``silence_days``.
 
     No longer silence fits inside a period, so these rows are all that :func:`activity_spells`
@@ -168,7 +169,7 @@ def purchase_activity(lines: DataFrame, silence_days: int = 90) -> DataFrame:
     )
 
 
-def activity_spells(activity: DataFrame, silence_days: int = 90) -> DataFrame:
+def activity_spells(activity: DataFrame, silence_days: int = LAPSE_DAYS) -> DataFrame:
     """Each customer's spells: runs of purchases with no gap of more than ``silence_days``.
 
     An invoice counts once in every spell it touches. So that no task needs all invoices of one
@@ -205,7 +206,7 @@ def activity_spells(activity: DataFrame, silence_days: int = 90) -> DataFrame:
     )
 
 
-def with_lapsed(spells: DataFrame, silence_days: int = 90) -> DataFrame:
+def with_lapsed(spells: DataFrame, silence_days: int = LAPSE_DAYS) -> DataFrame:
     """Add ``lapsed``: whether the spell ended more than ``silence_days`` before the latest sale."""
     latest = spells.agg(F.max("last_purchase")).scalar()
     return spells.withColumn("lapsed", latest > F.col("last_purchase") + days(silence_days))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.defaults import QUANTILES
 from tillworks.operators.joins import attach
 from tillworks.operators.ordering import ranked
 
@@ -30,7 +31,11 @@ def measure_ranks(
 
 
 def exact_limits(
-    df: DataFrame, measures: Sequence[str], tiebreak: str, q: int = 5, by: Sequence[str] = ()
+    df: DataFrame,
+    measures: Sequence[str],
+    tiebreak: str,
+    q: int = QUANTILES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Limits that put rank r of n in bucket ``max(1, ceil(q * (r - 1) / (n - 1)))``.
 
@@ -53,7 +58,7 @@ def exact_limits(
 
 
 def approximate_limits(
-    df: DataFrame, measures: Sequence[str], q: int = 5, accuracy: int = 10_000
+    df: DataFrame, measures: Sequence[str], q: int = QUANTILES, accuracy: int = 10_000
 ) -> DataFrame:
     """Limits that are plain values, found without a sort to within ``1 / accuracy`` of the rows."""
     shares = [k / q for k in range(1, q)]
@@ -67,14 +72,14 @@ def sort_key(value: str, tiebreak: str) -> Column:
     return F.struct(F.col(value).cast("double").alias("value"), F.col(tiebreak).alias("tiebreak"))
 
 
-def bucket(key: Column, measure: str, q: int = 5) -> Column:
+def bucket(key: Column, measure: str, q: int = QUANTILES) -> Column:
     """1 plus the number of the measure's limits that lie strictly below the key."""
     limits = F.col(limits_name(measure))
     return sum(((limits[k] < key).cast("int") for k in range(q - 1)), F.lit(1))
 
 
 def quintile_score(
-    df: DataFrame, value: str, out: str, q: int = 5, tiebreak: str = "customer_id"
+    df: DataFrame, value: str, out: str, q: int = QUANTILES, tiebreak: str = "customer_id"
 ) -> DataFrame:
     """Add a score from 1 to ``q`` that rises with ``value``, in buckets of even size."""
     with_limits = attach(df, exact_limits(df, [value], tiebreak, q))

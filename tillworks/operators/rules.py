@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.defaults import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
 from tillworks.functions import ratios
 from tillworks.functions.dates import days
 from tillworks.functions.itemsets import pick, sorted_set, subset_masks
@@ -62,13 +63,15 @@ def _with_figures(rules: DataFrame, counts: Dimension, by: Sequence[str] = ()) -
     )
 
 
-def is_strong(min_lift: float = 1.0, min_confidence: float = 0.5) -> Column:
+def is_strong(min_lift: float = MIN_LIFT, min_confidence: float = MIN_CONFIDENCE) -> Column:
     """Whether a mined rule reaches ``min_lift`` and is strictly above ``min_confidence``."""
     confident = ratios.ratio_above("baskets", "antecedent_baskets", min_confidence)
     return confident & ratios.lift_at_least(*_COUNTS, min_lift)
 
 
-def filter_rules(rules: DataFrame, min_lift: float = 1.0, min_confidence: float = 0.5) -> DataFrame:
+def filter_rules(
+    rules: DataFrame, min_lift: float = MIN_LIFT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Keep the strong rules. Those read from a file have no counts, and go by their figures."""
     if set(_COUNTS) <= set(rules.columns):
         return rules.where(is_strong(min_lift, min_confidence))
@@ -76,7 +79,10 @@ def filter_rules(rules: DataFrame, min_lift: float = 1.0, min_confidence: float
 
 
 def strong_rules(
-    itemsets: DataFrame, min_lift: float = 1.0, min_confidence: float = 0.5, by: Sequence[str] = ()
+    itemsets: DataFrame,
+    min_lift: float = MIN_LIFT,
+    min_confidence: float = MIN_CONFIDENCE,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The strong :func:`association_rules`, computed once for however many uses."""
     return checkpoint(filter_rules(association_rules(itemsets, by), min_lift, min_confidence))
@@ -85,9 +91,9 @@ def strong_rules(
 def basket_rules(
     lines: DataFrame,
     item: str = "description",
-    min_support: float = 0.02,
-    min_lift: float = 1.0,
-    min_confidence: float = 0.5,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
+    min_confidence: float = MIN_CONFIDENCE,
     min_baskets: int = 1,
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -202,9 +208,9 @@ def measure_rules(rules: DataFrame, contents: DataFrame) -> DataFrame:
 def backtest(
     lines: DataFrame,
     holdout_days: int = 365,
-    min_support: float = 0.02,
-    min_lift: float = 1.0,
-    min_confidence: float = 0.5,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
+    min_confidence: float = MIN_CONFIDENCE,
     min_baskets: int = 10,
 ) -> DataFrame:
     """Mine rules without the last ``holdout_days``, and see whether they hold in those days."""

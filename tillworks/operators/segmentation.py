@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.defaults import HIGH_SCORE, QUANTILES
 from tillworks.functions.dates import elapsed_days
 from tillworks.functions.money import as_decimal, money_sum, rounded
 from tillworks.functions.numbers import as_column, safe_ratio
@@ -76,7 +77,9 @@ def rfm_metrics(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return measures_from_totals(customer_totals(lines, by), by).drop("last_purchase")
 
 
-def segment_label(r_score: Column | str, f_score: Column | str, threshold: int = 4) -> Column:
+def segment_label(
+    r_score: Column | str, f_score: Column | str, threshold: int = HIGH_SCORE
+) -> Column:
     """The segment of a customer who is recent, frequent, both or neither. Spend plays no part."""
     recent, frequent = as_column(r_score) >= threshold, as_column(f_score) >= threshold
     return (
@@ -87,14 +90,14 @@ def segment_label(r_score: Column | str, f_score: Column | str, threshold: int =
     )
 
 
-def recency_score(metrics: DataFrame, q: int = 5) -> DataFrame:
+def recency_score(metrics: DataFrame, q: int = QUANTILES) -> DataFrame:
     """Add ``r_score``. The labels are reversed rather than the order, which would move the ties."""
     scored = quantiles.quintile_score(metrics, "recency_days", "r_score", q)
     return scored.withColumn("r_score", q + 1 - F.col("r_score"))
 
 
 def score_customers(
-    metrics: DataFrame, q: int = 5, threshold: int = 4, by: Sequence[str] = ()
+    metrics: DataFrame, q: int = QUANTILES, threshold: int = HIGH_SCORE, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the three scores and the segment. Equal values are ordered by the id as text."""
     limits = quantiles.exact_limits(metrics, MEASURES, "customer_id", q, by)
@@ -103,7 +106,7 @@ def score_customers(
 
 
 def score_against_limits(
-    metrics: DataFrame, limits: DataFrame, q: int = 5, threshold: int = 4
+    metrics: DataFrame, limits: DataFrame, q: int = QUANTILES, threshold: int = HIGH_SCORE
 ) -> DataFrame:
     """Score against stored approximate limits, so that equal customers get equal scores."""
     return _scored(attach(metrics, limits), F.col, q, threshold)
@@ -121,7 +124,7 @@ def _scored(
 
 
 def rfm_segments(
-    lines: DataFrame, q: int = 5, threshold: int = 4, by: Sequence[str] = ()
+    lines: DataFrame, q: int = QUANTILES, threshold: int = HIGH_SCORE, by: Sequence[str] = ()
 ) -> DataFrame:
     """Score and segment every customer who has a dated clean line.
 

@@ -8,6 +8,7 @@ from itertools import accumulate, dropwhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.defaults import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
 from tillworks.operators import baskets, cleaning, recommend, rules
 from tillworks.operators.columns import conform_schema, drop_nulls
 from tillworks.operators.itemsets import frequent_itemsets, itemsets_over_time
@@ -25,9 +26,9 @@ def export_rules(
     spark: SparkSession,
     clean: Source,
     export: str,
-    min_support: float = 0.02,
-    min_lift: float = 1.0,
-    min_confidence: float = 0.5,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
+    min_confidence: float = MIN_CONFIDENCE,
     item: str = "description",
     table: str | None = None,
     allow_empty: bool = False,
@@ -76,7 +77,7 @@ def update_itemsets(
     spark: SparkSession,
     raw: Source,
     store: str,
-    min_support: float = 0.02,
+    min_support: float = MIN_SUPPORT,
     min_baskets: int = 10,
     quarters_per_pass: int = 12,
 ) -> JobReport:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators import recommend, reports, sketches
 from tillworks.plans.job import JobReport, Source, load, report
@@ -17,6 +18,11 @@ def country_report(spark: SparkSession, clean: Source, segments: str, limit: int
     return reports.country_report(lines, read_segments(spark, segments), limit)
 
 
+def list_countries(spark: SparkSession, clean: Source) -> DataFrame:
+    """List the countries that reports can be asked for."""
+    return reports.list_countries(load(spark, clean, CLEAN_LINES))
+
+
 def sales_kpis(spark: SparkSession, clean: Source, country: str | None = None) -> DataFrame:
     """Give revenue, customers and average order value of one country, or of all."""
     return reports.format_kpis(reports.sales_kpis(load(spark, clean, CLEAN_LINES), country))
@@ -37,6 +43,19 @@ def segments_in_country(
     return reports.segments_in_country(read_segments(spark, segments), lines, country)
 
 
+def segment_mix(
+    spark: SparkSession, clean: Source, segments: str, country: str | None = None
+) -> DataFrame:
+    """Give the number and share of customers in each segment, in one country or in all."""
+    counts = reports.segment_counts(segments_in_country(spark, clean, segments, country))
+    return reports.segment_share(counts).orderBy(F.desc("share"), "segment")
+
+
+def rule_products(spark: SparkSession, rules: str) -> DataFrame:
+    """From a rule CSV file, list the products and how many rules match each."""
+    return recommend.rule_products(read_rules(spark, rules))
+
+
 def recommend_products(
     spark: SparkSession, rules: str, product: str | None = None, limit: int = 10
 ) -> DataFrame:

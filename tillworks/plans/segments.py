@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.defaults import HIGH_SCORE, QUANTILES
 from tillworks.operators import lifecycle, quantiles, segmentation
 from tillworks.plans.job import JobReport, Source, load, report
 from tillworks.session import checkpoint
@@ -14,7 +15,11 @@ from tillworks.sources.tables import read_table, upsert_table, write_table
 
 
 def export_segments(
-    spark: SparkSession, clean: Source, export: str, quantile_count: int = 5, threshold: int = 4
+    spark: SparkSession,
+    clean: Source,
+    export: str,
+    quantile_count: int = QUANTILES,
+    threshold: int = HIGH_SCORE,
 ) -> JobReport:
     """Score and segment every customer, and replace the segment CSV export."""
     scored = segmentation.rfm_segments(load(spark, clean), quantile_count, threshold)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.defaults import LAPSE_DAYS
 from tillworks.functions.money import money_sum
 from tillworks.operators import lifecycle
 from tillworks.operators.segmentation import dated_sales, measures_from_totals, score_customers
@@ -42,7 +43,11 @@ def current_segments(spark: SparkSession, table: str) -> DataFrame:
 
 
 def track_spells(
-    spark: SparkSession, arrivals: str, store: str, silence_days: int = 90, pace: Pace = Pace()
+    spark: SparkSession,
+    arrivals: str,
+    store: str,
+    silence_days: int = LAPSE_DAYS,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep a table of each customer's spells of activity, which long silences separate.
 
@@ -60,6 +65,6 @@ def track_spells(
     return start(sale_stream(spark, arrivals, pace), store, update_spells, pace)
 
 
-def current_spells(spark: SparkSession, store: str, silence_days: int = 90) -> DataFrame:
+def current_spells(spark: SparkSession, store: str, silence_days: int = LAPSE_DAYS) -> DataFrame:
     """List the tracked spells, flagging those that have ended in a long silence."""
     return lifecycle.with_lapsed(read_table(spark, f"{store}/spells"), silence_days)

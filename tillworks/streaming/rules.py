@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.defaults import MIN_CONFIDENCE
 from tillworks.functions.dates import month_of
 from tillworks.functions.itemsets import holds_all, sorted_set
 from tillworks.functions.ratios import ratio_above
@@ -40,7 +41,7 @@ def monitor_rules(
     arrivals: str,
     rules: str,
     store: str,
-    min_confidence: float = 0.5,
+    min_confidence: float = MIN_CONFIDENCE,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep in ``store/confidence`` how often each rule fired and was confirmed, month by month.
