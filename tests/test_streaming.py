@@ -132,3 +132,11 @@ def test_a_late_line_withdraws_a_lapse_while_the_stream_runs(spark, arrivals, ta
         assert spells_after("late", "2011-03-15") == [(3, False)]
     finally:
         stream.stop()
+
+
+def test_a_stream_keeps_state_on_disk_and_leaves_the_session_as_it_was(spark, odd_data, target):
+    before = spark.conf.getAll
+    sales.track_top_products(spark, inputs.path(odd_data), target).awaitTermination()
+    assert spark.conf.getAll == before
+    state = list(Path(target, "_checkpoint").rglob("1.changelog"))
+    assert len(state) == int(before["spark.sql.shuffle.partitions"])

@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import Dimension, lookup
@@ -96,48 +96,59 @@ def page_rank(
     where they are: an iteration moves only the scores.
     """
     edges = checkpoint(edges)
-    ends = edges.select(F.posexplode(F.array("left", "right")).alias("end", "node"))
-    degrees = (
-        ends.unionByName(nodes.select("node"), allowMissingColumns=True)
+    graph = _numbered_nodes(nodes, edges)
+    size = max(graph.count, 1)
+    parts = F.ceil(F.col("out_links") / links_per_row)
+    in_dead_ends = F.zeroifnull(F.sum(F.when(F.col("out_links") == 0, F.col("score"))))
+
+    scores = graph.rows.select("id", "out_links", F.lit(1 / size).alias("score"))
+    links = _link_lists(graph, edges, parts).persist()
+    try:
+        for _ in range(iterations):
+            scores, seen = checkpoint_observed(scores, in_dead_ends=in_dead_ends)
+            for_everyone = (1 - damping + damping * seen["in_dead_ends"]) / size
+            score = (for_everyone + damping * F.sum("share")).alias("score")
+            received = _handed_on(scores, links, parts).groupBy("id")
+            scores = received.agg(F.max("out_links").alias("out_links"), score)
+        scores = checkpoint(scores.select("id", "score"))
+    finally:
+        links.unpersist()
+    return graph.join_onto(scores, "id").select("node", "in_links", "out_links", "score")
+
+
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame) -> Dimension:
+    """Each ``node`` with its ``in_links``, its ``out_links`` and a compact ``id``."""
+    return Dimension.of(
+        edges.select(F.posexplode(F.array("left", "right")).alias("end", "node"))
+        .unionByName(nodes.select("node"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.count_if(F.col("end") == 1).alias("in_links"),
             F.count_if(F.col("end") == 0).alias("out_links"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    graph = Dimension.of(degrees.withColumn("id", F.monotonically_increasing_id()))
-    size = max(graph.count, 1)
-    parts = F.ceil(F.col("out_links") / links_per_row)
+
+
+def _link_lists(graph: Dimension, edges: DataFrame, parts: Column) -> DataFrame:
+    """The ``targets`` of each ``id`` and ``part``, partitioned as each iteration joins them."""
     numbered = graph.select("id", "out_links", left="node").join_onto(edges, "left")
-    links = checkpoint(
+    lists = checkpoint(
         graph.select(target="id", right="node")
         .join_onto(numbered, "right")
         .groupBy("id", F.pmod(F.xxhash64("target"), parts).alias("part"))
         .agg(F.collect_list("target").alias("targets"))
     )
-    links = links.repartition(max(links.rdd.getNumPartitions(), 2), "id", "part").persist()
+    return lists.repartition(max(lists.rdd.getNumPartitions(), 2), "id", "part")
+
 
-    has_links = F.col("out_links") > 0
-    loose = F.zeroifnull(F.sum(F.when(~has_links, F.col("score"))))
-    giving = [
+def _handed_on(scores: DataFrame, links: DataFrame, parts: Column) -> DataFrame:
+    """The ``share`` that each edge brings to its target, and a row that keeps every node listed."""
+    shares = scores.where(F.col("out_links") > 0).select(
         "id",
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
         (F.col("score") / F.col("out_links")).alias("share"),
-    ]
-    receiving = [F.explode("targets").alias("id"), F.lit(0).alias("out_links"), "share"]
-    staying = ["id", "out_links", F.lit(0.0).alias("share")]
-    out_links, received = F.max("out_links").alias("out_links"), damping * F.sum("share")
-
-    scores = graph.rows.select("id", "out_links", F.lit(1 / size).alias("score"))
-    try:
-        for _ in range(iterations):
-            scores, seen = checkpoint_observed(scores, loose=loose)
-            base = (1 - damping + damping * seen["loose"]) / size
-            shares = scores.where(has_links).select(giving).hint("shuffle_hash")
-            given = links.join(shares, ["id", "part"]).select(receiving)
-            moved = given.union(scores.select(staying))
-            scores = moved.groupBy("id").agg(out_links, (received + base).alias("score"))
-        scores = checkpoint(scores.select("id", "score"))
-    finally:
-        links.unpersist()
-    return graph.join_onto(scores, "id").select("node", "in_links", "out_links", "score")
+    )
+    given = links.join(shares.hint("shuffle_hash"), ["id", "part"])
+    arriving = given.select(F.explode("targets").alias("id"), F.lit(0).alias("out_links"), "share")
+    return arriving.union(scores.select("id", "out_links", F.lit(0.0)))

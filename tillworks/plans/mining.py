@@ -86,6 +86,7 @@ def update_itemsets(
     A quarter adds its parts of baskets to ``store/baskets``, where all parts of one invoice are one
     basket. Finished quarters are skipped unless they have gained lines, so the job resumes where it
     stopped. When it has to catch up, it mines ``quarters_per_pass`` states in the same passes.
+    Other thresholds apply only to the quarters still to come; use a new store to restate all.
     """
     lines = conform_schema(load(spark, raw), ["loaded_at"], table="The raw table")
     lines = lines.withColumn(_QUARTER, F.trunc(F.col("loaded_at").cast("date"), "quarter"))

@@ -39,9 +39,9 @@ def segments_in_country(
 def upsert_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the invoice revisions change for each customer in the stored segment table."""
     table = scratch_folder(spark, "segments")
-    tables.write_table(inputs.segments(spark, data_dir), table)
-    revised = cleaning.clean(merge_invoice_revisions(spark, data_dir))
-    return segments.upsert_segments(spark, revised, table).result
+    before, revised = inputs.together(spark, data_dir, inputs.segments, merge_invoice_revisions)
+    tables.write_table(before, table)
+    return segments.upsert_segments(spark, cleaning.clean(revised), table).result
 
 
 def rfm_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def mined_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def together(
     spark: SparkSession, data_dir: str, *wanted: Callable[[SparkSession, str], DataFrame]
 ) -> list[DataFrame]:
-    """Several of the inputs above, computed side by side."""
+    """Several inputs that do not depend on each other, computed side by side."""
     return concurrently(spark, *(partial(compute, spark, data_dir) for compute in wanted))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Fewer rows than this do not repay the cost of starting a task.
 _LEAST_ROWS_PER_TASK = 300_000
@@ -35,12 +36,29 @@ def build_session(
 ) -> SparkSession:
     """Start a session tuned for these jobs. No result depends on the tuning."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, machine_settings(spark))
+    return spark
+
+
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One partition per core on a single machine, where Spark's 200 cost more than the work."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {_PARTITIONS_SETTING: str(context.defaultParallelism)} if is_local else {}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which nobody has chosen a value, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,6 +11,7 @@ from tillworks.functions.itemsets import format_itemset, parse_itemset
 from tillworks.functions.numbers import normalize_id, to_number
 from tillworks.operators.columns import conform_schema
 from tillworks.operators.rules import FIGURES
+from tillworks.session import widen
 from tillworks.sources import schemas
 from tillworks.sources.tables import empty_table
 from tillworks.sources.versions import FULL, History
@@ -64,7 +65,8 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read a rule export by column name; see :func:`parse_rules`."""
-    return parse_rules(read_csv(spark, path, schemas.column_names(schemas.RULE_TEXT)))
+    # Names may hold line breaks, so a file cannot be split; its rows are spread once read.
+    return parse_rules(widen(read_csv(spark, path, schemas.column_names(schemas.RULE_TEXT))))
 
 
 def parse_rules(text: DataFrame) -> DataFrame:

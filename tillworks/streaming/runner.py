@@ -7,6 +7,7 @@ is replayed after a stop, wherever the stop fell, therefore finishes exactly wha
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.cleaning import clean
+from tillworks.session import machine_settings, set_if_unset
 from tillworks.sources import files, schemas
 
+logger = logging.getLogger(__name__)
+
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State without a watermark outgrows any heap. On disk, a batch needs to save only its changes.
 _STATE_SETTINGS = {
@@ -68,25 +72,28 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, label)`` for each batch. Progress is kept inside ``target``."""
+
+    def apply(rows: DataFrame, number: int) -> None:
+        apply_batch(rows, f"batch-{number}")
+        logger.info("Applied batch %d to %s", number, target)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{target}/_checkpoint")
-        .foreachBatch(lambda rows, number: apply_batch(rows, f"batch-{number}"))
+        .foreachBatch(apply)
         .trigger(**trigger)
     )
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it lacks, for a starting stream to copy."""
-    lacking = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings for state that it lacks, for a starting stream to copy."""
+    lent = set_if_unset(spark, _STATE_SETTINGS | machine_settings(spark))
     try:
         yield
     finally:
-        for name in lacking:
+        for name in lent:
             spark.conf.unset(name)
