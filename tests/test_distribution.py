@@ -56,6 +56,31 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(loads) < sum(loads) / 4
 
 
+def test_chained_lookups_evaluate_their_input_once(spark, skewed, as_if_large):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    joined = skewed.mapInArrow(counted, skewed.schema)
+    for name in ("first", "second", "third"):
+        labels = frame(spark, [("hot", 1)], f"key string, {name} int")
+        joined = joins.lookup(joined, labels, "key", "left")
+    assert len(rows(joined)) == evaluated.value == 600
+
+
+def test_the_search_for_hot_keys_is_sized_from_the_facts(spark, as_if_large, monkeypatch):
+    inspected, find_hot_keys = [], joins._hot_keys
+    monkeypatch.setattr(joins, "_ROWS_TO_INSPECT", 1000)
+    monkeypatch.setattr(
+        joins, "_hot_keys", lambda keys: inspected.append(keys.count()) or find_hot_keys(keys)
+    )
+    assert joins.lookup(spark.range(100_000), spark.range(3), "id").count() == 3
+    assert inspected == [pytest.approx(1000, rel=0.2)]
+
+
 def test_only_a_side_measured_as_small_is_broadcast(spark, skewed):
     assert joins.Dimension.of(skewed).is_small
     with settings(spark, {joins.BROADCAST_SETTING: "1000"}):

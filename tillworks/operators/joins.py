@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.session import checkpoint, checkpoint_observed, shuffle_partitions
@@ -21,6 +21,11 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROWS_TO_INSPECT = 1_000_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a join side may measure and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A computed table of measured size, to be joined onto larger ones any number of times."""
@@ -35,8 +40,8 @@ class Dimension:
         """Checkpoint ``df``, measuring its rows, its bytes and any other aggregates on the way."""
         size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
         rows, seen = checkpoint_observed(df, _count=F.count("*"), _size=size, **figures)
-        limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        return cls(rows, seen.pop("_count"), seen.pop("_size") <= limit, seen)
+        is_small = seen.pop("_size") <= broadcast_limit(df.sparkSession)
+        return cls(rows, seen.pop("_count"), is_small, seen)
 
     def select(self, *kept: str, **renamed: str) -> Dimension:
         """Keep some columns, or rename them as ``new="old"``. The measured size still bounds it."""
@@ -44,12 +49,15 @@ class Dimension:
         return replace(self, rows=self.rows.select(*columns))
 
     def join_onto(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(rows, on, how)``, for an inner, left, semi or anti join."""
+        """``facts.join(rows, on, how)``, for an inner, left, semi or anti join.
+
+        The facts are evaluated once on either path, however many joins are chained.
+        """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        inspected = min(1.0, _ROWS_TO_INSPECT / max(self.count, 1))
-        return salted_join(facts, self.rows, keys, how, inspected)
+        facts, seen = checkpoint_observed(facts, count=F.count("*"))
+        return salted_join(facts, seen["count"], self.rows, keys, how)
 
 
 def lookup(
@@ -60,21 +68,19 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    inspected: float = 1.0,
+    facts: DataFrame, fact_count: int, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Shuffle join that splits every key holding more than one task's fair share of ``facts``.
 
-    Those keys are looked for in the ``inspected`` share of the facts, which affects only the
-    balance. There can be no more of them than tasks, which bounds the list that is broadcast.
+    Those keys are looked for in a sample sized from ``fact_count``, which affects only the balance;
+    so the facts are read twice and should be stored. There can be no more hot keys than tasks,
+    which bounds the list that is broadcast.
 
     The salt is a hash of the row and its partition. That spreads even exact copies, and unlike a
     random number it comes out the same when a task is run again.
     """
     key = F.struct(*on)
+    inspected = min(1.0, _ROWS_TO_INSPECT / max(fact_count, 1))
     hot = _hot_keys(facts.select(key.alias("_hot")).sample(inspected, seed=0))
     if hot.isEmpty():
         return facts.join(dimension, list(on), how)
