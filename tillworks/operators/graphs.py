@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import Dimension, lookup
 from tillworks.session import checkpoint, checkpoint_as_table, checkpoint_observed
 
+# A task links the edges of this many Arrow batches at a time, whatever the size of its partition.
+_BATCHES_PER_BLOCK = 50
+
 
 def both_ways(edges: DataFrame, *sided: str) -> DataFrame:
     """Each edge as it is, and again with ``left`` and ``right`` swapped.
@@ -30,14 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component`` label, itself some node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the node
-    with the lowest hash that it can reach within a partition of the edges, and the graph shrinks by
+    with the lowest hash that it can reach within a block of the edges, and the graph shrinks by
     a constant factor or more. The passes are logarithmic in a component's size, even for a chain.
     """
     moves: list[Dimension] = []
     edges = _simplified(edges)
     for seed in count():
         lowest = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("component")
-        move = Dimension.of(_lowest_within_partitions(edges, seed).groupBy("node").agg(lowest))
+        move = Dimension.of(_lowest_within_blocks(edges, seed).groupBy("node").agg(lowest))
         moves.append(move)
         for end in ("left", "right"):
             moved = move.select("component", **{end: "node"}).join_onto(edges, end)
@@ -54,13 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` of each partition, ``near`` the lowest-hashed one that it can reach there."""
+def _lowest_within_blocks(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` of each block of edges, ``near`` the lowest-hashed one it can reach there."""
 
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (pieces := list(batches)):
-            return
-        part = pd.concat(pieces)
+    def link(part: pd.DataFrame) -> pd.DataFrame:
         ends = pd.concat([part["left"], part["right"]])
         hashes = np.concatenate([part["left_hash"], part["right_hash"]])
         nodes = pd.Index(ends.iloc[hashes.argsort()].unique())
@@ -69,11 +69,15 @@ def _lowest_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(roots, roots[places].max(axis=0), roots[places].min(axis=0))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-        yield pd.DataFrame({"node": nodes, "near": nodes[roots]})
+        return pd.DataFrame({"node": nodes, "near": nodes[roots]})
+
+    def link_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+            yield link(pd.concat(block))
 
     kind = edges.schema["left"].dataType.simpleString()
     hashed = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
-    return edges.withColumns(hashed).mapInPandas(link, f"node {kind}, near {kind}")
+    return edges.withColumns(hashed).mapInPandas(link_blocks, f"node {kind}, near {kind}")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
