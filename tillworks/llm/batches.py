@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
+
+NO_BYTE = 256
 
 _SLICE_BYTES = 2 * 2**20
 
@@ -23,8 +26,7 @@ def slices(
     """The same rows in batches of about ``text_bytes``, which bounds the arrays made from them."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        _, firsts = np.unique(starts // text_bytes, return_index=True)
-        for first, end in pairwise([*firsts, batch.num_rows]):
+        for first, end in pairwise([*first_of_equals(starts // text_bytes), batch.num_rows]):
             yield batch.slice(first, end - first)
 
 
@@ -59,11 +61,35 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def padded_rows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """A matrix with the bytes from each start on, and ``NO_BYTE`` after so many of them."""
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[starts].astype(np.int16)
+    rows[np.arange(width) >= sizes[:, None]] = NO_BYTE
+    return rows
+
+
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow list for each run of ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def lists_of(rows: Sequence[np.ndarray], kind: type) -> pa.ListArray:
+    """An Arrow list for each of at least one array, with the values cast to ``kind``."""
+    return list_array(np.concatenate(rows).astype(kind), offsets_of([len(row) for row in rows]))
+
+
+def first_of_equals(ordered: np.ndarray) -> np.ndarray:
+    """The places where a value differs from the one before it."""
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return is_first.nonzero()[0]
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 * (1 + np.tanh(logits / 2))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MIX_FIRST

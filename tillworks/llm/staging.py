@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_limit
+from tillworks.operators.joins import broadcast_limit, salted_join
 from tillworks.session import checkpoint_as_table, set_if_unset
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -25,6 +25,18 @@ def store(df: DataFrame) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table of scalar columns, and mark it for broadcast if within the limit."""
+    return F.broadcast(stored) if _is_small(stored) else stored
+
+
+def skew_join(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table of scalar columns onto stored facts, of which one key may hold a large share."""
+    dimension = store(dimension)
+    if _is_small(dimension):
+        return facts.join(F.broadcast(dimension), on, how)
+    return salted_join(facts, facts.count(), dimension, [on], how)
+
+
+def _is_small(stored: DataFrame) -> bool:
     lengths = [
         F.zeroifnull(F.octet_length(name))
         for name, kind in stored.dtypes
@@ -32,4 +44,4 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     ]
     row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (len(stored.columns) + 1)))
     size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else stored
+    return size <= broadcast_limit(stored.sparkSession)
