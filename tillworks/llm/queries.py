@@ -10,15 +10,32 @@ The results carry digests in place of bulky outputs, so that two runs are easy t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import decontamination, packing, quality_rules, token_counts
+from tillworks.llm import (
+    chat,
+    decontamination,
+    jaccard,
+    language_model,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    reply_trees,
+    substring_dedup,
+    token_counts,
+)
+from tillworks.llm.corpus import is_held_out
 from tillworks.llm.tokenizing import Vocabulary
 from tillworks.session import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+GOOD_FROM_SCORE = 0.3
+# One of so many folds of the documents is not learnt from.
+LANGUAGE_MODEL_FOLDS = 10
+CLASSIFIER_FOLDS = 5
 
 
 def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -26,6 +43,12 @@ def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id in its group of near duplicates."""
+    groups = jaccard.similar_groups(table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def cached_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, counted through a new, empty cache."""
     cache = scratch_folder(spark, "token-counts")
@@ -68,3 +91,82 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
     pieces = packing.cut_pieces(table(spark, data_dir), Vocabulary.load(TOKENIZER_FILE))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from the result."""
+    template = chat.ChatTemplate()
+    formatted = chat.format_reply_trees(reply_trees.reply_chains(conversations), template)
+    read_back = formatted.withColumns(
+        {
+            "turns": template.turns(F.col("formatted")),
+            "trained": template.trained_text(F.col("formatted"), F.col("loss_spans")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the documents."""
+    docs, held_out = table(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain finds, counted and digested, and a list of all its finds."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    docs = table(spark, data_dir)
+    certain = F.filter("spans", lambda span: span.certain)
+    return pii.find_personal_data(docs, pii.train(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, as scored by a network that saw four fifths of the labels at most."""
+    docs, held_out = table(spark, data_dir), is_held_out(CLASSIFIER_FOLDS)
+    network = quality_classifier.train(docs, table(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.score_documents(docs, network).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what remains."""
+    return substring_dedup.remove_repeats(table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
