@@ -108,14 +108,21 @@ def test_rules_may_have_several_consequents_and_match_by_membership(spark):
     assert recommend.recommend(mined, "d").isEmpty()
 
 
-def test_runaway_results_fail_instead_of_being_cut(spark):
-    contents = baskets.basket_lines(basket_sales(spark, ["abcdef"]))
-    with pytest.raises(ValueError, match="raise the thresholds"):
-        itemsets.frequent_itemsets(contents, max_itemsets=10)
-    schema = "items array<string>, baskets long, total_baskets long"
-    large = frame(spark, [(list("abcd"), 1, 1)], schema)
-    with pytest.raises(Exception, match="over 3 items"):
-        rules.association_rules(large, max_items=3).collect()
+def test_a_set_of_21_items_yields_all_its_splits_over_several_tasks(spark):
+    large = frame(spark, [(list("abcdefghijklmnopqrstu"),)], "items array<string>").coalesce(1)
+    masks = itemsets.with_split_masks(large, "items").withColumn("task", F.spark_partition_id())
+    figures = F.count("*"), F.min("mask"), F.max("mask"), F.sum("mask"), F.count_distinct("task")
+    last = 2_097_150
+    assert rows(masks.agg(*figures)) == [(last, 1, last, last * (last + 1) // 2, 4)]
+
+
+def test_a_dense_country_is_mined_in_full_and_leaves_the_others_intact(spark, monkeypatch, caplog):
+    monkeypatch.setattr(itemsets, "_SUSPICIOUSLY_MANY", 10)
+    monkeypatch.setattr(itemsets, "_MASKS_PER_ROW", 100)
+    dense = basket_sales(spark, ["abcdefghi"] * 10).withColumn("country", F.lit("Dense"))
+    mined = rules.basket_rules(dense.union(basket_sales(spark, ["xy", "xy"])), by=["country"])
+    assert rows(mined.groupBy("country").count()) == [("Dense", 3**9 - 2**10 + 1), ("UK", 2)]
+    assert "itemsets of 2 items are frequent" in caplog.text
 
 
 def test_sampled_itemsets_keep_their_error_bound_and_repeat(spark, large_data):

@@ -39,10 +39,9 @@ def items_after(items: Column | str, place: Column | str) -> Column:
     return F.slice(items, as_column(place) + 2, F.size(items))
 
 
-def subset_masks(items: Column | str, proper: bool = False) -> Column:
-    """One bit mask for each non-empty subset, for use with :func:`pick`; null if there is none."""
-    last = F.pow(F.lit(2), F.size(items)).cast("bigint") - (2 if proper else 1)
-    return F.when(last >= 1, F.sequence(F.lit(1).cast("bigint"), last))
+def subset_masks(items: Column | str) -> Column:
+    """One bit mask for each non-empty subset of a few items, for use with :func:`pick`."""
+    return F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 1)
 
 
 def pick(items: Column | str, mask: Column | str) -> Column:

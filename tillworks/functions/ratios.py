@@ -7,15 +7,16 @@ multiplication in decimals that are wide enough for a trillion baskets.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
-from math import isqrt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import as_column
 
-_LARGEST_EXACT_FACTOR = isqrt(2**53)
+# Long division goes on for two digits of this base, which is more than a double can hold.
+_DIGIT = 2**36
 
 
 def _fraction(threshold: float) -> Fraction:
@@ -50,18 +51,25 @@ def least_count(total: Column | str, share: float, floor: int = 1) -> Column:
     return F.greatest(F.call_function("div", scaled, F.lit(limit.denominator)), F.lit(floor))
 
 
+def needed_count(total: int, share: float, floor: int = 1) -> int:
+    """:func:`least_count` for a total that is already known."""
+    return max(math.ceil(total * _fraction(share)), floor)
+
+
 def lift(
     both: Column | str, left: Column | str, right: Column | str, total: Column | str
 ) -> Column:
     """How many times more often two things coincide than by chance; null if either never occurs.
 
-    For one ``total``, equal fractions give the very same double, so sorting by it keeps true ties.
-    That takes a single division of exact products, in decimals once doubles cannot hold them.
+    It is a long division of exact products, whose digits depend only on the value of the fraction.
+    Equal fractions so give the very same double at any size, and sorting by it keeps true ties.
     """
-    both, left, right, total = map(as_column, (both, left, right, total))
-    in_doubles = F.try_divide(both.cast("double") * total, left.cast("double") * right)
-    in_decimals = F.try_divide(wide_product(both, total), wide_product(left, right))
-    return F.when(total <= _LARGEST_EXACT_FACTOR, in_doubles).otherwise(in_decimals.cast("double"))
+    rest, divisor = wide_product(both, total), F.nullifzero(wide_product(left, right))
+    quotient = F.lit(0.0)
+    for place in range(3):
+        quotient += F.call_function("div", rest, divisor) / float(_DIGIT**place)
+        rest = rest % divisor * F.lit(_DIGIT).cast("decimal(11,0)")
+    return quotient
 
 
 def lift_at_least(

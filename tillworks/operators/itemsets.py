@@ -12,6 +12,7 @@ number of groups is mined in the same passes.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -27,10 +28,14 @@ from tillworks.operators.joins import Dimension, with_group_figure
 from tillworks.operators.ordering import with_ordered_id
 from tillworks.session import checkpoint, checkpoint_spread
 
-MAX_ITEMSETS = 10_000_000
+logger = logging.getLogger(__name__)
 
 # With so few extensions left per prefix, listing all their subsets costs less than more passes.
 _FEW_EXTENSIONS = 10
+# So many sets of one size are usually a sign of a threshold that is too low.
+_SUSPICIOUSLY_MANY = 1_000_000
+# No row lists more than this many subsets; a larger set is spread over several rows first.
+_MASKS_PER_ROW = 1024
 
 
 def frequent_itemsets(
@@ -38,20 +43,19 @@ def frequent_itemsets(
     min_support: float = MIN_SUPPORT,
     min_baskets: int = 1,
     by: Sequence[str] = (),
-    max_itemsets: int = MAX_ITEMSETS,
 ) -> DataFrame:
     """Every set of items, of any size, in at least ``min_support`` and ``min_baskets`` baskets.
 
     ``contents`` are basket lines. The result has the sorted ``items``, the ``baskets`` that hold
     them, ``total_baskets`` and ``support``. With ``by``, each group is mined on its own baskets.
 
-    A few long, alike baskets at a low threshold have billions of frequent subsets. The result is
-    never cut short: once it is seen to pass ``max_itemsets``, mining ends with a ``ValueError``.
+    A few long, alike baskets at a low threshold have billions of frequent subsets. They are all
+    mined, and a warning is logged on the way.
     """
     counted = F.when(F.col("item").isNull(), 1).otherwise(F.col("lines"))
     tallies = line_counts(contents, by).groupBy(*by, "item").agg(F.sum(counted).alias("count"))
     candidates = _candidate_items(tallies, min_support, min_baskets, by)
-    return _mine(contents, candidates, by, max_itemsets)
+    return _mine(contents, candidates, by)
 
 
 def itemsets_over_time(
@@ -75,7 +79,7 @@ def itemsets_over_time(
     tallies = from_then_on(added).groupBy(period, "item").agg(F.sum("count").alias("count"))
     candidates = _candidate_items(tallies, min_support, min_baskets, [period])
     relevant = candidates.select("item").join_onto(contents, "item", "left_semi")
-    return _mine(from_then_on(relevant), candidates, [period], MAX_ITEMSETS)
+    return _mine(from_then_on(relevant), candidates, [period])
 
 
 def _candidate_items(
@@ -99,9 +103,7 @@ def _candidate_items(
     return Dimension.of(with_ordered_id(common, [*by, "count", "item"]).drop("count"))
 
 
-def _mine(
-    contents: DataFrame, candidates: Dimension, by: Sequence[str], max_itemsets: int
-) -> DataFrame:
+def _mine(contents: DataFrame, candidates: Dimension, by: Sequence[str]) -> DataFrame:
     patterns = (
         candidates.join_onto(contents, [*by, "item"])
         .groupBy(*by, "invoice", "needed")
@@ -110,7 +112,7 @@ def _mine(
         .agg(F.count("*").alias("weight"))
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )
-    counts = reduce(DataFrame.unionByName, _count_all_sizes(patterns, max_itemsets))
+    counts = reduce(DataFrame.unionByName, _count_all_sizes(patterns))
     itemsets = (
         candidates.join_onto(counts.withColumn("id", F.explode("ids")), "id")
         .groupBy(*by, "ids", "baskets", "total_baskets")
@@ -118,22 +120,21 @@ def _mine(
         .select(*by, "items", "baskets", "total_baskets")
         .withColumn("support", F.col("baskets") / F.col("total_baskets"))
     )
-    return checkpoint_spread(itemsets, 2 ** F.size("items"))
+    return checkpoint(itemsets)
 
 
-def _count_all_sizes(patterns: DataFrame, max_itemsets: int) -> list[DataFrame]:
+def _count_all_sizes(patterns: DataFrame) -> list[DataFrame]:
     """Tables of ``ids`` and ``baskets`` that together hold each frequent set once."""
     pairs_in_rest = F.size("rest") ** 2 / 2
     extended = F.array_append("prefix", F.col("added")).alias("ids")
     bases = checkpoint_spread(patterns, pairs_in_rest)
-    found, total = [_count(bases, F.explode("rest")).select(extended, "baskets")], 0
+    found = [_count(bases, F.explode("rest")).select(extended, "baskets")]
     while True:
         bases = _grow(bases)
         level = _frequent_extensions(bases)
         found.append(level.rows.select("prefix", F.inline("sets")).select(extended, "baskets"))
-        total += level.figures["sets"]
-        if total > max_itemsets:
-            raise ValueError(f"Over {max_itemsets} itemsets are frequent; raise the thresholds")
+        if level.figures["sets"] > _SUSPICIOUSLY_MANY:
+            logger.warning("%d itemsets of %d items are frequent", level.figures["sets"], len(found))
         if level.figures["widest"] < 2:
             return found
         bases = _prune(bases, level)
@@ -194,6 +195,19 @@ def _count_all_subsets(bases: DataFrame) -> DataFrame:
     return counts.select(F.concat("prefix", "added").alias("ids"), "baskets")
 
 
+def with_split_masks(sets: DataFrame, items: str) -> DataFrame:
+    """One row with a bit ``mask`` for each non-empty subset of the items but the whole.
+
+    The masks are listed in blocks, which are dealt over tasks before they are expanded.
+    """
+    last = F.pow(F.lit(2), F.size(items)).cast("bigint") - 2
+    firsts = F.explode(F.sequence(F.lit(1).cast("bigint"), last, F.lit(_MASKS_PER_ROW)))
+    blocks = sets.where(F.size(items) > 1).withColumn("mask", firsts)
+    blocks = checkpoint_spread(blocks, F.least(last, F.lit(_MASKS_PER_ROW)))
+    masks = F.sequence("mask", F.least(F.col("mask") + _MASKS_PER_ROW - 1, last))
+    return blocks.withColumn("mask", F.explode(masks))
+
+
 def with_maximal(itemsets: DataFrame) -> DataFrame:
     """Add ``maximal``: whether no larger frequent set contains this one."""
     one_smaller = F.transform("items", lambda item: F.array_remove("items", item))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillworks.defaults import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
 from tillworks.functions import ratios
 from tillworks.functions.dates import days
-from tillworks.functions.itemsets import pick, sorted_set, subset_masks
+from tillworks.functions.itemsets import pick, sorted_set
 from tillworks.operators.baskets import basket_lines, blank_other_items, join_contained
 from tillworks.operators.cleaning import drop_undated
-from tillworks.operators.itemsets import frequent_itemsets
+from tillworks.operators.itemsets import frequent_itemsets, with_split_masks
 from tillworks.operators.joins import Dimension, lookup
 from tillworks.operators.segmentation import with_segment
 from tillworks.session import checkpoint, checkpoint_observed
@@ -28,17 +28,12 @@ RULE_COLUMNS = (*SIDES, *FIGURES)
 _COUNTS = ("baskets", "antecedent_baskets", "consequent_baskets", "total_baskets")
 
 
-def association_rules(
-    itemsets: DataFrame, by: Sequence[str] = (), max_items: int = 20
-) -> DataFrame:
+def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every split of every frequent itemset into two non-empty sides, strong or weak.
 
-    A set of k items has ``2 ** k - 2`` splits. One above ``max_items`` fails the job, as a sign
-    that the support is too low, rather than being left out.
+    A set of k items has ``2 ** k - 2`` splits, which are spread over as many tasks as they need.
     """
-    too_large = F.raise_error(F.lit(f"An itemset has over {max_items} items; raise the support"))
-    masks = F.when(F.size("items") > max_items, too_large).otherwise(subset_masks("items", True))
-    splits = itemsets.withColumn("mask", F.explode(masks)).select(
+    splits = with_split_masks(itemsets, "items").select(
         *by,
         pick("items", "mask").alias("antecedent_items"),
         pick("items", F.bitwise_not("mask")).alias("consequent_items"),
@@ -132,10 +127,11 @@ def prune_redundant(rules: DataFrame, min_gain: float = 0.05) -> DataFrame:
         "simpler.baskets", "antecedent_baskets"
     )
     scale = ratios.wide_product("antecedent_baskets", "simpler.antecedent_baskets")
-    subsets = rules.withColumn("mask", F.explode_outer(subset_masks("antecedent_items", True)))
+    subsets = with_split_masks(rules, "antecedent_items")
     subsets = subsets.withColumn("fewer_items", pick("antecedent_items", "mask"))
     return (
-        lookup(subsets, simpler, ["fewer_items", "consequent_items"], "left")
+        lookup(subsets, simpler, ["fewer_items", "consequent_items"])
+        .unionByName(rules, allowMissingColumns=True)
         .groupBy(*RULE_COLUMNS)
         .agg(
             F.max("simpler.confidence").alias("simpler_confidence"),
