@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import basket_sales, frame, rows, run_sql
-from tillworks.operators import cooccurrence, graphs, similarity
+from tillworks.operators import cooccurrence, graphs, parts, similarity
 from tillworks.operators.baskets import basket_lines
 from tillworks.queries import customers, inputs, rule_files, sales, statements
 
 EDGES = "left int, right int"
 
 
-@pytest.mark.parametrize("long_baskets", [0, 1, 4])
+@pytest.mark.parametrize("long_baskets", [0, 1, 7])
 def test_pair_counts_are_exact_when_baskets_are_tiled_and_spared(spark, long_baskets):
     chance = random.Random(long_baskets)
     items = [f"item {number:02d}" for number in range(30)]
@@ -36,6 +36,29 @@ def test_an_invoice_that_lists_the_whole_catalogue_is_not_expanded(spark):
     assert rows(matrix.pairs.groupBy("together").count()) == [(3, 100_000)]
 
 
+def test_long_baskets_with_little_overlap_cost_far_less_than_their_square(spark, monkeypatch):
+    formed, count_pairs = [], cooccurrence._pair_counts
+
+    def counting(parts, **options):
+        formed.append(count_pairs(parts, **options).agg(F.sum("together")).first()[0])
+        return count_pairs(parts, **options)
+
+    monkeypatch.setattr(cooccurrence, "_pair_counts", counting)
+    place, invoice = F.col("id") % 2000, F.expr("string(id div 2000)").alias("invoice")
+    item = F.when(place < 20, place).otherwise(F.col("id")).alias("item")
+    matrix = cooccurrence.cooccurrence(spark.range(5 * 2000).select(invoice, item))
+    assert rows(matrix.pairs.groupBy("together").count()) == [(5, 190)]
+    assert formed == [3 * 190]
+
+
+def test_a_crowded_group_is_paired_once_and_in_many_tasks(spark, as_if_large):
+    members = spark.range(40).withColumns({"group": F.lit("hot"), "double": 2 * F.col("id")})
+    pairs = parts.tiled_pairs(members, "group", "id", tile=8)
+    expected = [(left, right, 2 * right) for left, right in combinations(range(40), 2)]
+    assert rows(pairs, "left", "right", "right_double") == expected
+    assert len(set(rows(pairs.select(F.spark_partition_id())))) > 2
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, as_if_large):
     chain = [(node, node + 1) for node in range(200)]
     star = [(1000, node) for node in range(1001, 1300)]

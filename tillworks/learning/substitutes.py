@@ -9,6 +9,7 @@ from tillworks.operators.cooccurrence import cooccurrence, overlap_at_least
 from tillworks.operators.graphs import both_ways
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import top_per_group
+from tillworks.operators.parts import tiled_pairs
 from tillworks.session import checkpoint
 
 
@@ -42,10 +43,8 @@ def product_substitutes(
     lengths = companions.groupBy("left").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     scaled = F.col("weight") / F.col("length")
     profiles = checkpoint(lookup(companions, lengths, "left").select("left", "right", scaled))
-    one, other = (profiles.toDF(side, "companion", f"{side}_weight") for side in ("left", "right"))
     alike = (
-        one.join(other, "companion")
-        .where(F.col("left") < F.col("right"))
+        tiled_pairs(profiles.toDF("product", "companion", "weight"), "companion", "product")
         .groupBy("left", "right")
         .agg(
             F.round(F.sum(F.col("left_weight") * F.col("right_weight")), 9).alias("similarity"),

@@ -1,7 +1,7 @@
 """Exact counts of products bought together, or in one order and the next.
 
 Counting pairs is quadratic in the length of a basket, so as few pairs as possible are formed:
-items too rare to qualify are removed first, giant baskets are only looked up, and what
+items too rare to qualify are removed first, a prefix filter thins out long baskets, and what
 remains is cut into tiles of bounded size and summed before it is shuffled. No task ever holds a
 long basket whole.
 """
@@ -50,9 +50,10 @@ class Cooccurrence:
 def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) -> Cooccurrence:
     """Count the pairs of items that share at least ``min_together`` baskets.
 
-    Such a pair must turn up outside any ``min_together - 1`` baskets. That many giant baskets can
-    therefore be spared: they only add to the pairs that the others yield, so an invoice that lists
-    the whole catalogue costs linear work.
+    With all baskets in order of length, the first that such a pair shares is not among the last
+    ``min_together - 1`` of either item. An item is therefore left out of that many of its baskets,
+    as far as they are longer than a ``tile``, and is only looked up in them afterwards. A long basket
+    so costs the square of the items that it shares with that many still longer ones.
     """
     is_long = F.col("invoice").isNotNull() & (F.col("lines") > tile)
     counts, seen = checkpoint_observed(
@@ -65,41 +66,47 @@ def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) ->
     parts = gather_in_parts(items.join_onto(contents, "item"), "invoice", "id", sizes, tile)
     parts = checkpoint_spread(parts, F.size("elements") ** 2 / 2)
 
-    spared = _giants(parts, min_together - 1) if seen["long"] else []
-    expanded = parts.where(~F.col("invoice").isin(spared))
-    pairs = _pairs_within_parts(expanded)
-    if seen["long"] > len(spared):
-        pairs = pairs.unionByName(_pairs_across_parts(expanded))
-    pairs = pairs.groupBy("left", "right").agg(F.count("*").alias("together"))
-    hopeful = checkpoint(pairs.where(F.col("together") >= min_together - len(spared)))
-    complete = _with_basket_counts(hopeful, parts, spared)
-    return Cooccurrence(items, complete.where(F.col("together") >= min_together), seen["baskets"])
-
-
-def _giants(parts: DataFrame, limit: int) -> list[str]:
-    """The invoices of the longest baskets, as far as each would yield a tenth of all pairs."""
-    size = F.size("elements")
-    all_squares = parts.agg(F.sum(size**2 * F.col("parts"))).scalar()
-    lengths = parts.where(F.col("parts") > 1).groupBy("invoice").agg(F.sum(size).alias("length"))
-    giants = lengths.where(F.col("length") ** 2 > all_squares / 10)
-    return [row.invoice for row in giants.orderBy(F.desc("length"), "invoice").take(limit)]
-
-
-def _with_basket_counts(pairs: DataFrame, parts: DataFrame, spared: list[str]) -> DataFrame:
-    """Add each item's baskets, and credit a pair with the spared baskets that hold both items."""
-    holders = Dimension.of(
-        parts.select("invoice", F.explode("elements").alias("id"))
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.array(*(F.bool_or(F.col("invoice") == name) for name in spared)).alias("spared"),
-        )
-    )
+    pairs = _filtered_counts(parts, min_together, tile) if seen["long"] else _pair_counts(parts)
+    pairs = checkpoint(pairs.where(F.col("together") >= min_together))
+    holders = Dimension.of(parts.select(F.explode("elements").alias("id")).groupBy("id").count())
+    for side in ("left", "right"):
+        pairs = holders.select(**{side: "id", f"{side}_baskets": "count"}).join_onto(pairs, side)
+    return Cooccurrence(items, pairs, seen["baskets"])
+
+
+def _pair_counts(parts: DataFrame, is_any_split: bool = False) -> DataFrame:
+    pairs = _pairs_within_parts(parts)
+    if is_any_split:
+        pairs = pairs.unionByName(_pairs_across_parts(parts))
+    return pairs.groupBy("left", "right").agg(F.count("*").alias("together"))
+
+
+def _filtered_counts(parts: DataFrame, min_together: int, tile: int) -> DataFrame:
+    """Exact :func:`_pair_counts` of at least those pairs that reach ``min_together``."""
+    is_long = F.col("parts") > 1
+    postings = parts.where(is_long).select("invoice", "parts", F.explode("elements").alias("id"))
+    last = top_per_group(postings, ["id"], [F.desc("parts"), "invoice"], min_together - 1)
+    spared = Dimension.of(last.groupBy("id").agg(F.collect_list("invoice").alias("spared")))
+
+    is_spared = F.array_contains("spared", F.col("invoice")).eqNullSafe(True)
+    prefixes = checkpoint(spared.join_onto(postings, "id", "left").where(~is_spared).drop("spared"))
+    sizes = prefixes.groupBy("invoice").agg(F.count("*").alias("size"))
+    thinned = gather_in_parts(prefixes, "invoice", "id", sizes, tile)
+    thinned = checkpoint_spread(thinned, F.size("elements") ** 2 / 2)
+    pairs = _pair_counts(parts.where(~is_long).unionByName(thinned), is_any_split=True)
+
+    # The baskets not counted yet are among those that one item or the other was left out of.
+    for side in ("left", "right"):
+        pairs = spared.select(**{side: "id", f"{side}_in": "spared"}).join_onto(pairs, side, "left")
+    unseen = F.array_union("left_in", "right_in").alias("unseen")
+    pairs = pairs.select("left", "right", "together", unseen)
+    hopeful = checkpoint(pairs.where((F.col("together") >= min_together) | F.isnotnull("unseen")))
+    shared = hopeful.select("left", "right", F.explode("unseen").alias("invoice"))
+    members = Dimension.of(postings)
     for side in ("left", "right"):
-        columns = {side: "id", f"{side}_baskets": "baskets", f"{side}_in": "spared"}
-        pairs = holders.select(**columns).join_onto(pairs, side)
-    in_both = [(F.col("left_in")[n] & F.col("right_in")[n]).cast("int") for n in range(len(spared))]
-    return pairs.withColumn("together", sum(in_both, F.col("together"))).drop("left_in", "right_in")
+        shared = members.select("invoice", **{side: "id"}).join_onto(shared, ["invoice", side])
+    both = hopeful.drop("unseen").union(shared.select("left", "right", F.lit(1)))
+    return both.groupBy("left", "right").agg(F.sum("together").alias("together"))
 
 
 def _pairs_within_parts(parts: DataFrame) -> DataFrame:

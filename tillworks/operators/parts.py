@@ -1,4 +1,4 @@
-"""Sets as arrays of bounded length, even where one owner has most of the catalogue."""
+"""Large sets and crowded groups, cut into parts of bounded size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.itemsets import sorted_set
 from tillworks.operators.joins import lookup
+from tillworks.session import checkpoint
 
 
 def gather_in_parts(
@@ -26,3 +27,31 @@ def gather_in_parts(
         .groupBy(owner, "parts", F.pmod(F.xxhash64(element), "parts").alias("part"))
         .agg(sorted_set(element).alias("elements"))
     )
+
+
+def tiled_pairs(members: DataFrame, group: str, member: str, tile: int = 256) -> DataFrame:
+    """Each two members of a group, as ``left`` below ``right``; other columns get those prefixes.
+
+    A crowded group is cut into tiles, so that no task meets more than about ``tile ** 2`` of its
+    pairs at once.
+    """
+    crowds = members.groupBy(group).count().where(F.col("count") > 1)
+    ways = F.ceil(F.col("count") / tile).alias("ways")
+    tiled = checkpoint(lookup(members, crowds.select(group, ways), group))
+    details = [name for name in members.columns if name not in (group, member)]
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        return tiled.select(
+            group,
+            F.col(member).alias(name),
+            *(F.col(detail).alias(f"{name}_{detail}") for detail in details),
+            F.pmod(F.xxhash64(member), "ways").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias(other),
+        )
+
+    return (
+        side("left", "row", "column")
+        .join(side("right", "column", "row").hint("merge"), [group, "row", "column"])
+        .where(F.col("left") < F.col("right"))
+        .drop("row", "column")
+    )

@@ -16,7 +16,7 @@ from tillworks.functions.ratios import ratio_at_least
 from tillworks.operators.cleaning import with_customer_key
 from tillworks.operators.columns import drop_nulls
 from tillworks.operators.joins import Dimension, lookup
-from tillworks.operators.parts import gather_in_parts
+from tillworks.operators.parts import gather_in_parts, tiled_pairs
 from tillworks.session import checkpoint
 
 
@@ -110,28 +110,10 @@ def _buckets(signatures: DataFrame, bands: int, hashes: int) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, min_similarity: float, tile: int = 256) -> DataFrame:
-    """Distinct pairs that share a bucket and are close enough in size.
-
-    A crowded bucket is cut into tiles, so that no task meets more than about ``tile ** 2`` pairs.
-    """
-    crowds = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    ways = F.ceil(F.col("count") / tile).alias("ways")
-    tiled = checkpoint(lookup(buckets, crowds.select("bucket", ways), "bucket"))
-
-    def side(name: str, own: str, other: str) -> DataFrame:
-        return tiled.select(
-            "bucket",
-            F.col("owner").alias(name),
-            F.col("size").alias(f"{name}_size"),
-            F.pmod(F.xxhash64("owner"), "ways").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias(other),
-        )
-
+    """Distinct pairs that share a bucket and are close enough in size."""
     sizes = ("left_size", "right_size")
     return (
-        side("left", "row", "column")
-        .join(side("right", "column", "row").hint("merge"), ["bucket", "row", "column"])
-        .where(F.col("left") < F.col("right"))
+        tiled_pairs(buckets, "bucket", "owner", tile)
         .where(F.least(*sizes) + 1 > F.greatest(*sizes) * min_similarity)
         .select("left", "right", (F.col("left_size") + F.col("right_size")).alias("sizes"))
         .distinct()
