@@ -101,7 +101,7 @@ def test_only_decimal_text_is_a_number(spark, any_mode):
 
 def test_ids_are_truncated_and_never_in_exponent_form(spark, any_mode):
     stored = {13085.0: "13085", 7.9: "7", 5e9: "5000000000", NAN: None, INFINITY: None, None: None}
-    assert_maps(spark, numbers.normalize_id("x"), "double", stored)
+    assert_maps(spark, numbers.normalize_id("x"), "double", stored | {1e20: "1" + "0" * 20})
     assert_maps(spark, numbers.normalize_id("x"), "string", {"123.0": "123", "guest": None})
 
 
@@ -109,9 +109,10 @@ def test_safe_ratio_is_zero_without_a_divisor(spark, any_mode):
     assert_maps(spark, numbers.safe_ratio(F.lit(3), "x"), "bigint", {2: 1.5, 0: 0.0, None: 0.0})
 
 
-def test_money_adds_up_exactly_and_skips_what_is_not_finite(spark, any_mode):
-    amounts = [0.1] * 10 + [3 * 0.001, 2e11, NAN, INFINITY, None]
+def test_money_adds_up_exactly_and_skips_only_what_is_missing(spark, any_mode):
+    amounts = [0.1] * 10 + [3 * 0.001, 2e11, NAN, None]
     assert evaluate(spark, money.money_sum("x"), "double", amounts) == [200000000001.003]
+    assert evaluate(spark, money.money_sum("x"), "double", [*amounts, INFINITY]) == [INFINITY]
     assert evaluate(spark, money.money_sum("x"), "double", []) == [0]
 
 
@@ -152,9 +153,16 @@ def test_least_count_is_exact_at_any_size(spark, share):
     assert_maps(spark, ratios.least_count("x", float(share)), "bigint", expected)
 
 
-@pytest.mark.parametrize("total", [10**6 + 3, 10**12 - 11])
+@pytest.mark.parametrize("total", [10**6 + 3, 10**8, 10**12 - 11])
 def test_equal_fractions_give_the_same_lift(spark, total):
     factor = F.col("x") * (total // 10**4)
     lift = ratios.lift(3 * factor, 7 * factor, F.lit(total // 3), F.lit(total))
     (value,) = set(evaluate(spark, lift, "bigint", range(1, 200)))
-    assert value == pytest.approx(3 * total / (7 * (total // 3)), rel=1e-11)
+    assert value == 3 * total / (7 * (total // 3))
+
+
+def test_lift_tells_close_fractions_apart_among_many_baskets(spark):
+    step, total = F.col("x"), 10**8
+    lift = ratios.lift(5_000_000 + step, F.lit(20_000_000), 20_000_001 + 4 * step, F.lit(total))
+    exact = [(5_000_000 + n) * total / (20_000_000 * (20_000_001 + 4 * n)) for n in (0, 1)]
+    assert evaluate(spark, lift, "bigint", [0, 1]) == exact and exact[0] != exact[1]

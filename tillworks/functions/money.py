@@ -11,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import as_column, is_finite
+from tillworks.functions.numbers import as_column
 
 ROUNDED_MONEY = "decimal(24,4)"
 _UNITS_PER_POUND = 1e8
 
 
 def money_sum(amount: Column | str = "total_revenue", over: WindowSpec | None = None) -> Column:
-    """Sum amounts per group, or ``over`` a window, skipping null and non-finite ones; 0 if none.
+    """Sum amounts per group, or ``over`` a window, skipping null and NaN; 0 if there are none.
 
-    Subtotals can be passed through it again without gathering rounding errors.
+    An infinite amount makes the sum infinite. Subtotals can be passed through it again without
+    gathering rounding errors.
     """
-    finite = F.when(is_finite(amount), as_column(amount))
-    whole = F.rint(finite)
-    pounds, units = F.sum(whole), F.sum(F.rint((finite - whole) * _UNITS_PER_POUND))
+    whole = F.rint(amount)
+    rest = F.rint((as_column(amount) - whole) * _UNITS_PER_POUND)
+    pounds, units = (F.sum(F.nanvl(part, F.lit(0.0))) for part in (whole, rest))
     if over is not None:
         pounds, units = pounds.over(over), units.over(over)
     return F.coalesce((pounds * _UNITS_PER_POUND + units) / _UNITS_PER_POUND, F.lit(0.0))

@@ -33,13 +33,16 @@ def to_number(text: Column | str) -> Column:
 
 
 def account_number(value: Column | str) -> Column:
-    """An id truncated to a whole number. Anything but a number within 64 bits gives null."""
-    return as_column(value).try_cast("double").try_cast("bigint")
+    """An id truncated to a whole number, as a double. Anything but a finite number gives null."""
+    number = as_column(value).try_cast("double")
+    return F.coalesce(number.try_cast("bigint").cast("double"), F.when(is_finite(number), number))
 
 
 def normalize_id(value: Column | str) -> Column:
-    """The :func:`account_number` as text: ``13085.0`` gives ``"13085"``."""
-    return account_number(value).cast("string")
+    """The :func:`account_number` as text, however large: ``13085.0`` gives ``"13085"``."""
+    number = as_column(value).try_cast("double")
+    beyond_64_bits = F.when(is_finite(number), F.format_string("%.0f", number))
+    return F.coalesce(number.try_cast("bigint").cast("string"), beyond_64_bits)
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_timestamp
-from tillworks.functions.numbers import account_number, is_finite, is_positive
+from tillworks.functions.numbers import account_number, is_finite, is_positive, normalize_id
 from tillworks.operators.columns import conform_schema
 
 CANCELLATION_PREFIX = "C"
 REQUIRED_COLUMNS = ("invoice", "quantity", "invoice_date", "price", "customer_id")
+# Notes on the date column that it is still being computed from text.
+_PARSED_HERE = "parsed_from_text"
 
 
 def has_customer() -> Column:
@@ -25,6 +27,11 @@ def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
     return F.col("invoice").isNotNull() & F.col("invoice").cast("string").startswith(prefix)
 
 
+def is_sale() -> Column:
+    """Whether :func:`clean` keeps the line."""
+    return has_customer() & ~is_cancellation() & is_positive("quantity") & is_positive("price")
+
+
 def conform_lines(raw: DataFrame) -> DataFrame:
     """Check the columns that cleaning needs, taking ``invoicedate`` for ``invoice_date``."""
     return conform_schema(raw, REQUIRED_COLUMNS, {"invoicedate": "invoice_date"}, "The raw table")
@@ -54,17 +61,19 @@ def with_revenue(lines: DataFrame) -> DataFrame:
 
 def with_parsed_date(lines: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
     """Turn ``invoice_date`` into a zone-less time. Unreadable text leaves the line undated."""
-    is_text = dict(lines.dtypes)["invoice_date"] == "string"
-    parsed = parse_timestamp("invoice_date", formats) if is_text else F.col("invoice_date")
-    return lines.withColumn("invoice_date", parsed.cast("timestamp_ntz"))
+    if dict(lines.dtypes)["invoice_date"] != "string":
+        return lines.withColumn("invoice_date", F.col("invoice_date").cast("timestamp_ntz"))
+    parsed = parse_timestamp("invoice_date", formats).cast("timestamp_ntz")
+    return lines.withColumn("invoice_date", parsed).withMetadata("invoice_date", {_PARSED_HERE: 1})
 
 
 def drop_undated(lines: DataFrame) -> DataFrame:
-    """Drop the clean lines that have no date."""
-    # Spark would push the filter below the parsing and read every date twice. It cannot push it
-    # through a generator, here one that yields the date once.
-    parsed_once = lines.withColumn("invoice_date", F.explode(F.array("invoice_date")))
-    return parsed_once.where(F.col("invoice_date").isNotNull())
+    """Drop the clean lines that have no date. On a stored table this reaches the scan."""
+    if _PARSED_HERE in lines.schema["invoice_date"].metadata:
+        # Spark would push the filter below the parsing and read every date twice. It cannot push
+        # it through a generator, here one that yields the date once.
+        lines = lines.withColumn("invoice_date", F.explode(F.array("invoice_date")))
+    return lines.where(F.col("invoice_date").isNotNull())
 
 
 def with_account_number(lines: DataFrame) -> DataFrame:
@@ -75,7 +84,7 @@ def with_account_number(lines: DataFrame) -> DataFrame:
 
 def with_customer_key(lines: DataFrame) -> DataFrame:
     """Replace ``customer_id`` by its whole number as text, which is how results name customers."""
-    return with_account_number(lines).withColumn("customer_id", F.col("customer_id").cast("string"))
+    return with_account_number(lines).withColumn("customer_id", normalize_id("customer_id"))
 
 
 def clean(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:

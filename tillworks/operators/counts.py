@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,9 @@ def stage_counts(**tables: DataFrame) -> DataFrame:
         for stage, table in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def funnel_counts(df: DataFrame, **conditions: Column) -> DataFrame:
+    """:func:`stage_counts` for named subsets of one table, from a single scan."""
+    counts = df.agg(*(F.count_if(holds).alias(stage) for stage, holds in conditions.items()))
+    return counts.unpivot([], list(conditions), "stage", "row_count")

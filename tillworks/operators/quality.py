@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import elapsed_days, parse_format, parse_iso
 from tillworks.functions.money import money_sum, rounded
-from tillworks.functions.numbers import is_positive
+from tillworks.functions.numbers import is_finite, is_positive, normalize_id
 from tillworks.operators import cleaning
 from tillworks.operators.columns import drop_nulls
 from tillworks.operators.joins import lookup
@@ -59,12 +59,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     ``lines``, ``invoices`` and ``amount`` go by a line's first failed test, so ``lines`` adds up to
     the input. ``failing_lines`` counts every line that fails the test, first or not.
     """
-    reasons = _drop_reasons()
+    reasons, amount = _drop_reasons(), F.col("quantity") * F.col("price")
     per_invoice = raw.groupBy(
         F.coalesce(_first_reason(), F.lit(KEPT)).alias("outcome"), "invoice"
     ).agg(
         F.count("*").alias("lines"),
-        money_sum(F.col("quantity") * F.col("price")).alias("amount"),
+        money_sum(F.when(is_finite(amount), amount)).alias("amount"),
         *(F.count_if(fails).alias(name) for name, fails in reasons.items()),
     )
 
@@ -202,7 +202,7 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
     matched = with_previous(timeline, "sale", purchase, ["time", "invoice", "sale"], "undone")
     return matched.where(F.col("invoice").isNotNull()).select(
         "invoice",
-        F.col("customer_id").cast("string"),
+        normalize_id("customer_id").alias("customer_id"),
         "stockcode",
         F.col("time").alias("cancelled_at"),
         "cancelled_units",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_number, month_of
 from tillworks.functions.money import as_decimal, format_count, format_money, money_sum, rounded
 from tillworks.functions.numbers import safe_ratio
-from tillworks.operators.cleaning import drop_undated, with_customer_key
+from tillworks.operators.cleaning import drop_undated, with_account_number, with_customer_key
 from tillworks.operators.columns import drop_nulls
 from tillworks.operators.joins import Dimension
 from tillworks.operators.ordering import ranked, top_per_group
@@ -57,28 +57,33 @@ def _orders(lines: DataFrame, *keys: Column | str) -> DataFrame:
     return lines.groupBy(*keys, "customer_id", "invoice").agg(money_sum().alias("revenue"))
 
 
-def _kpis(orders: DataFrame, *keys: str) -> DataFrame:
+def _kpis(orders: DataFrame, revenue: Column, *keys: str) -> DataFrame:
     totals = orders.groupBy(*keys).agg(
-        rounded(money_sum("revenue")).alias("total_revenue"),
+        revenue.alias("total_revenue"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count_distinct("invoice").alias("orders"),
     )
     return totals.withColumn("avg_order_value", safe_ratio("total_revenue", "orders"))
 
 
+def _market_kpis(orders: DataFrame, revenue: Column) -> DataFrame:
+    """:func:`_kpis` for every country and overall. A blank order keeps the overall row in being."""
+    blank = orders.sparkSession.range(1, numPartitions=1).select()
+    listed = _also_overall(orders).unionByName(blank, allowMissingColumns=True)
+    return _kpis(listed, revenue, "country")
+
+
 def sales_kpis(lines: DataFrame, country: str | None = None) -> DataFrame:
     """One row of revenue, customers, orders and revenue per order; zeros if nothing matches.
 
-    Lines without an invoice add revenue but no order.
+    Revenue is rounded to four decimals. Lines without an invoice add revenue but no order.
     """
-    return _kpis(_orders(filter_country(lines, country)))
+    return _kpis(_orders(filter_country(lines, country)), rounded(money_sum("revenue")))
 
 
 def kpis_by_country(lines: DataFrame) -> DataFrame:
     """:func:`sales_kpis` for every country and overall. The overall row always exists."""
-    orders = _also_overall(_orders(lines, "country"))
-    blank = lines.sparkSession.range(1, numPartitions=1).select()
-    return _kpis(orders.unionByName(blank, allowMissingColumns=True), "country")
+    return _market_kpis(_orders(lines, "country"), rounded(money_sum("revenue")))
 
 
 def format_kpis(kpis: DataFrame, symbol: str = "£") -> DataFrame:
@@ -104,7 +109,7 @@ def monthly_kpis(lines: DataFrame) -> DataFrame:
     def revenue_before(months: int) -> Column:
         return F.max("total_revenue").over(calendar.rangeBetween(-months, -months))
 
-    return _kpis(_also_overall(orders), "sale_month", "country").withColumns(
+    return _kpis(_also_overall(orders), money_sum("revenue"), "sale_month", "country").withColumns(
         {"previous_month_revenue": revenue_before(1), "previous_year_revenue": revenue_before(12)}
     )
 
@@ -200,18 +205,26 @@ def segment_share(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def segment_mix(lines: DataFrame, segments: DataFrame) -> DataFrame:
     """Customers per segment in every country and overall. Who bought in two counts in both."""
-    labels = segments.select("customer_id", "segment")
-    located = with_customer_key(drop_nulls(lines, "country"))
-    markets = located.select("customer_id", "country").distinct()
-    memberships = markets.join(labels, "customer_id").unionByName(labels, allowMissingColumns=True)
+    located = with_account_number(drop_nulls(lines, "country")).select("customer_id", "country")
+    markets = with_customer_key(
+        located.distinct().groupBy("customer_id").agg(F.collect_list("country").alias("markets"))
+    )
+    and_overall = F.array_append(F.coalesce("markets", F.array()), F.lit(None).cast("string"))
+    memberships = segments.join(markets, "customer_id", "left").select(
+        F.explode(and_overall).alias("country"), "segment"
+    )
     counts = memberships.groupBy("country", "segment").agg(F.count("*").alias("customers"))
     return segment_share(counts, ["country"])
 
 
 def country_report(lines: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
-    """Key figures, customers per segment and best sellers, overall and then for every country."""
+    """Key figures, customers per segment and best sellers, overall and then for every country.
+
+    The lines are read twice, for orders and for products, and the segments once.
+    """
     headings = {segment: segment.lower().replace(" ", "_") for segment in SEGMENTS}
-    mix = segment_mix(lines, segments).groupBy("country").pivot("segment", SEGMENTS)
+    orders = checkpoint(_orders(lines, "country"))
+    mix = segment_mix(orders, segments).groupBy("country").pivot("segment", SEGMENTS)
     products = (
         _also_overall(lines.groupBy("country", "stockcode").agg(money_sum().alias("revenue")))
         .groupBy("country", "stockcode")
@@ -223,7 +236,7 @@ def country_report(lines: DataFrame, segments: DataFrame, limit: int = 10) -> Da
         .groupBy("country")
         .agg(in_order["stockcode"].alias("top_stockcodes"))
     )
-    report = kpis_by_country(lines)
+    report = _market_kpis(orders, money_sum("revenue"))
     for part in (mix.sum("customers"), leaders):
         same_country = F.col("country").eqNullSafe(F.col("market"))
         renamed = part.withColumnRenamed("country", "market")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.defaults import HIGH_SCORE, QUANTILES
 from tillworks.functions.dates import elapsed_days
 from tillworks.functions.money import as_decimal, money_sum, rounded
-from tillworks.functions.numbers import as_column, safe_ratio
+from tillworks.functions.numbers import as_column, normalize_id, safe_ratio
 from tillworks.operators import quantiles
 from tillworks.operators.cleaning import drop_anonymous, drop_undated, with_account_number
 from tillworks.operators.columns import conform_schema
@@ -64,7 +64,7 @@ def measures_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """Turn :func:`customer_totals` into the three measures, as of each group's latest sale."""
     return with_group_figure(totals, "snapshot_date", F.max("last_purchase"), by).select(
         *by,
-        F.col("customer_id").cast("string"),
+        normalize_id("customer_id").alias("customer_id"),
         "last_purchase",
         elapsed_days("last_purchase", "snapshot_date").alias("recency_days"),
         "frequency",
