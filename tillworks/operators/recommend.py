@@ -80,6 +80,13 @@ def recommend(rules: DataFrame, product: str | None = None, limit: int = 10) ->
     return top_recommendations(best_rule_metrics(links, ["product"]), limit, ["product"])
 
 
+def with_matched_rules(recommendations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``matched_rules``: how many rules have the row's ``product`` among their antecedents."""
+    mentions = rules.select(F.explode(F.array_distinct("antecedent_items")).alias("product"))
+    matched = mentions.groupBy("product").agg(F.count("*").alias("matched_rules"))
+    return recommendations.join(matched, "product")
+
+
 def _top_not_held(offers: DataFrame, holder: str, limit: int) -> DataFrame:
     new = offers.where(~F.array_contains("held", F.col("recommended")))
     return top_recommendations(best_rule_metrics(new, [holder]), limit, [holder])

@@ -60,7 +60,9 @@ def recommend_products(
     spark: SparkSession, rules: str, product: str | None = None, limit: int = 10
 ) -> DataFrame:
     """From a rule CSV file, list what is bought together with one product, or with each."""
-    return recommend.recommend(read_rules(spark, rules), product, limit)
+    known = read_rules(spark, rules)
+    best = recommend.with_matched_rules(recommend.recommend(known, product, limit), known)
+    return best.orderBy("product", "position")
 
 
 def rule_points(spark: SparkSession, rules: str) -> DataFrame:

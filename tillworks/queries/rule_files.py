@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import catalogue, rules
 from tillworks.operators import recommend as recommending
-from tillworks.plans import reporting
 from tillworks.queries import inputs
 from tillworks.sources import exports
 
@@ -18,7 +17,7 @@ def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products most often bought together with each product, from the rule file."""
-    return reporting.recommend_products(spark, inputs.rule_file(spark, data_dir))
+    return recommending.recommend(read_rules(spark, data_dir))
 
 
 def rule_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +45,6 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, data_dir: str, product: str = inputs.PRODUCT) -> DataFrame:
-    """The ten products most often bought together with one product."""
-    return recommending.recommend(inputs.imported_rules(spark, data_dir), product)
+    """The ten products most often bought together with one product, and how many rules match it."""
+    known = inputs.imported_rules(spark, data_dir)
+    return recommending.with_matched_rules(recommending.recommend(known, product), known)
