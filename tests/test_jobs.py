@@ -1,17 +1,21 @@
 """Batch jobs and the command line, from files to files."""
 
 import csv
+from collections import defaultdict
 from datetime import datetime
+from fractions import Fraction
 from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import clean_frame, frame, line, raw_frame, rows
+from tests.test_mining import brute_force_counts
 from tests.workbook_builder import HEADERS, SALE, yearly_workbook
 from tillworks import cli
 from tillworks.operators import segmentation
-from tillworks.plans import loading, mining, refresh, reporting, segments
+from tillworks.plans import loading, mining, quarterly, refresh, reporting, segments
 from tillworks.queries import inputs
 from tillworks.sources import exports, schemas
 from tillworks.sources.tables import compact_table, read_table, write_table
@@ -121,12 +125,23 @@ def test_a_merge_counts_its_effects_and_has_none_the_second_time(spark, at):
         assert rows(report.result, "invoice", "quantity") == [("1", 5), ("3", 1)]
 
 
-def test_after_a_large_merge_readers_need_no_join(spark, at, as_if_large, capsys):
-    write_table(raw_frame(spark, [line(invoice="1"), line(invoice="2")]), at("raw"))
-    merged = loading.merge_revisions(spark, at("raw"), revision(spark, {"quantity": 5})).result
-    merged.explain()
-    assert "Join" not in capsys.readouterr().out
-    assert rows(merged, "invoice", "quantity") == [("1", 5), ("2", 1)]
+def test_a_merge_into_plain_parquet_rewrites_only_the_revised_files(spark, at, as_if_large):
+    for invoice in "12":
+        raw_frame(spark, [line(invoice=invoice)]).coalesce(1).write.mode("append").parquet(at("raw"))
+    before = set(Path(at("raw")).glob("*.parquet"))
+    loading.merge_revisions(spark, at("raw"), revision(spark, {"quantity": 5}))
+    assert len(before & set(Path(at("raw")).glob("*.parquet"))) == 1
+    assert rows(spark.read.parquet(at("raw")), "invoice", "quantity") == [("1", 5), ("2", 1)]
+
+
+def test_a_merge_that_stopped_after_noting_a_void_can_be_run_again(spark, at, monkeypatch):
+    write_table(raw_frame(spark, [line()]), at("raw"))
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(loading, "upsert_table", fail)
+        loading.merge_revisions(spark, at("raw"), revision(spark, {"voided": True}))
+    assert read_table(spark, at("raw")).count() == 1
+    report = loading.merge_revisions(spark, at("raw"), revision(spark, {"voided": True}))
+    assert report.figures["removed"] == 1 and report.result.isEmpty()
 
 
 def test_upserted_segments_equal_a_fresh_scoring(spark, at):
@@ -147,15 +162,15 @@ def test_itemset_updates_resume_and_join_late_lines_to_their_basket(spark, at, m
     late = [line(invoice="1", description="TRAY", loaded_at=datetime(2011, 4, 1))]
 
     def update(lines):
-        return mining.update_itemsets(spark, raw_frame(spark, lines), at("store"), min_baskets=1)
+        return quarterly.update_itemsets(spark, raw_frame(spark, lines), at("store"), min_baskets=1)
 
     update(early)
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(mining, "itemsets_over_time", fail)
+        broken.setattr(quarterly, "itemsets_over_time", fail)
         update(early + late)
-    assert update(early + late).figures == {"batches": 1}
+    assert update(early + late).figures == {"batches": 1, "full_passes": 1}
     report = update(early + late)
-    assert report.figures == {"batches": 0}
+    assert report.figures == {"batches": 0, "full_passes": 0}
     assert [(quarter.month, *figures) for quarter, *figures in rows(report.result)] == [
         (1, ["MUG"], 2, 1.0),
         (4, ["MUG"], 2, 1.0),
@@ -164,9 +179,30 @@ def test_itemset_updates_resume_and_join_late_lines_to_their_basket(spark, at, m
     ]
 
 
+def test_a_usual_quarter_counts_only_its_own_baskets(spark, at):
+    bought, lines = defaultdict(set), []
+
+    def full_passes_after(month, baskets):
+        for invoice, items in baskets:
+            bought[invoice] |= set(items)
+            arrival = {"invoice": str(invoice), "loaded_at": datetime(2011, month, 1)}
+            lines.extend(line(description=item, **arrival) for item in items)
+        report = quarterly.update_itemsets(spark, raw_frame(spark, lines), at("store"), 0.4, 1)
+        found = rows(report.result.where(F.month("load_quarter") == month), "items", "baskets")
+        expected = brute_force_counts(list(bought.values()), Fraction(2, 5))
+        assert found == sorted((list(items), count) for items, count in expected.items())
+        return report.figures["full_passes"], ("a", "b") in expected
+
+    assert full_passes_after(1, enumerate(["ab"] * 8 + ["a"] * 7 + ["c"] * 5)) == (1, True)
+    assert full_passes_after(4, enumerate(["a"] * 4, start=20)) == (0, False)
+    assert full_passes_after(7, [(8, "b"), (9, "b"), (0, "a")]) == (0, True)
+    assert full_passes_after(10, enumerate(["c"] * 9, start=30)) == (1, False)
+
+
 def test_a_quarter_that_was_still_open_is_mined_again(spark, at):
     def update(*lines):
-        return mining.update_itemsets(spark, raw_frame(spark, lines), at("store"), 0.5, 1).result
+        raw = raw_frame(spark, lines)
+        return quarterly.update_itemsets(spark, raw, at("store"), 0.5, 1).result
 
     assert rows(update(line()), "items", "baskets") == [(["MUG"], 1)]
     trays = [line(invoice=invoice, description="TRAY") for invoice in "23"]
@@ -181,10 +217,12 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, delivery, at, capsys):
         ["segment", "--clean", clean, "--export", scored],
         ["mine", "--clean", clean, "--export", rules, "--min-support", "0.5"],
         ["report", "--clean", clean, "--segments", scored, "--save", at("report")],
+        ["report", "--clean", clean, "--segments", scored, "--csv", at("report.csv")],
         ["recommend", "--rules", rules, "--product", "TRAY"],
     ]
     assert [cli.main(command) for command in commands] == [0] * len(commands)
     assert rows(read_table(spark, at("report")), "country", "loyal") == [(None, 1), ("UK", 1)]
+    assert rows(spark.read.csv(at("report.csv"), header=True), "top_stockcodes") == [("A1",)] * 2
     assert "|TRAY   |1       |MUG" in capsys.readouterr().out
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import clean_frame, frame, line, rows
-from tillworks.learning import churn, substitutes, taste, value
+from tillworks.learning import churn, factorisation, substitutes, taste, value
 from tillworks.learning.features import customer_features
 from tillworks.operators.baskets import basket_lines
 from tillworks.operators.segmentation import MEASURES
@@ -118,6 +118,19 @@ def test_pruned_scoring_equals_scoring_everything(spark):
     assert rows(found, "customer_id", "position", "stockcode") == sorted(expected)
 
 
+def test_each_product_vector_solves_its_normal_equations(spark, as_if_large):
+    chance = random.Random(8)
+    bought = {(2**40 + n, code) for n in range(40) for code in ["bag", *chance.sample("abcdef", 2)]}
+    pairs = frame(spark, bought, "customer long, product string").repartition(5)
+    customers, products = factorisation.factorise(pairs, rank=3, iterations=1)
+    tastes = {customer: np.array(vector) for customer, _, vector in rows(customers.rows)}
+    for product, count, vector in rows(products.rows):
+        buyers = [tastes[customer] for customer, code in bought if code == product]
+        system = sum(np.outer(one, one) for one in [*tastes.values(), *buyers])
+        assert count == len(buyers)
+        assert (system + 0.1 * count * np.eye(3)) @ vector == pytest.approx(2 * sum(buyers))
+
+
 def test_tastes_beat_popularity(spark, medium_data, model):
     lines = inputs.sales(spark, medium_data)
     report = models.train_taste(spark, lines, model)

@@ -3,11 +3,12 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
-from tillworks.sources import exports, tables
+from tests.support import frame, rows, settings
+from tillworks.sources import csv_records, exports, files, tables
 
 PAIRS = "key string, value int"
 
@@ -17,12 +18,34 @@ def path(tmp_path):
     return str(tmp_path / "table")
 
 
-def test_writing_replaces_the_rows_and_deletes_nothing(spark, path):
-    tables.write_table(frame(spark, [("a", 1)], PAIRS), path)
+def visible(path):
+    return {file.name for file in Path(path).glob("*.parquet")}
+
+
+def test_any_reader_sees_only_the_new_rows_and_nothing_is_deleted(spark, path):
+    frame(spark, [("a", 1)], PAIRS).write.parquet(path)
     tables.write_table(frame(spark, [("b", 2)], PAIRS), path)
-    assert rows(tables.read_table(spark, path)) == [("b", 2)]
-    ((old,),) = rows(tables.superseded_folders(spark, path))
-    assert rows(spark.read.parquet(old)) == [("a", 1)]
+    assert rows(tables.read_table(spark, path)) == rows(spark.read.parquet(path)) == [("b", 2)]
+    assert pq.read_table(path).to_pylist() == [{"key": "b", "value": 2}]
+    (old,) = Path(path, "_superseded").iterdir()
+    assert rows(spark.read.parquet(str(old))) == [("a", 1)]
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(6))
+def test_an_exchange_that_is_cut_short_is_completed(spark, path, monkeypatch, moves_before_the_stop):
+    tables.write_table(spark.range(0, 4, numPartitions=2), path)
+    allowed, move = iter(range(moves_before_the_stop)), files.move
+
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
+
+    with monkeypatch.context() as fragile, pytest.raises(OSError, match="stopped"):
+        fragile.setattr(files, "move", move_until_stopped)
+        tables.write_table(spark.range(4, 8, numPartitions=2), path)
+    expected = [(n,) for n in (range(4, 8) if moves_before_the_stop else range(4))]
+    assert rows(tables.read_table(spark, path)) == rows(spark.read.parquet(path)) == expected
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, path):
@@ -33,7 +56,7 @@ def test_a_failed_write_leaves_the_old_rows(spark, path):
     assert tables.read_table(spark, path).count() == 3
     tables.append_table(spark.range(2), path)
     assert tables.read_table(spark, path).count() == 5
-    assert rows(tables.superseded_folders(spark, path)) == [(f"{path}/v00000001.full",)]
+    assert pq.read_table(path).num_rows == 5
 
 
 def test_a_folder_of_other_files_is_not_written_into(spark, tmp_path):
@@ -49,43 +72,92 @@ def test_a_missing_table_is_an_error_unless_allowed(spark, path):
     assert empty.columns == ["key", "value"] and empty.isEmpty()
 
 
-def test_a_labelled_write_happens_once_and_can_be_looked_behind(spark, path):
+def test_a_labelled_write_happens_once(spark, path):
     for label, row in [("one", ("a", 1)), ("two", ("b", 2)), ("two", ("b", 2)), ("one", ("a", 1))]:
         tables.append_table(frame(spark, [row], PAIRS), path, label)
     assert rows(tables.read_table(spark, path)) == [("a", 1), ("b", 2)]
-    assert rows(tables.read_table(spark, path, before="two")) == [("a", 1)]
 
 
-def test_upserts_replace_and_delete_whole_keys_through_compactions(spark, path, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
-
-    def upsert(*changes):
-        tables.upsert_table(frame(spark, changes, PAIRS), path, ["key"], F.col("value").isNull())
-
+def test_upserts_replace_and_remove_whole_keys(spark, path):
     tables.write_table(frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], PAIRS), path)
-    upsert(("a", 5), (None, 6), (None, 6))
+    tables.upsert_table(frame(spark, [("a", 5), (None, 6), (None, 6)], PAIRS), path, ["key"])
     tables.append_table(frame(spark, [("a", 7), ("b", 8)], PAIRS), path)
-    upsert(("b", None))
-    expected = [(None, 6), (None, 6), ("a", 5), ("a", 7)]
-    assert rows(tables.read_table(spark, path)) == expected
-    upsert(("c", 9))
-    assert rows(tables.read_table(spark, path)) == [*expected, ("c", 9)]
-    assert tables.superseded_folders(spark, path).count() == 4
-    assert ("b", None, True) in rows(tables.read_table(spark, path, with_deleted=True))
+    gone = frame(spark, [("b",)], "key string")
+    tables.upsert_table(frame(spark, [("c", 9)], PAIRS), path, ["key"], removed=gone)
+    expected = [(None, 6), (None, 6), ("a", 5), ("a", 7), ("c", 9)]
+    assert rows(spark.read.parquet(path)) == expected
+    tables.compact_table(spark, path)
+    assert rows(spark.read.parquet(path)) == expected
+
+
+def test_a_small_batch_neither_rewrites_nor_checkpoints_the_rest(
+    spark, path, as_if_large, monkeypatch
+):
+    tables.write_table(spark.range(0, 100_000, numPartitions=10).withColumn("n", F.lit(0)), path)
+    before, checkpointed = visible(path), []
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def measured(df):
+        kept = checkpoint(df)
+        checkpointed.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", measured)
+    batch = frame(spark, [(5, 1), (7, 1)], "id long, n int")
+    assert rows(tables.read_keys(path, batch.select("id"))) == [(5, 0), (7, 0)]
+    tables.upsert_table(batch, path, ["id"])
+    assert len(before - visible(path)) == 1 and max(checkpointed) < 10
+    assert rows(spark.read.parquet(path).groupBy("n").count()) == [(0, 99_998), (1, 2)]
+
+
+def test_an_upsert_keeps_the_partitions_of_an_ordinary_table(spark, tmp_path):
+    path = str(tmp_path / "50% of a+b")
+    stored = [("New York: é", 1), ("New York: é", 2), ("Leeds", 3)]
+    frame(spark, stored, PAIRS).coalesce(1).write.partitionBy("key").parquet(path)
+    untouched = visible(f"{path}/key=Leeds")
+    tables.upsert_table(frame(spark, [("Bath", 2)], PAIRS), path, ["value"])
+    assert rows(spark.read.parquet(path)) == [(1, "New York: é"), (2, "Bath"), (3, "Leeds")]
+    assert visible(f"{path}/key=Leeds") == untouched
 
 
 def test_csv_keeps_awkward_text_and_suits_other_readers(spark, path):
     texts = ["A ", " B", '7" X, Y', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "É\t"]
     table = frame(spark, [(text, text) for text in texts], "a string, b string")
-    folder = exports.write_csv(table, path)
+    exports.write_csv(table.limit(3), path)
+    exports.write_csv(table, path)
     assert rows(exports.read_csv(spark, path, ["a", "b"])) == rows(table)
     read = []
-    for part in Path(folder).glob("*.csv"):
+    for part in Path(path).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             read += [record["a"] for record in csv.DictReader(file)]
     assert sorted(read) == sorted(texts)
 
 
+def test_a_large_csv_file_is_split_between_its_records(spark, tmp_path, monkeypatch, as_if_large):
+    texts = ["plain", '"', "two\nlines", '\n"\n,\n\n', "a,b", "cr\r\nlf", 'end"\n', "", "É "]
+    file = tmp_path / "rules.csv"
+    with file.open("w", newline="", encoding="utf-8") as opened:
+        opened.write('a,note,b\r\n7" TRAY,a stray quote,x\r\n\r\n')
+        csv.writer(opened).writerows((a, "-", b) for a in texts for b in texts)
+    whole = rows(exports.read_csv(spark, str(file), ["a", "b"]))
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        split = exports.read_csv(spark, str(file), ["a", "b"])
+    values = [text.replace("\r\n", "\n") or None for text in texts]
+    expected = [(a, b) for a in values for b in values] + [('7" TRAY', "x")]
+    assert rows(split) == whole == rows(frame(spark, expected, "a string, b string"))
+    assert split.rdd.getNumPartitions() > 1
+
+
+def test_a_large_segment_file_is_split(spark, tmp_path):
+    file = tmp_path / "segments.csv"
+    header = "customer_id,recency_days,frequency,monetary,r_score,f_score,m_score,segment\n"
+    file.write_text(header + "".join(f"{n},4,3,9.5,5,2,1,Loyal\n" for n in range(200)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        segments = exports.read_segments(spark, str(file))
+        assert segments.rdd.getNumPartitions() > 3 and len(set(rows(segments))) == 200
+
+
 def test_segments_are_read_by_column_name(spark, tmp_path):
     file = tmp_path / "segments.csv"
     file.write_text(

@@ -11,9 +11,8 @@ from tests.odd_data import write_odd_folder
 from tests.support import arrow_table, assert_same_rows, line, rows, run_sql
 from tests.workbook_builder import HEADERS, SALE, yearly_workbook
 from tillworks.queries import inputs, statements
-from tillworks.sources import schemas
+from tillworks.sources import schemas, tables
 from tillworks.sources.tables import read_table, write_table
-from tillworks.sources.versions import Version
 from tillworks.streaming import customers, loading, rules, sales
 from tillworks.streaming.runner import Pace
 
@@ -46,10 +45,10 @@ def target(tmp_path):
 @pytest.fixture
 def run_with_stops(arrivals, monkeypatch):
     """Deliver two files in turn, stopping the stream after each write that the second causes."""
-    save = Version.save
+    save = tables._save
 
-    def save_and_stop(version, writer):
-        save(version, writer)
+    def save_and_stop(*arguments):
+        save(*arguments)
         raise OSError("stopped")
 
     def run(start, files):
@@ -58,7 +57,7 @@ def run_with_stops(arrivals, monkeypatch):
         start().awaitTermination()
         shutil.copy(second, arrivals)
         with monkeypatch.context() as fragile:
-            fragile.setattr(Version, "save", save_and_stop)
+            fragile.setattr(tables, "_save", save_and_stop)
             for stops in range(4):
                 try:
                     start().awaitTermination()
@@ -117,6 +116,22 @@ def test_each_workbook_is_loaded_once_by_name(spark, arrivals, target, tmp_path,
     assert verdicts == [("notes.xlsx", "unreadable")]
 
 
+def test_two_streams_account_for_every_file_in_one_rejected_table(spark, tmp_path):
+    rejected = str(tmp_path / "rejected")
+    for branch in ("north", "south"):
+        delivery, raw = tmp_path / branch, str(tmp_path / f"{branch} raw")
+        delivery.mkdir()
+        # Made-up deliveries: one is empty, one is no workbook, and one has a name that Spark hides.
+        (delivery / f"{branch} empty").touch()
+        (delivery / f"{branch} note").write_text("call the branch")
+        (delivery / "_sales.xlsx").write_bytes(yearly_workbook([HEADERS, SALE]))
+        for _ in range(2):
+            loading.watch_deliveries(spark, str(delivery), raw, rejected).awaitTermination()
+        assert rows(read_table(spark, raw), "file_name") == [("_sales.xlsx",)]
+    listed = [name for (name,) in rows(read_table(spark, rejected), "file_name")]
+    assert listed == ["north empty", "north note", "south empty", "south note"]
+
+
 def test_a_late_line_withdraws_a_lapse_while_the_stream_runs(spark, arrivals, target, tmp_path):
     stream = customers.track_spells(spark, arrivals, target, pace=Pace(interval="200 milliseconds"))
 

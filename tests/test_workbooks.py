@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.support import frame, rows
+from tests.odd_data import write_folder
+from tests.support import frame, line, rows
 from tests.workbook_builder import HEADERS, SALE, RawCell, workbook, yearly_workbook
 from tillworks.operators import quality
 from tillworks.plans import loading
 from tillworks.plans.job import RowCountError
 from tillworks.queries import loading as queries
-from tillworks.queries import streams
+from tillworks.queries import steps, streams
 from tillworks.sources import schemas, tables, workbooks
 
 FIRST, SECOND = workbooks.YEARLY_SHEETS
@@ -135,13 +136,53 @@ def test_ingestion_replaces_the_table_and_lists_rejections(spark, delivery, tmp_
     raw, rejected = str(tmp_path / "raw"), str(tmp_path / "rejected")
     loading.ingest(spark, delivery, raw, rejected)
     report = loading.ingest(spark, delivery, raw, rejected)
-    assert report.figures == {"raw_lines": 2, "workbook_lines": 2, "rejected_files": 1}
+    files = {"loaded_files": 1, "rejected_files": 1}
+    assert report.figures == {"raw_lines": 2, "workbook_lines": 2, **files}
     assert [row.file_name for row in report.sample] == ["north 50%+.xlsx"] * 2
     assert rows(tables.read_table(spark, rejected), "file_name", "status") == [
         ("south.xlsx", "missing_sheet")
     ]
 
 
+def test_every_file_of_the_folder_is_loaded_or_rejected(spark, tmp_path):
+    good = yearly_workbook([HEADERS, SALE])
+    contents = {"good.xlsx": good, "_north é.xlsx": good, ".lock": b"x", "empty": b"", "cut": good[:99]}
+    folder, rejected = tmp_path / "new delivery", str(tmp_path / "rejected")
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    report = loading.ingest(spark, str(folder), str(tmp_path / "raw"), rejected)
+    assert rows(report.result, "file_name") == [("_north é.xlsx",), ("good.xlsx",)]
+    assert rows(tables.read_table(spark, rejected), "file_name", "status") == [
+        (name, "unreadable") for name in (".lock", "cut", "empty")
+    ]
+
+
+def test_object_stores_are_opened_under_the_name_that_arrow_knows():
+    assert workbooks.arrow_uri("s3a://bucket/a%20b") == "s3://bucket/a%20b"
+    assert workbooks.arrow_uri("hdfs://host:8020/s3a:") == "hdfs://host:8020/s3a:"
+
+
+def test_the_queries_on_headers_receipts_and_unions(spark, tmp_path):
+    respelt = [" INVOICE", *HEADERS[1:6], "Customer \t id ", HEADERS[7]]
+    content = yearly_workbook([HEADERS, SALE, SALE], [respelt, SALE])
+    data = write_folder(
+        tmp_path, {"workbooks": [("a.xlsx", content)], "invoice_lines": [line(invoice="C7")]}
+    )
+    spellings = steps.normalize_columns(spark, data).where("sheets = 1")
+    assert rows(spellings, "header", "column_name") == [
+        (" INVOICE", "invoice"),
+        ("Customer \t id ", "customer_id"),
+        ("Customer ID", "customer_id"),
+        ("Invoice", "invoice"),
+    ]
+    assert rows(queries.ingest(spark, data)) == [("a.xlsx", FIRST, 2), ("a.xlsx", SECOND, 1)]
+    assert rows(steps.union_sources(spark, data), "sheet", "invoice", "quantity", "loaded_at") == [
+        (None, "C7", 1, line()["loaded_at"]),
+        *((sheet, "1001", 2, None) for sheet in (FIRST, FIRST, SECOND)),
+    ]
+
+
 def test_ingestion_fails_if_rows_are_lost(spark, delivery, tmp_path, monkeypatch):
     monkeypatch.setattr(loading, "write_table", lambda df, to: tables.write_table(df.limit(1), to))
     with pytest.raises(RowCountError, match="Read 2 lines"):

@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.plans import loading, mining, models, refresh, reporting, segments
+from tillworks.plans import loading, mining, models, quarterly, refresh, reporting, segments
 from tillworks.plans.job import RowCountError
 from tillworks.queries.index import run_query
 from tillworks.session import build_session
-from tillworks.sources import tables
+from tillworks.sources import exports, tables
 from tillworks.streaming import customers, rules, sales
 from tillworks.streaming import loading as arrivals
 from tillworks.streaming.runner import Pace
@@ -34,7 +34,7 @@ COMMANDS: dict[str, Callable] = {
     "baskets": mining.store_baskets,
     "encode-baskets": mining.store_matrix,
     "store-recommendations": mining.store_recommendations,
-    "update-itemsets": mining.update_itemsets,
+    "update-itemsets": quarterly.update_itemsets,
     "report": reporting.country_report,
     "countries": reporting.list_countries,
     "kpis": reporting.sales_kpis,
@@ -64,7 +64,6 @@ COMMANDS: dict[str, Callable] = {
     "current-segments": customers.current_segments,
     "current-spells": customers.current_spells,
     "compact": tables.compact_table,
-    "superseded": tables.superseded_folders,
     "query": run_query,
 }
 
@@ -95,7 +94,7 @@ _OPTION_HELP = {
     "offers": "table of offers to append to",
     "other_lines": "further tables of raw lines to load",
     "output": "folder for all tables and exports",
-    "path": "a stored table or export",
+    "path": "a stored table",
     "product": "one product, spelt exactly; all if left out",
     "quantile_count": "number of scores per measure",
     "quarantine": "table of dropped lines",
@@ -133,6 +132,8 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if signature.return_annotation == "DataFrame":
             command.add_argument("--save", help="store the result as a table instead of showing it")
+            command.add_argument("--csv", help="export the result as CSV instead of showing it")
+            command.add_argument("--rows", type=int, default=100, help="how many rows to show")
     return parser
 
 
@@ -157,7 +158,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    name, save = options.pop("command"), options.pop("save", None)
+    name, save, csv, shown = (options.pop(key, None) for key in ("command", "save", "csv", "rows"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(message)s", stream=sys.stdout)
@@ -169,8 +170,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
             outcome.awaitTermination()
         elif save:
             tables.write_table(outcome, save)
+        elif csv:
+            exports.write_csv(exports.with_lists_as_text(outcome), csv)
         elif isinstance(outcome, DataFrame):
-            outcome.show(100, truncate=False)
+            outcome.show(shown, truncate=False)
     except _EXPECTED_FAILURES as failure:
         print(f"tillworks {name}:", *failure.args, file=sys.stderr)
         return 1

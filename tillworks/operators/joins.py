@@ -48,14 +48,19 @@ class Dimension:
         columns = [*kept, *(F.col(old).alias(new) for new, old in renamed.items())]
         return replace(self, rows=self.rows.select(*columns))
 
-    def join_onto(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def join_onto(
+        self, facts: DataFrame, on: str | Sequence[str], how: str = "inner", stored: bool = False
+    ) -> DataFrame:
         """``facts.join(rows, on, how)``, for an inner, left, semi or anti join.
 
-        The facts are evaluated once on either path, however many joins are chained.
+        The facts are evaluated once on either path, however many joins are chained. Those that are
+        ``stored`` already need no checkpoint for that; their keys are simply read again.
         """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
+        if stored:
+            return salted_join(facts, facts.count(), self.rows, keys, how)
         facts, seen = checkpoint_observed(facts, count=F.count("*"))
         return salted_join(facts, seen["count"], self.rows, keys, how)
 

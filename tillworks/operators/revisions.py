@@ -5,40 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import Dimension, lookup
+from tillworks.operators.joins import lookup
 
 ADDED, REPLACED, REMOVED = EFFECTS = ("added", "replaced", "removed")
 
 
-def revision_effects(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """For each invoice, the highest revision if it is newer than the stored one, and its effect.
+def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each ``invoice`` with its highest ``revision``, which is ``voided`` if any of its lines is."""
+    newest = F.max(F.struct("revision", "voided")).alias("newest")
+    return revisions.groupBy("invoice").agg(newest).select("invoice", "newest.*")
 
-    ``stored`` has the ``invoice``, ``revision`` and ``voided`` of every stored row, including the
-    markers of voided invoices. ``effect`` is null for a void of an invoice that is not there.
+
+def revision_effects(newest: DataFrame, stored: DataFrame, voids: DataFrame) -> DataFrame:
+    """Those of the ``newest`` revisions that are not outdated, each with its ``effect``.
+
+    ``stored`` has the ``invoice`` and ``revision`` of the stored rows of these invoices, and
+    ``voids`` those of the voids seen so far. A void that is seen again still applies, in case its
+    rows were not removed. ``effect`` is null for a void of an invoice that is not there.
     """
-    newest = Dimension.of(
-        revisions.groupBy("invoice")
-        .agg(F.max(F.struct("revision", "voided")).alias("newest"))
-        .select("invoice", "newest.*")
-    )
     standing = stored.groupBy("invoice").agg(
-        F.max("revision").alias("applied"), F.bool_or(~F.col("voided")).alias("present")
+        F.max("revision").alias("applied"), F.lit(True).alias("present")
+    )
+    withdrawn = voids.groupBy("invoice").agg(F.max("revision").alias("withdrawn"))
+    revision, voided = F.col("revision"), F.col("voided")
+    is_outdated = (
+        (revision <= F.col("applied"))
+        | (revision < F.col("withdrawn"))
+        | ((revision == F.col("withdrawn")) & ~voided)
     )
-    revised = newest.select("invoice").join_onto(standing, "invoice", "left_semi")
     effect = (
-        F.when(F.col("voided"), F.when(F.col("present"), REMOVED))
+        F.when(voided, F.when(F.col("present"), REMOVED))
         .when(F.col("present"), REPLACED)
         .otherwise(ADDED)
     )
     return (
-        newest.rows.join(revised, "invoice", "left")
-        .where(F.col("applied").isNull() | (F.col("revision") > F.col("applied")))
+        newest.join(standing, "invoice", "left")
+        .join(withdrawn, "invoice", "left")
+        .where(~is_outdated.eqNullSafe(True))
         .select("invoice", "revision", "voided", effect.alias("effect"))
     )
 
 
 def restated_lines(revisions: DataFrame, effects: DataFrame) -> DataFrame:
-    """The lines of the revisions in ``effects``, each once. One voided line voids them all."""
-    chosen = effects.select("invoice", "revision", "voided")
-    lines = revisions.drop("voided").distinct()
-    return lookup(lines, chosen, ["invoice", "revision"]).drop("line_no")
+    """The lines of the revisions that add or replace an invoice, each once."""
+    chosen = effects.where(F.col("effect").isin(ADDED, REPLACED)).select("invoice", "revision")
+    lines = lookup(revisions.drop("voided").distinct(), chosen, ["invoice", "revision"])
+    return lines.select(*lines.drop("line_no", "revision").columns, "revision")

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import cleaning, quality
 from tillworks.operators.columns import union_sources
-from tillworks.operators.counts import reconcile_counts
-from tillworks.operators.revisions import EFFECTS, restated_lines, revision_effects
+from tillworks.operators.revisions import (
+    EFFECTS,
+    newest_revisions,
+    restated_lines,
+    revision_effects,
+)
 from tillworks.plans.job import JobReport, RowCountError, Source, load, report
 from tillworks.session import checkpoint, checkpoint_observed
 from tillworks.sources import workbooks
-from tillworks.sources.tables import (
-    DELETED,
-    compact_if_costly,
-    read_table,
-    upsert_table,
-    write_table,
-)
+from tillworks.sources.commits import has_data
+from tillworks.sources.tables import append_table, read_keys, read_table, upsert_table, write_table
+
+# Where, inside the raw table and out of its readers' sight, the voided invoices are remembered.
+_VOIDS = "_revisions/voids"
 
 
 def ingest(
@@ -33,24 +35,27 @@ def ingest(
 ) -> JobReport:
     """Replace the raw table with the lines of all delivered workbooks, and verify its row count.
 
-    Files that cannot be loaded are listed with the reason in the table ``rejected``. The rows of
-    ``other_lines`` are added by column name. Nothing is de-duplicated.
+    Every file of the folder is loaded, or listed with the reason in the table ``rejected``. The
+    rows of ``other_lines`` are added by column name. Nothing is de-duplicated.
     """
     files = workbooks.workbook_files(spark, delivery)
     decoded, delivered = checkpoint_observed(
         workbooks.decode_workbooks(files, sheets),
         workbook_lines=F.count_if(F.col("status").isNull()),
+        loaded_files=F.count_if(F.col("status") == "ok"),
         rejected_files=F.count_if(F.col("status") != "ok"),
     )
-    lines = union_sources(workbooks.workbook_lines(decoded), *(load(spark, s) for s in other_lines))
+    others = [load(spark, source) for source in other_lines]
+    expected = delivered["workbook_lines"] + sum(lines.count() for lines in others)
     write_table(workbooks.rejected_workbooks(decoded), rejected)
-    write_table(lines, raw)
+    if has_data(spark, voids := f"{raw}/{_VOIDS}"):
+        write_table(read_table(spark, voids).limit(0), voids)
+    write_table(union_sources(workbooks.workbook_lines(decoded), *others), raw)
 
     stored = read_table(spark, raw)
-    check = reconcile_counts(lines, stored).first()
-    if not check.ok:
-        raise RowCountError(f"Read {check.source_rows} lines, but {raw} has {check.stored_rows}")
-    return report(raw, stored, raw_lines=check.stored_rows, **delivered)
+    if (count := stored.count()) != expected:
+        raise RowCountError(f"Read {expected} lines, but {raw} has {count}")
+    return report(raw, stored, raw_lines=count, **delivered)
 
 
 def clean_table(
@@ -76,19 +81,29 @@ def audit_cleaning(spark: SparkSession, raw: Source, quarantine: str) -> JobRepo
 
 
 def merge_revisions(spark: SparkSession, raw: str, revisions: Source) -> JobReport:
-    """Merge corrected, new and voided invoices into the stored raw table.
+    """Merge corrected, new and voided invoices into the raw table, which is any Parquet folder.
 
-    The revised invoices are written in one step, and the table is rewritten only once they are
-    many. It remembers each invoice's revision, also after a void, so revisions may come in any
-    order, in any batches, or twice.
+    Only the files that hold a revised invoice are written again. The table remembers each invoice's
+    revision, also after a void, so revisions may come in any order, in any batches, or twice.
     """
-    delivered = load(spark, revisions)
-    stored = read_table(spark, raw, with_deleted=True).withColumnRenamed(DELETED, "voided")
-    if "revision" not in stored.columns:
-        stored = stored.withColumn("revision", F.lit(None).cast("int"))
-    effects = checkpoint(revision_effects(stored, delivered))
-    changes = restated_lines(delivered, effects).withColumnRenamed("voided", DELETED)
-    upsert_table(changes, raw, ["invoice"], deleted=F.col(DELETED))
-    compact_if_costly(spark, raw)
-    counts = [F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS]
-    return report(raw, read_table(spark, raw), **effects.agg(*counts).first().asDict())
+    delivered, voids = load(spark, revisions), f"{raw}/{_VOIDS}"
+    newest = checkpoint(newest_revisions(delivered))
+    stored = _with_revision(read_keys(raw, newest.select("invoice")))
+    withdrawn = read_keys(voids, newest.select("invoice"), newest.schema)
+    effects, counts = checkpoint_observed(
+        revision_effects(newest, stored, withdrawn),
+        voids=F.count_if("voided"),
+        **{name: F.count_if(F.col("effect") == name) for name in EFFECTS},
+    )
+    if counts.pop("voids"):
+        append_table(effects.where("voided").drop("effect"), voids)
+    if any(counts.values()):
+        upsert_table(restated_lines(delivered, effects), raw, ["invoice"], removed=effects)
+    return report(raw, _with_revision(read_table(spark, raw)), **counts)
+
+
+def _with_revision(lines: DataFrame) -> DataFrame:
+    """The lines with ``revision`` as their last column, null if no line has been revised yet."""
+    revision = F.col("revision") if "revision" in lines.columns else F.lit(None).cast("int")
+    others = (f"`{name}`" for name in lines.columns if name != "revision")
+    return lines.select(*others, revision.alias("revision"))

@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-from itertools import accumulate, dropwhile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
-from tillworks.operators import baskets, cleaning, recommend, rules
-from tillworks.operators.columns import conform_schema, drop_nulls
-from tillworks.operators.itemsets import frequent_itemsets, itemsets_over_time
+from tillworks.operators import baskets, recommend, rules
+from tillworks.operators.itemsets import frequent_itemsets
 from tillworks.plans.job import JobReport, Source, load, report
-from tillworks.session import checkpoint
 from tillworks.sources.exports import with_rule_text, write_rules
-from tillworks.sources.schemas import QUARTERLY_ITEMSETS
-from tillworks.sources.tables import append_table, read_table, write_table
-from tillworks.sources.versions import History
-
-_QUARTER = "load_quarter"
+from tillworks.sources.tables import read_table, write_table
 
 
 def export_rules(
@@ -71,60 +62,3 @@ def store_recommendations(
     """Mine rules and replace the table of what is bought together with each product."""
     write_table(recommend.recommend(rules.basket_rules(load(spark, clean)), limit=limit), table)
     return report(table, read_table(spark, table))
-
-
-def update_itemsets(
-    spark: SparkSession,
-    raw: Source,
-    store: str,
-    min_support: float = MIN_SUPPORT,
-    min_baskets: int = 10,
-    quarters_per_pass: int = 12,
-) -> JobReport:
-    """Load raw lines quarter by quarter of their arrival, storing the frequent itemsets after each.
-
-    A quarter adds its parts of baskets to ``store/baskets``, where all parts of one invoice are one
-    basket. Finished quarters are skipped unless they have gained lines, so the job resumes where it
-    stopped. When it has to catch up, it mines ``quarters_per_pass`` states in the same passes.
-    Other thresholds apply only to the quarters still to come; use a new store to restate all.
-    """
-    lines = conform_schema(load(spark, raw), ["loaded_at"], table="The raw table")
-    lines = lines.withColumn(_QUARTER, F.trunc(F.col("loaded_at").cast("date"), "quarter"))
-    basket_table, itemset_table = f"{store}/baskets", f"{store}/itemsets"
-    labels, history = _batch_labels(lines), History.of(spark, itemset_table)
-    pending = list(dropwhile(lambda quarter: history.has(labels[quarter]), labels))
-
-    for start in range(0, len(pending), quarters_per_pass):
-        batches = pending[start : start + quarters_per_pass]
-        parts = _basket_parts(lines, batches[0], batches[-1])
-        for quarter in batches:
-            append_table(parts.where(F.col(_QUARTER) == quarter), basket_table, labels[quarter])
-        contents = baskets.unpack_baskets(read_table(spark, basket_table), [_QUARTER])
-        found = itemsets_over_time(contents, _QUARTER, batches, min_support, min_baskets)
-        kept = load(spark, itemset_table, QUARTERLY_ITEMSETS).where(F.col(_QUARTER) < batches[0])
-        itemsets = kept.unionByName(found.drop("total_baskets"))
-        for quarter in batches:
-            so_far = itemsets.where(F.col(_QUARTER) <= quarter)
-            write_table(so_far, itemset_table, label=labels[quarter])
-    stored = load(spark, itemset_table, QUARTERLY_ITEMSETS)
-    return report(itemset_table, stored, batches=len(pending))
-
-
-def _batch_labels(lines: DataFrame) -> dict[date, str]:
-    """The quarters in order, each with a label that changes if it or an earlier one gains lines."""
-    sizes = dict(sorted(drop_nulls(lines, _QUARTER).groupBy(_QUARTER).count().collect()))
-    so_far = zip(sizes, accumulate(sizes.values()))
-    return {quarter: f"{quarter}_{count}-lines" for quarter, count in so_far}
-
-
-def _basket_parts(lines: DataFrame, first_quarter: date, last_quarter: date) -> DataFrame:
-    """What these quarters add to each basket, in parts no larger than a partition of the input."""
-    # A plain range on the column lets the scan skip the files of other quarters.
-    kind = lines.schema["loaded_at"].dataType
-    start, end = F.lit(first_quarter).cast(kind), F.add_months(F.lit(last_quarter), 3).cast(kind)
-    arrived = lines.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-    sales = cleaning.clean(arrived).select(
-        _QUARTER, "invoice", "description", F.spark_partition_id().alias("part")
-    )
-    parts = baskets.build_baskets(sales, by=[_QUARTER, "part"])
-    return checkpoint(parts.select(_QUARTER, "invoice", "items"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.defaults import HIGH_SCORE, QUANTILES
 from tillworks.operators import lifecycle, quantiles, segmentation
 from tillworks.plans.job import JobReport, Source, load, report
-from tillworks.session import checkpoint
+from tillworks.session import checkpoint, checkpoint_observed
 from tillworks.sources import schemas
 from tillworks.sources.exports import write_csv
 from tillworks.sources.tables import read_table, upsert_table, write_table
@@ -23,8 +23,8 @@ def export_segments(
 ) -> JobReport:
     """Score and segment every customer, and replace the segment CSV export."""
     scored = segmentation.rfm_segments(load(spark, clean), quantile_count, threshold)
-    in_order = checkpoint(segmentation.order_segments(scored))
-    return report(write_csv(in_order, export), in_order, customers=in_order.count())
+    ordered, seen = checkpoint_observed(segmentation.order_segments(scored), customers=F.count("*"))
+    return report(write_csv(ordered, export), ordered, **seen)
 
 
 def upsert_segments(spark: SparkSession, clean: Source, segments: str) -> JobReport:
@@ -37,7 +37,8 @@ def upsert_segments(spark: SparkSession, clean: Source, segments: str) -> JobRep
     after = segmentation.rfm_segments(load(spark, clean))
     changes = checkpoint(segmentation.segment_changes(before, after))
     changed = changes.where(F.col("change") != "unchanged").select(*segmentation.SEGMENT_COLUMNS)
-    upsert_table(changed, segments, ["customer_id"], deleted=F.col("segment").isNull())
+    remaining = changed.where(F.col("segment").isNotNull())
+    upsert_table(remaining, segments, ["customer_id"], removed=changed)
     return report(segments, changes, **dict(changes.groupBy("change").count().collect()))
 
 

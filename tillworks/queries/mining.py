@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators import cooccurrence, itemsets, rules
-from tillworks.plans import loading, mining
+from tillworks.plans import loading, mining, quarterly
 from tillworks.queries import inputs
 from tillworks.session import scratch_folder
 
@@ -43,7 +43,7 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets as they stood after each quarter's lines had arrived."""
     store = scratch_folder(spark, "itemsets")
-    return mining.update_itemsets(spark, inputs.table(spark, data_dir), store).result
+    return quarterly.update_itemsets(spark, inputs.table(spark, data_dir), store).result
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

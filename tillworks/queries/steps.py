@@ -46,14 +46,14 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines are left after each step of cleaning."""
-    raw = inputs.table(spark, data_dir)
-    identified = cleaning.drop_anonymous(raw)
-    return counts.stage_counts(
-        raw_lines=raw,
-        identified_lines=identified,
-        uncancelled_lines=cleaning.drop_cancellations(identified),
-        clean_lines=cleaning.clean(raw),
-        dated_lines=cleaning.drop_undated(cleaning.clean(raw)),
+    is_clean = cleaning.is_sale()
+    return counts.funnel_counts(
+        cleaning.with_parsed_date(cleaning.conform_lines(inputs.table(spark, data_dir))),
+        raw_lines=F.lit(True),
+        identified_lines=cleaning.has_customer(),
+        uncancelled_lines=cleaning.has_customer() & ~cleaning.is_cancellation(),
+        clean_lines=is_clean,
+        dated_lines=is_clean & F.col("invoice_date").isNotNull(),
     )
 
 
@@ -70,8 +70,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines under normalised column names, whatever their file calls them."""
-    return columns.normalize_columns(tables.read_table(spark, inputs.path(data_dir)))
+    """Every way the workbooks spell a header, and the column name that it is normalised to."""
+    return workbooks.header_spellings(inputs.decoded_workbooks(spark, data_dir))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:

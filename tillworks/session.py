@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -56,6 +59,17 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`set_if_unset` for the length of a block."""
+    lent = set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(_PARTITIONS_SETTING))
@@ -83,6 +97,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A :func:`scratch_folder` that its maker can remove. No other path can be removed this way."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._path = spark, scratch_folder(spark, purpose)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        system, location = files.locate(self._spark, self._path)
+        system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, cutting its lineage."""
     shared_folder(df.sparkSession)

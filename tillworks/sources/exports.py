@@ -12,9 +12,9 @@ from tillworks.functions.numbers import normalize_id, to_number
 from tillworks.operators.columns import conform_schema
 from tillworks.operators.rules import FIGURES
 from tillworks.session import widen
-from tillworks.sources import schemas
+from tillworks.sources import csv_records, schemas
+from tillworks.sources.commits import committing, has_data
 from tillworks.sources.tables import empty_table
-from tillworks.sources.versions import FULL, History
 
 logger = logging.getLogger(__name__)
 
@@ -28,27 +28,31 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Replace an export, and return the folder that holds its part files.
+    """Replace the export in a folder, and return that folder.
 
     Every part has a header. Read in name order, the parts keep the row order of ``df``.
     """
-    version = History.of(df.sparkSession, path).next_version(FULL)
-    version.save(df.write.format("csv").options(**_DIALECT))
-    return version.folder
+    with committing(df.sparkSession, path) as folder:
+        df.write.options(**_DIALECT).csv(folder)
+    return path
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The named columns of an export, or of any plain CSV file or folder, as text.
+def read_csv(
+    spark: SparkSession, path: str, columns: list[str], line_breaks: bool = True
+) -> DataFrame:
+    """The named columns of a CSV file or folder, as text. A large file is split over tasks.
 
-    A missing column is a ``KeyError``. A missing file gives a warning and no rows.
+    That is cheaper for a file that is known to have no ``line_breaks`` inside its values. A missing
+    column is a ``KeyError``. A missing file gives a warning and no rows.
     """
-    history = History.of(spark, path)
-    if not (history.is_plain or history.live):
+    if not has_data(spark, path):
         logger.warning("No CSV file at %s; continuing without its rows", path)
         return empty_table(spark, ", ".join(f"{name} string" for name in columns))
-    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
-    text = reader.csv(path if history.is_plain else history.live[-1].folder)
-    return conform_schema(text, columns, table=f"The CSV file {path}").select(*columns)
+    text = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema="false").csv(path)
+    conform_schema(text, columns, table=f"The CSV file {path}")
+    if line_breaks and csv_records.has_large_file(spark, path):
+        text = csv_records.read_split(spark, path, text.columns, _DIALECT)
+    return text.select(*columns)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
@@ -59,13 +63,12 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
         for field in fields
         if field.dataType.typeName() != "string"
     }
-    text = read_csv(spark, path, fields.names)
+    text = read_csv(spark, path, fields.names, line_breaks=False)
     return text.withColumns({"customer_id": normalize_id("customer_id"), **numbers})
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read a rule export by column name; see :func:`parse_rules`."""
-    # Names may hold line breaks, so a file cannot be split; its rows are spread once read.
     return parse_rules(widen(read_csv(spark, path, schemas.column_names(schemas.RULE_TEXT))))
 
 
@@ -83,6 +86,12 @@ def parse_rules(text: DataFrame) -> DataFrame:
     )
 
 
+def with_lists_as_text(df: DataFrame) -> DataFrame:
+    """The same table with each list joined by ``", "``, since CSV has no lists."""
+    lists = [name for name, kind in df.dtypes if kind.startswith("array")]
+    return df.withColumns({name: F.array_join(df[name].cast("array<string>"), ", ") for name in lists})
+
+
 def with_rule_text(rules: DataFrame) -> DataFrame:
     """Mined rules with each side both as a list and as the text that is exported."""
     return rules.select(

@@ -2,40 +2,96 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+from functools import cache
+from typing import NamedTuple
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Entry(NamedTuple):
+    """Something in a folder. A subfolder has no size."""
+
+    name: str
+    size: int | None
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
+    make_path, configuration = _hadoop(spark.sparkContext)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder."""
-    system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def is_hidden(name: str) -> bool:
+    """Whether readers of a folder pass over a file or subfolder with this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """What is directly inside a folder, or else the file at the path."""
+    system, location = locate(spark, path)
+    for status in system.listStatus(location):
+        yield Entry(status.getPath().getName(), None if status.isDirectory() else status.getLen())
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if need be, and return its full URI."""
-    system, location = _locate(spark, path)
+def visible_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files at any depth that a reader of the folder sees, relative to it."""
+    found = []
+    for name, size in entries(spark, folder) if exists(spark, folder) else []:
+        if not is_hidden(name):
+            below = visible_files(spark, f"{folder}/{name}") if size is None else None
+            found += [name] if below is None else [f"{name}/{file}" for file in below]
+    return found
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelt out, percent-encoded."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = locate(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless there is one."""
-    system, location = _locate(spark, path)
-    system.createNewFile(location)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within one file system, creating the folder that it goes to."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. One that is already there is an error."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())

@@ -1,122 +1,98 @@
-"""Stored Parquet tables that can be replaced, appended to and updated by key.
+"""Ordinary Parquet folders that can be replaced, appended to and updated by key.
 
-Appends and upserts write only the rows that change, and readers combine them with the last full
-version. See :mod:`tillworks.sources.versions` for the folder layout and for labels.
+Any Parquet reader gets exactly the current rows from a table's path. A write that carries a label
+does nothing once a write with that label has happened, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import Dimension, lookup
-from tillworks.sources.versions import APPEND, FULL, UPSERT, History, Version
+from tillworks.operators.joins import Dimension
+from tillworks.session import checkpoint
+from tillworks.sources import files
+from tillworks.sources.commits import committing, has_data, is_committed
 
-DELETED = "_deleted"
-UPSERTS_BEFORE_COMPACTION = 16
+# An update rewrites the files that hold its keys, so their size is the price of one key.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), label: str = ""
 ) -> None:
     """Replace the table. Readers see the old rows until the new ones are complete."""
-    history = History.of(df.sparkSession, path)
-    if history.has(label):
-        return
-    writer = df.write.format("parquet")
-    # Without rows there would be no partitions, and so no file to keep the columns.
-    if partition_by and not df.isEmpty():
-        writer = writer.partitionBy(*partition_by)
-    history.next_version(FULL, label).save(writer)
+    if not is_committed(df.sparkSession, path, label):
+        # Without rows there would be no partitions, and so no file to keep the columns.
+        _save(df, path, None, () if partition_by and df.isEmpty() else partition_by, label)
 
 
 def append_table(df: DataFrame, path: str, label: str = "") -> None:
-    """Add rows to the table, creating it if need be."""
-    history = History.of(df.sparkSession, path)
-    if not history.has(label):
-        _save_changes(df, history.next_version(APPEND, label))
+    """Add rows to an unpartitioned table, creating it if need be."""
+    if not is_committed(df.sparkSession, path, label):
+        _save(df, path, [], (), label)
 
 
 def upsert_table(
-    df: DataFrame, path: str, key: Sequence[str], deleted: Column | None = None, label: str = ""
+    df: DataFrame, path: str, key: Sequence[str], removed: DataFrame | None = None, label: str = ""
 ) -> None:
     """Let the rows of ``df`` replace all stored rows with the same key; null equals null.
 
-    Rows for which ``deleted`` is true remove their key. They stay in the table as hidden markers.
+    The keys of ``removed`` lose their rows too. Only the files that hold one of these keys are
+    written again, and a partitioned table stays so.
     """
     spark = df.sparkSession
-    history = History.of(spark, path)
-    if history.has(label):
+    if is_committed(spark, path, label):
+        return
+    if not has_data(spark, path):
+        write_table(df, path, label=label)
         return
-    if sum(version.kind == UPSERT for version in history.live) >= UPSERTS_BEFORE_COMPACTION:
-        compact_table(spark, path)
-        history = History.of(spark, path)
-    marks = {"_key": F.struct(*key), DELETED: F.lit(False) if deleted is None else deleted}
-    _save_changes(df.withColumns(marks), history.next_version(UPSERT, label))
+    rows, stored = checkpoint(df), read_table(spark, path)
+    keys = _key_set(rows.select(*key).union(removed.select(*key)) if removed else rows.select(*key))
+    holders = _matching(stored.select(*key, "_metadata.file_path"), keys, "left_semi")
+    touched = [uri for (uri,) in holders.select("file_path").distinct().collect()]
+    if touched:
+        old = spark.read.schema(stored.schema).option("basePath", path).parquet(*map(unquote, touched))
+        rows = _matching(old, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+    root, all_files = _path_of(files.full_uri(spark, path)), stored.inputFiles()
+    folders = _path_of(all_files[0]).relative_to(root).parent.parts
+    is_emptied = folders and len(touched) == len(all_files) and rows.isEmpty()
+    partition_by = [] if is_emptied else [folder.partition("=")[0] for folder in folders]
+    replaced = [str(_path_of(uri).relative_to(root)) for uri in touched]
+    _save(rows.sortWithinPartitions(*partition_by, *key), path, replaced, partition_by, label)
 
 
 def compact_table(spark: SparkSession, path: str) -> None:
-    """Fold all appends and upserts into a new full version with the same rows."""
-    write_table(read_table(spark, path, with_deleted=True), path)
-
-
-def compact_if_costly(spark: SparkSession, path: str) -> None:
-    """Compact a table with too many upserted keys to broadcast, or each reader would shuffle it."""
-    upserted = _upserted_keys(spark, History.of(spark, path).live)
-    if upserted and not upserted.is_small:
-        compact_table(spark, path)
-
-
-def superseded_folders(spark: SparkSession, path: str) -> DataFrame:
-    """List the folders of an output that new readers no longer need, for a retention job."""
-    folders = [(version.folder,) for version in History.of(spark, path).superseded]
-    return literal_table(spark, folders, "folder string")
+    """Write the same rows again in fewer files, after a stream has appended many small ones."""
+    write_table(read_table(spark, path), path)
 
 
 def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    missing_ok: bool = False,
-    before: str = "",
-    with_deleted: bool = False,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, missing_ok: bool = False
 ) -> DataFrame:
-    """Read a stored table, or any plain Parquet file or folder.
+    """Read a Parquet file or folder. A column that only newer files have is null in the others.
 
     A missing table is a ``FileNotFoundError``, or with ``missing_ok`` an empty table of ``schema``.
-    ``before`` gives the table as it was before the write with that label. ``with_deleted`` also
-    returns the markers of deleted keys, and the column ``_deleted`` that tells them apart.
     """
-    history = History.of(spark, path).before(before)
-    if history.is_plain:
-        rows = spark.read.parquet(path)
-    elif history.live:
-        rows = _combine(spark, *history.live)
-    elif missing_ok and schema:
-        rows = empty_table(spark, schema)
-    else:
-        raise FileNotFoundError(f"No table at {path}")
-    if DELETED not in rows.columns:
-        return rows.withColumn(DELETED, F.lit(False)) if with_deleted else rows
-    is_deleted = F.col(DELETED).eqNullSafe(True)
-    if with_deleted:
-        return rows.withColumn(DELETED, is_deleted)
-    return rows.where(~is_deleted).drop(DELETED)
-
-
-def read_keys(path: str, keys: DataFrame, schema: StructType, before: str = "") -> DataFrame:
-    """The stored rows that agree with a row of ``keys``; none, of ``schema``, without a table."""
-    spark = keys.sparkSession
-    if not History.of(spark, path).before(before).live:
+    if has_data(spark, path):
+        return spark.read.parquet(path, mergeSchema=True)
+    if missing_ok and schema:
         return empty_table(spark, schema)
-    key = F.struct(*keys.columns).alias("_key")
-    stored = read_table(spark, path, before=before).select("*", key)
-    return lookup(stored, keys.distinct().select(key), "_key", "left_semi").drop("_key")
+    raise FileNotFoundError(f"No table at {path}")
+
+
+def read_keys(path: str, keys: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """The stored rows that agree with a row of ``keys``; none, of ``schema``, without a table."""
+    stored = read_table(keys.sparkSession, path, schema, missing_ok=True)
+    return _matching(stored, _key_set(keys), "left_semi") if stored.inputFiles() else stored
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -134,30 +110,34 @@ def literal_table(
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
-def _save_changes(df: DataFrame, version: Version) -> None:
-    numbered = df.withColumn("_version", F.lit(version.number))
-    rows = df.drop("_key") if version.kind == FULL else numbered
-    version.save(rows.write.format("parquet"))
-
-
-def _combine(spark: SparkSession, base: Version, *changes: Version) -> DataFrame:
-    rows = spark.read.parquet(base.folder)
-    if not changes:
-        return rows
-    changed = spark.read.parquet(*(version.folder for version in changes), mergeSchema=True)
-    rows = rows.withColumn("_version", F.lit(base.number))
-    rows = rows.unionByName(changed.drop("_key"), allowMissingColumns=True)
-    if upserted := _upserted_keys(spark, changes):
-        keyed = rows.withColumn("_key", F.struct(*changed.schema["_key"].dataType.names))
-        is_current = F.col("_version") >= F.coalesce("_newest", "_version")
-        rows = upserted.join_onto(keyed, "_key", "left").where(is_current)
-    return rows.drop("_key", "_version", "_newest")
-
-
-def _upserted_keys(spark: SparkSession, versions: Sequence[Version]) -> Dimension | None:
-    """Each key that these versions replace, and the number of the last to do so."""
-    folders = [version.folder for version in versions if version.kind == UPSERT]
-    if not folders:
-        return None
-    keys = spark.read.parquet(*folders).groupBy("_key")
-    return Dimension.of(keys.agg(F.max("_version").alias("_newest")))
+def _save(
+    df: DataFrame, path: str, replaced: list[str] | None, partition_by: Sequence[str], label: str
+) -> None:
+    # What was noted about how a column is computed does not hold for its stored values.
+    for field in df.schema:
+        df = df.withMetadata(field.name, {}) if field.metadata else df
+    writer = df.write.partitionBy(*partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
+    with committing(df.sparkSession, path, replaced, label) as folder:
+        writer.parquet(folder)
+
+
+def _key_set(keys: DataFrame) -> Dimension:
+    """The distinct keys as ``_key``, with the range of their first column as text."""
+    first = F.col("_key")[keys.columns[0]]
+    bounds = {"lowest": F.min(first).cast("string"), "highest": F.max(first).cast("string")}
+    return Dimension.of(keys.distinct().select(F.struct("*").alias("_key")), **bounds)
+
+
+def _matching(stored: DataFrame, keys: Dimension, how: str) -> DataFrame:
+    """A semi or anti join on the keys. The semi join's scan skips what lies outside their range."""
+    fields = keys.rows.schema["_key"].dataType
+    if how == "left_semi":
+        first = F.col(fields[0].name)
+        bounds = (F.lit(keys.figures[end]).cast(fields[0].dataType) for end in ("lowest", "highest"))
+        stored = stored.where(first.isNull() | first.between(*bounds))
+    keyed = stored.withColumn("_key", F.struct(*fields.names))
+    return keys.join_onto(keyed, "_key", how, stored=True).drop("_key")
+
+
+def _path_of(uri: str) -> PurePosixPath:
+    return PurePosixPath(unquote(urlsplit(uri).path))

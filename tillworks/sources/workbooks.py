@@ -22,8 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillworks.functions.numbers import to_number
 from tillworks.operators import columns
+from tillworks.session import shuffle_partitions
 from tillworks.sources import files, xlsx
 from tillworks.sources.schemas import LINE_COLUMNS
+from tillworks.sources.tables import literal_table
 
 # The sheets that hold invoice lines, one per trading year.
 YEARLY_SHEETS = ("Year 2009-2010", "Year 2010-2011")
@@ -38,9 +40,11 @@ _DECODED = pa.schema(
         "reason": pa.string(),
         "data_rows": pa.int64(),
         "headers": pa.list_(pa.list_(pa.string())),
+        "written_headers": pa.list_(pa.list_(pa.string())),
         "sheet": pa.string(),
         "sheet_row": pa.int32(),
-        "cells": pa.map_(pa.string(), pa.string()),
+        **dict.fromkeys(LINE_COLUMNS, pa.string()),
+        "extras": pa.map_(pa.string(), pa.string()),
     }
 )
 _ROWS_PER_BATCH = 10_000
@@ -48,6 +52,8 @@ _ROWS_PER_BATCH = 10_000
 # Names that Spark would hide, or a file system misread, are stored percent-encoded behind a prefix.
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 _ENCODED_PREFIX = "encoded~"
+# Hadoop's names for file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # Tasks carry the decoding code with them, so executors need no installation.
 for _module in (xlsx, columns, sys.modules[__name__]):
@@ -66,7 +72,40 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``content`` of one workbook, or of every file in a delivery folder."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No workbook or delivery folder at {path}")
-    return named_files(spark.read.format("binaryFile").load(path))
+    seen = named_files(spark.read.format("binaryFile").load(path))
+    overlooked = overlooked_entries(spark, path)
+    return seen.union(read_entries(spark, path, overlooked)) if overlooked else seen
+
+
+def overlooked_entries(spark: SparkSession, path: str) -> list[files.Entry]:
+    """The delivered files that Spark's readers pass over: empty ones and those with hidden names."""
+    delivered = (entry for entry in files.entries(spark, path) if entry.size is not None)
+    return [entry for entry in delivered if not entry.size or files.is_hidden(entry.name)]
+
+
+def read_entries(spark: SparkSession, path: str, entries: Sequence[files.Entry]) -> DataFrame:
+    """``file_name`` and ``content`` of listed files, which the executors open by themselves."""
+    uri = files.full_uri(spark, path)
+    folder = arrow_uri(uri if files.is_folder(spark, path) else uri.rpartition("/")[0])
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (row for batch in batches for row in batch.to_pylist()):
+            content = b""
+            if entry["size"]:
+                system, root = FileSystem.from_uri(folder)
+                with system.open_input_stream(f"{root}/{entry['name']}", compression=None) as file:
+                    content = file.read()
+            yield pa.record_batch({"file_name": [entry["name"]], "content": [content]})
+
+    listed = literal_table(spark, entries, "name string, size long")
+    spread = listed.repartition(min(len(entries), shuffle_partitions(spark)))
+    return spread.mapInArrow(read_files, "file_name string, content binary")
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place, under the scheme by which Arrow knows its file system."""
+    scheme, colon, rest = hadoop_uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
 
 
 def named_files(binary_files: DataFrame) -> DataFrame:
@@ -79,7 +118,8 @@ def named_files(binary_files: DataFrame) -> DataFrame:
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write a table of ``file_name`` and ``content`` out as a delivery folder, on the executors."""
-    target = files.make_folder(archive.sparkSession, folder)
+    files.make_folder(archive.sparkSession, folder)
+    target = arrow_uri(files.full_uri(archive.sparkSession, folder))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(target)
@@ -112,18 +152,17 @@ def workbook_lines(decoded: DataFrame) -> DataFrame:
     Columns beyond the usual eight are kept in the map ``extras``, so a branch that adds one does
     not change the table's schema.
     """
-    cells = F.col("cells")
-    typed: dict[str, Column] = {name: cells[name] for name in LINE_COLUMNS}
-    units = to_number(cells["quantity"])
+    typed: dict[str, Column] = {name: F.col(name) for name in LINE_COLUMNS}
+    units = to_number("quantity")
     typed["quantity"] = F.when(units == F.rint(units), units.try_cast("bigint"))
-    typed["price"] = to_number(cells["price"])
-    typed["customer_id"] = to_number(cells["customer_id"])
+    typed["price"] = to_number("price")
+    typed["customer_id"] = to_number("customer_id")
     return decoded.where(F.col("status").isNull()).select(
         "file_name",
         "sheet",
         "sheet_row",
         *(value.alias(name) for name, value in typed.items()),
-        F.map_filter(cells, lambda name, _: ~name.isin(*LINE_COLUMNS)).alias("extras"),
+        "extras",
     )
 
 
@@ -145,6 +184,15 @@ def workbook_verdicts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def header_spellings(decoded: DataFrame) -> DataFrame:
+    """Each ``header`` as accepted files write it, its ``column_name``, and how many ``sheets`` do."""
+    pairs = F.arrays_zip(
+        F.flatten("written_headers").alias("header"), F.flatten("headers").alias("column_name")
+    )
+    spelt = decoded.where(F.col("status") == "ok").select(F.inline(pairs))
+    return spelt.groupBy("header", "column_name").agg(F.count("*").alias("sheets"))
+
+
 def rejected_workbooks(decoded: DataFrame) -> DataFrame:
     """The files that gave no lines, and why."""
     return decoded.where(F.col("status") != "ok").select("file_name", "status", "reason")
@@ -194,20 +242,22 @@ def _lines_and_verdict(book: xlsx.Workbook, sheets: Sequence[str]) -> Iterator[d
     if absent := [sheet for sheet in sheets if sheet not in book.sheets]:
         raise RejectedWorkbook("missing_sheet", f"there is no sheet {absent[0]!r}")
     headers: dict[str, dict[int, str]] = {sheet: {} for sheet in sheets}
-    lines = 0
+    written, lines = [], 0
     for sheet, names in headers.items():
         for number, row in book.rows(sheet):
             if number == 1:
                 names.update(_header_names(row))
+                written.append([xlsx.cell_text(row[at]) for at in names])
                 continue
-            cells = [(name, text(name, row[at])) for at, name in names.items() if at in row]
+            cells = {name: text(name, row[at]) for at, name in names.items() if at in row}
+            usual = {name: cells.pop(name, None) for name in LINE_COLUMNS}
             lines += 1
-            yield {"sheet": sheet, "sheet_row": number, "cells": cells}
+            yield {"sheet": sheet, "sheet_row": number, **usual, "extras": list(cells.items())}
     for sheet, names in headers.items():
         if twice := columns.repeated_names(names.values()):
             raise RejectedWorkbook("repeated_header", f"{sheet!r} names {twice} twice")
     listed = [list(names.values()) for names in headers.values()]
-    yield {"status": "ok", "data_rows": lines, "headers": listed}
+    yield {"status": "ok", "data_rows": lines, "headers": listed, "written_headers": written}
 
 
 def _header_names(row: dict[int, xlsx.Cell]) -> dict[int, str]:

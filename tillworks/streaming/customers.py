@@ -31,7 +31,7 @@ def track_measures(
     )
 
     def upsert_customers(updates: DataFrame, label: str) -> None:
-        upsert_table(tally.changed_rows(updates, table, label), table, tally.key, label=label)
+        upsert_table(tally.changed_rows(updates, table), table, tally.key, label=label)
 
     updates = tally.updates(dated_sales(sale_stream(spark, arrivals, pace)))
     return start(updates, table, upsert_customers, pace, "update")
@@ -57,7 +57,7 @@ def track_spells(
 
     def update_spells(lines: DataFrame, label: str) -> None:
         fresh = checkpoint(lifecycle.purchase_activity(lines, silence_days))
-        earlier = read_keys(activity_table, fresh.select("customer_id"), fresh.schema, before=label)
+        earlier = read_keys(activity_table, fresh.select("customer_id"), fresh.schema)
         spells = lifecycle.activity_spells(fresh.unionByName(earlier), silence_days)
         upsert_table(spells, f"{store}/spells", ["customer_id"], label=label)
         append_table(fresh, activity_table, label)

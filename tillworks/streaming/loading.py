@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.dates import days
 from tillworks.session import checkpoint
-from tillworks.sources import workbooks
+from tillworks.sources import files, workbooks
+from tillworks.sources.commits import is_committed
 from tillworks.sources.tables import append_table
 from tillworks.streaming.runner import Pace, file_stream, sale_stream, start
 
@@ -25,15 +27,28 @@ def watch_deliveries(
 ) -> StreamingQuery:
     """Append the lines of each new workbook to the raw table, or list the file as rejected.
 
-    A file is known by its name, so the same content under a new name is loaded again.
+    A file is known by its name, so the same content under a new name is loaded again. Files that
+    Spark's own source passes over are taken one by one, at the start and with every batch.
     """
 
-    def load_files(delivered: DataFrame, label: str) -> None:
+    def load(delivered: DataFrame, label: str) -> None:
         decoded = checkpoint(workbooks.decode_workbooks(delivered, sheets))
         append_table(workbooks.rejected_workbooks(decoded), rejected, label)
         append_table(workbooks.workbook_lines(decoded), raw, label)
 
+    def load_overlooked() -> None:
+        for entry in workbooks.overlooked_entries(spark, delivery):
+            identity = f"{files.full_uri(spark, raw)}\n{entry.name}"
+            label = f"file-{hashlib.sha256(identity.encode()).hexdigest()}"
+            if not is_committed(spark, raw, label):
+                load(workbooks.read_entries(spark, delivery, [entry]), label)
+
+    def load_files(delivered: DataFrame, label: str) -> None:
+        load(delivered, label)
+        load_overlooked()
+
     arriving = file_stream(spark, delivery, workbooks.FILE_SCHEMA, pace, "binaryFile")
+    load_overlooked()
     return start(workbooks.named_files(arriving), raw, load_files, pace)
 
 

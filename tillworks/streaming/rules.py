@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.defaults import MIN_CONFIDENCE
 from tillworks.functions.dates import month_of
 from tillworks.functions.itemsets import holds_all, sorted_set
+from tillworks.functions.numbers import normalize_id
 from tillworks.functions.ratios import ratio_above
 from tillworks.operators.baskets import blank_other_items, join_contained
 from tillworks.operators.cleaning import drop_undated
@@ -26,12 +27,14 @@ def offer_on_carts(
 ) -> StreamingQuery:
     """Append each arriving cart's best add-on and its customer's segment to the offer table.
 
-    ``rules`` and ``segments`` are stored tables. Each batch uses their latest version.
+    ``rules`` and ``segments`` are stored tables. Each batch uses them as they are then, and reads
+    the segments of its own customers only.
     """
 
     def append_offers(batch: DataFrame, label: str) -> None:
-        models = (read_table(batch.sparkSession, path) for path in (rules, segments))
-        append_table(cart_offers(batch, *models), offers, label)
+        owners = read_keys(segments, batch.select(normalize_id("customer_id").alias("customer_id")))
+        current_rules = read_table(batch.sparkSession, rules)
+        append_table(cart_offers(batch, current_rules, owners), offers, label)
 
     return start(file_stream(spark, carts, schemas.CARTS, pace), offers, append_offers, pace)
 
@@ -57,11 +60,11 @@ def monitor_rules(
         watched = read_table(session, deployed)
         arrived = checkpoint(_basket_parts(lines, watched))
         touched = arrived.select("invoice")
-        old = checkpoint(read_keys(basket_table, touched, arrived.schema, before=label))
+        old = checkpoint(read_keys(basket_table, touched, arrived.schema))
         new = checkpoint(_merged(arrived.unionByName(old)))
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         corrections = _firings(signed, watched)
-        so_far = read_table(session, results, corrections.schema, missing_ok=True, before=label)
+        so_far = read_table(session, results, corrections.schema, missing_ok=True)
         counts = (
             corrections.unionByName(so_far.select(*corrections.columns))
             .groupBy("sale_month", *SIDES)

@@ -1,15 +1,16 @@
 """What all streams share: a file source, a checkpoint, and batches that are safe to replay.
 
 Lines can arrive months late and must still count, so no stream uses a watermark. Every write of a
-batch carries the batch's label and every read asks for the table before that label. A batch that
-is replayed after a stop, wherever the stop fell, therefore finishes exactly what is missing.
+batch carries a label made of the stream's id and the batch's number, and a table is written only
+after all others that are computed from it. A batch that is replayed after a stop, wherever the stop
+fell, therefore finishes exactly what is missing.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.cleaning import clean
-from tillworks.session import machine_settings, set_if_unset
+from tillworks.session import lent_settings, machine_settings
 from tillworks.sources import files, schemas
 
 logger = logging.getLogger(__name__)
@@ -74,7 +75,7 @@ def start(
     """Call ``apply_batch(rows, label)`` for each batch. Progress is kept inside ``target``."""
 
     def apply(rows: DataFrame, number: int) -> None:
-        apply_batch(rows, f"batch-{number}")
+        apply_batch(rows, f"{stream_id(rows.sparkSession, target)}-batch-{number}")
         logger.info("Applied batch %d to %s", number, target)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -84,16 +85,12 @@ def start(
         .foreachBatch(apply)
         .trigger(**trigger)
     )
-    with _STARTING, _state_settings(stream.sparkSession):
+    # A starting stream copies the session's settings.
+    spark = stream.sparkSession
+    with _STARTING, lent_settings(spark, _STATE_SETTINGS | machine_settings(spark)):
         return writer.start()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the settings for state that it lacks, for a starting stream to copy."""
-    lent = set_if_unset(spark, _STATE_SETTINGS | machine_settings(spark))
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+def stream_id(spark: SparkSession, target: str) -> str:
+    """The id of the stream that keeps its progress in ``target``. It lasts as long as that does."""
+    return json.loads(files.read_text(spark, f"{target}/_checkpoint/metadata"))["id"]

@@ -30,7 +30,7 @@ def track_daily_kpis(
     )
 
     def upsert_days(updates: DataFrame, label: str) -> None:
-        days = tally.changed_rows(updates, table, label)
+        days = tally.changed_rows(updates, table)
         days = days.withColumn("avg_order_value", safe_ratio("total_revenue", "orders"))
         upsert_table(days, table, tally.key, label=label)
 
@@ -50,7 +50,7 @@ def track_top_products(
 
     def publish(sold: DataFrame, label: str) -> None:
         risers = checkpoint(best_sellers(sold, ["country"], limit))
-        leaders = read_table(sold.sparkSession, table, risers.schema, missing_ok=True, before=label)
+        leaders = read_table(sold.sparkSession, table, risers.schema, missing_ok=True)
         contenders = (
             risers.unionByName(leaders)
             .groupBy("country", "stockcode")

@@ -39,7 +39,7 @@ class Tally:
             )
         )
 
-    def changed_rows(self, updates: DataFrame, table: str, label: str) -> DataFrame:
+    def changed_rows(self, updates: DataFrame, table: str) -> DataFrame:
         """The new rows of ``table`` for the keys that one batch of :meth:`updates` touched."""
 
         def figures(is_total: Column, count) -> list[Column]:
@@ -50,6 +50,6 @@ class Tally:
             return F.count(F.when(F.col("_is_new"), F.col(self.distinct[name])))
 
         gains = checkpoint(updates.groupBy(*self.key).agg(*figures(F.col("_is_total"), new_values)))
-        stored = read_keys(table, gains.select(*self.key), gains.schema, before=label)
+        stored = read_keys(table, gains.select(*self.key), gains.schema)
         both = gains.unionByName(stored.select(*self.key, *self.distinct), allowMissingColumns=True)
         return both.groupBy(*self.key).agg(*figures(F.lit(True), F.sum))
