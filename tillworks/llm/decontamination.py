@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import ascii_lower, evaluated_once, keyed, without
-from tillworks.llm.staging import broadcast_if_small, store
+from tillworks.llm.staging import broadcast_if_small, store, stores_result
 from tillworks.operators.joins import lookup
 
 WINDOW_WORDS = 10
@@ -32,6 +32,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     return keyed(docs).select("row_key", F.posexplode(_terms("text")).alias("position", "term"))
 
 
+@stores_result
 def find_matches(
     index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
@@ -65,6 +66,7 @@ def find_matches(
     return with_items.select("row_key", "start", "size", "item_ids", "exact")
 
 
+@stores_result
 def contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
@@ -74,7 +76,7 @@ def contamination(
     text. A repeated item counts once, and an item with a null id hits words but is not listed.
     """
     index = store(build_index(docs))
-    matches = store(find_matches(index, benchmark, window, slop))
+    matches = find_matches(index, benchmark, window, slop)
     lengths = index.groupBy("row_key").agg((F.max("position") + 1).alias("n_words"))
     covered = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("position")
     hits = (
@@ -107,7 +109,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows without any match, with all their columns."""
-    return without(docs, find_matches(store(build_index(docs)), benchmark, window, slop))
+
+    @stores_result
+    def matches() -> DataFrame:
+        return find_matches(store(build_index(docs)), benchmark, window, slop)
+
+    return without(docs, matches())
 
 
 def _terms(text: str) -> Column:

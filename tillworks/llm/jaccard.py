@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import id_order, keyed, without
 from tillworks.llm.shingles import Similarity, summarise_sets, whole_sets
-from tillworks.llm.staging import broadcast_if_small, skew_join, store
+from tillworks.llm.staging import broadcast_if_small, skew_join, store, stores_result
 from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import salted_join
 
@@ -31,6 +31,7 @@ from tillworks.operators.joins import salted_join
 _RARE = 8
 
 
+@stores_result
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), random_orders: int = 2
 ) -> DataFrame:

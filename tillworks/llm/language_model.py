@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import bloom, ngrams
 from tillworks.llm.batches import list_array, lists_of, offsets_of, slices
 from tillworks.llm.corpus import keyed
-from tillworks.llm.staging import skew_join, store
+from tillworks.llm.staging import skew_join, store, stores_result
 
 FILTER_BROADCAST_BYTES = 256 * 2**20
 
@@ -104,6 +104,7 @@ def train(docs: DataFrame, order: int = 2) -> LanguageModel:
     return LanguageModel(order, shards, bits, filter_bytes, vocabulary, n_tokens, n_words)
 
 
+@stores_result
 def score_documents(
     docs: DataFrame,
     model: LanguageModel,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.staging import store
+from tillworks.llm.staging import store, stores_result
 from tillworks.operators.joins import Dimension, salted_join
 from tillworks.operators.ordering import ranked, top_per_group
 
@@ -51,7 +51,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .agg(F.max(F.struct(score, "parent_id", role, text)).alias("message"))
         .select("node", "node.conv_id", "message.*")
     )
-    steps = store(_paths(nodes))
+    steps = _paths(nodes)
     count = steps.count()
 
     paths = (
@@ -73,6 +73,7 @@ def _node(id_column: str) -> Column:
     return F.struct("conv_id", F.col(id_column).alias("id"))
 
 
+@stores_result
 def _paths(nodes: DataFrame) -> DataFrame:
     """For each ``leaf`` that has a root, each ``node`` of its path and its ``height`` above it."""
     replies = nodes.where(F.col("parent_id").isNotNull())

@@ -2,25 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import broadcast_limit, salted_join
-from tillworks.session import checkpoint_as_table, set_if_unset
+from tillworks.session import ScratchFolder, lent_settings
+
+Arguments = ParamSpec("Arguments")
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, the shuffles that led to it only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Ten thousand documents, Spark's usual batch, would take far more memory than the work on them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _FIELD_BYTES = 8
+_working_folders: ContextVar[list[ScratchFolder]] = ContextVar("working_folders")
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet and read it back. Spark frees the shuffles that led to it."""
-    spark = df.sparkSession
-    changed = set_if_unset(spark, _RELEASE_SHUFFLES)
-    try:
-        return checkpoint_as_table(df)
-    finally:
-        for name in changed:
-            spark.conf.unset(name)
+    """Write ``df`` as Parquet to a new folder, and read it back."""
+    folder = ScratchFolder(df.sparkSession, "stage")
+    _working_folders.get([]).append(folder)
+    with lent_settings(df.sparkSession, _WHILE_STORING):
+        df.write.parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def stores_result(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Store what an operator returns, and then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        folders: list[ScratchFolder] = []
+        outer = _working_folders.set(folders)
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _working_folders.reset(outer)
+        result = store(result)
+        for folder in folders:
+            folder.remove()
+        return result
+
+    return run
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

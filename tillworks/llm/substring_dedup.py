@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import cut_bytes, offsets_of, ranges, raw_bytes, slices
 from tillworks.llm.corpus import id_order, keyed
 from tillworks.llm.segments import RUN_SHIFT, Segments, Windows
-from tillworks.llm.staging import broadcast_if_small, skew_join, store
+from tillworks.llm.staging import broadcast_if_small, skew_join, store, stores_result
 
 _SEGMENTS_PER_BATCH = 20_000
 
@@ -52,9 +52,7 @@ def remove_repeats(
     unsettled = texts.join(originals.join(lone, "row_key", "left"), "row_key").where(
         F.zeroifnull("settled") < F.col("n_windows")
     )
-    segments = store(_earliest(_shared_segments(unsettled, windows)))
-    firsts = _first_runs(segments, windows, segments_per_sort)
-    found = store(firsts.groupBy("row_key").agg(F.collect_list("run").alias("found")))
+    found = _runs_of_shared_anchors(unsettled, windows, segments_per_sort)
 
     joined = texts.join(lone, "row_key", "left").join(found, "row_key", "left")
     runs = F.flatten(F.array_compact(F.array("runs", "found")))
@@ -113,6 +111,14 @@ def _runs_of_lone_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
+@stores_result
+def _runs_of_shared_anchors(texts: DataFrame, windows: Windows, segments_per_sort: int) -> DataFrame:
+    """Per text, the runs of first windows ``found`` under anchors that occur more than once."""
+    segments = store(_earliest(_shared_segments(texts, windows)))
+    firsts = _first_runs(segments, windows, segments_per_sort)
+    return firsts.groupBy("row_key").agg(F.collect_list("run").alias("found"))
+
+
 def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
     """The segments that are not among their text's ``runs``, with their bytes."""
 

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import slices
 from tillworks.llm.corpus import keyed
-from tillworks.llm.staging import broadcast_if_small, store
+from tillworks.llm.staging import broadcast_if_small, store, stores_result
 from tillworks.llm.tokenizing import ID_TYPE, Vocabulary
 from tillworks.sources import files
 
 _COUNTS = "digest binary, n_tokens long"
 
 
+@stores_result
 def count_tokens(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -49,9 +50,9 @@ def count_tokens(
     if not misses.isEmpty():
         distinct = contents.groupBy("digest").agg(F.first("text").alias("text"))
         unseen = distinct.join(broadcast_if_small(misses), "digest", "left_semi")
-        _encoded_counts(unseen, vocabulary).write.mode("append").parquet(folder)
+        store(_encoded_counts(unseen, vocabulary)).write.mode("append").parquet(folder)
 
-    counts = store(_stored_counts(docs.sparkSession, folder).distinct())
+    counts = _stored_counts(docs.sparkSession, folder).distinct()
     return wanted.join(counts, "digest").select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")
 
 
