@@ -44,9 +44,11 @@ def test_long_baskets_with_little_overlap_cost_far_less_than_their_square(spark,
         return count_pairs(parts, **options)
 
     monkeypatch.setattr(cooccurrence, "_pair_counts", counting)
-    place, invoice = F.col("id") % 2000, F.expr("string(id div 2000)").alias("invoice")
+    # Five baskets of 2,000 items share 20. Each item also sells alone, so none is too rare to count.
+    place = F.col("id") % 2000
     item = F.when(place < 20, place).otherwise(F.col("id")).alias("item")
-    matrix = cooccurrence.cooccurrence(spark.range(5 * 2000).select(invoice, item))
+    invoice = F.expr("explode(array(string(id div 2000), id || ' alone', id || ' again'))")
+    matrix = cooccurrence.cooccurrence(spark.range(5 * 2000).select(invoice.alias("invoice"), item))
     assert rows(matrix.pairs.groupBy("together").count()) == [(5, 190)]
     assert formed == [3 * 190]
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.session import checkpoint, checkpoint_observed, shuffle_partitions
@@ -103,8 +103,9 @@ def salted_join(
 
 def _hot_keys(keys: DataFrame) -> DataFrame:
     """The keys with more rows than one task should get, and over how many ``_ways`` to split."""
-    counts = keys.groupBy("_hot").count()
-    fair_share = counts.agg(F.sum("count") / shuffle_partitions(keys.sparkSession)).scalar()
+    # The keys are a sample of bounded size, which one task adds up sooner than many would.
+    counts = keys.groupBy("_hot").count().coalesce(1)
+    fair_share = F.sum("count").over(Window.partitionBy()) / shuffle_partitions(keys.sparkSession)
     splits = counts.select("_hot", F.ceil(F.col("count") / fair_share).alias("_ways"))
     return checkpoint(splits.where(F.col("_ways") > 1))
 
