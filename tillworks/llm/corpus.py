@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.staging import broadcast_if_small, store
+from tillworks.llm.staging import broadcast_if_small
 
 LAST_ID = 2**63 - 1
 
@@ -38,7 +38,7 @@ def id_order() -> Column:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``row_key`` is not in ``unwanted``."""
-    keys = broadcast_if_small(store(unwanted.select("row_key").distinct()))
+    keys = broadcast_if_small(unwanted.select("row_key").distinct())
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
 
 

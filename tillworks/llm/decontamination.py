@@ -152,7 +152,7 @@ def _ranked_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def _postings_of(index: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The postings whose ``column`` has one of the values that it has in ``wanted``."""
-    values = broadcast_if_small(store(wanted.select(column).distinct()))
+    values = broadcast_if_small(wanted.select(column).distinct())
     return index.join(values, column, "left_semi")
 
 

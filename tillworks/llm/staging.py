@@ -7,10 +7,10 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_limit, salted_join
+from tillworks.operators.joins import Dimension, broadcast_limit
 from tillworks.session import ScratchFolder, lent_settings
 
 Arguments = ParamSpec("Arguments")
@@ -53,25 +53,27 @@ def stores_result(operator: Callable[Arguments, DataFrame]) -> Callable[Argument
     return run
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a stored table of scalar columns, and mark it for broadcast if within the limit."""
-    return F.broadcast(stored) if _is_small(stored) else stored
-
-
-def skew_join(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a table of scalar columns onto stored facts, of which one key may hold a large share."""
-    dimension = store(dimension)
-    if _is_small(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    return salted_join(facts, facts.count(), dimension, [on], how)
-
-
-def _is_small(stored: DataFrame) -> bool:
+def measured(df: DataFrame) -> Dimension:
+    """Store a table of scalar columns, measuring its rows and bytes as they are written."""
     lengths = [
         F.zeroifnull(F.octet_length(name))
-        for name, kind in stored.dtypes
+        for name, kind in df.dtypes
         if kind in ("string", "binary")
     ]
-    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (len(stored.columns) + 1)))
-    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return size <= broadcast_limit(stored.sparkSession)
+    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (len(df.columns) + 1)))
+    seen = Observation()
+    figures = F.count("*").alias("count"), F.zeroifnull(F.sum(row_bytes)).alias("size")
+    rows = store(df.observe(seen, *figures))
+    is_small = seen.get["size"] <= broadcast_limit(df.sparkSession)
+    return Dimension(rows, seen.get["count"], is_small, {})
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Store a table of scalar columns, and mark it for broadcast if it measures within the limit."""
+    table = measured(df)
+    return F.broadcast(table.rows) if table.is_small else table.rows
+
+
+def skew_join(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table of scalar columns onto stored facts, of which one key may hold a large share."""
+    return measured(dimension).join_onto(facts, on, how, stored=True)

@@ -45,8 +45,8 @@ def remove_repeats(
     their ``row_key``.
     """
     texts = keyed(docs)
-    originals = store(_originals(texts, windows))
-    first_texts = texts.join(broadcast_if_small(originals), "row_key", "left_semi")
+    originals = broadcast_if_small(_originals(texts, windows))
+    first_texts = texts.join(originals, "row_key", "left_semi")
     lone = store(_runs_of_lone_anchors(first_texts, windows))
 
     unsettled = texts.join(originals.join(lone, "row_key", "left"), "row_key").where(

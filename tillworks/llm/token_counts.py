@@ -46,10 +46,10 @@ def count_tokens(
     wanted = store(contents.select("doc_id", "digest", F.octet_length("text").alias("n_bytes")))
 
     known = _stored_counts(docs.sparkSession, folder)
-    misses = store(wanted.select("digest").distinct().join(known, "digest", "left_anti"))
+    misses = broadcast_if_small(wanted.select("digest").distinct().join(known, "digest", "anti"))
     if not misses.isEmpty():
         distinct = contents.groupBy("digest").agg(F.first("text").alias("text"))
-        unseen = distinct.join(broadcast_if_small(misses), "digest", "left_semi")
+        unseen = distinct.join(misses, "digest", "left_semi")
         store(_encoded_counts(unseen, vocabulary)).write.mode("append").parquet(folder)
 
     counts = _stored_counts(docs.sparkSession, folder).distinct()
