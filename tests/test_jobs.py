@@ -127,7 +127,8 @@ def test_a_merge_counts_its_effects_and_has_none_the_second_time(spark, at):
 
 def test_a_merge_into_plain_parquet_rewrites_only_the_revised_files(spark, at, as_if_large):
     for invoice in "12":
-        raw_frame(spark, [line(invoice=invoice)]).coalesce(1).write.mode("append").parquet(at("raw"))
+        one_file = raw_frame(spark, [line(invoice=invoice)]).coalesce(1)
+        one_file.write.mode("append").parquet(at("raw"))
     before = set(Path(at("raw")).glob("*.parquet"))
     loading.merge_revisions(spark, at("raw"), revision(spark, {"quantity": 5}))
     assert len(before & set(Path(at("raw")).glob("*.parquet"))) == 1

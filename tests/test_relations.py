@@ -44,7 +44,7 @@ def test_long_baskets_with_little_overlap_cost_far_less_than_their_square(spark,
         return count_pairs(parts, **options)
 
     monkeypatch.setattr(cooccurrence, "_pair_counts", counting)
-    # Five baskets of 2,000 items share 20. Each item also sells alone, so none is too rare to count.
+    # Five baskets of 2,000 items share 20. Each item also sells alone, so that all of them count.
     place = F.col("id") % 2000
     item = F.when(place < 20, place).otherwise(F.col("id")).alias("item")
     invoice = F.expr("explode(array(string(id div 2000), id || ' alone', id || ' again'))")

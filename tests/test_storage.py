@@ -31,10 +31,10 @@ def test_any_reader_sees_only_the_new_rows_and_nothing_is_deleted(spark, path):
     assert rows(spark.read.parquet(str(old))) == [("a", 1)]
 
 
-@pytest.mark.parametrize("moves_before_the_stop", range(6))
-def test_an_exchange_that_is_cut_short_is_completed(spark, path, monkeypatch, moves_before_the_stop):
+@pytest.mark.parametrize("finished_moves", range(6))
+def test_an_exchange_that_is_cut_short_is_completed(spark, path, monkeypatch, finished_moves):
     tables.write_table(spark.range(0, 4, numPartitions=2), path)
-    allowed, move = iter(range(moves_before_the_stop)), files.move
+    allowed, move = iter(range(finished_moves)), files.move
 
     def move_until_stopped(*arguments):
         if next(allowed, None) is None:
@@ -44,7 +44,7 @@ def test_an_exchange_that_is_cut_short_is_completed(spark, path, monkeypatch, mo
     with monkeypatch.context() as fragile, pytest.raises(OSError, match="stopped"):
         fragile.setattr(files, "move", move_until_stopped)
         tables.write_table(spark.range(4, 8, numPartitions=2), path)
-    expected = [(n,) for n in (range(4, 8) if moves_before_the_stop else range(4))]
+    expected = [(n,) for n in (range(4, 8) if finished_moves else range(4))]
     assert rows(tables.read_table(spark, path)) == rows(spark.read.parquet(path)) == expected
 
 

@@ -146,7 +146,8 @@ def test_ingestion_replaces_the_table_and_lists_rejections(spark, delivery, tmp_
 
 def test_every_file_of_the_folder_is_loaded_or_rejected(spark, tmp_path):
     good = yearly_workbook([HEADERS, SALE])
-    contents = {"good.xlsx": good, "_north é.xlsx": good, ".lock": b"x", "empty": b"", "cut": good[:99]}
+    contents = {"good.xlsx": good, "_north é.xlsx": good}
+    contents |= {".lock": b"x", "empty": b"", "cut": good[:99]}
     folder, rejected = tmp_path / "new delivery", str(tmp_path / "rejected")
     folder.mkdir()
     for name, content in contents.items():

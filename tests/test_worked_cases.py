@@ -92,7 +92,8 @@ def test_orders_at_the_same_time_follow_each_other_by_invoice(spark):
 def test_a_bundle_bought_on_two_invoices_leaves_a_prospect(spark):
     lines = sales(spark, order(1, 1, "ab"), order(2, 2, "a"), order(2, 3, "b"), order(3, 4, "ab"))
     scored = [("1", "Champions", 0, 10.0), ("2", "Champions", 0, 20.0), ("3", "Loyal", 0, 40.0)]
-    audience = bundles.bundle_audience(lines, sets_of(spark, ["ab"]), frame(spark, scored, SEGMENTS))
+    segments = frame(spark, scored, SEGMENTS)
+    audience = bundles.bundle_audience(lines, sets_of(spark, ["ab"]), segments)
     assert rows(audience) == [(["a", "b"], 1, 1, 20.0)]
 
 

@@ -52,8 +52,8 @@ def cooccurrence(contents: DataFrame, min_together: int = 3, tile: int = 512) ->
 
     With all baskets in order of length, the first that such a pair shares is not among the last
     ``min_together - 1`` of either item. An item is therefore left out of that many of its baskets,
-    as far as they are longer than a ``tile``, and is only looked up in them afterwards. A long basket
-    so costs the square of the items that it shares with that many still longer ones.
+    as far as they are longer than a ``tile``, and is only looked up in them afterwards. A long
+    basket so costs the square of the items that it shares with that many still longer ones.
     """
     is_long = F.col("invoice").isNotNull() & (F.col("lines") > tile)
     counts, seen = checkpoint_observed(

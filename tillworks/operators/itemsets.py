@@ -133,8 +133,8 @@ def _count_all_sizes(patterns: DataFrame) -> list[DataFrame]:
         bases = _grow(bases)
         level = _frequent_extensions(bases)
         found.append(level.rows.select("prefix", F.inline("sets")).select(extended, "baskets"))
-        if level.figures["sets"] > _SUSPICIOUSLY_MANY:
-            logger.warning("%d itemsets of %d items are frequent", level.figures["sets"], len(found))
+        if (sets := level.figures["sets"]) > _SUSPICIOUSLY_MANY:
+            logger.warning("%d itemsets of %d items are frequent", sets, len(found))
         if level.figures["widest"] < 2:
             return found
         bases = _prune(bases, level)

@@ -11,7 +11,7 @@ ADDED, REPLACED, REMOVED = EFFECTS = ("added", "replaced", "removed")
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
-    """Each ``invoice`` with its highest ``revision``, which is ``voided`` if any of its lines is."""
+    """Each ``invoice`` with its highest ``revision``, which is ``voided`` if any line is."""
     newest = F.max(F.struct("revision", "voided")).alias("newest")
     return revisions.groupBy("invoice").agg(newest).select("invoice", "newest.*")
 

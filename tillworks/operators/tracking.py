@@ -1,9 +1,9 @@
 """Keeping frequent itemsets current from the baskets that change.
 
-The sets that are frequent, or nearly so, are tracked with exact counts. For all others only a ceiling
-on their count is kept. Changed baskets correct the counts and raise the ceiling. While the ceiling
-stays below the count that a frequent set needs, the tracked sets hold all frequent ones, and no other
-basket has to be read.
+The sets that are frequent, or nearly so, are tracked with exact counts. For all others only a
+ceiling on their count is kept. Changed baskets correct the counts and raise the ceiling. While the
+ceiling stays below the count that a frequent set needs, the tracked sets hold all frequent ones,
+and no other basket has to be read.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tillworks.session import checkpoint
 
 @dataclass(frozen=True)
 class TrackedItemsets:
-    """Exact ``counts`` (``items``, ``baskets``). No other set is in more than ``ceiling`` baskets."""
+    """Exact ``counts`` (``items``, ``baskets``). No other set is in over ``ceiling`` baskets."""
 
     counts: DataFrame
     total_baskets: int

@@ -41,8 +41,9 @@ def update_itemsets(
     first run, and when a set that was far from frequent may have become so; that catches up on
     ``quarters_per_pass`` quarters at once.
 
-    Finished quarters are skipped unless they have gained lines, so the job resumes where it stopped.
-    Other thresholds apply only to the quarters still to come; use a new store to restate all.
+    Finished quarters are skipped unless they have gained lines, so the job resumes where it
+    stopped. Other thresholds apply only to the quarters still to come; use a new store to restate
+    all.
     """
     lines = conform_schema(load(spark, raw), ["loaded_at"], table="The raw table")
     lines = lines.withColumn(_QUARTER, F.trunc(F.col("loaded_at").cast("date"), "quarter"))
@@ -75,7 +76,7 @@ class _Run:
         return self.min_support * _TRACKED_SHARE, self.min_baskets
 
     def progress(self) -> tuple[Row | None, list[date]]:
-        """The record of the last quarter that is still as it was stored, and the quarters after it."""
+        """The record of the last quarter that is still as it was stored, and those after it."""
         records = load(self.spark, f"{self.store}/progress", _PROGRESS).collect()
         done = {(record[_QUARTER], record.lines_so_far): record for record in records}
         finished, pending = None, list(self.lines_so_far.items())
@@ -111,7 +112,7 @@ class _Run:
         self._finish(tracked, dict(zip(quarters, figures)))
 
     def _add_baskets(self, quarters: list[date]) -> DataFrame:
-        """Store what the quarters add to each basket, in parts no larger than an input partition."""
+        """Store what the quarters add to each basket, in parts no larger than a partition."""
         # A plain range on the column lets the scan skip the files of other quarters.
         kind, loaded_at = self.lines.schema["loaded_at"].dataType, F.col("loaded_at")
         start, end = F.lit(quarters[0]).cast(kind), F.add_months(F.lit(quarters[-1]), 3).cast(kind)

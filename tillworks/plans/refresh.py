@@ -27,7 +27,7 @@ def full_refresh(
     """Run ingestion, cleaning, segmentation and mining in order, and store each stage's row count.
 
     Each job reads what the one before it stored under ``output``, and the first failure ends the
-    run. Every output is replaced in one step, so a stopped run can simply be started again.
+    run. No output is replaced until it is complete, so a stopped run can simply be started again.
     """
     raw, clean, counts = (f"{output}/{name}" for name in ("raw", "clean", "stage_counts"))
     jobs = [

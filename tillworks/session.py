@@ -45,10 +45,15 @@ def build_session(
 
 
 def machine_settings(spark: SparkSession) -> dict[str, str]:
-    """One partition per core on a single machine, where Spark's 200 cost more than the work."""
+    """On a single machine: one partition per core, and a share of even a small input for each."""
     context = spark.sparkContext
-    is_local = context.master.startswith("local")
-    return {_PARTITIONS_SETTING: str(context.defaultParallelism)} if is_local else {}
+    if not context.master.startswith("local"):
+        return {}
+    return {
+        _PARTITIONS_SETTING: str(context.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
 
 
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -1,9 +1,9 @@
 """Writing to an ordinary folder of files so that a stopped job loses and doubles nothing.
 
 Spark's overwrite mode empties a folder before it writes. Here Spark writes to a hidden subfolder,
-and only then are the files exchanged, by renaming. The renames are noted down first, so whoever comes
-next completes an exchange that was cut short. Replaced files are kept under ``_superseded``, where
-no reader looks. A folder has one writer at a time.
+and only then are the files exchanged, by renaming. The renames are noted down first, so whoever
+comes next completes an exchange that was cut short. Replaced files are kept under ``_superseded``,
+where no reader looks. A folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ def committing(
     attempt = uuid.uuid4().hex
     staging = f"_staging/{attempt}"
     yield f"{path}/{staging}"
+    written = files.visible_files(spark, f"{path}/{staging}")
     moves = [(name, f"_superseded/{attempt}/{name}") for name in replaced]
-    moves += [(f"{staging}/{name}", name) for name in files.visible_files(spark, f"{path}/{staging}")]
+    moves += [(f"{staging}/{name}", name) for name in written]
     note = json.dumps({"label": label or attempt, "moves": moves})
     files.write_text(spark, f"{path}/{staging}/_exchange", note)
     files.move(spark, f"{path}/{staging}/_exchange", f"{path}/_exchange")

@@ -34,7 +34,8 @@ def read_split(
     in_order = F.sort_array(F.collect_list(F.struct("rank", "value")))
     joined = F.array_join(in_order["value"], "\n")
     # Like Spark's own reader, take a file's kind of line end for a plain line feed wherever it is.
-    text = F.when(joined.endswith("\r"), F.regexp_replace(joined, r"\r(?=\n|\z)", "")).otherwise(joined)
+    without_returns = F.regexp_replace(joined, r"\r(?=\n|\z)", "")
+    text = F.when(joined.endswith("\r"), without_returns).otherwise(joined)
     records = (
         _lines_by_record(spark, path)
         .groupBy("file", "follows")

@@ -89,7 +89,8 @@ def parse_rules(text: DataFrame) -> DataFrame:
 def with_lists_as_text(df: DataFrame) -> DataFrame:
     """The same table with each list joined by ``", "``, since CSV has no lists."""
     lists = [name for name, kind in df.dtypes if kind.startswith("array")]
-    return df.withColumns({name: F.array_join(df[name].cast("array<string>"), ", ") for name in lists})
+    texts = {name: F.array_join(df[name].cast("array<string>"), ", ") for name in lists}
+    return df.withColumns(texts)
 
 
 def with_rule_text(rules: DataFrame) -> DataFrame:

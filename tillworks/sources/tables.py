@@ -59,7 +59,8 @@ def upsert_table(
     holders = _matching(stored.select(*key, "_metadata.file_path"), keys, "left_semi")
     touched = [uri for (uri,) in holders.select("file_path").distinct().collect()]
     if touched:
-        old = spark.read.schema(stored.schema).option("basePath", path).parquet(*map(unquote, touched))
+        reader = spark.read.schema(stored.schema).option("basePath", path)
+        old = reader.parquet(*map(unquote, touched))
         rows = _matching(old, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
 
     root, all_files = _path_of(files.full_uri(spark, path)), stored.inputFiles()
@@ -132,8 +133,8 @@ def _matching(stored: DataFrame, keys: Dimension, how: str) -> DataFrame:
     """A semi or anti join on the keys. The semi join's scan skips what lies outside their range."""
     fields = keys.rows.schema["_key"].dataType
     if how == "left_semi":
-        first = F.col(fields[0].name)
-        bounds = (F.lit(keys.figures[end]).cast(fields[0].dataType) for end in ("lowest", "highest"))
+        first, kind = F.col(fields[0].name), fields[0].dataType
+        bounds = (F.lit(keys.figures[end]).cast(kind) for end in ("lowest", "highest"))
         stored = stored.where(first.isNull() | first.between(*bounds))
     keyed = stored.withColumn("_key", F.struct(*fields.names))
     return keys.join_onto(keyed, "_key", how, stored=True).drop("_key")

@@ -78,7 +78,7 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def overlooked_entries(spark: SparkSession, path: str) -> list[files.Entry]:
-    """The delivered files that Spark's readers pass over: empty ones and those with hidden names."""
+    """The delivered files that Spark's readers pass over, being empty or hidden by name."""
     delivered = (entry for entry in files.entries(spark, path) if entry.size is not None)
     return [entry for entry in delivered if not entry.size or files.is_hidden(entry.name)]
 
@@ -185,7 +185,7 @@ def workbook_verdicts(decoded: DataFrame) -> DataFrame:
 
 
 def header_spellings(decoded: DataFrame) -> DataFrame:
-    """Each ``header`` as accepted files write it, its ``column_name``, and how many ``sheets`` do."""
+    """Each ``header`` as it is written, its ``column_name``, and the ``sheets`` that have it."""
     pairs = F.arrays_zip(
         F.flatten("written_headers").alias("header"), F.flatten("headers").alias("column_name")
     )
