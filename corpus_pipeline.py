@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the
-tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they are given.
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they are
+given.
 """
 
 from __future__ import annotations
