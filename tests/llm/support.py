@@ -47,7 +47,7 @@ def with_odd_rows(texts: Iterable[str | None]) -> list[tuple[int | None, str | N
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` over several partitions, beside columns with clashing names."""
+    """Rows of ``doc_id`` and ``text`` in several partitions, beside clashing columns."""
     extras = {name: F.lit("extra") for name in CLASHING_NAMES}
     return frame(spark, rows, "doc_id long, text string").repartition(3).withColumns(extras)
 

@@ -17,7 +17,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def test_the_best_paths_equal_a_walk_from_every_leaf(spark, as_if_large):
     chance, messages, expected = random.Random(2), [], []
     for tree in range(6):
-        parents = {0: None, **{n: chance.randrange(max(n - 5, 0), n) for n in range(1, 1 + 4 * tree)}}
+        parents = {n: chance.randrange(max(n - 5, 0), n) for n in range(1, 1 + 4 * tree)}
+        parents[0] = None
         scores = {n: float(chance.randrange(4)) for n in parents}
         messages += [(tree, n, parents[n], "user", str(n), scores[n]) for n in parents]
         paths = [[leaf] for leaf in parents.keys() - parents.values()]

@@ -23,7 +23,7 @@ def ngrams_of(text, order):
 
 
 def brute_force(training, rows, order):
-    counts = Counter(gram for text in training for grams in ngrams_of(text, order) for gram in grams)
+    counts = Counter(gram for text in training for own in ngrams_of(text, order) for gram in own)
     words = [count for gram, count in counts.items() if len(gram) == 1]
     mass, smoothing = sum(words) + 0.1 * (len(words) + 1), language_model.Smoothing()
 

@@ -59,7 +59,7 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise(spark):
     chance = random.Random(0)
     points = [[chance.randrange(10) for _ in range(3)] for _ in range(3000)]
     truth = [(a > 6 and b <= 2) or c > 8 for a, b, c in points]
-    noisy = [(*p, t, t != (chance.random() < 0.02), n) for n, (p, t) in enumerate(zip(points, truth))]
+    noisy = [(*points[n], t, t != (chance.random() < 0.02), n) for n, t in enumerate(truth)]
     examples = frame(spark, noisy, "a int, b int, c int, truth boolean, label boolean, n int")
     rules = decision_lists.learn_rules(examples, list("abc"), F.col("label"), F.col("n") % 3 == 0)
     assert [len(rule.conditions) for rule in rules] == [1, 2]

@@ -159,7 +159,8 @@ def test_empty_tables_give_empty_results(spark, small_data, tmp_path):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, encode):
-    clean, quote, long_text = [prose(seed, 100) for seed in range(20)], prose(50, 15), prose(70, 9000)
+    quote, long_text = prose(50, 15), prose(70, 9000)
+    clean = [prose(seed, 100) for seed in range(20)]
     junk = [prose(seed, 100).replace(" ", " ### ") for seed in range(30, 42)]
     # The address is made up.
     private = f"{prose(60, 80)} ann@example.org"

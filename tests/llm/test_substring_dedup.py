@@ -30,13 +30,13 @@ def brute_force(rows, length):
 
 def deduplicated(spark, rows, *arguments):
     result = remove_repeats(documents(spark, rows), *arguments).collect()
-    return bag((doc_id, size, list(map(tuple, spans)), kept) for doc_id, size, spans, kept in result)
+    return bag((n, size, list(map(tuple, spans)), kept) for n, size, spans, kept in result)
 
 
 def test_passages_copies_periods_and_odd_rows(spark):
     passage, long_text = prose(1, 60), prose(2, 25_000)
     texts = [
-        *(f"{prose(10 + seed, seed)} {passage[seed:]} {prose(50 + seed, 20)}" for seed in range(20)),
+        *(f"{prose(10 + n, n)} {passage[n:]} {prose(50 + n, 20)}" for n in range(20)),
         passage,
         passage,
         "a" * 70_000,

@@ -42,7 +42,7 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def read_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if absent, in the shards that lie between ``bounds`` of ``words``."""
+    """The level of each key, 0 if absent, in the shards between ``bounds`` of ``words``."""
     shard = shard_of(keys, len(bounds) - 1)
     sizes = np.diff(bounds).astype(np.uint64)
     levels = np.zeros(len(keys), np.int8)

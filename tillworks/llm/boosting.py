@@ -37,7 +37,7 @@ class BoostedTrees:
         return sigmoid(self.slope * self.margins(examples) + self.intercept)
 
     def calibrated(self, examples: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        """The trees with their probabilities fitted to examples they have not seen (Platt, 1999)."""
+        """The trees with their probabilities fitted to unseen examples (Platt, 1999)."""
         yes, no = labels.sum(), (~labels).sum()
         targets = np.where(labels, (yes + 1) / (yes + 2), 1 / (no + 2))
         inputs = np.column_stack([self.margins(examples), np.ones(len(labels))])
@@ -52,7 +52,7 @@ class BoostedTrees:
 def fit_trees(
     examples: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 5, rate: float = 0.3
 ) -> BoostedTrees:
-    """Fit each tree by a Newton step on the log loss of those before it, splitting on histograms."""
+    """Fit each tree by a Newton step on the log loss of those before it, using histograms."""
     edges = np.array([_bin_edges(values) for values in examples.T])
     bins = np.column_stack([own.searchsorted(values) for own, values in zip(edges, examples.T)])
     features = np.zeros((count, 2**depth), np.intp)

@@ -94,7 +94,7 @@ def covering_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit(
     chunks: np.ndarray, labels: np.ndarray, steps: int = 800, batch: int = 32, rate: float = 0.02
 ) -> ByteNetwork:
-    """Train with Adam on some chunks of each labelled text. Without texts, every score is a half."""
+    """Train with Adam on some chunks of each labelled text. Without any, all scores are 0.5."""
     chance = np.random.default_rng(0)
     network = ByteNetwork(
         chance.normal(0, 0.05, (_FILTER_WIDTH, NO_BYTE + 1, _FILTERS)).astype(np.float32),

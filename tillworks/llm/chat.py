@@ -70,10 +70,10 @@ def format_reply_trees(
 ) -> DataFrame:
     """One conversation for each of the best paths through each tree of replies.
 
-    Returns ``conv_id``, ``branch``, the ``formatted`` text, and ``loss_spans``: the ``start`` (from 0)
-    and ``length``, in code points, of each text of the trained role. An empty text has an empty
-    span. :func:`~tillworks.llm.reply_trees.best_branches` says how paths are chosen and what becomes
-    of nulls, ties and repeats.
+    Returns ``conv_id``, ``branch``, the ``formatted`` text, and ``loss_spans``: the ``start`` (from
+    0) and ``length``, in code points, of each text of the trained role. An empty text has an empty
+    span. :func:`~tillworks.llm.reply_trees.best_branches` says how paths are chosen and what
+    becomes of nulls, ties and repeats.
     """
     head = F.concat(
         F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)

@@ -2,7 +2,8 @@
 
 The index is a table of postings: ``term``, ``row_key`` and ``position``. It does not depend on the
 benchmark, so one index serves any number of them. It is laid out by document, as search engines
-shard theirs, so that building it needs no shuffle and no task ever holds a common term's whole list.
+shard theirs, so that building it needs no shuffle and no task ever holds a common term's whole
+list.
 
 A phrase is looked up from its rarest term. Those postings, less the term's offset in the phrase,
 are the places where the phrase could start. The list of the next rarest term rules out nearly all
@@ -122,7 +123,7 @@ def _terms(text: str) -> Column:
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct run of ``words``, with a ``phrase`` number and the ``item_ids`` that have it."""
+    """Each distinct run of ``words``, with a ``phrase`` number and its ``item_ids``."""
     items = evaluated_once(benchmark.select("item_id", "text"), words=_terms("text"))
     last_start = F.greatest(F.size("words") - window + 1, F.lit(1))
     runs = F.transform(F.sequence(F.lit(1), last_start), lambda at: F.slice("words", at, window))

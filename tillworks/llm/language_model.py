@@ -59,7 +59,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter as rows of ``shard`` and ``bits``, and the exact ``count`` of each word ``key``."""
+    """The filter as rows of ``shard`` and ``bits``, and each word ``key`` with its ``count``."""
 
     order: int
     shards: int
@@ -157,10 +157,10 @@ def _scores_by_shuffle(texts: DataFrame, model: LanguageModel, smoothing: Smooth
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, keys = ngrams.ngram_keys(batch["text"], order)
-            keys = keys.T.ravel()
+            keys, sizes = keys.T.ravel(), np.diff(tokens.offsets) * order
             yield pa.record_batch(
                 {
-                    "row_key": np.repeat(batch["row_key"].to_numpy(), np.diff(tokens.offsets) * order),
+                    "row_key": np.repeat(batch["row_key"].to_numpy(), sizes),
                     "place": (tokens.position[:, None] * order + np.arange(order)).ravel(),
                     "shard": bloom.shard_of(keys, shards),
                     "key": keys.view(np.int64),
@@ -186,7 +186,8 @@ def _scores_by_shuffle(texts: DataFrame, model: LanguageModel, smoothing: Smooth
         )
     )
     wanted = listed.select("shard", "key").distinct().groupBy("shard")
-    levels = wanted.cogroup(model.filter.groupBy("shard")).applyInArrow(probe, "key long, level byte")
+    meetings = wanted.cogroup(model.filter.groupBy("shard"))
+    levels = meetings.applyInArrow(probe, "key long, level byte")
     return (
         skew_join(listed.drop("shard"), levels, "key")
         .groupBy("row_key")

@@ -93,4 +93,5 @@ def total_counts(partial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (pc.list_flatten(partial[name]).to_numpy() for name in ("keys", "counts"))
     order = keys.argsort(kind="stable")
     firsts = first_of_equals(keys[order])
-    return keys[order[firsts]].view(np.uint64), np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    return keys[order[firsts]].view(np.uint64), totals

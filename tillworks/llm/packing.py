@@ -30,8 +30,8 @@ def cut_pieces(
     """Encode each row, append ``end_id``, and cut what is longer than ``capacity`` into pieces.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, the piece's ids as unsigned
-    little-endian 32-bit numbers. Only a document's first piece can be shorter than ``capacity``.
-    A null or empty text is the end id alone. Rows with a null or repeated id are cut like any other.
+    little-endian 32-bit numbers. Only a document's first piece can be shorter than ``capacity``. A
+    null or empty text is the end id alone. Rows with a null or repeated id are cut like any other.
     """
     end = np.array([end_id], ID_TYPE).tobytes()
 
@@ -127,12 +127,13 @@ def sum_of_squares(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(members.alias("members"))
         .select(
             "sequence_id",
-            F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("members.doc_id").alias("doc_ids"),
             F.col("members.length").alias("lengths"),
         )

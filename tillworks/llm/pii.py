@@ -68,8 +68,9 @@ class Detector:
             hidden[start:end] = True
         spans = [span for span in candidate_spans(line) if not hidden[span.start : span.end].all()]
         for probability, span in sorted(zip(self._probabilities(line, spans), spans), reverse=True):
-            if probability >= self.thresholds[span.kind] and not hidden[span.start : span.end].all():
-                hidden[span.start : span.end] = True
+            covered = hidden[span.start : span.end]
+            if probability >= self.thresholds[span.kind] and not covered.all():
+                covered[:] = True
                 yield span
 
     def _probabilities(self, line: str, spans: list[Span]) -> Iterator[float]:

@@ -73,14 +73,16 @@ _CERTAIN = {
 # Loose formats. Each proposes far more than is personal, and their spans may overlap.
 _AT = r"(?: ?@ ?| ?[(\[{](?i:at)[)\]}] ?| at (?=[\w-]{1,63} dot ))"
 _DOT = r"(?:\.| ?[(\[{](?i:dot)[)\]}] ?| dot )"
+_DOMAIN = rf"[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{0,8}}"
+_AREA_CODE = r"(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
 _GENERATORS = [
     (kind, regex.compile(pattern))
     for kind, pattern in [
-        ("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{0,8}}"),
+        ("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_DOMAIN}"),
         ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
-        ("card", r"(?<!\w)[0-9]{12,19}(?!\w)"),
-        ("card", r"(?<!\w)[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?!\w)"),
-        ("phone", r"(?<![\w+])(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
+        ("card", r"\b[0-9]{12,19}\b"),
+        ("card", r"\b[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})\b"),
+        ("phone", rf"(?<![\w+]){_AREA_CODE}[0-9]{{3}}[ .-][0-9]{{4}}\b"),
         ("phone", r"(?<![\w+])\+?(?:\([0-9]{1,5}\) ?)?[0-9]{1,12}(?:[ ./-][0-9]{1,8}){0,5}\b"),
         ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
         ("national_id", r"\b[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}\b"),
@@ -103,7 +105,7 @@ _CUES = [
     ]
 ]
 _CONTEXT_CHARS = 24
-_DATE = regex.compile(r"(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)")
+_DATE = regex.compile(r"(?:19|20)\d\d([./-])\d\d?\1|\d\d?([./-])\d\d?\2(?:19|20)")
 _ASSIGNMENT = regex.compile(r"[=:] ?[\"']?$")
 _NUMBER_BEFORE, _NUMBER_AFTER = regex.compile(r"[0-9][ .,/-]$"), regex.compile(r"[ .,/-][0-9]")
 
@@ -130,7 +132,9 @@ def certain_spans(line: str) -> list[Span]:
 def candidate_spans(line: str) -> list[Span]:
     """Everything that a generator proposes."""
     spans = {
-        Span(kind, *match.span()) for kind, pattern in _GENERATORS for match in pattern.finditer(line)
+        Span(kind, *match.span())
+        for kind, pattern in _GENERATORS
+        for match in pattern.finditer(line)
     }
     return sorted(span for span in spans if span.end - span.start >= _SHORTEST_CANDIDATE)
 

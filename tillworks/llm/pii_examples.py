@@ -1,7 +1,7 @@
 """Training examples for a corpus that has no annotations of personal data.
 
-Made-up personal values, and harmless values that look like them, are planted in lines of the corpus.
-No value here belongs to anyone: each is drawn at random from its format.
+Made-up personal values, and harmless values that look like them, are planted in lines of the
+corpus. No value here belongs to anyone: each is drawn at random from its format.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _ALPHABETS = {
 }
 _SLOT = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 
-# Each family is its kind (None if harmless), what may stand before a value, and the value's formats.
+# A family is its kind (None if harmless), what may stand before a value, and the value's formats.
 _FAMILIES = [
     ("email", "|mail |contact: ", "<a3-9> [at] <a4-9> [dot] com|<a3-9>(at)<a4-9>.org"),
     ("email", "|write to ", "<a3-9> at <a4-9> dot <a2-3>|<a3-6>.<a3-8> @ <a4-9>.<a2-3>"),
@@ -35,7 +35,7 @@ _FAMILIES = [
     ("ip", "|from |host ", "2001:db8:<x4>:<x4>:<x3-4>:<x4>:<x2-4>:<x4>|2001:db8:<x2-4>::<x1-4>"),
     ("card", "||card |visa: ", "4<d15>|5<d15>|37<d13>|4<d3> <d4> <d4> <d4>|5<d3>.<d4>.<d4>.<d4>"),
     ("phone", "||call |tel. ", "+1 (<n3>) <n3>-<d4>|(<n3>) <n3>-<d4>|+1 <n3> <n3> <d4>"),
-    ("phone", "|phone: |fax ", "<n3>-<n3>-<d4>|<n3>.<n3>.<d4>|1-<n3>-<n3>-<d4>|+<n2> <d2-3> <d6-8>"),
+    ("phone", "|phone: |fax ", "<n3>-<n3>-<d4>|<n3>.<n3>.<d4>|1-<n3>-<n3>-<d4>|+<n2> <d3> <d7>"),
     ("phone", "|mobile |tel: ", "0<n2> <d4> <d4>|0<n1> <d2> <d2> <d2> <d2>|0<n2-3> <d6-8>"),
     ("phone", "phone |call me on |cell: ", "<n3><d7>|<n3> <d3> <d4>|<n3>-<d4>|0<d10>"),
     ("iban", "|IBAN |account ", "DE00<d18>|GB00 <A4> <d4> <d4> <d4> <d2>|FR00<d23>|NL00<A4><d10>"),
@@ -48,7 +48,7 @@ _FAMILIES = [
     (None, "|at |time: |mac ", "1<d1>:<d2>:<d2>|<d1>:<d2>:<d2>|<x2>:<x2>:<x2>:<x2>:<x2>:<x2>"),
     (None, "|total |price: |$", "<n1-4>.<d2-8>|<n1-3> <d3> <d3>|<n1-3>.<d3>.<d3>|<n1><d5-10>"),
     (None, "|version |v", "<d1>.<d1-2>.<d1-5>|<d2>.<d1>.<n4>.<d2-3>"),
-    (None, "|scores ", "<n1-3> <d1-3> <d1-3> <d1-3> <d1-3> <d1-3> <d1-3>|19<d2> 19<d2> 20<d2> 20<d2>"),
+    (None, "|scores ", "<n1-3> <d1-3> <d1-3> <d1-3> <d1-3> <d2> <d2>|19<d2> 19<d2> 20<d2> 20<d2>"),
     (None, "order |invoice no. |serial: |tracking |ref ", "<d8-18>|<d3>-<d7>-<d7>|<d3>-<d3>-<d4>"),
     (None, "|ISBN |part ", "978-<d1>-<d3>-<d5>-<d1>|<A2><d10-14>|<d2-4>-<d2-3>"),
     (None, "commit |sha256: |md5=|checksum ", "<x32>|<x40>|<x64>"),

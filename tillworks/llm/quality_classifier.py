@@ -1,7 +1,7 @@
 """Scoring documents for quality with a byte-level convolutional network.
 
-The network is fitted on a bounded sample of labelled documents. Its weights, some 70 kB, then travel
-with the tasks, which score every byte of every document without a shuffle.
+The network is fitted on a bounded sample of labelled documents. Its weights, some 70 kB, then
+travel with the tasks, which score every byte of every document without a shuffle.
 """
 
 from __future__ import annotations

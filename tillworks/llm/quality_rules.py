@@ -30,7 +30,7 @@ RATIOS = {
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn rules from ``labels`` (``doc_id``, ``quality``) and apply them to every row of ``docs``.
+    """Learn rules from ``labels`` (``doc_id``, ``quality``) and apply them to every row.
 
     Returns the columns of :func:`apply_rules`. A null or empty text fails the fixed rules. A row
     with a null id is judged but not learnt from, and a repeated row is judged each time. Without
@@ -49,7 +49,7 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
 
 
 def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``base_failed``, ``kept``, and ``rule``: the first learnt rule against the row, if any."""
+    """Add ``base_failed``, ``kept``, and ``rule``: the first learnt rule against the row."""
     rule = F.when(~_fails_base(), first_match(rules))
     verdicts = {"base_failed": _fails_base(), "kept": ~_fails_base() & rule.isNull(), "rule": rule}
     return _with_ratios(statistics).withColumns(verdicts).drop(*RATIOS)

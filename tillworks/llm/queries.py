@@ -150,7 +150,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, as scored by a network that saw four fifths of the labels at most."""
+    """Each document's quality, as scored by a network that has not seen the held-out labels."""
     docs, held_out = table(spark, data_dir), is_held_out(CLASSIFIER_FOLDS)
     network = quality_classifier.train(docs, table(spark, data_dir, "labels").where(~held_out))
     return quality_classifier.score_documents(docs, network).select(

@@ -1,7 +1,7 @@
 """Choosing conversations from trees of replies, with built-in Spark functions only.
 
-A message has a ``conv_id`` that names its tree, a ``message_id`` within it, the ``parent_id`` that it
-answers, a ``role``, a ``text`` and a ``score``. Paths are found by self-joins that double their
+A message has a ``conv_id`` that names its tree, a ``message_id`` within it, the ``parent_id`` that
+it answers, a ``role``, a ``text`` and a ``score``. Paths are found by self-joins that double their
 stride, so a tree of depth ``d`` takes about ``2 log d`` joins and no tree is gathered in one task.
 """
 
@@ -37,8 +37,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages on each tree's best root-to-leaf paths.
 
     Returns ``conv_id``, ``branch`` (1 is best), ``depth`` (0 is the root), ``role`` and ``text``.
-    Paths rank by the mean of their messages' scores, skipping nulls, then by greater length, then by
-    the lower id of their leaf.
+    Paths rank by the mean of their messages' scores, skipping nulls, then by greater length, then
+    by the lower id of their leaf.
 
     A message whose parent is null or missing is a root. Messages on or below a cycle have no root
     and are on no path. Of rows with the same id the best-scored one counts. Null ``conv_id`` values

@@ -71,7 +71,8 @@ class Windows:
             starts = first_of_equals(lowest)
             places = (lowest[starts] & _PLACE_MASK).view(np.int64)
             ends = np.append(starts[1:], len(lowest))
-            yield Segments(hashes[places].view(np.int64), places - starts, base + starts, base + ends)
+            anchors = hashes[places].view(np.int64)
+            yield Segments(anchors, places - starts, base + starts, base + ends)
 
     def first_runs(self, segments: pa.Table) -> pa.Table:
         """``row_key`` and ``run`` of the windows that occur nowhere earlier.
@@ -108,8 +109,8 @@ class Windows:
         run_starts, run_ends = np.divmod(np.sort(first_runs), 1 << RUN_SHIFT)
         starts, ends = np.append(0, run_ends), np.append(run_starts, size - self.length + 1)
         starts, ends = starts[starts < ends], ends[starts < ends] + self.length - 1
-        is_apart = starts[1:] > ends[:-1]
-        return np.append(starts[:1], starts[1:][is_apart]), np.append(ends[:-1][is_apart], ends[-1:])
+        joins_next = np.flatnonzero(ends[:-1] >= starts[1:])
+        return np.delete(starts, joins_next + 1), np.delete(ends, joins_next)
 
 
 def _slide(values: np.ndarray, width: int, join: Callable) -> np.ndarray:

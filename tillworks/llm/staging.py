@@ -69,7 +69,7 @@ def measured(df: DataFrame) -> Dimension:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Store a table of scalar columns, and mark it for broadcast if it measures within the limit."""
+    """Store a table of scalar columns, and mark it for broadcast if it is within the limit."""
     table = measured(df)
     return F.broadcast(table.rows) if table.is_small else table.rows
 

@@ -1,8 +1,8 @@
 """Removing every long string that has occurred before, with a sparse, distributed suffix array.
 
-Only suffixes that start at an anchor are sorted (see :mod:`tillworks.llm.segments`), and Spark deals
-them to tasks by that anchor. The job collects the windows that are the first of their kind; all
-others are repeats. Cheap aggregates settle most windows before any suffix is moved:
+Only suffixes that start at an anchor are sorted (see :mod:`tillworks.llm.segments`), and Spark
+deals them to tasks by that anchor. The job collects the windows that are the first of their kind;
+all others are repeats. Cheap aggregates settle most windows before any suffix is moved:
 
 1. A later copy of a whole text has no first windows.
 2. Under an anchor that occurs once in the corpus, all windows are first.
@@ -91,7 +91,7 @@ def _joined(parts: list[tuple]) -> tuple[np.ndarray, Segments]:
 
 
 def _runs_of_lone_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Per text, the ``runs`` whose anchor occurs nowhere else, and how many windows are ``settled``."""
+    """Per text, the ``runs`` whose anchor occurs nowhere else, and the windows so ``settled``."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +104,8 @@ def _runs_of_lone_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
         texts.select("row_key", "text")
         .mapInArrow(anchors, "anchor long, row_key long, run long")
         .groupBy("anchor")
-        .agg(F.count("*").alias("count"), F.min("row_key").alias("row_key"), F.min("run").alias("run"))
+        .agg(F.count("*"), F.min("row_key"), F.min("run"))
+        .toDF("anchor", "count", "row_key", "run")
         .where(F.col("count") == 1)
         .groupBy("row_key")
         .agg(F.collect_list("run").alias("runs"), F.sum(run_length).alias("settled"))
@@ -112,7 +113,9 @@ def _runs_of_lone_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
 
 
 @stores_result
-def _runs_of_shared_anchors(texts: DataFrame, windows: Windows, segments_per_sort: int) -> DataFrame:
+def _runs_of_shared_anchors(
+    texts: DataFrame, windows: Windows, segments_per_sort: int
+) -> DataFrame:
     """Per text, the runs of first windows ``found`` under anchors that occur more than once."""
     segments = store(_earliest(_shared_segments(texts, windows)))
     firsts = _first_runs(segments, windows, segments_per_sort)
@@ -146,7 +149,8 @@ def _shared_segments(texts: DataFrame, windows: Windows) -> DataFrame:
 
     runs = F.coalesce("runs", F.array()).alias("runs")
     schema = "anchor long, offset long, bytes binary, order long, row_key long, start long"
-    return texts.select(id_order().alias("order"), "row_key", "text", runs).mapInArrow(segments, schema)
+    placed = texts.select(id_order().alias("order"), "row_key", "text", runs)
+    return placed.mapInArrow(segments, schema)
 
 
 def _earliest(segments: DataFrame) -> DataFrame:

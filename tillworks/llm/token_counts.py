@@ -1,8 +1,8 @@
 """Token counts through a digest cache, so that no text is ever encoded twice.
 
-The cache is a Parquet table of ``digest`` and ``n_tokens``, partitioned by ``tokenizer``, the digest
-of the tokenizer's version. It only grows. Two runs that race may both append a text, with the same
-count, which is harmless.
+The cache is a Parquet table of ``digest`` and ``n_tokens``, partitioned by ``tokenizer``, the
+digest of the tokenizer's version. It only grows. Two runs that race may both append a text, with
+the same count, which is harmless.
 """
 
 from __future__ import annotations
