@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -83,8 +85,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Where the setting is absent, a session on a single machine gets a temporary folder. A cluster
-    gets an error, because a folder on one of its machines would be invisible to the others.
+    Where the setting is absent, a session on a single machine gets a temporary folder that lasts
+    as long as the process. A cluster gets an error, because a folder on one of its machines would
+    be invisible to the others.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -92,6 +95,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="tillworks-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
