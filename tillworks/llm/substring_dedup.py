@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import cut_bytes, offsets_of, ranges, raw_bytes, slices
 from tillworks.llm.corpus import id_order, keyed
 from tillworks.llm.segments import RUN_SHIFT, Segments, Windows
-from tillworks.llm.staging import broadcast_if_small, skew_join, store, stores_result
+from tillworks.llm.staging import measured, skew_join, store, stores_result
 
 _SEGMENTS_PER_BATCH = 20_000
 
@@ -45,11 +45,11 @@ def remove_repeats(
     their ``row_key``.
     """
     texts = keyed(docs)
-    originals = broadcast_if_small(_originals(texts, windows))
-    first_texts = texts.join(originals, "row_key", "left_semi")
+    originals = measured(_originals(texts, windows))
+    first_texts = originals.join_onto(texts, "row_key", "left_semi", stored=True)
     lone = store(_runs_of_lone_anchors(first_texts, windows))
 
-    unsettled = texts.join(originals.join(lone, "row_key", "left"), "row_key").where(
+    unsettled = texts.join(originals.rows.join(lone, "row_key", "left"), "row_key").where(
         F.zeroifnull("settled") < F.col("n_windows")
     )
     found = _runs_of_shared_anchors(unsettled, windows, segments_per_sort)
