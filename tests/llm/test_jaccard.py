@@ -74,16 +74,16 @@ def test_the_threshold_is_inclusive(spark):
 
 
 def test_a_large_group_costs_comparisons_in_proportion_to_its_size(spark, monkeypatch):
-    compared, passing = [], jaccard._passing
+    compared, verified = [], jaccard._verified
 
-    def counting(pairs, sets, column, test):
-        compared.append(pairs.count())
-        return passing(pairs, sets, column, test)
+    def counting(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
 
-    monkeypatch.setattr(jaccard, "_passing", counting)
+    monkeypatch.setattr(jaccard, "_verified", counting)
     rows = [(seed, edited(prose(5, 200), seed, 1)) for seed in range(1000)]
     assert {component for *_, component in groups(spark, rows)} == {0}
-    assert max(compared) < 3 * len(rows)
+    assert sum(compared) < 3 * len(rows)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

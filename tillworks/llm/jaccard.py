@@ -8,26 +8,26 @@ must pass the prefix filter of each order (Rong et al., 2013). The orders are us
 2. The prefixes under the order from rare to common make the inverted index that proposes pairs.
    Boilerplate is common, so it stays out of that index.
 3. A proposed pair must also share a prefix token under each of some random orders.
-4. Only then are the whole sets brought together and compared.
+4. Only then are the whole sets compared.
 
-A group is never expanded into its pairs. Each set is first compared with one pivot, which joins
-most of a group in linear time. After that, all pairs that could still join two groups are compared.
+A rare token proposes the few pairs of its few sets. A large group of near copies, whose prefixes
+hold common tokens, is never expanded into its pairs: each member is compared with one pivot, and
+only those that fail to link with it are compared with the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.itemsets import items_after
 from tillworks.llm.corpus import id_order, keyed, without
 from tillworks.llm.shingles import Similarity, summarise_sets, whole_sets
-from tillworks.llm.staging import broadcast_if_small, skew_join, store, stores_result
+from tillworks.llm.staging import broadcast_if_small, measured, skew_join, store, stores_result
 from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import salted_join
 
-# Tokens in at most this many sets rank as equally rare. That changes the cost, not the result.
+# A token is rare if at most this many sets have it. That changes the cost, not the result.
 _RARE = 8
 
 
@@ -44,25 +44,23 @@ def similar_groups(
     """
     texts = keyed(docs)
     rows = store(summarise_sets(texts, similarity))
-    first = F.min(F.struct(id_order().alias("order"), "row_key", "doc_id")).alias("first")
-    classes = store(
-        rows.where(F.col("set_id").isNotNull())
-        .groupBy("set_id")
-        .agg(first, F.min(F.size("screen") - F.col("needed")).alias("may_be_private"))
-    )
-
-    chosen = broadcast_if_small(store(_screened(classes, rows).select("first.row_key")))
+    chosen = broadcast_if_small(_screened(rows))
     distinct = texts.groupBy("row_key").agg(F.first("text").alias("text"))
     sets = store(whole_sets(distinct.join(chosen, "row_key", "semi"), similarity, random_orders))
-
-    linked = store(classes.join(_components(sets, similarity), F.col("set_id") == F.col("node")))
-    heads = linked.groupBy("component").agg(F.min("first").alias("first"))
-    led = skew_join(linked.select("set_id", "component"), _leader(heads, "component"), "component")
-    alone = _leader(classes.join(linked.select("set_id"), "set_id", "anti"), "set_id")
-    leaders = led.drop("component").unionByName(alone)
-
-    is_first = F.coalesce(F.col("leader_key") == F.col("row_key"), F.lit(True))
-    return skew_join(rows.drop("screen"), leaders, "set_id", "left").select(
+    components = connected_components(_spanning_links(sets, similarity)).toDF("set_id", "component")
+
+    grouped = skew_join(rows.drop("screen"), components, "set_id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "set_id"))
+    first = F.min(F.struct(id_order().alias("order"), "row_key", "doc_id"))
+    leaders = (
+        grouped.groupBy("group")
+        .agg(first.alias("first"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+        .select("group", "first.row_key", "first.doc_id")
+        .toDF("group", "leader", "leader_id")
+    )
+    is_first = F.coalesce(F.col("leader") == F.col("row_key"), F.lit(True))
+    return skew_join(grouped, leaders, "group", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(is_first, F.col("doc_id")).otherwise(F.col("leader_id")).alias("component_id"),
@@ -77,38 +75,41 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, later).dropDuplicates(["doc_id", "text"])
 
 
-def _leader(groups: DataFrame, key: str) -> DataFrame:
-    first = F.col("first")
-    return groups.select(key, first.row_key.alias("leader_key"), first.doc_id.alias("leader_id"))
-
-
-def _screened(classes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The distinct sets that share enough of their screening prefix to have a link."""
+def _screened(rows: DataFrame) -> DataFrame:
+    """One ``row_key`` for each distinct set that shares enough of its screen to have a link."""
     private = (
         rows.select("set_id", F.explode("screen").alias("token"))
         .groupBy("token")
         .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
         .where(F.col("set_id") == F.col("last"))
+        .select("set_id", "token")
+    )
+    passes = F.count("token") <= F.min("spare")
+    return (
+        rows.select("set_id", "row_key", "spare")
+        .unionByName(private, allowMissingColumns=True)
         .groupBy("set_id")
-        .agg(F.count("*").alias("private"))
+        .agg(F.min("row_key").alias("row_key"), passes.alias("passes"))
+        .where("passes")
+        .select("row_key")
     )
-    counted = classes.join(private, "set_id", "left")
-    return counted.where(F.zeroifnull("private") <= F.col("may_be_private"))
 
 
-def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set that has a link, as ``node``, with a ``component`` label."""
-    postings = store(_rarest_first_postings(sets, similarity))
-    links = _verified(_pivot_pairs(postings), sets, similarity)
-    components = store(connected_components(links))
-    bridges = _verified(_pairs_across(postings, components, similarity), sets, similarity)
-    if bridges.isEmpty():
-        return components
-    return connected_components(components.toDF("left", "right").unionByName(bridges))
+def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links, as ``left`` and ``right``, that connect every two sets which any link connects."""
+    postings = _rarest_first_postings(sets, similarity)
+    is_rare = F.col("position") < F.col("rare")
+    common = postings.where(~is_rare)
+    pivots = store(_pivot_pairs(common))
+    rare_pairs = _pairs_of_rare_tokens(postings.where(is_rare), similarity)
+    links = _verified(rare_pairs.unionByName(pivots), sets, similarity)
+    followers = pivots.join(links, ["left", "right"], "left_semi")
+    stray_pairs = _pairs_of_strays(common, followers, similarity)
+    return links.unionByName(_verified(stray_pairs, sets, similarity))
 
 
 def _rarest_first_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``set_id``, ``size``, ``position`` and ``token`` for each token of each prefix."""
+    """Each prefix ``token`` with its ``position``, and its set's ``size`` and ``rare`` tokens."""
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     frequent = tokens.groupBy("token").count().where(F.col("count") > _RARE)
     tails = (
@@ -116,94 +117,108 @@ def _rarest_first_postings(sets: DataFrame, similarity: Similarity) -> DataFrame
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tail"))
     )
-    ordered = F.coalesce(F.concat(F.array_except("tokens", "tail"), "tail"), "tokens")
-    return sets.join(tails, "set_id", "left").select(
+    tail = F.coalesce("tail", F.array())
+    ordered = F.concat(F.array_except("tokens", tail), tail)
+    prefixes = sets.join(tails, "set_id", "left").select(
         "set_id",
         F.size("tokens").alias("size"),
-        F.posexplode(similarity.prefix(ordered)).alias("position", "token"),
+        (F.size("tokens") - F.size(tail)).alias("rare"),
+        F.slice(ordered, 1, similarity.prefix_size(F.size("tokens"))).alias("prefix"),
+    )
+    each_token = F.posexplode("prefix").alias("position", "token")
+    return store(prefixes).select("set_id", "size", "rare", each_token)
+
+
+def _pairs_of_rare_tokens(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that share enough rare prefix tokens to link, if they shared all their others."""
+    unlisted = F.col("size") - F.least("rare", similarity.prefix_size(F.col("size")))
+    holders = F.sort_array(F.collect_list(F.struct("set_id", "size", unlisted)))
+    pair = ["left", "left_size", "left_unlisted", "right", "right_size", "right_unlisted"]
+    shared = F.col("count") + F.greatest("left_unlisted", "right_unlisted")
+    at_most = F.least(shared, "left_size", "right_size")
+    return (
+        postings.repartition("token")
+        .groupBy("token")
+        .agg(holders.alias("holders"))
+        .select("holders", F.posexplode("holders").alias("place", "one"))
+        .select("one.*", F.inline(items_after("holders", "place")))
+        .toDF(*pair)
+        .groupBy(*pair)
+        .count()
+        .where(similarity.is_reached(at_most, F.col("left_size") + F.col("right_size")))
+        .select("left", "right")
     )
 
 
 def _pivot_pairs(postings: DataFrame) -> DataFrame:
-    """Each set with the pivot of most of its tokens.
+    """Each set, as ``left``, with its pivot.
 
-    A token's pivot is the set with the fewest rarer tokens, which is the closest to the original.
+    Of all sets that it shares a token with, that is the one with the fewest rare tokens, which in a
+    group of near copies is the closest to their original.
     """
-    pivots = (
-        postings.groupBy("token")
-        .agg(F.min(F.struct("position", "set_id")).set_id.alias("pivot"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-    )
+    best = F.min(F.struct("rare", F.col("set_id").alias("right"))).alias("best")
+    pivots = postings.groupBy("token").agg(best).select("token", "best.*")
     return (
-        skew_join(postings.select("set_id", "token"), pivots.drop("sets"), "token")
-        .where(F.col("pivot") != F.col("set_id"))
-        .groupBy(F.col("set_id").alias("left"))
-        .agg(F.mode("pivot").alias("right"))
+        skew_join(postings.select("token", F.col("set_id").alias("left")), pivots, "token")
+        .groupBy("left")
+        .agg(F.min(F.struct("rare", "right")).right.alias("right"))
+        .where(F.col("left") != F.col("right"))
     )
 
 
-def _pairs_across(postings: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that share a token early enough to reach the similarity.
+def _pairs_of_strays(
+    postings: DataFrame, followers: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The pairs that share a token early enough to link, unless one pivot joins them already.
 
-    Only the sets outside a token's main component look for partners. Members of a large group,
-    which hold nearly all of its tokens' postings, so never meet each other.
+    A pivot and the sets that link to it are a star. Only the sets outside a token's largest star
+    look for partners, so the members of a large group never meet each other.
     """
-    labels = components.withColumnRenamed("node", "set_id")
-    labelled = store(
-        postings.join(broadcast_if_small(labels), "set_id", "left").select(
-            "token",
-            "set_id",
-            "size",
-            (F.col("size") - F.col("position")).alias("remaining"),
-            F.coalesce("component", "set_id").alias("component"),
-        )
+    stars = broadcast_if_small(followers.toDF("set_id", "star"))
+    labelled = postings.join(stars, "set_id", "left").select(
+        "token",
+        "set_id",
+        "size",
+        (F.col("size") - F.col("position")).alias("remaining"),
+        F.coalesce("star", "set_id").alias("star"),
     )
     contested = (
-        labelled.groupBy("token", "component")
+        labelled.groupBy("token", "star")
         .count()
         .groupBy("token")
-        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(F.max_by("star", "count").alias("largest"), F.count("*").alias("stars"))
+        .where(F.col("stars") > 1)
     )
-    open_postings = store(skew_join(labelled, contested.drop("components"), "token"))
-    strays = open_postings.where(F.col("component") != F.col("main")).select(
+    unsettled = measured(skew_join(labelled, contested.drop("stars"), "token"))
+    strays = unsettled.rows.where(F.col("star") != F.col("largest")).select(
         "token", *(F.col(name).alias(f"stray_{name}") for name in labelled.columns[1:])
     )
-    at_most = F.least("remaining", "stray_remaining")
+    at_most, ends = F.least("remaining", "stray_remaining"), ("set_id", "stray_set_id")
     return (
-        salted_join(open_postings, open_postings.count(), strays, ["token"])
-        .where(F.col("component") != F.col("stray_component"))
+        salted_join(unsettled.rows, unsettled.count, strays, ["token"])
+        .where(F.col("star") != F.col("stray_star"))
         .where(similarity.is_reached(at_most, F.col("size") + F.col("stray_size")))
-        .select(F.col("set_id").alias("left"), F.col("stray_set_id").alias("right"))
+        .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that pass the filter of every random order, and then the exact comparison."""
-
-    def share_all_prefixes(one: Column, other: Column) -> Column:
-        return F.array_min(F.zip_with(one, other, lambda a, b: F.arrays_overlap(a, b)))
-
-    def link(one: Column, other: Column) -> Column:
-        overlap = F.size(F.array_intersect(one, other))
-        return similarity.is_reached(overlap, F.size(one) + F.size(other))
-
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    proposed = store(pairs.select(*ends).distinct())
-    return _passing(_passing(proposed, sets, "prefixes", share_all_prefixes), sets, "tokens", link)
-
-
-def _passing(
-    pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """The stored pairs whose two values of ``column`` pass a symmetric test."""
-    if not (count := pairs.count()):
-        return pairs
-    ends = pairs.withColumn("set_id", F.explode(F.array("left", "right")))
+    proposed = measured(pairs.distinct())
+    if not proposed.count:
+        return proposed.rows
+    ends = proposed.rows.withColumn("set_id", F.explode(F.array("left", "right")))
     return store(
-        salted_join(ends, 2 * count, sets.select("set_id", column), ["set_id"])
+        salted_join(ends, 2 * proposed.count, sets, ["set_id"])
         .groupBy("left", "right")
-        .agg(F.collect_list(column).alias("both"))
-        .where(test(F.col("both")[0], F.col("both")[1]))
+        .agg(F.collect_list(F.struct("prefixes", "tokens")).alias("both"))
+        .where(_link(F.col("both")[0], F.col("both")[1], similarity))
         .drop("both")
     )
+
+
+def _link(one: Column, other: Column, similarity: Similarity) -> Column:
+    filters = F.zip_with(one.prefixes, other.prefixes, lambda a, b: F.arrays_overlap(a, b))
+    overlap = F.size(F.array_intersect(one.tokens, other.tokens))
+    both_sizes = F.size(one.tokens) + F.size(other.tokens)
+    return F.when(F.array_min(filters), similarity.is_reached(overlap, both_sizes))

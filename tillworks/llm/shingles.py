@@ -39,18 +39,17 @@ class Similarity:
         """So many first tokens of two linked sets have one in common, whatever the order."""
         return size - self.least_overlap(size) + 1
 
-    def prefix(self, tokens: Column) -> Column:
-        """The first :meth:`prefix_length` tokens of an array."""
-        spare = F.floor(F.size(tokens).cast("long") * (100 - self.percent) / 100)
-        return F.slice(tokens, 1, spare.cast("int") + 1)
+    def prefix_size(self, size: Column) -> Column:
+        """:meth:`prefix_length` for a column."""
+        return F.floor(size.cast("long") * (100 - self.percent) / 100).cast("int") + 1
 
     def is_reached(self, overlap: Column, both_sizes: Column) -> Column:
         """Whether sets with this overlap, whose sizes add up to ``both_sizes``, link."""
-        return 100 * overlap.cast("long") >= self.percent * (both_sizes.cast("long") - overlap)
+        return (100 + self.percent) * overlap.cast("long") >= self.percent * both_sizes.cast("long")
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """The sorted, distinct shingles of each text. A shorter text is one shingle, if it has words."""
+    """The sorted, distinct shingles of each text. A shorter text with words is one shingle."""
     hashes, offsets = word_hashes(texts)
     # Zeros after each text complete the shingle of a short one.
     padded = np.insert(hashes, np.repeat(offsets[1:], words - 1), 0)
@@ -69,8 +68,9 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 def summarise_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row, its ``set_id`` (null if empty), ``size``, and what the screen needs.
 
-    That is ``screen``, a lengthened prefix in hash order, and the number of its tokens that is
-    ``needed`` in other sets' screens: the first tokens that two linked sets share are in both.
+    That is ``screen``, a lengthened prefix in hash order, and how many of its tokens are ``spare``.
+    The first tokens that two linked sets share are in both screens, so a set with a link has at
+    most the spare ones to itself.
     """
 
     def screen(tokens: np.ndarray) -> np.ndarray:
@@ -80,18 +80,20 @@ def summarise_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], similarity.words)
             sizes = np.array([len(tokens) for tokens in sets])
+            screens = lists_of([screen(tokens) for tokens in sets], np.int64)
+            needed = 1 + similarity.least_overlap(sizes) // _SCREEN_EXTENSION
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "row_key": batch["row_key"],
                     "set_id": pa.array(_set_ids(sets), mask=sizes == 0),
                     "size": sizes,
-                    "screen": lists_of([screen(tokens) for tokens in sets], np.int64),
-                    "needed": 1 + similarity.least_overlap(sizes) // _SCREEN_EXTENSION,
+                    "screen": screens,
+                    "spare": screens.value_lengths().to_numpy() - needed,
                 }
             )
 
-    schema = "doc_id long, row_key long, set_id long, size long, screen array<long>, needed long"
+    schema = "doc_id long, row_key long, set_id long, size long, screen array<long>, spare long"
     return texts.mapInArrow(summarise, schema)
 
 
