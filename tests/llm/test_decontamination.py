@@ -66,5 +66,6 @@ def test_proximity_allows_a_word_inserted_or_swapped(spark, items):
     docs = documents(spark, enumerate(texts))
     index = decontamination.build_index(docs)
     matches = decontamination.find_matches(index, frame(spark, items, ITEMS), slop=1)
-    found = matches.join(decontamination.keyed(docs), "row_key").select("doc_id", "exact")
-    assert bag(found) == ([(0, True), (1, False), (2, False)] if items else [])
+    found = matches.join(decontamination.keyed(docs), "row_key")
+    expected = [(0, 0, True), (1, 0, False), (1, 1, False), (2, 0, False)] if items else []
+    assert bag(found.select("doc_id", "start", "exact")) == expected

@@ -40,17 +40,20 @@ def find_matches(
     """Where runs of ``window`` words of the ``benchmark`` (``item_id``, ``text``) occur.
 
     Returns ``row_key``, the ``start`` and ``size`` in words, the ``item_ids`` that have this run,
-    and whether the match is ``exact``. With a ``slop``, a match may also have each word up to that
-    many places from where the rarest word puts it, which finds runs with words inserted or swapped.
-    A shorter item is one run. An item without words matches nothing.
+    and whether the match is ``exact``. With a ``slop``, it is enough that one word is in its place
+    and each other at most that far from its own. That finds runs with words inserted or swapped,
+    possibly at several starts. A shorter item is one run. An item without words matches nothing.
     """
     phrases = store(_phrases(benchmark, window))
     terms = store(_ranked_terms(index, phrases))
     rank = F.col("rank")
 
     rarest = terms.where(rank == 0)
-    places = lookup(_postings_of(index, rarest, "term"), rarest, "term").select(
-        "phrase", "size", "row_key", (F.col("position") - F.col("offset")).alias("start")
+    start = (F.col("position") - F.col("offset") - F.col("shift")).alias("start")
+    places = (
+        lookup(_postings_of(index, rarest, "term"), rarest, "term")
+        .withColumn("shift", _shifts(slop))
+        .select("phrase", "size", "row_key", start)
     )
     second = terms.where(rank == F.least(F.col("size") - 1, F.lit(1)))
     places = store(_found(places, second, index, slop).select(*_PLACE).distinct())
@@ -58,10 +61,11 @@ def find_matches(
     found = _found(places, terms, _postings_of(index, places, "row_key"), slop)
     matches = (
         found.groupBy(*_PLACE, "offset")
-        .agg(F.bool_or(F.col("shift") == 0).alias("exact"))
+        .agg(F.bool_or(F.col("shift") == 0).alias("is_in_place"))
         .groupBy(*_PLACE)
-        .agg(F.count("*").alias("found"), F.bool_and("exact").alias("exact"))
-        .where(F.col("found") == F.col("size"))
+        .agg(F.count("*").alias("found"), F.count_if("is_in_place").alias("in_place"))
+        .where((F.col("found") == F.col("size")) & (F.col("in_place") > 0))
+        .withColumn("exact", F.col("in_place") == F.col("size"))
     )
     with_items = lookup(matches, phrases.select("phrase", "item_ids"), "phrase")
     return with_items.select("row_key", "start", "size", "item_ids", "exact")
@@ -157,11 +161,15 @@ def _postings_of(index: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return index.join(values, column, "left_semi")
 
 
+def _shifts(slop: int) -> Column:
+    return F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
+
+
 def _found(places: DataFrame, terms: DataFrame, index: DataFrame, slop: int) -> DataFrame:
     """A row for each of the ``terms`` that stands where a place expects it, off by ``shift``."""
     expected = (
         lookup(places, terms.select("phrase", "offset", "term"), "phrase")
-        .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
+        .withColumn("shift", _shifts(slop))
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
     postings = _postings_of(index, terms, "term")
