@@ -5,19 +5,25 @@ A shingle and a whole set are each known by a 64-bit hash.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import first_of_equals, lists_of, mix, slices, word_hashes
+from tillworks.llm.batches import first_of_equals, list_array, lists_of, mix, slices, word_hashes
 
 # The screening prefix is longer than it must be by one token in this many.
 _SCREEN_EXTENSION = 25
+# One task counts the screening tokens that come from about this many shingles.
+_SHINGLES_PER_BUCKET = 6_000_000
+# The owner of a token that is in the screens of several sets.
+_SEVERAL = 0
 
 
 @dataclass(frozen=True)
@@ -97,6 +103,47 @@ def summarise_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(summarise, schema)
 
 
+def private_counts(summaries: DataFrame) -> DataFrame:
+    """Rows of ``set_id`` and ``private`` that add up to the tokens in that set's screen alone.
+
+    Tokens travel in arrays, one per batch and bucket, and a common one only once per batch.
+    """
+    shingles = summaries.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    buckets = max(math.ceil(shingles / _SHINGLES_PER_BUCKET), 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = batch["set_id"].take(batch["screen"].value_parent_indices())
+            tokens, owners = _sole_owners(batch["screen"].flatten(), owners)
+            order = np.argsort(tokens % buckets, kind="stable")
+            bucket = tokens[order] % buckets
+            bounds = np.append(first_of_equals(bucket), len(bucket))
+            dealt = [list_array(values[order], bounds) for values in (tokens, owners)]
+            yield pa.record_batch([bucket[bounds[:-1]], *dealt], ["bucket", "tokens", "owners"])
+
+    def count(bucket: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(*(pc.list_flatten(bucket[name]) for name in ("tokens", "owners")))
+        set_ids, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
+        return pa.table({"set_id": set_ids, "private": counts})
+
+    return (
+        summaries.where(F.col("size") > 0)
+        .select("set_id", "screen")
+        .mapInArrow(deal, "bucket long, tokens array<long>, owners array<long>")
+        .groupBy("bucket")
+        .applyInArrow(count, "set_id long, private long")
+    )
+
+
+def _sole_owners(tokens: pa.Array, owners: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, each with its only owner or else ``_SEVERAL``."""
+    order = tokens.to_numpy().argsort()
+    tokens, owners = tokens.to_numpy()[order], owners.to_numpy()[order]
+    firsts = first_of_equals(tokens)
+    lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
+    return tokens[firsts], np.where(lowest == highest, lowest, _SEVERAL)
+
+
 def whole_sets(texts: DataFrame, similarity: Similarity, orders: int) -> DataFrame:
     """For each text, its ``set_id``, its ``tokens`` in hash order, and ``prefixes``.
 
