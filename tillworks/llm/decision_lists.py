@@ -2,8 +2,8 @@
 
 This is incremental reduced-error pruning (Fürnkranz and Widmer, 1994; Cohen, 1995). A rule is grown
 on two thirds of the examples and cut back on the other third; the examples that it covers are then
-set aside. Each step is one aggregate over all remaining examples. Only a histogram reaches the
-driver, with at most one row per feature and step of the threshold grid.
+set aside. Each step is one aggregate over all remaining examples. Only a histogram is
+collected, with at most one row per feature and step of the threshold grid.
 """
 
 from __future__ import annotations

@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tillworks.llm.batches import first_of_equals, mix, padded_rows, raw_bytes, runs
 from tillworks.llm.suffix_sort import suffix_array
