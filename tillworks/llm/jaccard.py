@@ -201,10 +201,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     if not proposed.count:
         return proposed.rows
     ends = proposed.rows.withColumn("set_id", F.explode(F.array("left", "right")))
-    needed = sets.join(F.broadcast(ends), "set_id", "left_semi") if proposed.is_small else sets
+    if proposed.is_small:
+        with_sets = sets.join(F.broadcast(ends), "set_id")
+    else:
+        with_sets = salted_join(ends, 2 * proposed.count, sets, ["set_id"])
     return store(
-        salted_join(ends, 2 * proposed.count, needed, ["set_id"])
-        .groupBy("left", "right")
+        with_sets.groupBy("left", "right")
         .agg(F.collect_list(F.struct("prefixes", "tokens")).alias("both"))
         .where(_link(F.col("both")[0], F.col("both")[1], similarity))
         .drop("both")
