@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.itemsets import items_after
 from tillworks.llm.corpus import id_order, keyed, without
-from tillworks.llm.shingles import Similarity, private_counts, summarise_sets, whole_sets
+from tillworks.llm.shingles import Similarity, summarise_sets, whole_sets
 from tillworks.llm.staging import broadcast_if_small, measured, skew_join, store, stores_result
 from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import salted_join
@@ -77,10 +77,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _screened(rows: DataFrame) -> DataFrame:
     """One ``row_key`` for each distinct set that shares enough of its screen to have a link."""
-    passes = F.zeroifnull(F.sum("private")) <= F.min("spare")
+    private = (
+        rows.select("set_id", F.explode("screen").alias("token"))
+        .groupBy("token")
+        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+        .where(F.col("set_id") == F.col("last"))
+        .select("set_id", "token")
+    )
+    passes = F.count("token") <= F.min("spare")
     return (
         rows.select("set_id", "row_key", "spare")
-        .unionByName(private_counts(rows), allowMissingColumns=True)
+        .unionByName(private, allowMissingColumns=True)
         .groupBy("set_id")
         .agg(F.min("row_key").alias("row_key"), passes.alias("passes"))
         .where("passes")
