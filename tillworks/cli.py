@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.plans import loading, mining, models, quarterly, refresh, reporting, segments
 from tillworks.plans.job import RowCountError
+from tillworks.plans.publishing import publish
+from tillworks.plans.restating import restate_clean_table
 from tillworks.queries.index import run_query
 from tillworks.session import build_session
 from tillworks.sources import exports, tables
@@ -26,6 +28,8 @@ COMMANDS: dict[str, Callable] = {
     "clean": loading.clean_table,
     "audit-cleaning": loading.audit_cleaning,
     "merge-revisions": loading.merge_revisions,
+    "restate": restate_clean_table,
+    "publish": publish,
     "segment": segments.export_segments,
     "upsert-segments": segments.upsert_segments,
     "segment-history": segments.backfill_history,
@@ -43,6 +47,10 @@ COMMANDS: dict[str, Callable] = {
     "segment-mix": reporting.segment_mix,
     "rule-products": reporting.rule_products,
     "recommend": reporting.recommend_products,
+    "product-report": reporting.product_report,
+    "audit-rules": reporting.audit_rules,
+    "outliers": reporting.outlier_lines,
+    "premium-bundles": reporting.premium_bundles,
     "rule-points": reporting.rule_points,
     "summarise": reporting.summarise_sales,
     "train-clusters": models.train_clusters,
@@ -73,6 +81,7 @@ _OPTION_HELP = {
     "arrivals": "folder in which Parquet files of raw lines arrive",
     "carts": "folder in which Parquet files of carts arrive",
     "clean": "table of clean lines",
+    "countries": "folder of the CSV export of countries",
     "country": "one country, spelt exactly; all if left out",
     "data_dir": "folder of input tables",
     "date_formats": "further ways in which dates are written, as Spark patterns",
@@ -88,6 +97,7 @@ _OPTION_HELP = {
     "min_baskets": "least number of baskets that hold an itemset",
     "min_confidence": "confidence that a rule must exceed",
     "min_lift": "lift that a rule must reach",
+    "min_share": "least share of all revenue that a bundle earns",
     "min_support": "least share of baskets that hold an itemset",
     "model": "folder of the stored model",
     "name": "name of the query",
@@ -95,15 +105,17 @@ _OPTION_HELP = {
     "other_lines": "further tables of raw lines to load",
     "output": "folder for all tables and exports",
     "path": "a stored table",
+    "price_factor": "how many times above or below the median a price may be",
     "product": "one product, spelt exactly; all if left out",
     "quantile_count": "number of scores per measure",
+    "quantity_factor": "how many times the median a quantity may be",
     "quarantine": "table of dropped lines",
     "quarters_per_pass": "most quarters to catch up on at once",
     "raw": "table of raw lines",
     "rejected": "table of the files that could not be loaded",
     "revisions": "table of invoices that were sent again",
-    "rules": "the rules: a CSV export for reports, a table for streams",
-    "segments": "the segments: a CSV export for reports, otherwise a table",
+    "rules": "the rules: a table for streams, otherwise a CSV export",
+    "segments": "the segments: a CSV export for reports and publishing, otherwise a table",
     "sheets": "the sheets that hold invoice lines",
     "silence_days": "days without a purchase after which a spell ends",
     "store": "folder for the tables that the job keeps between runs",

@@ -13,6 +13,7 @@ from tillworks.operators.columns import conform_schema
 
 CANCELLATION_PREFIX = "C"
 REQUIRED_COLUMNS = ("invoice", "quantity", "invoice_date", "price", "customer_id")
+SALE_MONTH = "sale_month"
 # Notes on the date column that it is still being computed from text.
 _PARSED_HERE = "parsed_from_text"
 
@@ -67,6 +68,11 @@ def with_parsed_date(lines: DataFrame, formats: Sequence[str] = ()) -> DataFrame
     return lines.withColumn("invoice_date", parsed).withMetadata("invoice_date", {_PARSED_HERE: 1})
 
 
+def with_sale_month(lines: DataFrame) -> DataFrame:
+    """Add ``sale_month``, the first day of the month of sale; null for an undated line."""
+    return lines.withColumn(SALE_MONTH, F.trunc(F.col("invoice_date").cast("date"), "month"))
+
+
 def drop_undated(lines: DataFrame) -> DataFrame:
     """Drop the clean lines that have no date. On a stored table this reaches the scan."""
     if _PARSED_HERE in lines.schema["invoice_date"].metadata:

@@ -57,6 +57,23 @@ def exact_limits(
     )
 
 
+def middle_values(tallies: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group, ``lower_<value>`` and ``upper_<value>``, whose mean is the exact median.
+
+    Each row of ``tallies`` stands for ``count`` rows. No task gathers a group's values.
+    """
+    counts = tallies.groupBy(*by, value).agg(F.sum("count").alias("count"))
+    past_half = 2 * F.col("running_weight") - F.col("group_weight")
+    return (
+        ranked(counts, [value], by, weight="count")
+        .groupBy(*by)
+        .agg(
+            F.min(F.when(past_half >= 0, F.col(value))).alias(f"lower_{value}"),
+            F.min(F.when(past_half > 0, F.col(value))).alias(f"upper_{value}"),
+        )
+    )
+
+
 def approximate_limits(
     df: DataFrame, measures: Sequence[str], q: int = QUANTILES, accuracy: int = 10_000
 ) -> DataFrame:

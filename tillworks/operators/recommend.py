@@ -87,6 +87,26 @@ def with_matched_rules(recommendations: DataFrame, rules: DataFrame) -> DataFram
     return recommendations.join(matched, "product")
 
 
+def product_report(rules: DataFrame, limit: int = 10) -> DataFrame:
+    """Every product that a rule names, numbered by name, with its matched rules.
+
+    ``recommendations`` lists the product's rows of :func:`recommend` in order, and may be empty.
+    """
+    entry = F.struct("recommended", *(f"best_{name}" for name in FIGURES)).alias("entry")
+    in_order = F.sort_array(F.collect_list(F.struct("position", entry)))["entry"]
+    lists = recommend(rules, limit=limit).groupBy("product").agg(in_order.alias("listed"))
+    return (
+        ranked(rule_products(rules), ["product"])
+        .join(lists, "product", "left")
+        .select(
+            "product",
+            F.col("rank").alias("list_position"),
+            F.col("antecedent_rules").alias("matched_rules"),
+            F.coalesce("listed", F.array()).alias("recommendations"),
+        )
+    )
+
+
 def _top_not_held(offers: DataFrame, holder: str, limit: int) -> DataFrame:
     new = offers.where(~F.array_contains("held", F.col("recommended")))
     return top_recommendations(best_rule_metrics(new, [holder]), limit, [holder])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import money_sum, rounded
+from tillworks.operators.cleaning import SALE_MONTH
 from tillworks.operators.joins import lookup
 
 ADDED, REPLACED, REMOVED = EFFECTS = ("added", "replaced", "removed")
@@ -51,3 +53,31 @@ def restated_lines(revisions: DataFrame, effects: DataFrame) -> DataFrame:
     chosen = effects.where(F.col("effect").isin(ADDED, REPLACED)).select("invoice", "revision")
     lines = lookup(revisions.drop("voided").distinct(), chosen, ["invoice", "revision"])
     return lines.select(*lines.drop("line_no", "revision").columns, "revision")
+
+
+def current_lines(revisions: DataFrame, newest: DataFrame) -> DataFrame:
+    """The raw lines of those of the ``newest`` revisions that are not voided, each once."""
+    standing = newest.where(~F.col("voided")).withColumn("effect", F.lit(REPLACED))
+    return restated_lines(revisions, standing)
+
+
+def monthly_restatement(stored: DataFrame, revised: DataFrame, added: DataFrame) -> DataFrame:
+    """Each month's lines and revenue before and after ``added`` replaces ``revised`` invoices."""
+    month = F.col(SALE_MONTH).try_cast("date").alias(SALE_MONTH)
+    gone = revised.select("invoice", F.lit(REMOVED).alias("effect"))
+    old = lookup(stored.select("invoice", month, "total_revenue"), gone, "invoice", "left")
+    new = added.select("invoice", month, "total_revenue", F.lit(ADDED).alias("effect"))
+    is_added, is_removed = (F.col("effect").eqNullSafe(effect) for effect in (ADDED, REMOVED))
+    revenue = F.col("total_revenue")
+    return (
+        old.unionByName(new)
+        .groupBy(SALE_MONTH)
+        .agg(
+            F.count_if(~is_added).alias("lines_before"),
+            F.count_if(is_removed).alias("lines_removed"),
+            F.count_if(is_added).alias("lines_added"),
+            F.count_if(~is_removed).alias("lines_after"),
+            rounded(money_sum(F.when(~is_added, revenue))).alias("revenue_before"),
+            rounded(money_sum(F.when(~is_removed, revenue))).alias("revenue_after"),
+        )
+    )

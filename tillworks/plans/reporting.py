@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import recommend, reports, sketches
-from tillworks.plans.job import JobReport, Source, load, report
+from tillworks.defaults import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
+from tillworks.operators import baskets, outliers, premium, recommend, reports, rule_audit, sketches
+from tillworks.plans.job import JobReport, Source, load, logger, report
+from tillworks.session import checkpoint_observed
 from tillworks.sources.exports import read_rules, read_segments
 from tillworks.sources.schemas import CLEAN_LINES
 from tillworks.sources.tables import read_table, write_table
@@ -65,6 +67,47 @@ def recommend_products(
     return best.orderBy("product", "position")
 
 
+def product_report(
+    spark: SparkSession, rules: str, table: str, product: str | None = None, limit: int = 10
+) -> DataFrame:
+    """Store every product's matched rules and recommendations, and show one product or all."""
+    known, seen = checkpoint_observed(read_rules(spark, rules), rules=F.count("*"))
+    if not seen["rules"]:
+        logger.warning("No rules at %s; the product report is empty", rules)
+    write_table(recommend.product_report(known, limit), table)
+    stored = read_table(spark, table).orderBy("list_position")
+    return stored if product is None else stored.where(F.col("product") == product)
+
+
+def audit_rules(
+    spark: SparkSession,
+    rules: str,
+    clean: Source,
+    min_support: float = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Measure every rule of a CSV file against the invoices, and say whether it holds."""
+    known = read_rules(spark, rules)
+    contents = baskets.basket_lines(load(spark, clean, CLEAN_LINES))
+    return rule_audit.audit_rules(known, contents, min_support, min_lift, min_confidence)
+
+
+def outlier_lines(
+    spark: SparkSession, clean: Source, quantity_factor: int = 100, price_factor: int = 10
+) -> DataFrame:
+    """List the lines whose quantity or price is far from their product's median."""
+    return outliers.outlier_lines(load(spark, clean, CLEAN_LINES), quantity_factor, price_factor)
+
+
+def premium_bundles(
+    spark: SparkSession, clean: Source, min_share: float = 0.005, min_baskets: int = 10
+) -> DataFrame:
+    """List the sets of products that earn the most when they are bought whole."""
+    found = premium.premium_bundles(load(spark, clean, CLEAN_LINES), min_share, min_baskets)
+    return found.orderBy(F.desc("bundle_revenue"), "items")
+
+
 def rule_points(spark: SparkSession, rules: str) -> DataFrame:
     """From a rule CSV file, give the data for a chart of support against confidence."""
     return recommend.rule_points(read_rules(spark, rules))

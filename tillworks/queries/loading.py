@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import cleaning, quality
-from tillworks.plans import loading, refresh
+from tillworks.operators import cleaning, outliers, quality
+from tillworks.plans import loading, publishing, refresh, restating
 from tillworks.queries import inputs
 from tillworks.session import scratch_folder
 from tillworks.sources import tables, workbooks
@@ -92,3 +92,30 @@ def merge_invoice_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.write_table(inputs.table(spark, data_dir), raw)
     revisions = inputs.table(spark, data_dir, "invoice_revisions")
     return loading.merge_revisions(spark, raw, revisions).result
+
+
+def outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale lines whose quantity or price is far from their product's median."""
+    return outliers.outlier_lines(inputs.sales(spark, data_dir))
+
+
+def restate_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month of the stored clean table changes when the revisions are applied to it."""
+    table, lines = scratch_folder(spark, "clean"), inputs.sales(spark, data_dir)
+    by_month = cleaning.with_sale_month(lines).hint("rebalance", cleaning.SALE_MONTH)
+    tables.write_table(by_month, table, [cleaning.SALE_MONTH])
+    revisions = inputs.table(spark, data_dir, "invoice_revisions")
+    return restating.restate_clean_table(spark, table, revisions).result
+
+
+def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers find at the four published paths, before and after the invoice revisions."""
+    folder = scratch_folder(spark, "published")
+    paths = [f"{folder}/{name}" for name in ("clean", "segments", "rules", "countries")]
+
+    def edition(number: int, raw: DataFrame) -> DataFrame:
+        receipts = publishing.publish(spark, raw, *paths).result
+        return receipts.select(F.lit(number).alias("edition"), "*")
+
+    first = edition(1, inputs.table(spark, data_dir))
+    return first.union(edition(2, merge_invoice_revisions(spark, data_dir).drop("revision")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import bundles, catalogue, cooccurrence, recommend
+from tillworks.operators import bundles, catalogue, cooccurrence, premium, recommend
 from tillworks.plans import mining
 from tillworks.queries import inputs
 from tillworks.session import scratch_folder
@@ -64,3 +64,8 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes united into products by the names they share."""
     return catalogue.product_identity(inputs.sales(spark, data_dir))
+
+
+def premium_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of products that earn the most when bought whole, however rare they are."""
+    return premium.premium_bundles(inputs.sales(spark, data_dir))

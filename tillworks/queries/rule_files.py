@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import catalogue, rules
+from tillworks.operators import catalogue, rule_audit, rules
 from tillworks.operators import recommend as recommending
+from tillworks.plans import reporting
 from tillworks.queries import inputs
+from tillworks.session import scratch_folder
 from tillworks.sources import exports
 
 
@@ -48,3 +50,15 @@ def recommend(spark: SparkSession, data_dir: str, product: str = inputs.PRODUCT)
     """The ten products most often bought together with one product, and how many rules match it."""
     known = inputs.imported_rules(spark, data_dir)
     return recommending.with_matched_rules(recommending.recommend(known, product), known)
+
+
+def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report of every product in the rule file: matched rules and recommendations."""
+    table = scratch_folder(spark, "product-report")
+    return reporting.product_report(spark, inputs.rule_file(spark, data_dir), table)
+
+
+def rule_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of the file with its true figures on the invoices, and whether it holds."""
+    known = inputs.imported_rules(spark, data_dir)
+    return rule_audit.audit_rules(known, inputs.contents(spark, data_dir))

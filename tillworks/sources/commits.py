@@ -2,8 +2,9 @@
 
 Spark's overwrite mode empties a folder before it writes. Here Spark writes to a hidden subfolder,
 and only then are the files exchanged, by renaming. The renames are noted down first, so whoever
-comes next completes an exchange that was cut short. Replaced files are kept under ``_superseded``,
-where no reader looks. A folder has one writer at a time.
+comes next completes an exchange that was cut short. Replaced files are kept under ``_superseded``
+and end in ``.old``, which hides them also from readers that search subfolders for ``*.parquet``.
+A folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from tillworks.sources import files
 
-_DATA_FILE = re.compile(r"(.*/)?(part-[^/]*|[^/]*\.(parquet|csv))", re.DOTALL)
+_DATA_FILE = re.compile(r"(.*/)?(part-[^/]*|\d+_\d+|[^/]*\.(parquet|csv|csv\.gz))", re.DOTALL)
 
 
 @contextmanager
@@ -42,7 +43,7 @@ def committing(
     staging = f"_staging/{attempt}"
     yield f"{path}/{staging}"
     written = files.visible_files(spark, f"{path}/{staging}")
-    moves = [(name, f"_superseded/{attempt}/{name}") for name in replaced]
+    moves = [(name, f"_superseded/{attempt}/{name}.old") for name in replaced]
     moves += [(f"{staging}/{name}", name) for name in written]
     note = json.dumps({"label": label or attempt, "moves": moves})
     files.write_text(spark, f"{path}/{staging}/_exchange", note)
@@ -50,6 +51,15 @@ def committing(
     _finish_exchange(spark, path)
 
 
+def turn_into_folder(spark: SparkSession, path: str) -> None:
+    """Where another tool left a single file, make a folder of that name with the file inside."""
+    aside = f"{path}.becoming-folder"
+    if files.exists(spark, path) and not files.is_folder(spark, path):
+        files.move(spark, path, aside)
+    if files.exists(spark, aside):
+        files.move(spark, aside, f"{path}/part-00000")
+
+
 def is_committed(spark: SparkSession, path: str, label: str) -> bool:
     """Whether a write with this label has happened."""
     _finish_exchange(spark, path)

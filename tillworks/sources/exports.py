@@ -43,12 +43,12 @@ def read_csv(
     """The named columns of a CSV file or folder, as text. A large file is split over tasks.
 
     That is cheaper for a file that is known to have no ``line_breaks`` inside its values. A missing
-    column is a ``KeyError``. A missing file gives a warning and no rows.
+    column is a ``KeyError``. A missing or empty file gives a warning and no rows.
     """
-    if not has_data(spark, path):
-        logger.warning("No CSV file at %s; continuing without its rows", path)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema="false")
+    if not has_data(spark, path) or not (text := reader.csv(path)).columns:
+        logger.warning("No CSV file at %s, or an empty one; continuing without its rows", path)
         return empty_table(spark, ", ".join(f"{name} string" for name in columns))
-    text = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema="false").csv(path)
     conform_schema(text, columns, table=f"The CSV file {path}")
     if line_breaks and csv_records.has_large_file(spark, path):
         text = csv_records.read_split(spark, path, text.columns, _DIALECT)
