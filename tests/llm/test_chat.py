@@ -31,7 +31,9 @@ def test_the_best_paths_equal_a_walk_from_every_leaf(spark, as_if_large):
     assert bag(reply_trees.best_branches(frame(spark, messages, MESSAGES), 2)) == bag(expected)
 
 
-def test_orphans_cycles_repeats_and_nulls(spark):
+@pytest.mark.parametrize("crowded", [2, 8])
+def test_orphans_cycles_repeats_and_nulls(spark, monkeypatch, crowded):
+    monkeypatch.setattr(reply_trees, "_CROWDED", crowded)
     messages = [
         (1, 5, 99, "user", "orphan", None),
         (1, 6, 5, None, "worse", 1.0),
@@ -48,6 +50,13 @@ def test_orphans_cycles_repeats_and_nulls(spark):
     ]
 
 
+def test_gaps_and_repeats_in_turn_numbers_break_no_chain(spark):
+    numbers = {1: [3, 4, 5], 2: [0, 2, 7], 3: [0, 0, 2], 4: [None], None: [-1, 0]}
+    turns = [(c, n, "user", str(at)) for c, own in numbers.items() for at, n in enumerate(own)]
+    found = reply_trees.best_branches(reply_trees.reply_chains(frame(spark, turns, TURNS)))
+    assert bag(found) == bag([(c, 1, int(text), role, text) for c, _, role, text in turns])
+
+
 def test_any_text_is_read_back_and_only_answers_are_trained_on(spark):
     template, chance = chat.ChatTemplate(), random.Random(1)
     parts = [*template.controls, "<\\/s>", "[\\\\SEP]", "\\", "<", "/s>", "[", "$0", "😀", "\n"]

@@ -29,7 +29,7 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def __post_init__(self) -> None:
-        forbidden = {"\\", *(control[:1] for control in self.controls)}
+        forbidden = {"\\", *self.openers}
         if any(len(one) < 2 or one[0] == "\\" or forbidden & set(one[1:]) for one in self.controls):
             raise ValueError("A control string needs an opening character that occurs inside none")
 
@@ -37,24 +37,31 @@ class ChatTemplate:
     def controls(self) -> tuple[str, ...]:
         return self.turn_start, self.role_end, self.turn_end, *self.reserved
 
+    @property
+    def openers(self) -> list[str]:
+        return sorted({control[:1] for control in self.controls})
+
     def escape(self, text: Column) -> Column:
         """The text without control strings."""
-        openers = (rf"\Q{one[0]}\E(?=\\*+\Q{one[1:]}\E)" for one in self.controls)
-        return F.regexp_replace(text, "|".join(openers), r"$0\\")
+        openers = "".join(rf"\x{{{ord(first):x}}}" for first in self.openers)
+        rests = "|".join(rf"(?<=\Q{one[0]}\E)(?=\\*+\Q{one[1:]}\E)" for one in self.controls)
+        return F.regexp_replace(text, f"[{openers}](?:{rests})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The reverse of :meth:`escape`."""
-        added = (rf"\\(?<=\Q{one[0]}\E\\)(?=\\*+\Q{one[1:]}\E)" for one in self.controls)
-        return F.regexp_replace(text, "|".join(added), "")
+        added = "|".join(rf"(?<=\Q{one[0]}\E\\)(?=\\*+\Q{one[1:]}\E)" for one in self.controls)
+        return F.regexp_replace(text, rf"\\(?:{added})", "")
 
     def turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn, read back from a formatted conversation."""
-        turn = F.lit(rf"(?s)\Q{self.turn_start}\E(.*?)\Q{self.role_end}\E(.*?)\Q{self.turn_end}\E")
-        parts = [
-            F.transform(F.regexp_extract_all(formatted, turn, group), self.unescape).alias(name)
-            for group, name in enumerate(("role", "text"), start=1)
-        ]
-        return F.arrays_zip(*parts)
+
+        def read(turn: Column) -> Column:
+            head = F.substring_index(turn, self.role_end, 1)
+            role = F.substr(head, F.lit(len(self.turn_start) + 1))
+            text = F.substr(turn, F.length(head) + len(self.role_end) + 1)
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+
+        return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.turn_end}\E"), ""), read)
 
     def trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All that lies under the loss mask, unescaped."""

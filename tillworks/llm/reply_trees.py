@@ -2,7 +2,8 @@
 
 A message has a ``conv_id`` that names its tree, a ``message_id`` within it, the ``parent_id`` that
 it answers, a ``role``, a ``text`` and a ``score``. Paths are found by self-joins that double their
-stride, so a tree of depth ``d`` takes about ``2 log d`` joins and no tree is gathered in one task.
+stride, so a tree of depth ``d`` takes about ``2 log d`` joins. Texts take no part in those. They
+are shuffled once at the end, and a large tree sheds its other branches before that.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.staging import store, stores_result
+from tillworks.llm.staging import measured, store, stores_result
 from tillworks.operators.joins import Dimension, salted_join
 from tillworks.operators.ordering import ranked, top_per_group
 
+# A tree with more rows than this is never gathered whole. That changes the cost, not the result.
+_CROWDED = 1000
+
 
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
@@ -22,17 +26,34 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     same turn go by role and then by text.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    return ranked(turns.select("conv_id", "turn", role, text), order, ["conv_id"]).select(
+    rows = turns.select("conv_id", "turn", role, text, F.xxhash64("conv_id").alias("tree"))
+    numbered, irregular = rows, measured(_irregular(rows))
+    if irregular.count:
+        order = [F.asc_nulls_last("turn"), "role", "text"]
+        odd = irregular.join_onto(rows, "tree", "left_semi", stored=True)
+        renumbered = ranked(odd, order, ["conv_id"]).withColumn("turn", F.col("rank"))
+        regular = irregular.join_onto(rows, "tree", "left_anti", stored=True)
+        numbered = regular.unionByName(renumbered.select(*rows.columns))
+    number = F.col("turn").cast("long")
+    return numbered.select(
         "conv_id",
-        F.col("rank").alias("message_id"),
-        F.nullifzero(F.col("rank") - 1).alias("parent_id"),
+        number.alias("message_id"),
+        F.try_subtract(number, F.lit(1)).alias("parent_id"),
         "role",
         "text",
         F.lit(None).cast("double").alias("score"),
     )
 
 
+def _irregular(rows: DataFrame) -> DataFrame:
+    """The ``tree`` of each conversation whose turns are not consecutive numbers, each used once."""
+    span = F.try_subtract(F.max("turn"), F.min("turn"))
+    is_regular = (F.count("turn") == F.sum("count")) & span.eqNullSafe(F.count("turn") - 1)
+    turns = rows.groupBy("tree", "conv_id", "turn").count()
+    judged = turns.groupBy("tree", "conv_id").agg(is_regular.alias("is_regular"))
+    return judged.where(~F.col("is_regular")).select("tree")
+
+
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages on each tree's best root-to-leaf paths.
 
@@ -46,16 +67,18 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    message = F.struct(score, "parent_id", role, text).alias("message")
     nodes = store(
         messages.groupBy(_node("message_id").alias("node"))
-        .agg(F.max(F.struct(score, "parent_id", role, text)).alias("message"))
-        .select("node", "node.conv_id", "message.*")
+        .agg(F.max(F.struct(score, "parent_id")).alias("best"), F.count("*").alias("rows"))
+        .select("node", "node.conv_id", "best.*", "rows")
     )
-    steps = _paths(nodes)
-    count = steps.count()
+    sizes = nodes.groupBy(F.xxhash64("conv_id").alias("tree")).agg(F.sum("rows").alias("rows"))
+    crowded = Dimension.of(sizes.where(F.col("rows") > _CROWDED), largest=F.max("rows"))
+    steps = _paths(nodes, deepest=crowded.figures["largest"] or _CROWDED)
 
     paths = (
-        salted_join(steps, count, nodes.select("node", "score"), ["node"])
+        salted_join(steps, steps.count(), nodes.select("node", "score"), ["node"])
         .groupBy("leaf")
         .agg(F.avg("score").alias("score"), F.max("height").alias("top"))
         .withColumn("conv_id", F.col("leaf.conv_id"))
@@ -63,10 +86,36 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     # Rounding keeps the order in which a mean was summed from deciding a tie.
     order = [F.round("score", 9).desc(), F.desc("top"), "leaf"]
     best = Dimension.of(top_per_group(paths, ["conv_id"], order, per_tree))
-    chosen = store(best.select("leaf", "top", branch="position").join_onto(steps, "leaf"))
-    return salted_join(chosen, count, nodes, ["node"]).select(
-        "conv_id", "branch", (F.col("top") - F.col("height")).alias("depth"), "role", "text"
+    place = F.struct("branch", (F.col("top") - F.col("height")).alias("depth")).alias("place")
+    chosen = (
+        best.select("leaf", "top", branch="position")
+        .join_onto(steps, "leaf", stored=True)
+        .select("node", place)
+    )
+    texts = _thinned(messages.select(_node("message_id").alias("node"), message), chosen, crowded)
+    # Partitioned by conversation, the result can be formatted without another shuffle.
+    return (
+        texts.unionByName(chosen, allowMissingColumns=True)
+        .select("node.*", "message", "place")
+        .repartition("conv_id")
+        .groupBy("conv_id", "id")
+        .agg(F.max("message").alias("message"), F.collect_list("place").alias("places"))
+        .select("conv_id", F.inline("places"), "message.role", "message.text")
+    )
+
+
+def _thinned(texts: DataFrame, chosen: DataFrame, crowded: Dimension) -> DataFrame:
+    """The texts, of which ``crowded`` trees keep only one for each ``chosen`` node."""
+    if not crowded.count:
+        return texts
+    keyed, trees = texts.withColumn("tree", F.xxhash64("node.conv_id")), crowded.select("tree")
+    needed = (
+        trees.join_onto(keyed, "tree", "left_semi", stored=True)
+        .groupBy("node")
+        .agg(F.max("message").alias("message"))
+        .join(chosen, "node", "left_semi")
     )
+    return trees.join_onto(keyed, "tree", "left_anti", stored=True).drop("tree").unionByName(needed)
 
 
 def _node(id_column: str) -> Column:
@@ -74,12 +123,11 @@ def _node(id_column: str) -> Column:
 
 
 @stores_result
-def _paths(nodes: DataFrame) -> DataFrame:
+def _paths(nodes: DataFrame, deepest: int) -> DataFrame:
     """For each ``leaf`` that has a root, each ``node`` of its path and its ``height`` above it."""
     replies = nodes.where(F.col("parent_id").isNotNull())
     replies = replies.select("node", _node("parent_id").alias("above"))
     known = Dimension.of(nodes.select(F.col("node").alias("above")))
-    deepest = nodes.groupBy("conv_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
     # jumps[k] leads from a node to the one 2^k above it.
     jumps = [Dimension.of(known.join_onto(replies, "above", "left_semi"))]
@@ -90,8 +138,12 @@ def _paths(nodes: DataFrame) -> DataFrame:
 
     no_leaves = replies.select(F.col("above").alias("node")).union(rootless).distinct()
     leaves = nodes.join(no_leaves, "node", "left_anti")
-    steps = store(leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("height")))
+    steps = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
     for power, jump in reversed(list(enumerate(jumps))):
-        higher = jump.join_onto(steps, "node").select("leaf", "above", F.col("height") + 2**power)
-        steps = steps.union(store(higher.toDF(*steps.columns)))
+        higher = F.col("above").alias("node"), (F.col("height") + 2**power).alias("height")
+        steps = (
+            jump.join_onto(steps, "node", "left")
+            .select("leaf", F.inline(F.array(F.struct("node", "height"), F.struct(*higher))))
+            .where(F.col("node").isNotNull())
+        )
     return steps
