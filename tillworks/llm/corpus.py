@@ -31,6 +31,17 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def hashed_sample(docs: DataFrame, size: int, *columns: Column) -> DataFrame:
+    """``row_key`` and ``columns`` of at most ``size`` :func:`keyed` rows, lowest keys first.
+
+    A limit alone would gather ``size`` rows from every partition. Keys are spread evenly, so a
+    filter first leaves about twice that many in all.
+    """
+    highest = min(2**64 * (2 * size + 100) // max(docs.count(), 1) - 2**63, LAST_ID)
+    low = keyed(docs).where(F.col("row_key") <= highest)
+    return low.select("row_key", *columns).orderBy("row_key").limit(size)
+
+
 def id_order() -> Column:
     """``doc_id`` as a sort key that puts nulls last."""
     return F.coalesce("doc_id", F.lit(LAST_ID))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillworks.llm.boosting import BoostedTrees, fit_trees
-from tillworks.llm.corpus import keyed, text_of
+from tillworks.llm.corpus import hashed_sample, keyed, text_of
 from tillworks.llm.pii_candidates import (
     KINDS,
     Span,
@@ -113,7 +113,7 @@ def train(docs: DataFrame, examples: int = 6000) -> Detector:
     """
     start = F.pmod("row_key", F.greatest(F.length("text") - _EXAMPLE_CHARS, F.lit(1))) + 1
     stretch = F.translate(F.substring("text", start.cast("int"), _EXAMPLE_CHARS), "\n", " ")
-    sample = keyed(docs).select("row_key", stretch.alias("line")).orderBy("row_key").limit(examples)
+    sample = hashed_sample(docs, examples, stretch.alias("line"))
     return fit_detector(planted_examples([row.line for row in sample.collect()], examples))
 
 
