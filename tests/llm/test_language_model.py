@@ -91,3 +91,23 @@ def test_a_model_of_nothing_knows_no_word(spark):
     model = language_model.train(documents(spark, []))
     scores = language_model.score_documents(documents(spark, [(1, "a b")]), model)
     assert bag(scores) == [pytest.approx((1, 3, 0, 0.0, 0.0))]
+
+
+def test_a_filter_too_large_to_broadcast_is_asked_in_arrays(spark, monkeypatch):
+    rows = with_odd_rows([prose(n, 500) for n in range(20)])
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 10_000)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BLOCK", 20_000, raising=False)
+    model, docs = language_model.train(documents(spark, rows[:4])), documents(spark, rows)
+    expected = bag(language_model.score_documents(docs, model))
+    sizes, store = [], language_model.store
+
+    def counted(df):
+        stored = store(df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(language_model, "store", counted)
+    scores = bag(language_model.score_documents(docs, model, broadcast_bytes=0))
+    for one, other in zip(scores, expected, strict=True):
+        assert one[:3] == other[:3] and one[3:] == pytest.approx(other[3:], rel=1e-12)
+    assert max(sizes) < 100

@@ -1,8 +1,8 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Every n-gram of the training texts is counted and kept, so the filter grows with the corpus. It is
-broadcast while its measured size allows. Beyond that its shards stay where they are and the n-grams
-travel to them, which costs a shuffle of all tokens and gives the very same scores.
+broadcast while its measured size allows. Beyond that, each block of texts sends every shard one
+array of its distinct n-grams and gets their levels back, which gives the very same scores.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import bloom, ngrams
-from tillworks.llm.batches import list_array, lists_of, offsets_of, slices
+from tillworks.llm.batches import first_of_equals, list_array, lists_of, offsets_of, slices
 from tillworks.llm.corpus import keyed
 from tillworks.llm.staging import skew_join, store, stores_result
 
@@ -27,6 +28,7 @@ FILTER_BROADCAST_BYTES = 256 * 2**20
 # Added to the count of every word, and to that of one more which stands for all unknown words.
 _PSEUDO_COUNT = 0.1
 _TEXT_BYTES_PER_SHARD = 24 * 2**20
+_TEXT_BYTES_PER_BLOCK = 6 * 2**20
 # A word with one in this many tokens is common. There cannot be more than this many such words.
 _COMMON_ONE_IN = 4_000_000
 
@@ -154,46 +156,54 @@ def _whole_filter(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
 def _scores_by_shuffle(texts: DataFrame, model: LanguageModel, smoothing: Smoothing) -> DataFrame:
     order, shards, mass = model.order, model.shards, model.unigram_mass
 
-    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens, keys = ngrams.ngram_keys(batch["text"], order)
-            keys, sizes = keys.T.ravel(), np.diff(tokens.offsets) * order
-            yield pa.record_batch(
-                {
-                    "row_key": np.repeat(batch["row_key"].to_numpy(), sizes),
-                    "place": (tokens.position[:, None] * order + np.arange(order)).ravel(),
-                    "shard": bloom.shard_of(keys, shards),
-                    "key": keys.view(np.int64),
-                }
-            )
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.sort(ngrams.ngram_keys(block["text"].combine_chunks(), order)[1], axis=None)
+        keys = keys[first_of_equals(keys)]
+        shard = bloom.shard_of(keys, shards)
+        firsts = first_of_equals(shard)
+        return pa.table(
+            {
+                "asker": np.full(len(firsts), block["block"][0].as_py()),
+                "shard": shard[firsts],
+                "keys": list_array(keys.view(np.int64), np.append(firsts, len(keys))),
+            }
+        )
 
-    def probe(wanted: pa.Table, shard: pa.Table) -> pa.Table:
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         bits = shard["bits"][0].as_py() if shard.num_rows else np.uint64(0).tobytes()
-        words, keys = np.frombuffer(bits, np.uint64), wanted["key"].to_numpy()
-        levels = bloom.read_levels(words, np.array([0, len(words)]), keys.view(np.uint64))
-        return pa.table({"key": keys, "level": levels})
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = ngrams.Tokens(offsets_of(batch["levels"].value_lengths().to_numpy() // order))
-            levels = batch["levels"].flatten().to_numpy().reshape(-1, order).T
-            scores = smoothing.log_probabilities(tokens, levels, mass)
-            yield pa.record_batch({"row_key": batch["row_key"], "score": scores})
-
-    listed = store(
-        texts.dropDuplicates(["row_key"]).mapInArrow(
-            list_ngrams, "row_key long, place long, shard long, key long"
-        )
+        words, keys = np.frombuffer(bits, np.uint64), asked["keys"].combine_chunks()
+        places, distinct = pd.factorize(keys.flatten().to_numpy().view(np.uint64))
+        levels = bloom.read_levels(words, np.array([0, len(words)]), distinct)[places]
+        lists = list_array(levels, offsets_of(keys.value_lengths().to_numpy()))
+        return asked.select(["asker", "shard"]).append_column("levels", lists)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, keys = ngrams.ngram_keys(block["text"].combine_chunks(), order)
+        # Shards are ranges of keys, so their answers line up with the block's sorted distinct keys.
+        levels = pc.list_flatten(answers.sort_by("shard")["levels"]).to_numpy()
+        places = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+        scores = smoothing.log_probabilities(tokens, levels[places], mass)
+        return pa.table({"row_key": block["row_key"], "score": scores})
+
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    blocks = (
+        texts.withColumn("block", F.pmod("row_key", F.lit(math.ceil(size / _TEXT_BYTES_PER_BLOCK))))
+        .repartition("block")
+        .dropDuplicates(["block", "row_key"])
+        .groupBy("block")
     )
-    wanted = listed.select("shard", "key").distinct().groupBy("shard")
-    meetings = wanted.cogroup(model.filter.groupBy("shard"))
-    levels = meetings.applyInArrow(probe, "key long, level byte")
-    return (
-        skew_join(listed.drop("shard"), levels, "key")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "level")))["level"].alias("levels"))
-        .mapInArrow(score, "row_key long, score double")
+    # Where far more text is scored than was learnt from, copies of a shard share its questions.
+    copies = max(size * order // (shards * _TEXT_BYTES_PER_SHARD), 1)
+    copied = model.filter.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    answers = store(
+        blocks.applyInArrow(ask, "asker long, shard long, keys array<long>")
+        .withColumn("copy", (F.col("asker") % copies).cast("int"))
+        .groupBy("shard", "copy")
+        .cogroup(copied.groupBy("shard", "copy"))
+        .applyInArrow(answer, "asker long, shard long, levels array<byte>")
     )
+    answered = blocks.cogroup(answers.groupBy("asker"))
+    return answered.applyInArrow(score, "row_key long, score double")
 
 
 def _unigram_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
