@@ -131,6 +131,32 @@ def test_each_product_vector_solves_its_normal_equations(spark, as_if_large):
         assert (system + 0.1 * count * np.eye(3)) @ vector == pytest.approx(2 * sum(buyers))
 
 
+def test_vectors_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    chance = random.Random(9)
+    bought = {(n, code) for n in range(60) for code in [0, *chance.sample(range(40), 3)]}
+    pairs = frame(spark, bought, "customer long, product long")
+    whole = factorisation.factorise(pairs, rank=3, iterations=1)
+    monkeypatch.setattr(factorisation, "_MOST_PAIRS_PER_BLOCK", 70)
+    for one, other in zip(whole, factorisation.factorise(pairs, rank=3, iterations=1)):
+        assert rows(other.rows) == [(*rest, pytest.approx(v)) for *rest, v in rows(one.rows)]
+
+
+def test_further_aisles_return_only_products_that_improve_a_list(spark, monkeypatch):
+    traits = {f"p{n:02d}": [1.0 + (n == 70), 100.0 - n] for n in range(80)}
+    stored = taste.TasteModel(
+        frame(spark, [("c", [1.0, 0.0])], "customer_id string, vector array<double>"),
+        frame(spark, traits.items(), "stockcode string, vector array<double>"),
+        frame(spark, [("c", "p40")], "customer_id string, stockcode string"),
+    )
+    candidates, top = [], taste.top_per_group
+    monkeypatch.setattr(
+        taste, "top_per_group", lambda df, *rest: candidates.append(df.count()) or top(df, *rest)
+    )
+    found = taste.recommend_new(stored, limit=2, block_size=2)
+    assert rows(found, "position", "stockcode") == [(1, "p70"), (2, "p00")]
+    assert candidates == [3]
+
+
 def test_tastes_beat_popularity(spark, medium_data, model):
     lines = inputs.sales(spark, medium_data)
     report = models.train_taste(spark, lines, model)
