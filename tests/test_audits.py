@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import AS_IF_LARGE, basket_sales, clean_frame, frame, line, rows, settings
+from tillworks.operators import rule_audit
 from tillworks.operators.baskets import basket_lines
 from tillworks.operators.outliers import outlier_lines
 from tillworks.operators.premium import premium_bundles
@@ -66,3 +67,17 @@ def test_rules_are_measured_on_the_pieces_of_names(spark):
         (["B", "C"], ["A", "B"], 1, 1, 1, 0.2, 1.0, 2.5, True),
         (["X"], ["A"], 1, 0, 0, 0.0, None, None, False),
     ]
+
+
+def test_sets_that_share_their_rarest_items_are_counted_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(rule_audit, "_SETS_PER_SHARD", 60)
+    monkeypatch.setattr(rule_audit, "_MOST_ITEMS_PER_TILE", 150)
+    monkeypatch.setattr(rule_audit.prefix_counts, "_STEPS_AT_ONCE", 20)
+    chance = random.Random(4)
+    baskets = [set(chance.sample("ABCDEFGH", chance.randint(1, 7))) for _ in range(80)]
+    sets = [list(items) for size in range(1, 5) for items in combinations("ABCDEFGHX", size)]
+    held = [(items, sum(basket >= set(items) for basket in baskets)) for items in sets]
+    counts = rule_audit.count_holders(
+        basket_lines(basket_sales(spark, baskets)), frame(spark, zip(sets), "items array<string>")
+    )
+    assert rows(counts) == sorted((items, count) for items, count in held if count)

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.defaults import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
 from tillworks.functions import ratios
-from tillworks.functions.itemsets import holds_all, items_after, parse_itemset, sorted_set
+from tillworks.functions.itemsets import parse_itemset, sorted_set
+from tillworks.operators import prefix_counts
 from tillworks.operators.baskets import only_items_of
-from tillworks.operators.joins import Dimension, lookup
-from tillworks.operators.ordering import with_ordered_id
+from tillworks.operators.joins import Dimension
+from tillworks.operators.ordering import ranked
 from tillworks.operators.rules import SIDES, is_strong
-from tillworks.session import checkpoint, checkpoint_spread
+from tillworks.session import checkpoint, checkpoint_observed
+
+_SETS_PER_SHARD = 250_000
+_LEAST_ITEMS_PER_TILE = 100_000
+_MOST_ITEMS_PER_TILE = 8_000_000
 
 
 def audit_rules(
@@ -60,44 +67,61 @@ def audit_rules(
 def count_holders(contents: DataFrame, sets: DataFrame) -> DataFrame:
     """The number of ``baskets`` that hold each set of ``items``, and each of their items alone.
 
-    Sets that no basket holds are left out. A basket meets only the sets whose two rarest items it
-    has, so a product that is in most baskets and many sets does not multiply the two.
+    Sets that no basket holds are left out. Sets are dealt into shards by their rarest item, and a
+    basket visits only the shards of its own items. A task takes one shard and a bounded share of
+    its visitors, each of which follows just the beginnings of sets that it holds. Products that are
+    in most baskets and many sets therefore do not multiply the two.
     """
-    members = checkpoint(only_items_of(contents, sets, "items").distinct())
-    tallies = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    by_rarity = Dimension.of(with_ordered_id(tallies, ["baskets", "item"]))
-    numbers = by_rarity.select("item", "id")
-
+    lines = only_items_of(contents.groupBy("item").count(), sets, "items")
+    by_rarity = ranked(checkpoint(lines), ["count", "item"])
+    numbers = Dimension.of(by_rarity.select("item", F.col("rank").cast("int").alias("id")))
     named = sets.where(F.size("items") > 1).withColumn("item", F.explode("items"))
-    coded = checkpoint(
+    coded, wanted = checkpoint_observed(
         numbers.join_onto(named, "item")
         .groupBy("items")
         .agg(sorted_set("id").alias("ids"))
         .where(F.size("ids") == F.size("items"))
-        .withColumns({"first": F.get("ids", 0), "second": F.get("ids", 1)})
+        .withColumn("set", F.monotonically_increasing_id()),
+        sets=F.count("*"),
     )
-    baskets = (
-        numbers.join_onto(members, "item", stored=True)
+    shards = max(math.ceil(wanted["sets"] / _SETS_PER_SHARD), 1)
+    size = F.size("held").cast("bigint")
+    baskets, sent = checkpoint_observed(
+        numbers.join_onto(contents, "item")
         .groupBy("invoice")
         .agg(sorted_set("id").alias("held"))
-        .select("held")
-        .where(F.size("held") > 1)
+        .select(F.hash("invoice").alias("draw"), "held"),
+        items=F.zeroifnull(F.sum(size * F.least(size / 2, F.lit(shards)))),
     )
-    anchored = (
-        checkpoint_spread(baskets, F.size("held") ** 2 / 2)
-        .select("held", F.posexplode("held").alias("place", "first"))
-        .select("first", items_after("held", "place").alias("held"))
+    cores = contents.sparkSession.sparkContext.defaultParallelism
+    busy = min(sent["items"] / _LEAST_ITEMS_PER_TILE, cores)
+    copies = math.ceil(max(sent["items"] / _MOST_ITEMS_PER_TILE, busy, 1) / shards)
+
+    def tile(shard: Column, copy: Column) -> Column:
+        return (shard * copies + copy).cast("int").alias("tile")
+
+    shelves = coded.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).select(
+        tile(F.get("ids", 0) % shards, F.col("copy")), "set", "ids"
+    )
+    visits = (
+        baskets.withColumn("copy", F.pmod("draw", F.lit(copies)))
+        .withColumn("homes", F.transform("held", lambda item: item % shards))
+        .withColumn("shard", F.explode(F.array_distinct("homes")))
+        .withColumn("from", F.array_position("homes", F.col("shard")).cast("int"))
+        .withColumn("held", F.slice("held", F.col("from"), F.size("held")))
+        .select(tile(F.col("shard"), F.col("copy")), "held")
+        .where(F.size("held") > 1)
     )
-    seconds = coded.groupBy("first").agg(F.collect_set("second").alias("seconds"))
-    paired = lookup(anchored, seconds, "first").select(
-        "first", F.explode(F.array_intersect("held", "seconds")).alias("second"), "held"
+    shelves, visits = (
+        side.repartitionById(shards * copies, "tile").groupBy("tile") for side in (shelves, visits)
     )
     larger = (
-        lookup(paired, coded.drop("items"), ["first", "second"])
-        .where(holds_all("held", items_after("ids", F.lit(1))))
-        .groupBy("ids")
-        .agg(F.count("*").alias("baskets"))
-        .join(coded, "ids")
+        shelves.cogroup(visits)
+        .applyInArrow(prefix_counts.count_sets, "set long, baskets long")
+        .groupBy("set")
+        .agg(F.sum("baskets").alias("baskets"))
+        .join(coded, "set")
     )
-    singles = by_rarity.rows.select(F.array("item").alias("items"), "baskets")
-    return singles.unionByName(larger.select("items", "baskets"))
+    tallies = baskets.select(F.explode("held").alias("id")).groupBy("id").count()
+    singles = numbers.join_onto(tallies, "id").select(F.array("item"), "count")
+    return larger.select("items", "baskets").union(singles)
