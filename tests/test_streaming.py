@@ -11,7 +11,7 @@ from tests.odd_data import write_odd_folder
 from tests.support import arrow_table, assert_same_rows, line, rows, run_sql
 from tests.workbook_builder import HEADERS, SALE, yearly_workbook
 from tillworks.queries import inputs, statements
-from tillworks.sources import schemas, tables
+from tillworks.sources import schemas, tables, workbooks
 from tillworks.sources.tables import read_table, write_table
 from tillworks.streaming import customers, loading, rules, sales
 from tillworks.streaming.runner import Pace
@@ -116,6 +116,20 @@ def test_each_workbook_is_loaded_once_by_name(spark, arrivals, target, tmp_path,
     assert verdicts == [("notes.xlsx", "unreadable")]
 
 
+def test_a_backlog_is_listed_once_however_many_batches_it_takes(spark, tmp_path, monkeypatch):
+    delivery, raw, rejected = (str(tmp_path / name) for name in ("delivery", "raw", "rejected"))
+    Path(delivery).mkdir()
+    for name in ("_a.xlsx", "b.xlsx", "c.xlsx"):
+        Path(delivery, name).write_bytes(yearly_workbook([HEADERS, SALE]))
+    listings, listed = [], workbooks.overlooked_entries
+    monkeypatch.setattr(
+        workbooks, "overlooked_entries", lambda *place: listings.append(place) or listed(*place)
+    )
+    loading.watch_deliveries(spark, delivery, raw, rejected, pace=Pace(1)).awaitTermination()
+    assert rows(read_table(spark, raw), "file_name") == [("_a.xlsx",), ("b.xlsx",), ("c.xlsx",)]
+    assert len(listings) == 1
+
+
 def test_two_streams_account_for_every_file_in_one_rejected_table(spark, tmp_path):
     rejected = str(tmp_path / "rejected")
     for branch in ("north", "south"):

@@ -20,7 +20,7 @@ from tillworks.session import build_session
 from tillworks.sources import exports, tables
 from tillworks.streaming import customers, rules, sales
 from tillworks.streaming import loading as arrivals
-from tillworks.streaming.runner import Pace
+from tillworks.streaming.runner import Pace, few_listing_tasks
 
 COMMANDS: dict[str, Callable] = {
     "refresh": refresh.full_refresh,
@@ -179,7 +179,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         outcome = COMMANDS[name](spark, **options)
         if isinstance(outcome, StreamingQuery):
-            outcome.awaitTermination()
+            with few_listing_tasks(spark):
+                outcome.awaitTermination()
         elif save:
             tables.write_table(outcome, save)
         elif csv:

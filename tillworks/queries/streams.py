@@ -9,14 +9,15 @@ from tillworks.session import scratch_folder
 from tillworks.sources.schemas import WORKBOOK_LINES
 from tillworks.sources.tables import read_table, write_table
 from tillworks.streaming import customers, loading, rules, sales
-from tillworks.streaming.runner import Pace
+from tillworks.streaming.runner import Pace, few_listing_tasks
 
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The raw table after every workbook has been picked up from the delivery folder."""
     delivery, store = inputs.delivery_folder(spark, data_dir), scratch_folder(spark, "ingest")
     raw, rejected = f"{store}/raw", f"{store}/rejected"
-    loading.watch_deliveries(spark, delivery, raw, rejected, pace=pace).awaitTermination()
+    with few_listing_tasks(spark):
+        loading.watch_deliveries(spark, delivery, raw, rejected, pace=pace).awaitTermination()
     return read_table(spark, raw, WORKBOOK_LINES, missing_ok=True).drop("extras")
 
 

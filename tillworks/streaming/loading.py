@@ -28,7 +28,8 @@ def watch_deliveries(
     """Append the lines of each new workbook to the raw table, or list the file as rejected.
 
     A file is known by its name, so the same content under a new name is loaded again. Files that
-    Spark's own source passes over are taken one by one, at the start and with every batch.
+    Spark's own source passes over are taken one by one. Finding them takes a listing of the whole
+    folder, so it is done at the start, and with every batch only by a stream that keeps watching.
     """
 
     def load(delivered: DataFrame, label: str) -> None:
@@ -44,8 +45,10 @@ def watch_deliveries(
                 load(workbooks.read_entries(spark, delivery, [entry]), label)
 
     def load_files(delivered: DataFrame, label: str) -> None:
-        load(delivered, label)
-        load_overlooked()
+        # The scan puts the largest files together, in one of many tasks that each leave a file.
+        load(delivered.repartition(spark.sparkContext.defaultParallelism, "file_name"), label)
+        if pace.interval:
+            load_overlooked()
 
     arriving = file_stream(spark, delivery, workbooks.FILE_SCHEMA, pace, "binaryFile")
     load_overlooked()

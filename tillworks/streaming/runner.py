@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -60,6 +61,15 @@ def file_stream(
     return reader.load(f"{folder}{slash}{{{name}}}")
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a block waits for a stream, look up a batch's files in one task per core, not per file.
+
+    A file source reads this setting anew for every batch, so it cannot be given at the start.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return lent_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
+
+
 def sale_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """Arriving Parquet files of raw invoice lines, cleaned."""
     return clean(file_stream(spark, path, schemas.RAW_LINES, pace))
