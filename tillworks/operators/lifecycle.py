@@ -6,6 +6,8 @@ longer than the calendar, however many lines a customer has.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tillworks.session import checkpoint
 
 NEW_CUSTOMER = "New"
 
+_LINES_PER_TASK = 1_000_000
+
 
 def timed_orders(lines: DataFrame) -> DataFrame:
     """Dated lines summed per customer, invoice and time, in a table that is cheap to read again.
@@ -221,9 +225,14 @@ def reorder_reminders(lines: DataFrame, min_days: int = 3, patience: int = 3) ->
     """
     if min_days < 2:
         raise ValueError(f"A gap takes at least 2 days with purchases, not {min_days}")
+    # Few lines share a customer, product and day. Merging them before the shuffle would save
+    # little, and would hold all that a task reads in its memory.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(lines.count() / _LINES_PER_TASK), cores)
     habits = (
         dated_sales(lines)
         .select("customer_id", "stockcode", F.col("invoice_date").cast("date").alias("day"))
+        .repartition(tasks, "customer_id", "stockcode")
         .distinct()
         .groupBy("customer_id", "stockcode")
         .agg(
