@@ -183,3 +183,11 @@ def test_a_missing_export_warns_and_has_no_rows(spark, path, caplog, read, width
     empty = read(spark, path)
     assert len(empty.columns) == width and empty.isEmpty()
     assert "No CSV file" in caplog.text
+
+
+def test_an_upsert_does_not_sort_the_rows_that_stay(spark, path):
+    tables.write_table(frame(spark, zip("dbca", range(4)), PAIRS).coalesce(1), path)
+    tables.upsert_table(frame(spark, [("c", 9)], PAIRS), path, ["key"])
+    stored = pq.read_table(path).to_pydict()
+    assert [key for key in stored["key"] if key != "c"] == ["d", "b", "a"]
+    assert dict(zip(*stored.values())) == {"a": 3, "b": 1, "c": 9, "d": 0}

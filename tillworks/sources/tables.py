@@ -58,6 +58,8 @@ def upsert_table(
     keys = _key_set(rows.select(*key).union(removed.select(*key)) if removed else rows.select(*key))
     holders = _matching(stored.select(*key, "_metadata.file_path"), keys, "left_semi")
     touched = [uri for (uri,) in holders.select("file_path").distinct().collect()]
+    # Rows that stay keep their order. Sorting them would hold many whole files in a task's memory.
+    rows = rows.sortWithinPartitions(*key)
     if touched:
         reader = spark.read.schema(stored.schema).option("basePath", path)
         old = reader.parquet(*map(unquote, touched))
@@ -68,7 +70,7 @@ def upsert_table(
     is_emptied = folders and len(touched) == len(all_files) and rows.isEmpty()
     partition_by = [] if is_emptied else [folder.partition("=")[0] for folder in folders]
     replaced = [str(_path_of(uri).relative_to(root)) for uri in touched]
-    _save(rows.sortWithinPartitions(*partition_by, *key), path, replaced, partition_by, label)
+    _save(rows, path, replaced, partition_by, label)
 
 
 def compact_table(spark: SparkSession, path: str) -> None:
