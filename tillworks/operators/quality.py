@@ -18,6 +18,9 @@ from tillworks.session import checkpoint
 
 KEPT = "kept"
 
+# The 64-bit words of the filter that screens for repeated lines, which bound what is broadcast.
+_SCREEN_WORDS = 2**20
+
 # Ways of writing a time that branches use and that cleaning does not read by default.
 OTHER_DATE_FORMS = {"slashed": "dd/MM/yyyy HH:mm", "dotted": "dd.MM.yyyy HH:mm:ss"}
 
@@ -108,13 +111,19 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """Clean lines that occur more than once, and the revenue that the extra copies add.
 
     ``loads`` counts the copies' arrival times: 1 means keyed twice, more means loaded again.
-    Only the few lines whose hash occurs twice are compared in full.
+    Hashes that occur twice go into a Bloom filter of bounded size, and only the lines that pass it
+    are shuffled and compared in full. A line that passes by chance is dropped by that comparison.
     """
     hashed = lines.select(*_LINE_IDENTITY, "loaded_at", F.xxhash64(*_LINE_IDENTITY).alias("hash"))
-    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    word = F.pmod("hash", F.lit(_SCREEN_WORDS)).alias("word")
+    mask = F.expr("1L << int(hash >>> 58) | 1L << int(hash >>> 52 & 63)")
+    screen = suspects.groupBy(word).agg(F.bit_or(mask).alias("bits"))
     surplus = F.col("quantity") * F.col("price") * (F.col("copies") - 1)
     return (
-        lookup(hashed, suspects, "hash", "left_semi")
+        hashed.select("*", word)
+        .join(F.broadcast(screen), "word")
+        .where(F.col("bits").bitwiseAND(mask) == mask)
         .groupBy(*_LINE_IDENTITY)
         .agg(F.count("*").alias("copies"), F.count_distinct("loaded_at").alias("loads"))
         .where(F.col("copies") > 1)
