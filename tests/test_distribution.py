@@ -56,6 +56,21 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(loads) < sum(loads) / 4
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("key", ["id", "key"], ids=["even keys", "a hot key"])
+def test_sifting_gives_each_task_a_bounded_share_of_the_keys(
+    spark, skewed, as_if_large, monkeypatch, capsys, key, how
+):
+    monkeypatch.setattr(joins, "_KEYS_PER_TASK", 10)
+    stored = skewed.withColumn("key", F.col(key).cast("string"))
+    keys = frame(spark, [("hot",), *((str(number),) for number in range(69))], "key string")
+    sifted = joins.Dimension.of(keys).sift(stored, "key", how)
+    sifted.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert sifted.rdd.getNumPartitions() == 7
+    assert rows(sifted) == rows(stored.join(keys, "key", how))
+
+
 def test_chained_lookups_evaluate_their_input_once(spark, skewed, as_if_large):
     evaluated = spark.sparkContext.accumulator(0)
 

@@ -191,3 +191,17 @@ def test_an_upsert_does_not_sort_the_rows_that_stay(spark, path):
     stored = pq.read_table(path).to_pydict()
     assert [key for key in stored["key"] if key != "c"] == ["d", "b", "a"]
     assert dict(zip(*stored.values())) == {"a": 3, "b": 1, "c": 9, "d": 0}
+
+
+@pytest.mark.parametrize("without_key", [0, 100], ids=["even keys", "a hot key"])
+def test_an_upsert_of_many_keys_does_not_sort_the_rows_that_stay(
+    spark, path, as_if_large, without_key
+):
+    keys = [f"{number:02}" for number in reversed(range(100))] + [None] * without_key
+    stored = [(key, place) for place, key in enumerate(keys)]
+    tables.write_table(frame(spark, stored, PAIRS).coalesce(1), path)
+    tables.upsert_table(frame(spark, [("99", -1)], PAIRS), path, ["key"])
+    assert rows(spark.read.parquet(path)) == rows(frame(spark, [("99", -1), *stored[1:]], PAIRS))
+    for name in visible(path):
+        places = pq.read_table(f"{path}/{name}")["value"].to_pylist()
+        assert places == sorted(places)

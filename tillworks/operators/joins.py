@@ -6,6 +6,7 @@ and each hot key is salted over as many tasks as its share of the rows calls for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -19,6 +20,8 @@ BROADCAST_SETTING = "spark.tillworks.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # A sample of this many facts shows every key that is too large for one of 10,000 tasks.
 _ROWS_TO_INSPECT = 1_000_000
+# A join's hash table cannot spill, so more keys than this for each task call for more tasks.
+_KEYS_PER_TASK = 1_000_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -64,6 +67,17 @@ class Dimension:
         facts, seen = checkpoint_observed(facts, count=F.count("*"))
         return salted_join(facts, seen["count"], self.rows, keys, how)
 
+    def sift(self, stored: DataFrame, on: str, how: str) -> DataFrame:
+        """A semi or anti join of ``stored`` rows with these distinct keys.
+
+        The rows are never sorted: they stream past a task's share of the keys, which is all that
+        it holds in memory.
+        """
+        if self.is_small:
+            return self.join_onto(stored, on, how)
+        tasks = max(math.ceil(self.count / _KEYS_PER_TASK), 1)
+        return salted_join(stored, stored.count(), self.rows, [on], how, hash_tables=tasks)
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -73,7 +87,12 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, fact_count: int, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    fact_count: int,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hash_tables: int = 0,
 ) -> DataFrame:
     """Shuffle join that splits every key holding more than one task's fair share of ``facts``.
 
@@ -83,12 +102,20 @@ def salted_join(
 
     The salt is a hash of the row and its partition. That spreads even exact copies, and unlike a
     random number it comes out the same when a task is run again.
+
+    With ``hash_tables``, the dimension is held in at least that many, and neither side is sorted.
     """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if hash_tables > shuffle_partitions(facts.sparkSession):
+            left, right = (side.repartition(hash_tables, *keys) for side in (left, right))
+        return left.join(right.hint("shuffle_hash") if hash_tables else right, keys, how)
+
     key = F.struct(*on)
     inspected = min(1.0, _ROWS_TO_INSPECT / max(fact_count, 1))
     hot = _hot_keys(facts.select(key.alias("_hot")).sample(inspected, seed=0))
     if hot.isEmpty():
-        return facts.join(dimension, list(on), how)
+        return join(facts, dimension, list(on))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_hot", key).join(F.broadcast(hot), "_hot", "left")
@@ -98,7 +125,7 @@ def salted_join(
     hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]
     spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways))
     copies = with_salt(dimension, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    return join(spread, copies, [*on, "_salt"]).drop("_salt")
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def _matching(stored: DataFrame, keys: Dimension, how: str) -> DataFrame:
         bounds = (F.lit(keys.figures[end]).cast(kind) for end in ("lowest", "highest"))
         stored = stored.where(first.isNull() | first.between(*bounds))
     keyed = stored.withColumn("_key", F.struct(*fields.names))
-    return keys.join_onto(keyed, "_key", how, stored=True).drop("_key")
+    return keys.sift(keyed, "_key", how).drop("_key")
 
 
 def _path_of(uri: str) -> PurePosixPath:
