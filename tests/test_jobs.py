@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,19 @@ def test_upserted_segments_equal_a_fresh_scoring(spark, at):
     assert rows(read_table(spark, at("segments"))) == rows(fresh)
 
 
+def test_a_large_update_of_segments_does_not_sort_the_unchanged_customers(spark, at, as_if_large):
+    lines = [line(customer_id=float(number)) for number in range(10, 60)]
+    scored = segmentation.rfm_segments(clean_frame(spark, lines))
+    write_table(scored.coalesce(1).sortWithinPartitions(F.desc("customer_id")), at("segments"))
+    revised = clean_frame(spark, [*lines, line(customer_id=59.0)])
+    report = segments.upsert_segments(spark, revised, at("segments"))
+    assert report.figures == {"unchanged": 49, "updated": 1}
+    for file in Path(at("segments")).glob("*.parquet"):
+        customers = pq.read_table(file)["customer_id"].to_pylist()
+        assert customers == sorted(customers, reverse=True)
+    assert rows(read_table(spark, at("segments"))) == rows(segmentation.rfm_segments(revised))
+
+
 def test_itemset_updates_resume_and_join_late_lines_to_their_basket(spark, at, monkeypatch):
     early = [line(invoice="1"), line(invoice="2")]
     late = [line(invoice="1", description="TRAY", loaded_at=datetime(2011, 4, 1))]
