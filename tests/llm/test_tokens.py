@@ -1,5 +1,8 @@
 """Token ids, cached counts and packing, against the tokenizer libraries themselves."""
 
+import cProfile
+import json
+import pstats
 import random
 from collections import Counter, defaultdict
 
@@ -34,6 +37,47 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, encode, text
     assert list(map(ids_of, encoder(pa.array(texts)).to_pylist())) == list(map(encode, texts))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("\n\r !?;'\"-(<|>sZÿ7", max_size=12), min_size=1))
+def test_cuts_at_marks_and_line_breaks_keep_the_ids(encoder, encode, texts):
+    assert list(map(ids_of, encoder(pa.array(texts)).to_pylist())) == list(map(encode, texts))
+
+
+def test_new_and_known_words_take_no_call_each(vocabulary, encode):
+    texts = [f"{prose(seed, 50, 10**6)}!\n{prose(-seed, 50, 10**6)}?" for seed in range(1, 200)]
+    distinct = len({word for text in texts for word in text.split()})
+    encoder = vocabulary.encoder()
+    encoder(pa.array(["first"]))
+    for batch in (texts, texts[::-1]):
+        with cProfile.Profile() as profile:
+            encoded = encoder(pa.array(batch))
+        assert list(map(ids_of, encoded.to_pylist())) == list(map(encode, batch))
+        assert pstats.Stats(profile).total_calls < distinct / 4
+
+
+def test_forgotten_words_are_encoded_again(vocabulary, encode, monkeypatch):
+    monkeypatch.setattr("tillworks.llm.tokenizing._REMEMBERED_WORDS", 50)
+    encoder = vocabulary.encoder()
+    for text in (prose(seed, 40, 100) for seed in range(8)):
+        assert ids_of(encoder(pa.array([text]))[0].as_py()) == encode(text)
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        {"merges": [["b", "ÿ"], ["a", "b"]], "vocab": {"a": 0, "b": 1, "ÿ": 2, "ab": 3, "bÿ": 4}},
+        {"merges": [], "vocab": {"a": 0, "b": 1}},
+        {"merges": [], "vocab": {"a": 0, "b": 1, "ÿ": 2, "ab": 3}, "ignore_merges": True},
+        {"merges": [], "vocab": {"a": 0, "b": 1, "ÿ": 2, "b_": 3}, "end_of_word_suffix": "_"},
+    ],
+)
+def test_models_that_need_their_words_one_by_one(vocabulary, model):
+    layout = json.loads(vocabulary.content)
+    content = json.dumps({**layout, "added_tokens": [], "model": layout["model"] | model})
+    encoded = Vocabulary("tokenizers", content.encode()).encoder()(pa.array(["ab\nba ab"]))
+    assert ids_of(encoded[0].as_py()) == Tokenizer.from_str(content).encode("ab\nba ab").ids
+
+
 def test_other_kinds_of_tokenizer():
     texts = [text or "" for text in ODD_TEXTS]
     pieces, words = Vocabulary.load("piece_bpe_32k.model"), Vocabulary.load("word_bpe_49k.json")

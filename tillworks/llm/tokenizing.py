@@ -7,18 +7,21 @@ import hashlib
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tillworks.llm.batches import cut_bytes, raw_bytes
+from tillworks.llm.batches import cut_bytes, offsets_of, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -27,10 +30,13 @@ ID_TYPE = np.dtype("<u4")
 Encoder = Callable[[pa.Array], pa.Array]
 
 _REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 48
+# UTF-8 never uses this byte, so it can stand between the words of one call.
+_DIVIDER = 0xFF
 # The last but one byte of each white-space character that UTF-8 writes in several bytes.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 # A byte-level tokenizer hands a word of Latin letters to its model in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Its model spells the bytes that Latin-1 cannot print with the characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = "".join(
@@ -70,17 +76,13 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
-
-        def encode_word(word: str) -> list[int]:
-            if not _PLAIN_WORD.fullmatch(word):
-                return encode(word)
-            spelt, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_SPELLING)
-            return [token.id for token in model.tokenize(spelt)]
-
-        model = tokenizer.model
-        return _by_word(encode_word) if _words_are_independent(self.content) else _by_text(encode)
+        encode = _by_text(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        layout = json.loads(self.content)
+        if not _words_are_independent(layout):
+            return encode
+        if _divider_stands_alone(layout["model"]):
+            encode = _plain_words_together(tokenizer.model, encode)
+        return _by_word(encode, _closing_marks(layout))
 
 
 def _by_text(encode: Callable[[str], list[int]]) -> Encoder:
@@ -90,32 +92,66 @@ def _by_text(encode: Callable[[str], list[int]]) -> Encoder:
     return encode_texts
 
 
-def _by_word(encode: Callable[[str], list[int]]) -> Encoder:
+def _by_word(encode: Encoder, marks: bytes) -> Encoder:
     """Give the ids of :func:`_by_text`, but have the library encode each distinct word once."""
-    known: dict[str, bytes] = {}
+    known, known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        words, first_words = _cut_into_words(texts)
+        nonlocal known, known_ids
+        words, first_words = _cut_into_words(texts, marks)
         coded = words.dictionary_encode()
         if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        per_word = [
-            known.get(word) or known.setdefault(word, _packed(encode(word)))
-            for word in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, offsets = raw_bytes(pa.array(per_word, pa.large_binary()).take(coded.indices))
+            known, known_ids = known[:0], known_ids[:0]
+        places, new = _places_among(known, coded.dictionary)
+        known_ids = pa.concat_arrays([known_ids, encode(new)])
+        known = pa.concat_arrays([known, new])
+        ids, offsets = raw_bytes(known_ids.take(places).take(coded.indices))
         return cut_bytes(ids, offsets[first_words])
 
     return encode_texts
 
 
+def _places_among(known: pa.Array, distinct: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each word's place in ``known`` once the new words are appended to it, and those words."""
+    # Only the second array is put into a hash table, so it is the small one.
+    found = pc.index_in(known, distinct)
+    places = np.full(len(distinct), -1)
+    places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    new = np.flatnonzero(places < 0)
+    places[new] = len(known) + np.arange(len(new))
+    return places, distinct.take(new)
+
+
+def _plain_words_together(model: tokenizers.models.Model, encode: Encoder) -> Encoder:
+    """Give the ids of ``encode``, but hand plain words straight to the model, many in one call."""
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([_model_ids(model, words.take(plain)), encode(words.take(others))])
+        return ids.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
+
+    return encode_words
+
+
+def _model_ids(model: tokenizers.models.Model, words: pa.Array) -> pa.Array:
+    data, offsets = raw_bytes(words)
+    divided = np.insert(data, offsets[1:], _DIVIDER)
+    spelt, _ = codecs.charmap_decode(divided, "strict", _BYTE_SPELLING)
+    starts = (offsets[:-1] + np.arange(len(words)))[::_WORDS_PER_CALL]
+    calls = (spelt[start:end] for start, end in pairwise([*starts, len(spelt)]))
+    ids = np.array([token.id for call in calls for token in model.tokenize(call)], ID_TYPE)
+    is_divider = ids == model.token_to_id(_BYTE_SPELLING[_DIVIDER])
+    counts = np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+    return cut_bytes(ids[~is_divider], offsets_of(counts) * ID_TYPE.itemsize)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _words_are_independent(content: bytes) -> bool:
+def _words_are_independent(layout: dict) -> bool:
     """Whether the tokenizer is a plain byte-level BPE, where no token runs on into white space."""
-    layout = json.loads(content)
     splitter = layout.get("pre_tokenizer") or {}
     return (
         layout.get("normalizer") is None
@@ -131,18 +167,44 @@ def _words_are_independent(content: bytes) -> bool:
     )
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _divider_stands_alone(model: dict) -> bool:
+    """Whether words get the same tokens between dividers as they do one by one."""
+    divider = _BYTE_SPELLING[_DIVIDER]
+    by_whole_word = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        model.get("type") == "BPE"
+        and not any(map(model.get, by_whole_word))
+        and [token for token in model["vocab"] if divider in token] == [divider]
+    )
+
+
+def _closing_marks(layout: dict) -> bytes:
+    """The punctuation that always ends a word: all that cannot be part of an added token."""
+    added = "".join(token["content"] for token in layout.get("added_tokens", []))
+    return bytes(ord(mark) for mark in string.punctuation if mark not in added)
+
+
+def _cut_into_words(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts that no token crosses, and the number of each text's first part.
 
-    A part begins where white space does, and at a full stop or comma that follows a letter.
+    A part begins where white space does, and at one of the ``marks`` that follows a letter. A line
+    break before a letter is a part of its own.
     """
     data, offsets = raw_bytes(texts)
     before, here = data[1:-1], data[2:]
+    is_letter = _is_among(data, string.ascii_letters.encode())
     is_cut = np.zeros(len(data) + 1, bool)
-    follows_letter = (before >= ord("a")) & (before <= ord("z"))
-    is_cut[2:-1] = follows_letter & ((here == ord(".")) | (here == ord(",")))
+    is_cut[1:-1] = is_letter[:-1] & _is_among(data[1:], marks)
+    breaks = np.flatnonzero((data[:-1] == ord("\n")) & is_letter[1:])
+    breaks = breaks[~np.isin(breaks + 1, offsets)]
+    is_cut[breaks] = is_cut[breaks + 1] = True
     spaces = np.flatnonzero((before > ord(" ")) & ((here == ord(" ")) | (here == ord("\n")))) + 2
     follows_wide_space = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     is_cut[spaces[~follows_wide_space]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
+
+
+def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    flags = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(flags), bool)
