@@ -1,13 +1,15 @@
 """Outliers, premium bundles and audited rules, on made-up lines."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, basket_sales, clean_frame, frame, line, rows, settings
-from tillworks.operators import rule_audit
+from tillworks.operators import premium, rule_audit
 from tillworks.operators.baskets import basket_lines
 from tillworks.operators.outliers import outlier_lines
 from tillworks.operators.premium import premium_bundles
@@ -56,6 +58,53 @@ def test_a_bundle_on_the_limit_qualifies_although_no_subset_does(spark):
     assert rows(found) == [(["A", "B", "C"], 2, 2 / 3, 0.6, pytest.approx(0.005))]
 
 
+def test_bundles_neither_shuffle_names_with_lines_nor_join_invoices(spark, monkeypatch, capsys):
+    sales = basket_sales(spark, ["ABC", "AB", "BC"])
+    checkpoint = type(sales).checkpoint
+    monkeypatch.setattr(type(sales), "checkpoint", lambda df: df.explain() or checkpoint(df))
+    premium_bundles(sales, min_baskets=2)
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"Exchange hashpartitioning\(invoice#", plans)) <= 2
+    assert not re.search(r"hashpartitioning\(invoice#\d+, (description|item)#", plans)
+    assert not re.search(r"Join \[invoice#", plans)
+
+
+def test_pairs_are_summed_only_for_items_that_can_lead_a_bundle(spark, monkeypatch):
+    # The lamp makes the rare item A look promising, but is itself on too few invoices.
+    lines = [line(invoice=n, description=item) for n in "12" for item in "AB"]
+    lines += [line(invoice="1", description="LAMP", price=100.0)]
+    lines += [line(invoice=n, description=item, price=25.0) for n in "345" for item in "BC"]
+    prefixes, extensions = [], premium._extensions
+
+    def recorded(bases, is_promising):
+        prefixes.append(bases.where(F.size("rest") > 0).select("prefix").distinct().count())
+        return extensions(bases, is_promising)
+
+    monkeypatch.setattr(premium, "_extensions", recorded)
+    found = premium_bundles(clean_frame(spark, lines), min_share=0.25, min_baskets=2)
+    assert rows(found, "items", "baskets", "bundle_revenue") == [(["B", "C"], 3, 150.0)]
+    assert prefixes == [1]
+
+
+def test_items_with_the_same_hash_stay_apart_in_bundles(spark):
+    first, second = "MUG 128767", "MUG 238285"
+    sales = basket_sales(spark, [[first, second]] * 2 + [[first, "TRAY"], [second, "TRAY"]])
+    assert sales.select(F.hash("description")).distinct().count() == 2
+    found = premium_bundles(sales, min_baskets=2)
+    assert rows(found) == [([first, second], 2, 0.5, 4.0, 0.5)]
+
+
+@pytest.mark.parametrize("lines_per_task", [9, 1000], ids=["long invoice", "usual"])
+def test_repeated_and_odd_lines_count_in_bundles(spark, monkeypatch, lines_per_task):
+    monkeypatch.setattr(premium, "_LINES_PER_TASK", lines_per_task, raising=False)
+    pair = ["", "MUG"]
+    lines = [line(invoice="", description=item, price=0.1) for item in pair] * 20
+    lines += [line(invoice=n, description=item, invoicedate=None) for n in "12" for item in pair]
+    lines += [line(invoice="2"), line(invoice="3"), line(invoice=None), line(description=None)]
+    found = premium_bundles(clean_frame(spark, lines), min_baskets=3)
+    assert rows(found) == [(pair, 3, 0.75, 9.0, 0.9)]
+
+
 def test_rules_are_measured_on_the_pieces_of_names(spark):
     sales = basket_sales(spark, [["A, B ", "C"], ["A", "B"], ["A"], ["A", "C"], [","]])
     sides = [("A", "B"), ("B", "A"), ("B, B", " A"), ("C, B", "A, B"), ("X", "A"), (",", "A")]

premium_bundles: shuffle less on the way to the bundles

Symptom: premium_bundles shuffled over seven times its input, and broadcast a table with a row for every invoice.
Evidence: Over 6 million lines, 251 of 365 MB came from regrouping the lines three times, once with full product names, and 102 MB from partial sums of product pairs.
Fix: Screen products by hash while invoices are totalled, gather baskets in one shuffle of ids whose tasks grow with the lines, and sum pairs only for products that can lead a bundle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 1063 s, shuffle 6.23 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 84 MB; at 6 GB of input CPU 5465 -> 3934 s, shuffle 33.73 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 1202 -> 1021 s, shuffle 5.33 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 84 MB.

@@ -23,7 +23,10 @@ from tillworks.functions.ratios import ratio_at_least
 from tillworks.operators.columns import drop_nulls
 from tillworks.operators.joins import Dimension
 from tillworks.operators.ordering import with_ordered_id
-from tillworks.session import checkpoint, checkpoint_spread
+from tillworks.session import checkpoint, checkpoint_observed, checkpoint_spread, shuffle_partitions
+
+# A task that gathers baskets holds their lines in memory, so more lines call for more tasks.
+_LINES_PER_TASK = 250_000
 
 
 def premium_bundles(lines: DataFrame, min_share: float = 0.005, min_baskets: int = 10) -> DataFrame:
@@ -36,33 +39,36 @@ def premium_bundles(lines: DataFrame, min_share: float = 0.005, min_baskets: int
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}")
     sold = checkpoint(
-        drop_nulls(lines, "invoice", "description")
-        .groupBy("invoice", F.col("description").alias("item"))
-        .agg(money_sum().alias("revenue"))
-    )
-    invoices = Dimension.of(
-        sold.groupBy("invoice").agg(money_sum("revenue").alias("potential")),
+        drop_nulls(lines, "invoice", "description").select(
+            "invoice", F.col("description").alias("item"), F.col("total_revenue").alias("revenue")
+        )
+    ).withColumn("hash", F.hash("item"))
+    invoices, seen = checkpoint_observed(
+        sold.groupBy("invoice").agg(
+            F.count("*").alias("lines"),
+            money_sum("revenue").alias("potential"),
+            F.collect_set("hash").alias("hashes"),
+        ),
+        invoices=F.count("*"),
+        lines=F.zeroifnull(F.sum("lines")),
+        longest=F.zeroifnull(F.max("lines")),
         total=money_sum("potential"),
     )
-    total = invoices.figures["total"]
+    total = seen["total"]
     if not math.isfinite(total):
         raise ValueError("A line has an infinite revenue, so no bundle has a share of the total")
     # A little below the true limit, so that neither rounding nor the order of a sum loses a set.
     floor = min_share * total * (1 - 1e-6) - 0.001
     is_promising = (F.col("baskets") >= min_baskets) & (F.col("potential") >= floor)
 
-    promising = (
-        invoices.join_onto(sold, "invoice", stored=True)
-        .groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.sum("potential").alias("potential"))
-        .where(is_promising)
-    )
-    items = Dimension.of(with_ordered_id(promising, ["baskets", "item"]).select("item", "id"))
-    bases = (
-        items.join_onto(sold, "item", stored=True)
-        .groupBy("invoice")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "revenue"))).alias("rest"))
-        .select(F.array().cast("array<bigint>").alias("prefix"), F.lit(0.0).alias("earned"), "rest")
+    items = _promising_items(sold, invoices, is_promising)
+    kept = items.join_onto(sold, "item", stored=True).select("invoice", "id", "revenue")
+    # Fewer invoices than there are partitions can be longer than this, at any size of the input.
+    fair_share = max(seen["lines"] / shuffle_partitions(lines.sparkSession), _LINES_PER_TASK)
+    if seen["longest"] > fair_share:
+        kept = _shortened(kept, invoices.where(F.col("lines") > fair_share))
+    bases = _baskets(kept, items.figures["lines"]).select(
+        F.array().cast("array<bigint>").alias("prefix"), F.lit(0.0).alias("earned"), "rest"
     )
     found = _search(bases, is_promising).where(
         ratio_at_least(_in_units(F.col("bundle_revenue")), _in_units(F.lit(total)), min_share)
@@ -74,7 +80,7 @@ def premium_bundles(lines: DataFrame, min_share: float = 0.005, min_baskets: int
         .select(
             "items",
             "baskets",
-            F.try_divide("baskets", F.lit(invoices.count)).alias("support"),
+            F.try_divide("baskets", F.lit(seen["invoices"])).alias("support"),
             "bundle_revenue",
             F.try_divide("bundle_revenue", F.lit(total)).alias("revenue_share"),
         )
@@ -85,12 +91,65 @@ def _in_units(amount: Column) -> Column:
     return as_decimal(amount) * 10_000
 
 
+def _promising(rows: DataFrame, key: str, is_promising: Column) -> Dimension:
+    """The promising values of ``key``, from one row with a ``potential`` for each basket."""
+    return Dimension.of(
+        rows.groupBy(key)
+        .agg(F.count("*").alias("baskets"), F.sum("potential").alias("potential"))
+        .where(is_promising)
+    )
+
+
+def _promising_items(sold: DataFrame, invoices: DataFrame, is_promising: Column) -> Dimension:
+    """Each ``item`` that may be in a bundle, with an ``id`` that puts rare items first.
+
+    Items are screened by their hashes, so that no name is shuffled with every line. Two that share
+    a hash only raise each other's potential, and each still gets an id of its own.
+    """
+    held = invoices.select("potential", F.explode("hashes").alias("hash"))
+    named = (
+        _promising(held, "hash", is_promising)
+        .join_onto(sold.select("item", "hash"), "hash", stored=True)
+        .groupBy("item", "baskets")
+        .count()
+    )
+    numbered = with_ordered_id(named, ["baskets", "item"])
+    return Dimension.of(numbered, lines=F.zeroifnull(F.sum("count"))).select("item", "id")
+
+
+def _without_repeats(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("invoice", "id").agg(money_sum("revenue").alias("revenue"))
+
+
+def _shortened(lines: DataFrame, long_invoices: DataFrame) -> DataFrame:
+    """Sum the repeated lines of a few invoices ahead, so that no one task gets all of them."""
+    listed = F.broadcast(long_invoices.select("invoice"))
+    summed = _without_repeats(lines.join(listed, "invoice", "left_semi"))
+    return lines.join(listed, "invoice", "left_anti").unionByName(summed)
+
+
+def _baskets(lines: DataFrame, line_count: int) -> DataFrame:
+    """Each invoice's items and their revenue as ``rest``. One shuffle serves both groupings."""
+    tasks = max(math.ceil(line_count / _LINES_PER_TASK), 1)
+    if tasks > (partitions := shuffle_partitions(lines.sparkSession)):
+        # A whole multiple, which the search can merge into partitions of even size.
+        tasks = math.ceil(tasks / partitions) * partitions
+    return (
+        _without_repeats(lines.repartition(tasks, "invoice"))
+        .groupBy("invoice")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "revenue"))).alias("rest"))
+    )
+
+
 def _search(bases: DataFrame, is_promising: Column) -> DataFrame:
     """The ``ids``, ``baskets`` and ``bundle_revenue`` of every promising set of two or more."""
     levels = []
     while True:
-        bases = _grow(checkpoint_spread(bases.where(F.size("rest") > 1), F.size("rest") ** 2 / 2))
-        level = _extensions(bases, is_promising)
+        bases = checkpoint_spread(bases.where(F.size("rest") > 1), F.size("rest") ** 2 / 2)
+        # Every task shuffles a sum for each set that it meets, so more tasks would shuffle more.
+        bases = _grow(bases.coalesce(shuffle_partitions(bases.sparkSession)))
+        hopeful = bases if levels else _with_promising_start(bases, is_promising)
+        level = _extensions(hopeful, is_promising)
         levels.append(level.rows.select("prefix", F.inline("sets")))
         if level.figures["widest"] < 2:
             found = reduce(DataFrame.unionByName, levels)
@@ -116,11 +175,22 @@ def _grow(bases: DataFrame) -> DataFrame:
     )
 
 
+def _with_potential(bases: DataFrame) -> DataFrame:
+    potential = F.aggregate("rest.revenue", "earned", lambda total, amount: total + amount)
+    return bases.withColumn("potential", potential)
+
+
+def _with_promising_start(bases: DataFrame, is_promising: Column) -> DataFrame:
+    """Drop the rows whose first item may join a bundle, but has too little after it to lead one."""
+    keyed = bases.withColumn("start", F.get("prefix", 0))
+    starts = _promising(_with_potential(keyed), "start", is_promising)
+    return starts.join_onto(keyed, "start", "left_semi", stored=True)
+
+
 def _extensions(bases: DataFrame, is_promising: Column) -> Dimension:
     """Per prefix, the ``extensions`` that keep it promising, and those ``sets`` with figures."""
-    potential = F.aggregate("rest.revenue", "earned", lambda total, amount: total + amount)
     return Dimension.of(
-        bases.withColumn("potential", potential)
+        _with_potential(bases)
         .select("prefix", "earned", "potential", F.inline("rest"))
         .groupBy("prefix", "id")
         .agg(
