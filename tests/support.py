@@ -10,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +74,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def rows_read(spark: SparkSession, monkeypatch, path: str) -> Accumulator:
+    """A count of the rows that are read from a Parquet path from now on."""
+    counter, parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+    is_counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+
+    def read(reader: DataFrameReader, *paths: str, **options) -> DataFrame:
+        stored = parquet(reader, *paths, **options)
+        return stored.where(is_counted()) if paths == (path,) else stored
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read)
+    return counter
+
+
 def raw_frame(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
     return frame(spark, lines, schemas.RAW_LINES)
 

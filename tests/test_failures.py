@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
 from tillworks.operators import baskets, cooccurrence, rules, segmentation
+from tillworks.plans.loading import clean_table
 from tillworks.queries import inputs, statements
 from tillworks.session import checkpoint_observed, shared_folder
 from tillworks.sources.exports import with_rule_text
@@ -39,3 +40,8 @@ def test_a_repeated_task_is_measured_once_and_kept_in_the_shared_folder(spark):
     rows, seen = checkpoint_observed(failing_once(spark.range(100_000)), count=F.count("*"))
     assert seen["count"] == rows.count() == 100_000
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_clean_lines_are_counted_once_when_their_write_is_repeated(spark, small_data, tmp_path):
+    report = clean_table(spark, failing_once(inputs.table(spark, small_data)), str(tmp_path))
+    assert report.figures["clean_lines"] == report.result.count() > 0

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import clean_frame, frame, line, raw_frame, rows
+from tests.support import clean_frame, frame, line, raw_frame, rows, rows_read
 from tests.test_mining import brute_force_counts
 from tests.workbook_builder import HEADERS, SALE, yearly_workbook
 from tillworks import cli
 from tillworks.operators import segmentation
 from tillworks.plans import loading, mining, quarterly, refresh, reporting, segments
+from tillworks.plans.job import RowCountError
 from tillworks.queries import inputs
 from tillworks.sources import exports, schemas
 from tillworks.sources.tables import compact_table, read_table, write_table
@@ -54,6 +55,38 @@ def test_a_refresh_stops_at_a_failure_and_can_start_again(spark, delivery, at, m
     assert rows(exported, "antecedents", "consequents") == [("TRAY, RED ", "MUG")]
 
 
+def test_a_refresh_counts_lines_while_it_writes_them(spark, delivery, at, monkeypatch):
+    write_table(raw_frame(spark, [line()]), at("other"))
+    other, clean = (rows_read(spark, monkeypatch, at(name)) for name in ("other", "out/clean"))
+    report = refresh.full_refresh(spark, delivery, at("out"), [at("other")])
+    assert other.value == 1
+    # Once for the sample, once for the segments and twice for the rules.
+    assert clean.value == 4 * report.figures["clean_lines"]
+
+
+def test_counts_of_empty_repeated_and_odd_sources_agree_with_the_tables(spark, delivery, at):
+    lines = [line(), line(), line(invoice=None, description=None), line(customer_id=None)]
+    odd, empty = raw_frame(spark, lines), raw_frame(spark, [])
+    write_table(empty, at("empty"))
+    others = [odd, empty, odd, at("empty")]
+    raw = loading.ingest(spark, delivery, at("raw"), at("rejected"), other_lines=others)
+    assert raw.figures["raw_lines"] == raw.result.count() == 11
+    guests = odd.where("customer_id is null")
+    for source, count in [(at("raw"), 8), (empty, 0), (at("empty"), 0), (guests, 0)]:
+        clean = loading.clean_table(spark, source, at("clean"))
+        assert clean.figures["clean_lines"] == clean.result.count() == count
+
+
+def test_ingestion_fails_if_other_lines_are_lost(spark, delivery, at, monkeypatch):
+    def losing_others(df, path):
+        write_table(df.where("invoice != 'LOST'") if path == at("raw") else df, path)
+
+    write_table(raw_frame(spark, [line(invoice="LOST")] * 2), at("other"))
+    monkeypatch.setattr(loading, "write_table", losing_others)
+    with pytest.raises(RowCountError, match="Read 5 lines"):
+        loading.ingest(spark, delivery, at("raw"), at("rejected"), other_lines=[at("other")])
+
+
 def test_the_segment_export_is_in_order_across_its_parts(spark, small_data, at, as_if_large):
     report = segments.export_segments(spark, inputs.sales(spark, small_data), at("segments"))
     parts = sorted(Path(report.output).glob("*.csv"))

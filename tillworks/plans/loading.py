@@ -16,7 +16,7 @@ from tillworks.operators.revisions import (
     revision_effects,
 )
 from tillworks.plans.job import JobReport, RowCountError, Source, load, report
-from tillworks.session import checkpoint, checkpoint_observed
+from tillworks.session import checkpoint, checkpoint_observed, counting
 from tillworks.sources import workbooks
 from tillworks.sources.commits import has_data
 from tillworks.sources.tables import append_table, read_keys, read_table, upsert_table, write_table
@@ -45,13 +45,14 @@ def ingest(
         loaded_files=F.count_if(F.col("status") == "ok"),
         rejected_files=F.count_if(F.col("status") != "ok"),
     )
-    others = [load(spark, source) for source in other_lines]
-    expected = delivered["workbook_lines"] + sum(lines.count() for lines in others)
+    others = [counting(load(spark, source)) for source in other_lines]
     write_table(workbooks.rejected_workbooks(decoded), rejected)
     if has_data(spark, voids := f"{raw}/{_VOIDS}"):
         write_table(read_table(spark, voids).limit(0), voids)
-    write_table(union_sources(workbooks.workbook_lines(decoded), *others), raw)
+    sources = [workbooks.workbook_lines(decoded), *(lines for lines, _ in others)]
+    write_table(union_sources(*sources), raw)
 
+    expected = delivered["workbook_lines"] + sum(lines_read() for _, lines_read in others)
     stored = read_table(spark, raw)
     if (count := stored.count()) != expected:
         raise RowCountError(f"Read {expected} lines, but {raw} has {count}")
@@ -62,9 +63,9 @@ def clean_table(
     spark: SparkSession, raw: Source, clean: str, date_formats: Sequence[str] = ()
 ) -> JobReport:
     """Replace the clean table with the valid sale lines of the raw table."""
-    write_table(cleaning.clean(load(spark, raw), date_formats), clean)
-    stored = read_table(spark, clean)
-    return report(clean, stored, clean_lines=stored.count())
+    lines, written = counting(cleaning.clean(load(spark, raw), date_formats))
+    write_table(lines, clean)
+    return report(clean, read_table(spark, clean), clean_lines=written())
 
 
 def audit_cleaning(spark: SparkSession, raw: Source, quarantine: str) -> JobReport:

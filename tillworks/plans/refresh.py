@@ -30,11 +30,14 @@ def full_refresh(
     run. No output is replaced until it is complete, so a stopped run can simply be started again.
     """
     raw, clean, counts = (f"{output}/{name}" for name in ("raw", "clean", "stage_counts"))
+    # A job's result is its stored table, so passing it on spares listing and opening every file.
+    ingested = ingest(spark, delivery, raw, f"{output}/rejected", sheets, other_lines)
+    cleaned = clean_table(spark, ingested.result, clean)
     jobs = [
-        ingest(spark, delivery, raw, f"{output}/rejected", sheets, other_lines),
-        clean_table(spark, raw, clean),
-        export_segments(spark, clean, f"{output}/segments"),
-        export_rules(spark, clean, f"{output}/rules", allow_empty=True),
+        ingested,
+        cleaned,
+        export_segments(spark, cleaned.result, f"{output}/segments"),
+        export_rules(spark, cleaned.result, f"{output}/rules", allow_empty=True),
     ]
     reported = {name: figure for job in jobs for name, figure in job.figures.items()}
     figures = {stage: reported[stage] for stage in STAGES}

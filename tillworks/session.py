@@ -132,6 +132,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def counting(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a way to ask how many they were once they have been written.
+
+    Sort before counting, since a sort reads its input twice.
+    """
+    observation = Observation()
+    return df.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 def checkpoint_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and evaluate aggregates over its rows in the same pass."""
     observation = Observation()
