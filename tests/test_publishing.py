@@ -6,7 +6,16 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import clean_frame, frame, line, raw_frame, rows
+from tests.support import (
+    AS_IF_LARGE,
+    clean_frame,
+    frame,
+    line,
+    raw_frame,
+    rows,
+    rows_read,
+    settings,
+)
 from tillworks import cli
 from tillworks.operators.cleaning import with_sale_month
 from tillworks.plans.publishing import publish
@@ -14,6 +23,7 @@ from tillworks.plans.reporting import product_report
 from tillworks.plans.restating import restate_clean_table
 from tillworks.sources import files, schemas
 
+OUTPUTS = ("clean", "segments", "rules", "countries")
 RULE_HEADER = "antecedents,consequents,support,confidence,lift\n"
 
 
@@ -57,6 +67,32 @@ def test_an_edition_replaces_what_other_tools_left(spark, tmp_path):
     assert [file.read_text() for file in paths[3].rglob("*.old")] == ["country\nOld\n"]
 
 
+def test_the_countries_and_the_clean_receipt_share_a_scan(spark, tmp_path, monkeypatch):
+    paths = [str(tmp_path / name) for name in OUTPUTS]
+    clean = rows_read(spark, monkeypatch, paths[0])
+    publish(spark, raw_frame(spark, [line()]), *paths)
+    # The others are one for the sample, one for the segments and two for the rules.
+    assert clean.value == 5
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_lines_without_a_country_count_in_the_clean_receipt(spark, tmp_path, options):
+    lines = [line(), line(), line(country=None, price=2.5), line(country="FR", description=None)]
+    paths = [str(tmp_path / name) for name in OUTPUTS]
+    with settings(spark, options):
+        receipts = rows(publish(spark, raw_frame(spark, lines), *paths).result)
+    assert receipts[:2] == [("clean", 4, 9, 5.5), ("countries", 2, 4, 0.0)]
+    parts = sorted((tmp_path / "countries").glob("*.csv"))
+    assert [name for part in parts for name in part.read_text().splitlines()[1:]] == ["FR", "UK"]
+
+
+def test_an_edition_without_sales_has_receipts_of_zero(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in OUTPUTS]
+    receipts = publish(spark, raw_frame(spark, [line(customer_id=None)]), *paths).result
+    assert rows(receipts) == [(name, 0, 0, 0.0) for name in sorted(OUTPUTS)]
+    assert [part.read_text() for part in (tmp_path / "countries").glob("*.csv")] == ["country\n"]
+
+
 def test_restating_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
     write_by_month(spark, [sold("1", 1), sold("2", 2), sold("3", 3), sold("4", None)], tmp_path)
     january = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*=2011-01-01/*")}

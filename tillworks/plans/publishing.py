@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import Dimension
 from tillworks.operators.reports import list_countries
 from tillworks.plans.job import JobReport, Source, report
 from tillworks.plans.loading import clean_table
@@ -29,30 +31,46 @@ def publish(
     for path in (clean, segments, rules, countries):
         turn_into_folder(spark, path)
     lines = clean_table(spark, raw, clean).result
-    concurrently(
+    *_, by_country = concurrently(
         spark,
         lambda: export_segments(spark, lines, segments),
         lambda: export_rules(spark, lines, rules, allow_empty=True),
-        lambda: write_csv(list_countries(lines), countries),
+        lambda: _export_countries(lines, countries),
     )
     scored = read_csv(spark, segments, ["segment", "monetary"], line_breaks=False)
     sides = ["antecedents", "consequents"]
     receipts = [
-        _receipt("clean", lines, ["description"], "total_revenue"),
-        _receipt("segments", scored, ["segment"], "monetary"),
-        _receipt("rules", read_csv(spark, rules, [*sides, "support"]), sides, "support"),
-        _receipt("countries", read_csv(spark, countries, ["country"]), ["country"]),
+        _receipt("clean", by_country),
+        _receipt("segments", _totals(scored, ["segment"], "monetary")),
+        _receipt("rules", _totals(read_csv(spark, rules, [*sides, "support"]), sides, "support")),
+        _receipt("countries", _totals(read_csv(spark, countries, ["country"]), ["country"])),
     ]
     paths = ", ".join([clean, segments, rules, countries])
     return report(paths, checkpoint(reduce(DataFrame.unionByName, receipts)))
 
 
-def _receipt(output: str, stored: DataFrame, texts: list[str], amount: str = "") -> DataFrame:
-    """One row with the output's rows, the length of its ``texts`` and the sum of its ``amount``."""
+def _export_countries(lines: DataFrame, export: str) -> DataFrame:
+    """Replace the country list, and return the lines' totals by country from the same scan."""
+    totals = Dimension.of(_totals(lines, ["description"], "total_revenue", by=["country"]))
+    # In one partition, a list that has measured small is sorted and added up without a shuffle.
+    by_country = totals.rows.coalesce(1) if totals.is_small else totals.rows
+    write_csv(list_countries(by_country), export)
+    return by_country
+
+
+def _totals(
+    stored: DataFrame, texts: list[str], amount: str = "", by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the number of rows, the length of the ``texts`` and the sum of the ``amount``."""
     summed = F.col(amount).cast("double") if amount else F.lit(0.0)
-    return stored.agg(
-        F.lit(output).alias("output"),
+    return stored.groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum(F.length(F.concat_ws("", *texts)))).alias("characters"),
-        F.zeroifnull(F.sum(summed)).alias("amount"),
+        F.sum(F.length(F.concat_ws("", *texts))).alias("characters"),
+        F.sum(summed).alias("amount"),
     )
+
+
+def _receipt(output: str, totals: DataFrame) -> DataFrame:
+    """One row that adds up the :func:`_totals` of an output; zeros if it is empty."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "characters", "amount"))
+    return totals.agg(F.lit(output).alias("output"), *sums)
